@@ -1,16 +1,15 @@
 """JSON objects whose members keep their JSON type.
 
-Validation has to tell ``"12"`` from ``12`` and an absent member from a null one. ``from_json`` into a
-struct loses both, so objects are held as maps from member name to variant.
+Validation has to tell ``"12"`` from ``12`` and an absent member from a null one. ``from_json`` loses
+both, so objects are parsed as variants.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEMBERS = "members"
-_OBJECT_TYPE = "map<string, variant>"
 
 
 def utf8_text(payload: Column) -> Column:
@@ -19,26 +18,20 @@ def utf8_text(payload: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value.
-
-    Spark's parser stops after the first value and overlooks what follows. So the text is parsed inside
-    an array, ahead of a seal made from its hash; only a clean text leaves the seal in second place.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(seal)
+    """Whether ``text`` is exactly one JSON value."""
+    return _is_intact(_sealed(text), F.xxhash64(text))
 
 
-def with_members(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``members``: the object in ``text``, or null unless it is exactly one JSON object.
+def with_members(rows: DataFrame, text: Column, names: Iterable[str]) -> DataFrame:
+    """Add ``members``, for ``Member`` to read ``names`` from. It is null unless ``text`` is one JSON object.
 
-    The text is sealed as in ``is_json``. The result leaves through a one-row generator, which keeps
-    the optimizer from copying the parse into every later filter on a member.
+    The result leaves through a one-row generator, which keeps the optimizer from copying the parse
+    into every later filter on a member.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":0}]')))
-    parsed = rows.withColumns({"_pair": F.try_variant_get(sealed, "$", f"array<{_OBJECT_TYPE}>"), "_seal": seal})
-    members = F.when(F.try_element_at(F.get("_pair", 1), "_seal").isNotNull(), F.get("_pair", 0))
+    fields = ", ".join(f"`{name}`: variant" for name in sorted(set(names)))
+    parsed = rows.withColumns({"_sealed": _sealed(text), "_seal": F.xxhash64(text)})
+    intact = _is_intact(F.col("_sealed"), F.col("_seal"))
+    members = F.when(intact, F.try_variant_get("_sealed", "$[0]", f"struct<{fields}>"))
     return parsed.select(*rows.columns, F.explode(F.array(members)).alias(MEMBERS))
 
 
@@ -46,34 +39,39 @@ class Member:
     """One member of the object that ``with_members`` added. Typed views are null for other types."""
 
     def __init__(self, name: str):
-        self.value = F.try_element_at(F.col(MEMBERS), F.lit(name))
-        self._kind = F.schema_of_variant(self.value)
+        self._value = F.col(MEMBERS)[name]
+        self._kind = F.schema_of_variant(self._value)
 
     @property
     def is_absent(self) -> Column:
-        return self.value.isNull()
+        return self._value.isNull()
 
     @property
     def is_null(self) -> Column:
         """Whether the member is written as an explicit ``null``."""
-        return F.is_variant_null(self.value)
+        return F.is_variant_null(self._value)
 
     @property
     def is_string(self) -> Column:
         return self._kind == "STRING"
 
-    @property
-    def is_boolean(self) -> Column:
-        return self._kind == "BOOLEAN"
-
     @property
     def is_number(self) -> Column:
         return F.substring_index(self._kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
 
+    @property
+    def is_object(self) -> Column:
+        return self._value.try_cast("struct<>").isNotNull()
+
     @property
     def text(self) -> Column:
         """A string as it is, null for null, and any other value as JSON text."""
-        return self.value.cast("string")
+        return self._value.cast("string")
+
+    @property
+    def json(self) -> Column:
+        """Any value but null as JSON text."""
+        return F.when(~self.is_null, F.to_json(self._value))
 
     @property
     def string(self) -> Column:
@@ -81,30 +79,35 @@ class Member:
 
     @property
     def number(self) -> Column:
-        return F.when(self.is_number, self.value.try_cast("double"))
+        return F.when(self.is_number, self.coerced("double"))
 
     @property
     def integer(self) -> Column:
-        return F.when(self._kind == "BIGINT", self.value.try_cast("bigint"))
-
-    @property
-    def object(self) -> Column:
-        return self.value.try_cast(_OBJECT_TYPE)
+        return F.when(self._kind == "BIGINT", self.coerced("bigint"))
 
     def string_or(self, default: str | None) -> Column:
         """The string, with ``default`` for an absent member only. An explicit null stays null."""
         return F.when(self.is_absent, F.lit(default)).otherwise(self.string)
 
+    def coerced(self, sql_type: str) -> Column:
+        """A number, or a boolean as 1 or 0, in a numeric type; null if it does not fit."""
+        return self._value.try_cast(sql_type)
+
 
-def empty_object() -> Column:
-    """An object without members."""
-    return F.create_map().cast(_OBJECT_TYPE)
+def set_member(object_text: Column, name: str, value: Column) -> Column:
+    """The text of a JSON object with the string member ``name`` set to ``value``.
 
+    The member is written in front, which leaves all other text as it is. Only an object that may
+    already have it, if only behind an escape, is taken apart and written anew.
+    """
+    opening = F.concat(F.lit(f'{{"{name}":'), F.to_json(value.cast("variant")))
+    rest = F.substr(object_text, F.instr(object_text, "{") + 1)
+    prefixed = F.concat(opening, F.when(object_text.contains('"'), ",").otherwise(""), rest)
 
-def set_member(members: Column, name: str, value: Column) -> Column:
-    """``members`` with ``name`` set to ``value``, in place of any earlier value."""
+    members = F.try_parse_json(object_text).try_cast("map<string, variant>")
     others = F.map_filter(members, lambda key, _: key != name)
-    return F.map_concat(others, F.create_map(F.lit(name), value.cast("variant")))
+    rewritten = F.to_json(F.map_concat(others, F.create_map(F.lit(name), value.cast("variant"))))
+    return F.when(object_text.contains(name) | object_text.contains("\\u00"), rewritten).otherwise(prefixed)
 
 
 def json_struct(members: Mapping[str, Column]) -> Column:
@@ -115,3 +118,16 @@ def json_struct(members: Mapping[str, Column]) -> Column:
 def json_text(members: Mapping[str, Column]) -> Column:
     """A JSON object in which nulls are written out."""
     return F.to_json(json_struct(members), {"ignoreNullFields": "false"})
+
+
+def _sealed(text: Column) -> Column:
+    """``text`` parsed inside an array, ahead of its own hash.
+
+    Spark's parser stops after the first value and overlooks what follows. Only a text with nothing
+    after its value leaves that seal in second place.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _is_intact(sealed: Column, seal: Column) -> Column:
+    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(seal)

@@ -105,7 +105,7 @@ def typed_events(events: DataFrame, kinds: Sequence[EventKind] = EVENT_KINDS) ->
         owners = [kind.name for kind in kinds if column in kind.members]
         members.append(F.when(F.col("event_type").isin(owners), _member(column, sql_type)).alias(column))
     known = events.filter(F.col("event_type").isin([kind.name for kind in kinds]))
-    parsed = with_members(known, F.col("event_data"))
+    parsed = with_members(known, F.col("event_data"), ["status", *map(_member_name, types)])
     return parsed.select(*_HEADER, *members, (~Member("status").is_absent).alias("has_status"))
 
 
@@ -132,8 +132,12 @@ def ignored_counts(events: DataFrame) -> DataFrame:
     return unknown.groupBy("event_type").agg(F.count_distinct("event_seq").alias("event_count"))
 
 
+def _member_name(column: str) -> str:
+    return "date" if column == "date_text" else MEMBER_NAMES.get(column, column)
+
+
 def _member(column: str, sql_type: str) -> Column:
-    member = Member("date" if column == "date_text" else MEMBER_NAMES.get(column, column))
+    member = Member(_member_name(column))
     match sql_type:
         case "bigint" | "int":
             return member.integer.try_cast(sql_type)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.means import exact_sum, mean, ratio
 from sensorloom.functions.times import at, bucket_start, falls_on
 from sensorloom.operators.keyed import first_per_key, top_rows
-from sensorloom.operators.ordered import with_position
+from sensorloom.operators.ordered import with_overall_position, with_position
 from sensorloom.operators.skew import max_group_rows
 from sensorloom.tables import DEVICE_LABELS, READING_VALUES, STATISTICS
 
@@ -163,7 +163,7 @@ def page(rows: DataFrame, key: str, offset: int, size: int) -> DataFrame:
     if offset + size <= max_group_rows(rows.sparkSession):
         numbered = top_rows(rows, [key], offset + size, "row_no")
     else:
-        numbered = with_position(rows.withColumn("_all", F.lit(0)), ["_all"], [key], "row_no")
+        numbered = with_overall_position(rows, [F.col(key)], "row_no")
     wanted = numbered.filter(F.col("row_no").between(offset + 1, offset + size))
     return wanted.select(F.col("row_no").cast("long"), *rows.columns)
 

@@ -31,9 +31,9 @@ class GatewayRules:
 
 
 def decode_messages(messages: DataFrame, topic_filter: str) -> DataFrame:
-    """Add ``sender`` and the record to forward, or an ``outcome`` of ``ignored`` or ``undecodable``."""
+    """Add ``sender`` and ``record_key``, or an ``outcome`` of ``ignored`` or ``undecodable``."""
     flagged = spread(messages, "message_seq").withColumn("_ours", matches_filter(F.col("topic"), topic_filter))
-    parsed = with_members(flagged, F.when(F.col("_ours"), utf8_text(F.col("payload"))))
+    parsed = with_members(flagged, F.when(F.col("_ours"), utf8_text(F.col("payload"))), ["device_id"])
     decoded = F.col(MEMBERS).isNotNull()
     device_id = Member("device_id").string
     return parsed.select(
@@ -44,7 +44,6 @@ def decode_messages(messages: DataFrame, topic_filter: str) -> DataFrame:
         F.when(decoded, F.coalesce(device_id, F.lit(UNKNOWN_SENDER))).alias("sender"),
         F.when(~F.col("_ours"), "ignored").when(~decoded, "undecodable").alias("outcome"),
         non_empty(device_id).alias("record_key"),
-        F.to_json(set_member(F.col(MEMBERS), "mqtt_topic", F.col("topic"))).alias("record_value"),
     )
 
 
@@ -87,6 +86,17 @@ def forwarded(judged: DataFrame) -> DataFrame:
     return judged.filter(F.col("outcome") == "forwarded")
 
 
+def as_records(passed: DataFrame, topic: str) -> DataFrame:
+    """Forwarded messages as records for ``topic``. The member ``mqtt_topic`` tells where each came in."""
+    return passed.select(
+        F.lit(topic).alias("topic"),
+        F.col("record_key").alias("key"),
+        set_member(F.col("payload").cast("string"), "mqtt_topic", passed["topic"]).alias("value"),
+        F.col("message_seq").alias("seq"),
+        F.col("arrival_ts").alias("sent_at"),
+    )
+
+
 def turned_away(judged: DataFrame) -> DataFrame:
     """The other messages, as quarantine rows."""
     return judged.filter(F.col("outcome") != "forwarded").withColumns(

@@ -61,7 +61,7 @@ def recent_frames(logs: DataFrame, count: int = 10) -> DataFrame:
 def addressed_events(events: DataFrame) -> DataFrame:
     """Each arrival once, with the ``device_id`` that its data names; null if it names none."""
     arrivals = events.select(*(name for name in EVENT_BUFFER.columns if name != "device_id")).distinct()
-    parsed = with_members(arrivals, F.col("event_data"))
+    parsed = with_members(arrivals, F.col("event_data"), ["device_id"])
     return parsed.withColumn("device_id", non_empty(Member("device_id").string)).drop(MEMBERS)
 
 

@@ -42,6 +42,13 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     return with_running_total(rows, keys, order, F.lit(1), name)
 
 
+def with_overall_position(rows: DataFrame, order: Sequence[Column], name: str, after: int = 0) -> DataFrame:
+    """Number all rows in ``order``, counting on from ``after``. Many rows are one hot key like any other."""
+    ranks = {f"_rank{index}": column for index, column in enumerate(order)}
+    numbered = with_position(rows.withColumns({"_all": F.lit(0), **ranks}), ["_all"], list(ranks), name)
+    return numbered.withColumn(name, F.col(name) + after).drop("_all", *ranks)
+
+
 def with_last_known(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
@@ -51,8 +58,8 @@ def with_last_known(
         return F.last(_VALUE, ignorenulls=True).over(_earlier(window))
 
     def summarize(slices: DataFrame) -> DataFrame:
-        known = slices.filter(F.col(_VALUE).isNotNull())
-        return known.groupBy(*keys, _SLICE).agg(F.max_by(_VALUE, F.struct(*order)).alias(_VALUE))
+        place_if_known = F.when(F.col(_VALUE).isNotNull(), F.struct(*order))
+        return slices.groupBy(*keys, _SLICE).agg(F.max_by(_VALUE, place_if_known).alias(_VALUE))
 
     return _scan(
         rows.withColumn(_VALUE, value),
@@ -125,7 +132,7 @@ def _scan(
 ) -> DataFrame:
     """Run ``within`` over each key in order.
 
-    For hot keys, ``summarize`` reduces each slice to one row, ``across`` folds the summaries of the
+    For hot keys, ``summarize`` reduces every slice to one row, ``across`` folds the summaries of the
     earlier slices, and ``combine`` puts that carry together with the result within the slice.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

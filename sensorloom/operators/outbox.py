@@ -57,7 +57,7 @@ def pending_batch(outbox: DataFrame, size: int = 100, retry_limit: int = RETRY_L
 
 def with_correlation_id(outbox: DataFrame) -> DataFrame:
     """Add ``correlation_id``: the non-empty string of that name in the event's metadata, or null."""
-    parsed = with_members(outbox, F.col("metadata"))
+    parsed = with_members(outbox, F.col("metadata"), ["correlation_id"])
     return parsed.withColumn("correlation_id", non_empty(Member("correlation_id").string)).drop(MEMBERS)
 
 

@@ -1,15 +1,14 @@
 """Rate limits whose windows are anchored on arrivals instead of the clock.
 
-A sender's window opens at its first arrival after the previous window ended. Every window thus
-depends on all earlier ones, and a sender that never pauses makes one long chain. The chain is still
-found exactly and in parallel.
-
-A *span* says: if a window opens at ``opens``, the next one that matters opens at the first arrival at
-or after ``closes``. Every distinct arrival time starts out as a span of one window. A sender with few
-spans is walked in one go. The spans of a hot sender are cut into blocks of time, and each block is
-contracted to one long span per arrival at which the chain could enter it. These far fewer spans form
-the same problem again. Its answer gives the true entry of each block, and all blocks are then walked
-side by side.
+A sender's window opens at its first arrival after the previous window ended. Every window thus depends
+on all earlier ones: they form a chain. The chain of an ordinary sender is simply walked, after one
+shuffle. That of a hot sender, or of the whole fleet, is found just as exactly but in parallel.
+
+A *span* says: if a window opens at ``opens``, the chain goes on with the first arrival at or after
+``closes``. Every distinct arrival time starts out as a span of one window. The spans of a hot sender are
+cut into blocks of time, and each block is condensed to one long span per arrival at which the chain
+could enter it. These far fewer spans pose the same problem again. Its answer gives the true entry of
+each block, and all blocks are then walked side by side.
 """
 
 from datetime import timedelta
@@ -37,21 +36,13 @@ _BLOCK_ORIGIN = -(2**56)
 
 
 def with_window_start(arrivals: DataFrame, window: timedelta) -> DataFrame:
-    """Add ``window_start`` to rows of ``sender`` and ``arrival_ts``. The input is read more than once."""
+    """Add ``window_start`` to narrow rows of ``sender`` and ``arrival_ts``, which are read more than once."""
     width = micros(window)
-    timed = arrivals.withColumn("_at", epoch_micros(F.col("arrival_ts")))
-    instants = timed.select("sender", F.col("_at").alias("opens")).distinct()
-    opened = _opened(instants.withColumn("closes", F.col("opens") + width), width, width * _FAN_IN)
-
-    # A window overlaps two clock-aligned slots of its own length, and a slot at most two windows.
-    slot = floor_to(F.col("opens"), width)
-    slots = opened.withColumn("_slot", F.explode(F.array(slot, slot + width)))
-    return (
-        timed.withColumn("_slot", floor_to(F.col("_at"), width))
-        .join(slots, ["sender", "_slot"])
-        .filter((F.col("_at") - F.col("opens")).between(0, width - 1))
-        .select(*arrivals.columns, from_epoch_micros(F.col("opens")).alias("window_start"))
-    )
+    ordinary, hot = split_hot_keys(arrivals.withColumn("_at", epoch_micros(F.col("arrival_ts"))), ["sender"])
+    placed = _place_ordinary(ordinary, width)
+    if hot is not None:
+        placed = placed.unionByName(_place_hot(hot, width))
+    return placed.select(*arrivals.columns, from_epoch_micros(F.col("opens")).alias("window_start"))
 
 
 def admitted(arrivals: DataFrame, limit: int, window: timedelta) -> DataFrame:
@@ -85,50 +76,71 @@ def window_report(arrivals: DataFrame, limit: int, window: timedelta) -> DataFra
     return sizes.join(first_refused, list(WINDOW_KEY), "left")
 
 
-def _opened(spans: DataFrame, width: int, block: int) -> DataFrame:
+def _place_ordinary(arrivals: DataFrame, width: int) -> DataFrame:
+    """Add ``opens``, the start of each arrival's window, for senders known to have few arrivals."""
+    others = [name for name in arrivals.columns if name not in ("sender", "_at")]
+    senders = arrivals.groupBy("sender").agg(F.sort_array(F.collect_list(F.struct("_at", *others))).alias("row"))
+    opens = _covering(F.col("row._at"), F.transform("row._at", lambda instant: instant + width))
+    placed = senders.withColumn("opens", opens).select("sender", F.inline(F.arrays_zip("row", "opens")))
+    return placed.select("sender", "row.*", "opens")
+
+
+def _place_hot(arrivals: DataFrame, width: int) -> DataFrame:
+    """Add ``opens``, the start of each arrival's window, for senders with any number of arrivals."""
+    instants = materialize(arrivals.select("sender", F.col("_at").alias("opens")).distinct())
+    opened = _on_chain(instants.withColumn("closes", F.col("opens") + width), width, width * _FAN_IN)
+
+    # A window overlaps two clock-aligned slots of its own length, and a slot at most two windows.
+    slot = floor_to(F.col("opens"), width)
+    slots = opened.withColumn("_slot", F.explode(F.array(slot, slot + width)))
+    candidates = arrivals.withColumn("_slot", floor_to(F.col("_at"), width)).join(slots, ["sender", "_slot"])
+    return candidates.filter((F.col("_at") - F.col("opens")).between(0, width - 1)).drop("_slot")
+
+
+def _on_chain(spans: DataFrame, width: int, block: int) -> DataFrame:
     """The ``sender`` and ``opens`` of the spans that lie on their sender's chain."""
-    ordinary, hot = split_hot_keys(spans, ["sender"])
-    opened = _walk(ordinary, "sender")
-    if hot is None:
+    few, many = split_hot_keys(spans, ["sender"])
+    opened = _walk(few, "sender")
+    if many is None:
         return opened
 
-    hot = hot.withColumn("block", _block_start(F.col("opens"), block))
-    entries = _opened(materialize(_contract(hot, width)), width, block * _FAN_IN)
-    entries = entries.select(
-        "sender", _block_start(F.col("opens"), block).alias("block"), F.col("opens").alias("entry")
-    )
-    reachable = hot.join(entries, ["sender", "block"]).filter(F.col("opens") >= F.col("entry"))
+    block_start = (floor_to(F.col("opens") - _BLOCK_ORIGIN, block) + _BLOCK_ORIGIN).alias("block")
+    blocks = many.select("*", block_start)
+    entered = _on_chain(materialize(_condense(blocks, width)), width, block * _FAN_IN)
+    entries = entered.select("sender", block_start, F.col("opens").alias("entry"))
+    reachable = blocks.join(entries, ["sender", "block"]).filter(F.col("opens") >= F.col("entry"))
     return opened.unionByName(_walk(reachable, "sender", "block"))
 
 
-def _block_start(instant: Column, block: int) -> Column:
-    return floor_to(instant - _BLOCK_ORIGIN, block) + _BLOCK_ORIGIN
-
-
-def _packed_spans() -> Column:
-    return F.flatten(F.sort_array(F.collect_list(F.array("opens", "closes")))).alias("spans")
+def _gather(spans: DataFrame, *group: str) -> DataFrame:
+    return spans.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("opens", "closes"))).alias("span"))
 
 
 def _walk(spans: DataFrame, *group: str) -> DataFrame:
     """Follow the chain of each group from its earliest span."""
+    visited = F.array_distinct(_covering(F.col("span.opens"), F.col("span.closes")))
+    return _gather(spans, *group).select("sender", F.explode(visited).alias("opens"))
+
+
+def _covering(opens: Column, closes: Column) -> Column:
+    """For each of a group's sorted spans, the ``opens`` of the span on the chain that covers it."""
 
+    # Defined in here, the function travels with the tasks, and executors need not have this package.
     @F.pandas_udf("array<bigint>")
-    def chains(groups: pd.Series) -> pd.Series:
-        def chain(packed: np.ndarray) -> np.ndarray:
-            opens = packed[0::2]
-            following = np.searchsorted(opens, packed[1::2]).tolist()
-            visited, index = [], 0
-            while index < len(following):
-                visited.append(index)
-                index = following[index]
-            return opens[visited]
+    def covering(all_opens: pd.Series, all_closes: pd.Series) -> pd.Series:
+        def of_group(opens: np.ndarray, closes: np.ndarray) -> np.ndarray:
+            following = np.searchsorted(opens, closes).tolist()
+            chain = [0]
+            while chain[-1] < len(following):
+                chain.append(following[chain[-1]])
+            return np.repeat(opens[chain[:-1]], np.diff(chain))
 
-        return groups.map(chain)
+        return pd.Series(map(of_group, all_opens, all_closes), dtype=object)
 
-    return spans.groupBy(*group).agg(_packed_spans()).select("sender", F.explode(chains("spans")).alias("opens"))
+    return covering(opens, closes)
 
 
-def _contract(spans: DataFrame, width: int) -> DataFrame:
+def _condense(spans: DataFrame, width: int) -> DataFrame:
     """One span through the whole block for each arrival at which a chain can enter it.
 
     An earlier window reaches less than one width into a block. So the chain enters at an arrival
@@ -136,9 +148,8 @@ def _contract(spans: DataFrame, width: int) -> DataFrame:
     """
 
     @F.pandas_udf("array<array<bigint>>")
-    def crossings(starts: pd.Series, groups: pd.Series) -> pd.Series:
-        def cross(start: int, packed: np.ndarray) -> list[list[int]]:
-            opens, closes = packed[0::2], packed[1::2]
+    def crossings(starts: pd.Series, all_opens: pd.Series, all_closes: pd.Series) -> pd.Series:
+        def of_block(start: int, opens: np.ndarray, closes: np.ndarray) -> list[list[int]]:
             following = np.searchsorted(opens, closes)
             entries = np.arange(min(np.searchsorted(opens, start + width) + 1, len(opens)))
             last = entries.copy()
@@ -146,8 +157,8 @@ def _contract(spans: DataFrame, width: int) -> DataFrame:
                 last[inside] = following[last[inside]]
             return np.column_stack([opens[entries], closes[last]]).tolist()
 
-        return pd.Series(map(cross, starts, groups), dtype=object)
+        return pd.Series(map(of_block, starts, all_opens, all_closes), dtype=object)
 
-    blocks = spans.groupBy("sender", "block").agg(_packed_spans())
-    crossed = blocks.select("sender", F.explode(crossings("block", "spans")).alias("span"))
-    return crossed.select("sender", F.col("span")[0].alias("opens"), F.col("span")[1].alias("closes"))
+    crossing = F.explode(crossings("block", "span.opens", "span.closes")).alias("crossing")
+    crossed = _gather(spans, "sender", "block").select("sender", crossing)
+    return crossed.select("sender", F.col("crossing")[0].alias("opens"), F.col("crossing")[1].alias("closes"))

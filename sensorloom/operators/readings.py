@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.json_objects import MEMBERS, Member, empty_object, set_member, utf8_text, with_members
+from sensorloom.functions.json_objects import MEMBERS, Member, set_member, utf8_text, with_members
 from sensorloom.functions.numbers import is_decimal_text, is_integer_text, parse_decimal, parse_integer
 from sensorloom.functions.times import at, iso_text, parse_iso_time
 from sensorloom.tables import MEASURE_TYPES, MEASURES, READING_VALUES
@@ -17,6 +17,7 @@ MAX_STATUS_LENGTH = 50
 DEFAULT_STATUS = "normal"
 
 _MESSAGE_COLUMNS = ("message_seq", "arrival_ts", "topic", "payload")
+_MEMBER_NAMES = ("device_id", "timestamp", *READING_VALUES, "metadata", "mqtt_topic")
 
 
 def messages_from_records(records: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def check_readings(messages: DataFrame, devices: DataFrame) -> DataFrame:
     Only absent members take a default; an explicit null does not. A measure that cannot be read becomes
     null and the reading is kept, while one that can be read but does not fit its column rejects it.
     """
-    parsed = with_members(messages.select(*_MESSAGE_COLUMNS), utf8_text(F.col("payload")))
+    parsed = with_members(messages.select(*_MESSAGE_COLUMNS), utf8_text(F.col("payload")), _MEMBER_NAMES)
     checked = parsed.withColumns(_reading_columns()).select(
         *_MESSAGE_COLUMNS,
         "device_id",
@@ -76,24 +77,21 @@ def _reading_columns() -> dict[str, Column]:
     columns = {
         "device_id": Member("device_id").string,
         "reading_ts": F.when(timestamp.is_absent, F.col("arrival_ts")).otherwise(parse_iso_time(timestamp.text)),
-        "signal_strength": F.when(signal.is_string, parse_integer(signal.text, "int")).otherwise(
-            signal.value.try_cast("int")
-        ),
+        "signal_strength": F.when(signal.is_string, parse_integer(signal.text, "int")).otherwise(signal.coerced("int")),
         "status": F.when(status.is_absent, DEFAULT_STATUS).otherwise(status.text),
-        "metadata": F.when(metadata.is_absent, empty_object()).otherwise(metadata.object),
+        "metadata": F.when(metadata.is_absent, "{}").when(metadata.is_object, metadata.text),
     }
     for name, sql_type in MEASURE_TYPES.items():
         member = Member(name)
-        columns[name] = F.when(member.is_string, parse_decimal(member.text, sql_type)).otherwise(
-            member.value.try_cast(sql_type)
-        )
+        from_text = parse_decimal(member.text, sql_type)
+        columns[name] = F.when(member.is_string, from_text).otherwise(member.coerced(sql_type))
     return columns
 
 
 def _metadata_text() -> Column:
     topic = F.coalesce("topic", Member("mqtt_topic").string)
     metadata = F.col("metadata")
-    return F.to_json(F.when(topic.isNull(), metadata).otherwise(set_member(metadata, "mqtt_topic", topic)))
+    return F.when(topic.isNull(), metadata).otherwise(set_member(metadata, "mqtt_topic", topic))
 
 
 def _overflows(name: str) -> Column:

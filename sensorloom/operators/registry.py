@@ -27,11 +27,12 @@ _MAX_LENGTHS = {"device_id": 100, "device_name": 255, "device_type": 100, "devic
 
 def check_upserts(requests: DataFrame) -> DataFrame:
     """Each upsert request with the attributes it asks for, and the ``reason`` to refuse it or null."""
-    parsed = with_members(requests.filter(F.col("request_type") == "upsert"), F.col("request_body"))
+    names = ["metadata", *(name for name, _ in _BODY_MEMBERS.values())]
+    parsed = with_members(requests.filter(F.col("request_type") == "upsert"), F.col("request_body"), names)
     members = {column: Member(name) for column, (name, _) in _BODY_MEMBERS.items()}
     columns = {column: members[column].string_or(default) for column, (_, default) in _BODY_MEMBERS.items()}
     metadata = Member("metadata")
-    columns["metadata"] = F.when(metadata.is_absent, "{}").when(~metadata.is_null, F.to_json(metadata.value))
+    columns["metadata"] = F.when(metadata.is_absent, "{}").otherwise(metadata.json)
 
     ill_typed = reduce(or_, (~member.is_string & ~member.is_null for member in members.values()))
     too_long = reduce(or_, (F.length(column) > limit for column, limit in _MAX_LENGTHS.items()))

@@ -83,11 +83,9 @@ def csv_readings(rows: DataFrame, now: datetime) -> DataFrame:
 
 def table_as_cells(table: DataFrame) -> DataFrame:
     """Any table as ``header`` and ``cells``, so that ``guess_messages`` also serves Parquet files."""
-    cells = (
-        iso_text(table[index]) if sql_type == TIME else table[index].cast("string")
-        for index, (_, sql_type) in enumerate(table.dtypes)
-    )
-    return table.select(F.array(*map(F.lit, table.columns)).alias("header"), F.array(*cells).alias("cells"))
+    plain = table.toDF(*(f"cell{index}" for index in range(len(table.columns))))
+    cells = (iso_text(F.col(name)) if kind == TIME else F.col(name).cast("string") for name, kind in plain.dtypes)
+    return plain.select(F.array(*map(F.lit, table.columns)).alias("header"), F.array(*cells).alias("cells"))
 
 
 def guess_messages(rows: DataFrame, now: datetime, time_column: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 import re
+import string
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 _RUNS_CODE = re.compile(
     r"'(?:\w+\.)*(?:reflect|try_reflect|java_method)\(|ScriptTransformation|WithUnresolvedIdentifier", re.IGNORECASE
 )
+_ALL_FIELDS = 2**31 - 1
 
 
 class RefusedStatement(ValueError):
@@ -43,11 +45,13 @@ def select(spark: SparkSession, statement: str) -> DataFrame:
     ``spark.sql`` runs commands at once. So the text must first pass the part of Spark's grammar that
     knows nothing but queries.
     """
+    statement = statement.rstrip(string.whitespace + ";")
     try:
         plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(statement)
     except ParseException as error:
         raise RefusedStatement(f"Only a single SELECT statement may run: {error.getMessage()}") from None
-    if _RUNS_CODE.search(plan.toString()):
+    unabridged = plan.treeString(True, False, _ALL_FIELDS, False, False)
+    if _RUNS_CODE.search(unabridged):
         raise RefusedStatement("A statement may not call Java methods or scripts.")
     return spark.sql(statement)
 

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 
 from sensorloom.operators import read_models
-from sensorloom.operators.events import DEVICE_CREATED, DEVICE_UPDATED, EVENT_KINDS, ignored_counts, routes, typed_events
+from sensorloom.operators.events import (
+    DEVICE_CREATED,
+    DEVICE_UPDATED,
+    EVENT_KINDS,
+    ignored_counts,
+    routes,
+    typed_events,
+)
 from sensorloom.operators.keyed import first_per_key, upsert
 from sensorloom.scratch import materialize
 from sensorloom.sources.warehouse import Warehouse

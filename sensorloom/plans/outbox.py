@@ -11,8 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.functions.numbers import parse_integer
 from sensorloom.operators import envelopes, outbox
 from sensorloom.operators.keyed import newer_or_absent, upsert
+from sensorloom.operators.ordered import with_overall_position
 from sensorloom.scratch import materialize
 from sensorloom.sources.topics import Topics
 from sensorloom.sources.warehouse import Transaction, Warehouse, rows_per_day
@@ -28,8 +30,10 @@ def relay(warehouse: Warehouse, topics: Topics, now: datetime, retry_limit: int
     sent = _finish_batch(warehouse, topics)
     with warehouse.transaction() as transaction:
         waiting = transaction.read(OUTBOX_EVENTS).filter(outbox.is_waiting(retry_limit))
-        queued = waiting.withColumn("undated", F.col("created_at").isNull())
-        numbered = envelopes.in_sequence(queued, ["undated", "created_at", "event_id"], _last_seq(transaction))
+        # Readings that were stored together share their time, so their ids decide among them.
+        created_at, log_id = F.col("created_at"), parse_integer(F.col("aggregate_id"))
+        order = [created_at.isNull(), created_at, log_id, F.col("event_id")]
+        numbered = with_overall_position(waiting, order, "seq", after=_last_seq(transaction))
         _begin_batch(transaction, envelopes.seal(envelopes.outbox_changes(numbered), now))
     sent += _finish_batch(warehouse, topics)
     log.info("Relayed %d events.", sent)
@@ -44,8 +48,8 @@ def publish_entities(warehouse: Warehouse, topics: Topics, now: datetime) -> int
     sent = _finish_batch(warehouse, topics)
     with warehouse.transaction() as transaction:
         changes = envelopes.entity_changes(*map(transaction.read, (DEVICES, DAILY_STATS, ALERTS)))
-        queued = changes.withColumn("dependent", F.col("aggregate_type") != "device")
-        numbered = envelopes.in_sequence(queued, ["dependent", "event_type", "aggregate_id"], _last_seq(transaction))
+        order = [F.col("aggregate_type") != "device", F.col("event_type"), F.col("aggregate_id")]
+        numbered = with_overall_position(changes, order, "seq", after=_last_seq(transaction))
         _begin_batch(transaction, envelopes.seal(numbered, now))
     sent += _finish_batch(warehouse, topics)
     log.info("Published %d entity events.", sent)

@@ -55,7 +55,8 @@ def alert_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
 ALERT_LIFECYCLE_SQL = """
     WITH firsts AS (
-        FROM user_actions QUALIFY row_number() OVER (PARTITION BY alert_id, action_type ORDER BY acted_at, action_id) = 1)
+        FROM user_actions
+        QUALIFY row_number() OVER (PARTITION BY alert_id, action_type ORDER BY acted_at, action_id) = 1)
     SELECT a.alert_id, a.device_id, if(k.acted_at IS NULL, acknowledged, true) AS acknowledged,
            coalesce(k.acted_at, acknowledged_at) AS acknowledged_at,
            if(k.acted_at IS NULL, acknowledged_by, k.user_id) AS acknowledged_by,

@@ -39,7 +39,8 @@ def chat_session_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CHAT_SESSION_STREAM_SQL = f"""
-    WITH marked AS (SELECT *, sent_at > lag(sent_at) OVER ({_IN_ORDER}) + INTERVAL 1 HOUR AS revived FROM chat_messages),
+    WITH marked AS (
+        SELECT *, sent_at > lag(sent_at) OVER ({_IN_ORDER}) + INTERVAL 1 HOUR AS revived FROM chat_messages),
     numbered AS (SELECT *, count(*) FILTER (revived) OVER ({_IN_ORDER}) AS life FROM marked)
     SELECT session_id, min(sent_at) AS started_at, max(sent_at) AS last_activity,
            coalesce(first(user_id ORDER BY sent_at, chat_seq), 'default') AS user_id, count(*) AS message_count,
@@ -110,7 +111,8 @@ EXTRACT_REPLY_SQL_SQL = f"""
                       ELSE 'none' END AS found_in,
                  split_part(CASE found_in
                       WHEN 'fence' THEN regexp_extract(chat_text, '(?is)```{_SPACE}*sql(.*)', 1)
-                      WHEN 'prose' THEN regexp_extract(' ' || chat_text || ' ', '(?is){_NO_WORD}(select{_NO_WORD}.*)', 1)
+                      WHEN 'prose'
+                      THEN regexp_extract(' ' || chat_text || ' ', '(?is){_NO_WORD}(select{_NO_WORD}.*)', 1)
                       ELSE '' END, '```', 1) AS taken
           FROM chat_messages WHERE speaker = 'assistant')"""
 

@@ -1,34 +1,25 @@
 """Finding the queries by name."""
 
 import inspect
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.queries import (
-    alerts,
-    analytics,
-    assistant,
-    ingest,
-    live_feed,
-    outbox,
-    predictions,
-    quality,
-    read_models,
-    registry,
-    rollups,
-)
+from sensorloom import queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingest, rollups, registry, outbox, read_models, live_feed, analytics, quality, alerts, predictions, assistant)
+_HELPER_MODULES = ("catalog", "export", "sql_parts")
 
 
 def all_queries() -> dict[str, Query]:
     """Every query, under its function's name."""
+    areas = (found.name for found in pkgutil.iter_modules(queries.__path__) if found.name not in _HELPER_MODULES)
     return {
         name: member
-        for module in _MODULES
+        for module in (import_module(f"{queries.__name__}.{area}") for area in areas)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -6,7 +6,7 @@ from sensorloom.operators import profile, quality
 from sensorloom.operators.keyed import union_all
 from sensorloom.plans.readings import check_ranges, drop_duplicates
 from sensorloom.queries.export import NOW, START, new_warehouse
-from sensorloom.queries.sql_parts import MEASURE_NAMES, MEASURES_SQL, NOW_SQL, each
+from sensorloom.queries.sql_parts import MEASURES_SQL, NOW_SQL, VALUE_NAMES, each
 from sensorloom.sources.parquet import read_table
 from sensorloom.tables import ANALYST_TABLES, DEVICES, OUTBOX_EVENTS, SENSOR_LOGS, TIME
 
@@ -85,8 +85,7 @@ def duplicate_reading_check(spark: SparkSession, folder: str) -> DataFrame:
 
 DUPLICATE_READING_CHECK_SQL = f"""
     SELECT log_id, device_id, reading_ts, first(log_id) OVER copies AS kept_log_id,
-           {each("(@ IS NOT DISTINCT FROM first(@) OVER copies)", (*MEASURE_NAMES, "signal_strength", "status"), " AND ")}
-           AS same_values
+           {each("(@ IS NOT DISTINCT FROM first(@) OVER copies)", VALUE_NAMES, " AND ")} AS same_values
     FROM sensor_logs WINDOW copies AS (PARTITION BY device_id, reading_ts ORDER BY log_id)
     QUALIFY log_id <> kept_log_id"""
 
@@ -98,8 +97,8 @@ def device_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 DEVICE_QUALITY_SCORECARD_SQL = f"""
     WITH gaps AS (
-        SELECT log_id, epoch_us(reading_ts) - epoch_us(lag(reading_ts) OVER (PARTITION BY device_id ORDER BY reading_ts))
-               AS gap
+        SELECT log_id,
+               epoch_us(reading_ts) - epoch_us(lag(reading_ts) OVER (PARTITION BY device_id ORDER BY reading_ts)) AS gap
         FROM sensor_logs WHERE reading_ts BETWEEN TIMESTAMP '2024-01-17' AND {NOW_SQL})
     SELECT device_id, count(log_id) AS reading_count,
            count(*) FILTER (temperature NOT BETWEEN -50 AND 100 OR humidity NOT BETWEEN 0 AND 100

@@ -5,11 +5,12 @@ NOW_SQL = "TIMESTAMP '2024-01-30 18:00:00'"
 _PRECISIONS = {"temperature": 5, "humidity": 5, "pressure": 7, "battery_level": 5}
 
 MEASURE_NAMES = tuple(_PRECISIONS)
+VALUE_NAMES = (*MEASURE_NAMES, "signal_strength", "status")
 FIGURE_NAMES = (*(f"{kind}_{name}" for name in _PRECISIONS for kind in ("avg", "min", "max")), "record_count")
 VIEW_STATISTIC_NAMES = FIGURE_NAMES[:10]
 
 MEASURES_SQL = ", ".join(MEASURE_NAMES)
-VALUES_SQL = f"{MEASURES_SQL}, signal_strength, status"
+VALUES_SQL = ", ".join(VALUE_NAMES)
 FIGURES_SQL = ", ".join(FIGURE_NAMES)
 
 

@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams cut lineage in every micro-batch; Spark drops those files once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch runs more generated classes than the default of 100, and would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM never compiles a longer method, so wide projections run faster as several small ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression takes longer than most small queries run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -27,3 +31,10 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def complete_settings(spark: SparkSession) -> None:
+    """Apply those of ``SETTINGS`` that a running session can take and that its owner has not set."""
+    for name, value in SETTINGS.items():
+        if spark.conf.isModifiable(name) and spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

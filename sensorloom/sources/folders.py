@@ -17,7 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        location = _hadoop_path(spark, str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
         self.path: str = self._location.toString()
@@ -70,4 +70,8 @@ class Folder:
         return not self.exists() and not (target / self._location.getName()).exists()
 
     def _matches(self, pattern: str):
-        return self._files.globStatus(self._location.suffix(f"/{pattern}")) or []
+        return self._files.globStatus(_hadoop_path(self.spark, f"{escape_glob(self.path)}/{pattern}")) or []
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import from_epoch_micros
-from sensorloom.sources.folders import Folder
+from sensorloom.sources.folders import Folder, escape_glob
 from sensorloom.sources.parquet import ParquetSource
 from sensorloom.tables import TOPIC_RECORDS
 
 READINGS_TOPIC = "iot_logs"
 
+_KAFKA_SCHEME = "kafka://"
+_FOLDER_SCHEME = "topics:"
 _MAX_KAFKA_PARTITIONS = 4096
 
 
@@ -45,13 +47,13 @@ class FolderTopics:
 
     def subscribe(self, spark: SparkSession, *names: str) -> DataFrame:
         folders = ",".join(f"to={name}" for name in names)
-        return ParquetSource(f"{self.root}/send=*/{folders}").stream(spark, TOPIC_RECORDS)
+        return ParquetSource(f"{escape_glob(self.root)}/send=*/{folders}").stream(spark, TOPIC_RECORDS)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records of all topics sent so far."""
         if not Folder(spark, self.root).exists():
             return TOPIC_RECORDS.empty(spark)
-        return ParquetSource(self.root).read(spark, TOPIC_RECORDS)
+        return ParquetSource(escape_glob(self.root)).read(spark, TOPIC_RECORDS)
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,13 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
+def is_topics_address(address: str) -> bool:
+    """Whether ``address`` says that it names topics, and not just a folder of rows."""
+    return address.startswith((_KAFKA_SCHEME, _FOLDER_SCHEME))
+
+
 def open_topics(address: str) -> Topics:
-    """Kafka for ``kafka://host:port``, and folders for any other address."""
-    scheme = "kafka://"
-    return KafkaTopics(address.removeprefix(scheme)) if address.startswith(scheme) else FolderTopics(address)
+    """Kafka for ``kafka://host:port``, and folders for ``topics:PATH`` or a bare path."""
+    if address.startswith(_KAFKA_SCHEME):
+        return KafkaTopics(address.removeprefix(_KAFKA_SCHEME))
+    return FolderTopics(address.removeprefix(_FOLDER_SCHEME))

@@ -16,12 +16,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.sources.folders import Folder
+from sensorloom.sources.folders import Folder, escape_glob
 from sensorloom.tables import Table
 
 _DAY = "day"
 _UNDATED = "undated"
 _LISTING = "tables.json"
+_REWRITES = "rewrites"
 
 Days = Container[str] | None
 
@@ -58,7 +59,10 @@ def _day_of(table: Table) -> Column:
 
 @dataclass
 class _Listing:
-    """Per table, the folders it consists of, each with its day or ``None`` if it may hold any day."""
+    """Per table, the folders it consists of, each with its day or ``None`` if it may hold any day.
+
+    Folders that the warehouse wrote are named from its root, and adopted ones by their full address.
+    """
 
     version: int = 0
     folders: dict[str, dict[str, str | None]] = field(default_factory=dict)
@@ -116,13 +120,16 @@ class Warehouse:
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of ``table`` that the latest version does not list. Running jobs may still use them."""
-        used = set(self._latest().folders_of(table, None))
+        used = set(map(self._address, self._latest().folders_of(table, None)))
         home = self.root / table.name
         written = [home / name for name in home.names()]
         if table.dated_by is not None:
             written = [folder / name for folder in written for name in folder.names(f"{_DAY}=*")]
         return [folder.path for folder in written if folder.path not in used]
 
+    def _address(self, folder: str) -> str:
+        return folder if ":/" in folder else f"{self.root.path}/{folder}"
+
     def _latest(self) -> _Listing:
         name = self._versions.last_name("[0-9]*")
         return _Listing(**json.loads((self._versions / name).read_text(_LISTING))) if name else _Listing()
@@ -156,16 +163,17 @@ class Transaction:
         ``regroup`` shuffles a dated table's rows into files of a good size, splitting large days. Turn
         it off when each task holds only a few days anyway.
         """
-        target = self._warehouse.root / f"{table.name}/{uuid.uuid4().hex}"
+        folder = f"{table.name}/{uuid.uuid4().hex}"
+        target = self._warehouse.root / folder
         rows = table.conform(rows)
         if table.dated_by is None:
             (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write.parquet(target.path)
-            written = {target.path: None}
+            written = {folder: None}
         else:
             rows = rows.withColumn(_DAY, _day_of(table))
             rows = rows.hint("rebalance", _DAY) if regroup else rows
             rows.sortWithinPartitions(_DAY, *table.sorted_by).write.partitionBy(_DAY).parquet(target.path)
-            written = {f"{target.path}/{name}": name.partition("=")[2] for name in target.names(f"{_DAY}=*")}
+            written = {f"{folder}/{name}": name.partition("=")[2] for name in target.names(f"{_DAY}=*")}
         self._own.folders.setdefault(table.name, {}).update(written)
         return self._scan(table, list(written))
 
@@ -178,8 +186,10 @@ class Transaction:
         """
         replaced = self._own.folders_of(table, days)
         stored = self.append(table, change(self._scan(table, replaced)), regroup)
-        for path in replaced:
-            del self._own.folders[table.name][path]
+        for folder in replaced:
+            del self._own.folders[table.name][folder]
+        # Two rewrites of a table collide on this counter, even if both found it empty. Appends do not.
+        self.count(_REWRITES, {table.name: 1})
         return stored
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -200,15 +210,18 @@ class Transaction:
             raise ValueError(f"The warehouse already has a table {table.name}.")
         self._own.folders[table.name] = {Folder(self.spark, path).path: None}
 
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
             return table.empty(self.spark)
+        paths = (escape_glob(self._warehouse._address(folder)) for folder in folders)
         return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _commit(self) -> None:
         latest = self._base
         while self._own != self._base and not self._warehouse._publish(self._applied_to(latest)):
-            latest = self._warehouse._latest()
+            overtaken, latest = latest, self._warehouse._latest()
+            if latest.version <= overtaken.version:
+                raise OSError(f"Version {overtaken.version + 1} is taken, but cannot be read.")
 
     def _applied_to(self, latest: _Listing) -> _Listing:
         """The next version: ``latest``, which other jobs may have written, with this job's changes."""

@@ -44,14 +44,7 @@ def start_gateway(
 
     def handle(batch: MicroBatch) -> None:
         with _through_gateway(batch, rules) as (passed, outcomes):
-            records = passed.select(
-                F.lit(READINGS_TOPIC).alias("topic"),
-                F.col("record_key").alias("key"),
-                F.col("record_value").alias("value"),
-                F.col("message_seq").alias("seq"),
-                F.col("arrival_ts").alias("sent_at"),
-            )
-            topics.send(records, batch.label)
+            topics.send(gateway.as_records(passed, READINGS_TOPIC), batch.label)
         batch.transaction.count(GATEWAY, outcomes)
 
     return start_job(GATEWAY, messages, warehouse, handle, schedule)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.clock import Clock, utc_now
+from sensorloom.session import complete_settings
 from sensorloom.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,6 +57,8 @@ def start_job(
     """
 
     def run_once(rows: DataFrame, batch_id: int) -> None:
+        # A stream works in its own copy of the session, so the caller's settings stay as they are.
+        complete_settings(rows.sparkSession)
         with warehouse.transaction() as transaction:
             done = transaction.counter(_BATCHES, job)
             if batch_id < done - 1:

@@ -5,7 +5,9 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sensorloom.sources.warehouse import Warehouse
 from sensorloom.tables import Table
 
 T0 = datetime(2024, 1, 30, 12)
@@ -38,6 +41,31 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_at_commit(after: bool = False, skip: int = 0) -> Iterator[None]:
+    """Kill the job just before, or just ``after``, the commit that follows the first ``skip`` ones."""
+    publish, commits = Warehouse._publish, count()
+
+    def stopping(warehouse, listing):
+        if next(commits) < skip:
+            return publish(warehouse, listing)
+        if after:
+            publish(warehouse, listing)
+        raise Stopped
+
+    with mock.patch.object(Warehouse, "_publish", stopping):
+        yield
+
+
+def store(warehouse: Warehouse, table: Table, rows: Iterable[Mapping]) -> None:
+    with warehouse.transaction() as transaction:
+        transaction.append(table, frame(warehouse.spark, table, rows))
+
+
 def arrow_table(table: Table | str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows given as dicts. Columns that are left out are null, and decimals may be given as numbers."""
     schema = to_arrow_schema(StructType.fromDDL(table.schema if isinstance(table, Table) else table))
@@ -57,7 +85,8 @@ def frame(spark: SparkSession, table: Table | str, rows: Iterable[Mapping]) -> D
 def land_file(folder: Path, rows: pa.Table) -> None:
     """Add one Parquet file to a folder that a stream reads."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    pq.write_table(rows, folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
 def dicts(rows: DataFrame, *order: str) -> list[dict]:
