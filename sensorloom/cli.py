@@ -7,6 +7,7 @@ import argparse
 import inspect
 import json
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -24,10 +25,23 @@ from sensorloom.operators.gateway import GatewayRules
 from sensorloom.operators.live_feed import BUFFER_SIZE, LIVE_CHANNEL, readings_from_frames
 from sensorloom.operators.outbox import RETRY_LIMIT
 from sensorloom.operators.readings import messages_from_records
-from sensorloom.plans import adhoc_sql, alerts, chat, daily_rollup, events, messages, outbox, read_model_sync, readings
+from sensorloom.plans import (
+    adhoc_sql,
+    alerts,
+    answers,
+    bulk_publish,
+    chat,
+    daily_rollup,
+    events,
+    messages,
+    outbox,
+    read_model_sync,
+    readings,
+)
 from sensorloom.plans import registry as registry_jobs
 from sensorloom.queries.catalog import all_queries
 from sensorloom.session import build_session
+from sensorloom.sources.bulk_files import unsupported_files
 from sensorloom.sources.csv_uploads import stream_uploads
 from sensorloom.sources.database import Database
 from sensorloom.sources.folders import Folder
@@ -149,6 +163,13 @@ def publish_bulk(
     return run.finish(stream, uploads.BULK_PUBLISH)
 
 
+@job
+def publish_folder(run: Run, folder: str, target: str, time_column: str | None = None):
+    """Turn a finished folder of Parquet, CSV and gzipped CSV files of one data set into messages."""
+    published = bulk_publish.publish_folder(run.warehouse, folder, target, run.now, time_column)
+    return {"published": published, "refused_files": unsupported_files(run.spark, folder).count()}
+
+
 @job
 def quarantine(run: Run, source: str | None = None):
     """Quarantine the landed messages that cannot be stored as readings."""
@@ -322,6 +343,13 @@ def follow_chat_sessions(run: Run, source: str):
     return run.finish(chat_sessions.start_chat_sessions(arriving, run.warehouse, schedule=run.schedule))
 
 
+@job
+def answer_questions(run: Run, model: str | None = None):
+    """Answer the stored questions. The model, given as module:function, writes SQL for new ones."""
+    write_sql = pkgutil.resolve_name(model) if model else None
+    return answers.answer_questions(run.warehouse, run.read(tables.CHAT_MESSAGES), run.now, write_sql)
+
+
 @job
 def clear_histories(run: Run, actions: str | None = None):
     """Delete the chat messages that users asked to clear."""

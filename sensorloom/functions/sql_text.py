@@ -1,4 +1,6 @@
-"""Labels for stored SQL text. Statements are judged as plain text and never run."""
+"""Labels for stored SQL, and small changes to it. Statements are treated as plain text, not parsed."""
+
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,4 +70,22 @@ def extract_sql(reply: Column) -> Column:
     """The first fenced sql block of a reply, else its text from the word SELECT on, else nothing."""
     fenced = F.when(reply.rlike(_FENCED_SQL), F.regexp_extract(reply, _FENCED_SQL, 1))
     taken = F.coalesce(fenced, F.regexp_extract(reply, _PROSE_SQL, 1), F.lit(""))
-    return strip(F.regexp_replace(strip(taken), trailing_run(";"), ""))
+    return without_terminator(taken)
+
+
+def without_terminator(sql: Column) -> Column:
+    """``sql`` without outer white space and the semicolons that end it."""
+    return strip(F.regexp_replace(strip(sql), trailing_run(";"), ""))
+
+
+def with_clock_at(sql: Column, now: datetime) -> Column:
+    """``sql`` with ``now`` wherever it reads the clock. Text in quotes stays as it is."""
+    unquoted = r"(?=(?:[^']*+'[^']*+')*+[^']*+\z)"
+    call = r"\s*\(\s*\)"
+    readings = {
+        f"{whole_word('now')}{call}|{whole_word('current_timestamp')}(?:{call})?": f"TIMESTAMP_NTZ '{now}'",
+        f"{whole_word('current_date')}(?:{call})?": f"DATE '{now.date()}'",
+    }
+    for pattern, literal in readings.items():
+        sql = F.regexp_replace(sql, f"(?i)(?:{pattern}){unquoted}", literal)
+    return sql

@@ -80,19 +80,21 @@ def statement_fingerprints(messages: DataFrame) -> DataFrame:
     return uses.select(sql_text.fingerprint(F.col("normalized_sql")).alias("fingerprint"), "*")
 
 
+def with_foreign_tables(statements: DataFrame, allowed: Collection[str] = ALLOWED_TABLES) -> DataFrame:
+    """Add the arrays ``tables_named`` in ``sql_text`` and ``foreign_tables``, those that are not ``allowed``."""
+    bare = statements.withColumn("_bare", bare_statement(F.col("sql_text")))
+    named = bare.withColumn("tables_named", tables_named(F.col("_bare"))).drop("_bare")
+    known = F.array(*(F.lit(prefix + name.lower()) for name in allowed for prefix in ("", f"{DEFAULT_SCHEMA}.")))
+    return named.withColumn("foreign_tables", F.array_except("tables_named", known))
+
+
 def table_audit(messages: DataFrame, allowed: Collection[str] = ALLOWED_TABLES) -> DataFrame:
     """For each stored statement, the tables it names and those of them that are not ``allowed``."""
-    written = messages.filter(~is_blank(F.col("sql_text")))
-    bare = written.withColumn("bare", bare_statement(F.col("sql_text")))
-    named = bare.withColumn("named", tables_named(F.col("bare")))
-    known = F.array(*(F.lit(prefix + name.lower()) for name in allowed for prefix in ("", f"{DEFAULT_SCHEMA}.")))
-    foreign = F.array_except("named", known)
-    return named.select(
+    return with_foreign_tables(messages.filter(~is_blank(F.col("sql_text"))), allowed).select(
         "chat_seq",
         "session_id",
-        F.array_join("named", ",").alias("tables_named"),
-        F.array_join(foreign, ",").alias("foreign_tables"),
-        (F.size(foreign) == 0).alias("is_allowed"),
+        *(F.array_join(name, ",").alias(name) for name in ("tables_named", "foreign_tables")),
+        (F.size("foreign_tables") == 0).alias("is_allowed"),
     )
 
 

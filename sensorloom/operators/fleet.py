@@ -139,17 +139,18 @@ def climate_correlation(pairs: DataFrame) -> DataFrame:
 def reporting_devices(logs: DataFrame, days: int = 7) -> DataFrame:
     """Per date, estimates of the distinct devices that reported on it and in the ``days`` up to it.
 
-    The readings are sketched once per date. Sketches with 2**14 buckets are off by about 0.8 percent.
+    The readings are sketched once per date. A theta sketch keeps the 2**14 least hashes, so it is off by
+    about 0.8 percent, and neither the order of the rows nor repeats can change its estimate.
     """
     daily = logs.groupBy(F.col("reading_ts").cast("date").alias("day")).agg(
-        F.count("*").alias("readings"), F.hll_sketch_agg(F.xxhash64("device_id"), 14).alias("devices")
+        F.count("*").alias("readings"), F.theta_sketch_agg(F.xxhash64("device_id"), 14).alias("devices")
     )
     reach = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     same_day = F.col("age") == 0
     estimates = reach.groupBy(F.date_add("day", "age").alias("reading_date")).agg(
         F.max(F.when(same_day, F.col("readings"))).alias("reading_count"),
-        F.max(F.when(same_day, F.hll_sketch_estimate("devices"))).alias("devices_1d"),
-        F.hll_sketch_estimate(F.hll_union_agg("devices")).alias(f"devices_{days}d"),
+        F.max(F.when(same_day, F.theta_sketch_estimate("devices"))).alias("devices_1d"),
+        F.theta_sketch_estimate(F.theta_union_agg("devices", 14)).alias(f"devices_{days}d"),
     )
     return estimates.filter(F.col("reading_count").isNotNull())
 

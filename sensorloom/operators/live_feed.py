@@ -85,6 +85,11 @@ def connection_states(actions: DataFrame) -> DataFrame:
     )
 
 
+def open_connection_count(actions: DataFrame) -> int:
+    """How many connections are open, with or without subscriptions."""
+    return connection_states(actions).filter("is_open").count()
+
+
 def active_subscriptions(actions: DataFrame) -> DataFrame:
     """The pairs of connection and device that are subscribed after all ``actions``, and since when."""
     usable = _connection_actions(actions)

@@ -1,5 +1,6 @@
 """Turning the lines of uploaded files into readings and messages."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -134,15 +135,22 @@ def _is_data() -> Column:
 
 
 def _payload(device: Column, time_text: Column, fields: Column) -> Column:
-    names = fields["name"]
+    """One JSON object out of two maps, since a map cannot hold both texts and numbers."""
 
-    def is_last_of_its_name(field: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(names), field["name"]) + index == F.size(names)
+    def last_of_each_name(field: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(fields["name"]), field["name"]) + index == F.size(fields)
 
-    def member(field: Column) -> Column:
-        return F.struct(field["name"], F.coalesce(field["number"].cast("variant"), field["text"].cast("variant")))
+    def members(kind: str, wanted: Callable[[Column], Column]) -> Column:
+        chosen = F.filter(distinct, lambda field: wanted(field["number"]))
+        return F.map_from_entries(F.transform(chosen, lambda field: F.struct(field["name"], field[kind])))
 
-    all_distinct = F.size(F.array_distinct(names)) == F.size(names)
-    distinct = F.when(all_distinct, fields).otherwise(F.filter(fields, is_last_of_its_name))
-    fixed = F.create_map(F.lit("device_id"), device.cast("variant"), F.lit("timestamp"), time_text.cast("variant"))
-    return F.to_json(F.map_concat(fixed, F.map_from_entries(F.transform(distinct, member))))
+    no_repeats = F.size(F.array_distinct(fields["name"])) == F.size(fields)
+    distinct = F.when(no_repeats, fields).otherwise(F.filter(fields, last_of_each_name))
+    fixed = F.create_map(F.lit("device_id"), device, F.lit("timestamp"), time_text)
+    texts = F.to_json(F.map_concat(fixed, members("text", F.isnull)))
+    numbers = F.to_json(members("number", F.isnotnull))
+    return F.concat(F.lit("{"), F.concat_ws(",", _inside(texts), non_empty(_inside(numbers))), F.lit("}"))
+
+
+def _inside(flat_object: Column) -> Column:
+    return F.btrim(flat_object, F.lit("{}"))

@@ -1,0 +1,46 @@
+"""Publishing a finished folder of bulk files, Parquet and gzipped CSV included, as sensor messages."""
+
+from datetime import datetime
+
+from pyspark.sql import functions as F
+
+from sensorloom.functions.times import at
+from sensorloom.operators.ordered import with_overall_position
+from sensorloom.operators.uploads import guess_messages, table_as_cells
+from sensorloom.scratch import materialize
+from sensorloom.sources.bulk_files import read_bulk_folder
+from sensorloom.sources.folders import Folder
+from sensorloom.sources.parquet import land
+from sensorloom.sources.warehouse import Warehouse
+
+FOLDER_PUBLISH = "folder_publish"
+
+# A message's number becomes its log id, so these lie apart from the broker's and the upload streams'.
+_FIRST_SEQ = 3 * 2**51
+
+
+def publish_folder(
+    warehouse: Warehouse, folder: str, landing: str, now: datetime, time_column: str | None = None
+) -> int:
+    """Land one message per row of ``folder`` for the gateway, in order of their times. Returns their number.
+
+    The folder's message numbers are reserved first and name what lands, so a folder is published once
+    however often the job is stopped or repeated. Files that are added to it later are not picked up.
+    """
+    source = Folder(warehouse.spark, folder).path
+    rows = read_bulk_folder(warehouse.spark, folder).drop("file_format")
+    guessed = guess_messages(table_as_cells(rows), now, time_column)
+    messages = materialize(guessed.withColumn("row", F.monotonically_increasing_id()))
+    count = messages.count()
+    with warehouse.transaction() as transaction:
+        if not transaction.counter(FOLDER_PUBLISH, source):
+            reserved_after = _FIRST_SEQ + transaction.counter(FOLDER_PUBLISH, "messages")
+            transaction.count(FOLDER_PUBLISH, {source: reserved_after, "messages": count})
+        after = transaction.counter(FOLDER_PUBLISH, source)
+
+    numbered = with_overall_position(messages, [F.col("time_text"), F.col("row")], "seq", after)
+    arrivals = numbered.select(
+        F.col("seq").alias("message_seq"), at(now).alias("arrival_ts"), "topic", F.col("payload").cast("binary")
+    )
+    land(arrivals, landing, warehouse.send_label(FOLDER_PUBLISH, after))
+    return count

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.operators import chat_audit, chat_history, latency
+from sensorloom.plans.answers import answer_questions
 from sensorloom.plans.chat import clear_histories, log_violations
 from sensorloom.queries.export import NOW, ONCE, new_warehouse, stream_table
 from sensorloom.queries.sql_parts import NOW_SQL
 from sensorloom.sources.parquet import read_table
 from sensorloom.streaming.chat_sessions import start_chat_sessions
-from sensorloom.tables import CHAT_MESSAGES, CHAT_SESSIONS, USER_ACTIONS
+from sensorloom.tables import ANALYST_TABLES, CHAT_MESSAGES, CHAT_SESSIONS, USER_ACTIONS
 
 _VERDICT_COLUMNS = ("chat_seq", "is_valid", "verdict", "keyword")
 
@@ -31,6 +32,15 @@ def _strip_sql(text: str) -> str:
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
+def chat_question_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored question with its SQL, whether that ran, the size of its result and a chart to suit it.
+
+    No model is given here, so the SQL is that which the assistant has written for the same question.
+    """
+    warehouse = new_warehouse(spark, folder, *ANALYST_TABLES)
+    return answer_questions(warehouse, read_table(spark, folder, CHAT_MESSAGES), NOW)
+
+
 def chat_session_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every life of every chat session, from the stream of messages. A life ends after an idle hour."""
     warehouse = new_warehouse(spark)

@@ -21,7 +21,7 @@ _ADDRESSED = f"""addressed AS (
 def active_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     """The current subscriptions of connections to devices. The number of open connections is logged."""
     actions = read_table(spark, folder, USER_ACTIONS)
-    log.info("%d connections are open.", live_feed.connection_states(actions).filter("is_open").count())
+    log.info("%d connections are open.", live_feed.open_connection_count(actions))
     return live_feed.active_subscriptions(actions)
 
 

@@ -1,6 +1,7 @@
 """A folder of bulk files in mixed formats, told apart by their suffix."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +16,30 @@ CSV_SUFFIXES = ("csv", "csv.gz")
 PARQUET_SUFFIXES = ("parquet", "pq")
 
 
+@dataclass(frozen=True)
+class _Part:
+    """The files of one format and layout: their rows as read, and the types that their columns suggest."""
+
+    suffix: str
+    rows: DataFrame
+    types: dict[str, str]
+
+    def typed(self, texts: Collection[str]) -> DataFrame:
+        columns = (
+            (non_empty(_named(name).cast("string")) if name in texts else _named(name).cast(sql_type)).alias(name)
+            for name, sql_type in self.types.items()
+        )
+        return self.rows.select(*columns, F.lit(self.suffix).alias("file_format"))
+
+
 def read_bulk_folder(
     spark: SparkSession, folder: str, text_columns: Collection[str] = (), multiline: bool = False
 ) -> DataFrame:
     """The rows of all supported files, matched by column name, with their ``file_format``.
 
-    The types of CSV columns are inferred, except for ``text_columns``: an id such as ``007`` is not a
-    number. Empty text is null in every format. ``multiline`` allows line breaks in quoted cells, at the
-    price that one task reads each CSV file.
+    The types of CSV columns are inferred. But an id such as ``007`` is not a number, so a column stays
+    text if it is among ``text_columns`` or holds text in any file. Empty text is null in every format.
+    ``multiline`` allows line breaks in quoted cells, at the price that one task reads each CSV file.
     """
     parts = []
     for suffix in (*CSV_SUFFIXES, *PARQUET_SUFFIXES):
@@ -30,21 +47,17 @@ def read_bulk_folder(
         if spark.read.format("binaryFile").options(**selection).load(str(folder)).select("path").isEmpty():
             continue
         if suffix in PARQUET_SUFFIXES:
-            tables = [spark.read.options(**selection).parquet(str(folder), mergeSchema=True)]
+            rows = spark.read.options(**selection).parquet(str(folder), mergeSchema=True)
+            parts.append(_Part(suffix, rows, dict(rows.dtypes)))
         else:
             lines = located_lines(spark.read.options(**selection).text(str(folder)))
-            tables = [_read_csv(spark, paths, text_columns, multiline) for paths in _files_by_header(lines)]
-        parts += [table.withColumn("file_format", F.lit(suffix)) for table in tables]
+            parts += [_read_csv(spark, suffix, paths, multiline) for paths in _files_by_header(lines)]
     if not parts:
         raise ValueError(f"{folder} holds no file with a suffix among {CSV_SUFFIXES + PARQUET_SUFFIXES}.")
 
-    # Where one file has text and another numbers, a union would try to read the text as numbers.
-    texts = {name for part in parts for name, sql_type in part.dtypes if sql_type == "string"}
-    aligned = (
-        part.withColumns({name: non_empty(_named(name).cast("string")) for name in texts & set(part.columns)})
-        for part in parts
-    )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), aligned)
+    texts = {name for part in parts for name, sql_type in part.types.items() if sql_type == "string"}
+    typed = (part.typed(texts.union(text_columns)) for part in parts)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), typed)
 
 
 def unsupported_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +88,8 @@ def _files_by_header(lines: DataFrame) -> list[list[str]]:
     return sorted(map(sorted, layouts.values()))
 
 
-def _read_csv(spark: SparkSession, paths: list[str], text_columns: Collection[str], multiline: bool) -> DataFrame:
+def _read_csv(spark: SparkSession, suffix: str, paths: list[str], multiline: bool) -> _Part:
     options = {"header": True, "escape": '"', "multiLine": multiline}
     inferred = spark.read.csv(paths, inferSchema=True, **options).dtypes
-    types = {name: TIME if kind == "timestamp" else kind for name, kind in inferred if name not in text_columns}
-    return spark.read.csv(paths, **options).withColumns({name: _named(name).cast(kind) for name, kind in types.items()})
+    types = {name: TIME if sql_type == "timestamp" else sql_type for name, sql_type in inferred}
+    return _Part(suffix, spark.read.csv(paths, **options), types)

@@ -186,16 +186,18 @@ class Transaction:
         """
         replaced = self._own.folders_of(table, days)
         stored = self.append(table, change(self._scan(table, replaced)), regroup)
-        for folder in replaced:
-            del self._own.folders[table.name][folder]
-        # Two rewrites of a table collide on this counter, even if both found it empty. Appends do not.
-        self.count(_REWRITES, {table.name: 1})
+        self._unlist(table, replaced)
         return stored
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole of ``table``, and return them as stored."""
         return self.rewrite(table, lambda _: rows)
 
+    def clear(self, *tables: Table) -> None:
+        """Let ``tables`` start again without rows."""
+        for table in tables:
+            self._unlist(table, self._own.folders_of(table, None))
+
     def counter(self, job: str, name: str) -> int:
         """One of ``job``'s counters, which start at 0."""
         return self._own.progress.get(f"{job}.{name}", 0)
@@ -205,6 +207,12 @@ class Transaction:
         for name, amount in amounts.items():
             self._own.progress[f"{job}.{name}"] = self.counter(job, name) + amount
 
+    def _unlist(self, table: Table, folders: list[str]) -> None:
+        for folder in folders:
+            del self._own.folders[table.name][folder]
+        # Two rewrites of a table collide on this counter, even if both found it empty. Appends do not.
+        self.count(_REWRITES, {table.name: 1})
+
     def _adopt(self, table: Table, path: str) -> None:
         if table.name in self._own.folders:
             raise ValueError(f"The warehouse already has a table {table.name}.")

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Collection
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +27,7 @@ from sensorloom.tables import (
     FIRST_SEEN_EVENTS,
     LOG_SUMMARY,
     PROCESSED_EVENTS,
+    RECENT_HOURS,
     Table,
 )
 
@@ -67,10 +69,9 @@ def start_read_models(
 
         summary = read_models.apply_device_changes(before, changes)
         if LOG_SUMMARY in models:
-            _extend_log_summary(typed, before, changes, batch)
+            added = _extend_log_summary(typed, before, changes, batch)
             summary = read_models.apply_log_events(summary, read_models.counted_log_events(typed, before, changes))
-            recent = transaction.read(LOG_SUMMARY, DayRange((batch.now - read_models.RECENT).date()))
-            summary = read_models.with_recent_figures(summary, recent, batch.now)
+            summary = _with_recent_figures(summary, added, batch)
         if DAILY_STATS_VIEW in models:
             _upsert_daily_view(typed, before, changes, batch)
         transaction.replace(DEVICE_SUMMARY, summary)
@@ -80,9 +81,25 @@ def start_read_models(
     return start_job("read_models", needed, warehouse, handle, schedule)
 
 
-def _extend_log_summary(typed: DataFrame, before: DataFrame, changes: DataFrame, batch: MicroBatch) -> None:
+def _extend_log_summary(typed: DataFrame, before: DataFrame, changes: DataFrame, batch: MicroBatch) -> DataFrame:
     new_rows = materialize(read_models.new_log_rows(typed, batch.transaction.read(LOG_SUMMARY)))
-    batch.transaction.append(LOG_SUMMARY, read_models.with_labels_on_arrival(new_rows, before, changes))
+    return batch.transaction.append(LOG_SUMMARY, read_models.with_labels_on_arrival(new_rows, before, changes))
+
+
+def _with_recent_figures(summary: DataFrame, added: DataFrame, batch: MicroBatch) -> DataFrame:
+    """Refresh the 24-hour figures from hourly totals, so that a micro-batch need not reread a day of logs.
+
+    The totals start over from the log summary if a sync has cleared them or the clock has gone back.
+    """
+    transaction, now = batch.transaction, batch.now
+    recent_logs = transaction.read(LOG_SUMMARY, DayRange((now - read_models.RECENT).date()))
+    hours_passed = (now - datetime.min) // timedelta(hours=1) - transaction.counter(RECENT_HOURS.name, "clock_hour")
+    transaction.count(RECENT_HOURS.name, {"clock_hour": hours_passed})
+    if hours_passed < 0:
+        transaction.clear(RECENT_HOURS)
+    uncounted = added if transaction.has(RECENT_HOURS) else recent_logs
+    hours = transaction.rewrite(RECENT_HOURS, lambda stored: read_models.add_to_recent_hours(stored, uncounted, now))
+    return read_models.with_recent_figures(summary, hours, recent_logs, now)
 
 
 def _upsert_daily_view(typed: DataFrame, before: DataFrame, changes: DataFrame, batch: MicroBatch) -> None:

@@ -337,6 +337,15 @@ LOG_SUMMARY = Table(
     dated_by="reading_ts",
     sorted_by=("device_id", "reading_ts"),
 )
+RECENT_HOURS = Table(
+    "recent_hours",
+    {
+        "device_id": "string",
+        "hour_start": TIME,
+        **dict.fromkeys(("sum_temperature", "sum_humidity", "min_temperature", "max_temperature"), "double"),
+        **dict.fromkeys(("count_temperature", "count_humidity"), "bigint"),
+    },
+)
 DAILY_STATS_VIEW = Table(
     "daily_stats_view",
     {
@@ -428,6 +437,17 @@ SECURITY_LOG = Table(
         "keyword": "string",
     },
 )
+ANSWERS = Table(
+    "answers",
+    {
+        "chat_seq": "bigint",
+        **dict.fromkeys(("clean_text", "sql_text", "status", "reason", "statement_id"), "string"),
+        "row_count": "bigint",
+        **dict.fromkeys(("chart_type", "x_axis", "y_axis"), "string"),
+    },
+)
+ANSWER_ROWS = Table("answer_rows", {"statement_id": "string", "row_json": "string"})
+ANSWER_RUNS = Table("answer_runs", dict.fromkeys(("template", "error", "chart_type", "x_axis", "y_axis"), "string"))
 
 # Data quality and charts.
 

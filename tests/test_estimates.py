@@ -50,6 +50,8 @@ def test_device_estimates_are_within_five_percent(spark):
     rows = [{"device_id": str(name), "reading_ts": T0 + timedelta(day)} for day in reporting for name in reporting[day]]
     logs = frame(spark, "device_id string, reading_ts timestamp_ntz", rows)
     estimates = dicts(fleet.reporting_devices(logs), "reading_date")
+    repeated = fleet.reporting_devices(logs.union(logs).repartition(5))
+    assert_same_rows(fleet.reporting_devices(logs.coalesce(1)), repeated.drop("reading_count"))
     for day, row in zip(reporting, estimates, strict=True):
         week = {name for other in reporting if day - 6 <= other <= day for name in reporting[other]}
         assert row["reading_count"] == len(reporting[day])

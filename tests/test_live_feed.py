@@ -50,7 +50,7 @@ def test_active_subscriptions(spark):
     subscriptions = live_feed.active_subscriptions(table)
     expected = sorted((*pair, time, pair[0] in opened) for pair, time in since.items())
     assert tuples(subscriptions, *subscriptions.columns) == expected
-    assert live_feed.connection_states(table).filter("is_open").count() == len(opened)
+    assert live_feed.open_connection_count(table) == len(opened)
 
 
 @pytest.mark.parametrize("split", [False, True])

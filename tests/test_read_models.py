@@ -6,13 +6,15 @@ from unittest import mock
 
 import pytest
 
+from sensorloom.clock import stopped_at
 from sensorloom.operators.events import ALERT_CREATED, LOG_CREATED
 from sensorloom.plans.events import dispatch, replay_device_events
 from sensorloom.plans.read_model_sync import database_contents, initial_sync, sync_databases
-from sensorloom.queries.export import NOW, ONCE
+from sensorloom.queries.export import NOW
 from sensorloom.sources.database import Database
 from sensorloom.sources.parquet import ParquetSource
 from sensorloom.streaming.read_models import start_read_models
+from sensorloom.streaming.runner import Schedule
 from sensorloom.tables import (
     DAILY_STATS,
     DAILY_STATS_VIEW,
@@ -66,10 +68,10 @@ HISTORY = events(
 )
 
 
-def follow(spark, warehouse, landing, rows):
+def follow(spark, warehouse, landing, rows, now=NOW):
     land_file(landing, arrow_table(DOMAIN_EVENTS, rows))
     stream = ParquetSource(str(landing)).stream(spark, DOMAIN_EVENTS)
-    start_read_models(stream, warehouse, schedule=ONCE).awaitTermination()
+    start_read_models(stream, warehouse, schedule=Schedule(clock=stopped_at(now))).awaitTermination()
 
 
 @pytest.mark.parametrize("cuts", [[0, 20], [0, 4, 8, 20]], ids=["at once", "in parts"])
@@ -100,6 +102,18 @@ def test_events_are_applied_in_order(spark, warehouse, tmp_path, cuts):
     assert_same_rows(replay_device_events(warehouse, frame(spark, DOMAIN_EVENTS, HISTORY)), summary)
 
 
+def test_the_24_hour_figures_follow_the_clock_in_both_directions(spark, warehouse, tmp_path):
+    times = [DAY_AGO + timedelta(minutes=n * 37 % 300 - 60) for n in range(119)]
+    logs = [{"log_id": n, "timestamp": time.isoformat(), "temperature": n} for n, time in enumerate(times)]
+    history = events(("device.created", {}), *(("log.created", data) for data in logs))
+    for step, minutes in enumerate([0, 140, 20]):
+        now = NOW + timedelta(minutes=minutes)
+        follow(spark, warehouse, tmp_path / "landing", history[40 * step : 40 * step + 40], now)
+        recent = [n for n, time in enumerate(times[: 40 * step + 39]) if time >= now - timedelta(hours=24)]
+        figures = tuples(warehouse.read(DEVICE_SUMMARY), "avg_temperature_24h", "min_temperature_24h")
+        assert figures == [(sum(recent) / len(recent), min(recent))]
+
+
 def test_dispatch_keeps_unreadable_events_and_counts_unknown_types(spark, warehouse):
     routes = dispatch(warehouse, frame(spark, DOMAIN_EVENTS, HISTORY * 2))
     assert routes.count() == len(HISTORY) - 1

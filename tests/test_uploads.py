@@ -10,13 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sensorloom.operators.uploads import guess_messages, table_as_cells
+from sensorloom.plans.bulk_publish import publish_folder
 from sensorloom.queries.export import NOW, ONCE
 from sensorloom.sources.bulk_files import read_bulk_folder, unsupported_files
 from sensorloom.sources.csv_uploads import stream_uploads
 from sensorloom.sources.parquet import ParquetSource
 from sensorloom.streaming.uploads import BULK_PUBLISH, CSV_LOAD, start_bulk_publish, start_csv_load
 from sensorloom.tables import BULK_MESSAGES, REFUSED_FILES, REFUSED_LINES
-from tests.support import T0, dicts, frame, session_settings, stop_at_commit, tuples
+from tests.support import T0, Stopped, dicts, frame, session_settings, stop_at_commit, tuples
 
 
 @pytest.fixture
@@ -95,6 +96,17 @@ def test_any_table_can_become_messages(spark):
     assert json.loads(message["payload"]) == {"device_id": "7", "timestamp": time, "device": 7, "read.time": time}
 
 
+def test_a_folder_of_mixed_files_is_published_once(spark, warehouse, folder, tmp_path):
+    pq.write_table(pa.table({"device": ["a", "a"], "date": ["2", "2"]}), folder / "one.pq")
+    (folder / "two.csv.gz").write_bytes(gzip.compress(b"device,date\nb,1\n"))
+    landing = str(tmp_path / "landing")
+    with stop_at_commit(after=True), pytest.raises(Stopped):
+        publish_folder(warehouse, folder, landing, NOW)
+    assert [publish_folder(warehouse, folder, landing, NOW) for _ in range(2)] == [3, 3]
+    topics = dict(tuples(ParquetSource(landing).read(spark, BULK_MESSAGES), "message_seq", "topic"))
+    assert list(topics.values()) == ["iot/sensors/b", "iot/sensors/a", "iot/sensors/a"]
+
+
 def test_the_suffix_decides_the_format_and_csv_types_are_inferred(spark, folder):
     write(folder, "one [1].CSV", "id,code,seen,value", '1,007,2024-01-30T12:00:00.000001Z," a ""b"" "')
     write(folder, "two.csv", "value,id,weight", '"",2,1.5')
