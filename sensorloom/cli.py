@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom import tables
 from sensorloom.clock import stopped_at, utc_now
+from sensorloom.operators import devices, profile
 from sensorloom.operators.envelopes import EVENT_TOPIC_PREFIX, open_envelopes
 from sensorloom.operators.events import EVENT_KINDS
 from sensorloom.operators.gateway import GatewayRules
@@ -57,6 +58,7 @@ JOBS: dict[str, Callable] = {}
 _TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, Table)}
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _RULES = GatewayRules()
+_SHOWN_ROWS = 200
 
 # For each input that can come from topics: the topics that carry it, and how their records are read.
 _CARRIERS = {
@@ -384,6 +386,31 @@ def score_warnings(run: Run, model: str, source: str | None = None):
     return readings.score_warnings(run.read(tables.SENSOR_LOGS, source), model)
 
 
+@job
+def list_devices(run: Run, status: str | None = None, device_type: str | None = None, limit: int = 50):
+    """List the first registered devices with a status and a type."""
+    return devices.device_list(run.read(tables.DEVICES), status, device_type, limit)
+
+
+@job
+def count_rows(run: Run):
+    """Count the rows of the tables that analysts query, and of the outbox."""
+    return profile.row_counts({table.name: run.read(table) for table in tables.STORED_TABLES})
+
+
+@job
+def column_ranges(run: Run, table: str, column: str | None = None):
+    """Show the least and greatest value and the non-null count of one column, or of all."""
+    return profile.column_ranges(table, run.read(_choose(_TABLES, table)), [column] if column else None)
+
+
+@job
+def sample(run: Run, table: str, size: int = 3, seed: int = 0):
+    """Show a few random rows of one of the tables that analysts query."""
+    chosen = _choose({known.name: known for known in tables.ANALYST_TABLES}, table)
+    return profile.random_sample(run.read(chosen), chosen.columns[0], size, seed)
+
+
 @job
 def sql(run: Run, statement: str):
     """Run one SELECT statement over devices, sensor_logs, daily_stats and alerts."""
@@ -426,7 +453,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(output)
         print(json.dumps({"written_to": output}))
     else:
-        result.show(truncate=60)
+        result.show(_SHOWN_ROWS, truncate=60)
 
 
 def _choose[Choice](choices: dict[str, Choice], name: str) -> Choice:
@@ -440,7 +467,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--warehouse", default="warehouse", help="root folder of the stored tables")
     common.add_argument("--now", type=datetime.fromisoformat, help="UTC time to use in place of the clock")
     common.add_argument("--every", type=float, metavar="SECONDS", help="keep a stream running at this interval")
-    common.add_argument("--output", metavar="PATH", help="write resulting rows here instead of showing the first 20")
+    common.add_argument("--output", metavar="PATH", help="write all resulting rows here instead of showing some")
 
     parser = argparse.ArgumentParser(prog="sensorloom", description="Sensor telemetry on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from sensorloom.functions.means import exact_sum, mean, ratio
 from sensorloom.functions.times import at, bucket_start, falls_on
 from sensorloom.operators.keyed import first_per_key, top_rows
-from sensorloom.operators.ordered import with_overall_position, with_position
-from sensorloom.operators.skew import max_group_rows
+from sensorloom.operators.ordered import with_position, with_running_total
+from sensorloom.scratch import materialize
 from sensorloom.tables import DEVICE_LABELS, READING_VALUES, STATISTICS
 
 LOW_BATTERY = 20
 
+_PAGE_RANGE_BITS = 16
+
 
 def of_last_hours(logs: DataFrame, now: datetime, hours: float) -> DataFrame:
     """The readings less than ``hours`` old."""
@@ -156,17 +158,22 @@ def reporting_devices(logs: DataFrame, days: int = 7) -> DataFrame:
 
 
 def page(rows: DataFrame, key: str, offset: int, size: int) -> DataFrame:
-    """``size`` rows after the first ``offset``, by a unique ``key``, with their place in ``row_no``.
+    """``size`` rows after the first ``offset``, by a unique integer ``key``, with their place in ``row_no``.
 
-    An early page is a top-k. For a deep one that would pull all skipped rows into one task, so the rows
-    are numbered in parallel instead.
+    With a plain limit, every task would send ``offset + size`` whole rows to one task. Instead the keys
+    alone are counted per range. That tells which few ranges hold the page, and only those are read.
     """
-    if offset + size <= max_group_rows(rows.sparkSession):
-        numbered = top_rows(rows, [key], offset + size, "row_no")
-    else:
-        numbered = with_overall_position(rows, [F.col(key)], "row_no")
-    wanted = numbered.filter(F.col("row_no").between(offset + 1, offset + size))
-    return wanted.select(F.col("row_no").cast("long"), *rows.columns)
+    ranges = rows.groupBy(F.lit(0).alias("table"), F.shiftright(key, _PAGE_RANGE_BITS).alias("range")).agg(
+        F.count("*").alias("size"), F.min(key).alias("least"), F.max(key).alias("greatest")
+    )
+    counted = with_running_total(materialize(ranges), ["table"], ["range"], F.col("size"), "through")
+    before = F.col("through") - F.col("size")
+    holding = counted.filter((F.col("through") > offset) & (before < offset + size))
+    least, greatest, skipped = holding.select(F.min("least"), F.max("greatest"), F.min(before)).first()
+
+    place = F.row_number().over(Window.orderBy(key)) + F.lit(skipped).cast("long")
+    nearby = rows.filter(F.col(key).between(least, greatest)).select(place.alias("row_no"), "*")
+    return nearby.filter(F.col("row_no").between(offset + 1, offset + size))
 
 
 def statistics_since(stats: DataFrame, today: date, days: int = 7) -> DataFrame:

@@ -29,6 +29,11 @@ class GatewayRules:
     global_limit: int | None = 1000
     window: timedelta = timedelta(seconds=1)
 
+    def __post_init__(self) -> None:
+        limits = [limit for limit in (self.device_limit, self.global_limit) if limit is not None]
+        if min(limits, default=1) < 1 or self.window <= timedelta(0):
+            raise ValueError("Limits and the length of a window must be positive.")
+
 
 def decode_messages(messages: DataFrame, topic_filter: str) -> DataFrame:
     """Add ``sender`` and ``record_key``, or an ``outcome`` of ``ignored`` or ``undecodable``."""

@@ -17,7 +17,7 @@ def union_all(*frames: DataFrame) -> DataFrame:
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows, numbered from 1. Only these rows meet in the task that numbers them."""
+    """The first ``count`` rows, numbered from 1. Every task offers that many, so keep it small."""
     return rows.orderBy(*order).limit(count).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
@@ -42,7 +42,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     The stored keys are first narrowed to those in ``rows``. While ``rows`` is small, Spark does that
     during the scan and never shuffles the large table.
     """
-    known = stored.select(key).join(rows.select(key), key, "left_semi")
+    known = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
     return rows.join(known, key, "left_anti")
 
 

@@ -48,9 +48,15 @@ def latency_rating(prompts: DataFrame) -> DataFrame:
 
 
 def recent_processing_times(messages: DataFrame, count: int = 1000) -> DataFrame:
-    """The gateway's handling times of the latest ``count`` messages that have one."""
+    """The gateway's handling times of the latest ``count`` messages that have one.
+
+    They lie within the latest ``count`` seconds that have any, so older files need not offer candidates.
+    """
     timed = messages.filter(F.col("processing_ms").isNotNull()).select("message_seq", "arrival_ts", "processing_ms")
-    latest = top_rows(timed, [F.desc("arrival_ts"), F.desc("message_seq")], count, "recency")
+    seconds = timed.select(bucket_start(F.col("arrival_ts"), "second").alias("second")).distinct()
+    horizon = seconds.orderBy(F.desc("second")).limit(count).select(F.min("second")).scalar()
+    candidates = timed.filter(F.col("arrival_ts") >= horizon)
+    latest = top_rows(candidates, [F.desc("arrival_ts"), F.desc("message_seq")], count, "recency")
     return latest.select("recency", *timed.columns)
 
 

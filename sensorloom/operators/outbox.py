@@ -38,7 +38,7 @@ def device_events(upserts: DataFrame) -> DataFrame:
 
 def logs_without_event(logs: DataFrame, outbox: DataFrame) -> DataFrame:
     """The readings for which the outbox holds no ``log.created`` event, published or not."""
-    announced = outbox.filter(F.col("event_type") == "log.created").select("aggregate_id")
+    announced = outbox.filter(F.col("event_type") == "log.created").select("aggregate_id").distinct()
     return logs.join(announced, F.col("log_id").cast("string") == F.col("aggregate_id"), "left_anti")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.times import epoch_micros, floor_to, from_epoch_micros, micros
 from sensorloom.operators.keyed import top_per_key
-from sensorloom.operators.skew import split_hot_keys
+from sensorloom.operators.skew import attach, split_hot_keys
 from sensorloom.scratch import materialize
 
 ARRIVAL_COLUMNS = ("sender", "arrival_ts", "message_seq")
@@ -64,16 +64,15 @@ def still_open(admitted_rows: DataFrame, window: timedelta) -> DataFrame:
 def window_report(arrivals: DataFrame, limit: int, window: timedelta) -> DataFrame:
     """One row per sender and window: how many it admitted and refused, and the first one refused."""
     windowed = materialize(with_window_start(arrivals, window))
-    sizes = windowed.groupBy(*WINDOW_KEY).agg(
-        F.least(F.count("*"), F.lit(limit)).alias("admitted"),
-        F.greatest(F.count("*") - limit, F.lit(0)).alias("refused"),
+    turn = F.struct(*ARRIVAL_ORDER)
+    ranked = top_per_key(windowed, WINDOW_KEY, ARRIVAL_ORDER, limit, "_place")
+    full_windows = ranked.filter(F.col("_place") == limit).select(*WINDOW_KEY, turn.alias("last_admitted"))
+    refused = F.when(turn > F.col("last_admitted"), turn)
+    return attach(windowed, full_windows, WINDOW_KEY).groupBy(*WINDOW_KEY).agg(
+        F.count_if(refused.isNull()).alias("admitted"),
+        F.count(refused).alias("refused"),
+        F.min(refused)["message_seq"].alias("first_refused_seq"),
     )
-    first_refused = (
-        top_per_key(windowed, WINDOW_KEY, ARRIVAL_ORDER, limit + 1, "_place")
-        .filter(F.col("_place") > limit)
-        .select(*WINDOW_KEY, F.col("message_seq").alias("first_refused_seq"))
-    )
-    return sizes.join(first_refused, list(WINDOW_KEY), "left")
 
 
 def _place_ordinary(arrivals: DataFrame, width: int) -> DataFrame:

@@ -8,15 +8,14 @@ from sensorloom.plans.readings import check_ranges, drop_duplicates
 from sensorloom.queries.export import NOW, START, new_warehouse
 from sensorloom.queries.sql_parts import MEASURES_SQL, NOW_SQL, VALUE_NAMES, each
 from sensorloom.sources.parquet import read_table
-from sensorloom.tables import ANALYST_TABLES, DEVICES, OUTBOX_EVENTS, SENSOR_LOGS, TIME
+from sensorloom.tables import ANALYST_TABLES, DEVICES, SENSOR_LOGS, STORED_TABLES, TIME
 
 _SAMPLE_SEED = 42
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The exact number of rows of every stored table."""
-    stored = (*ANALYST_TABLES, OUTBOX_EVENTS)
-    return profile.row_counts({table.name: read_table(spark, folder, table) for table in stored})
+    return profile.row_counts({table.name: read_table(spark, folder, table) for table in STORED_TABLES})
 
 
 TABLE_ROW_COUNTS_SQL = """

@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 from sensorloom.functions.csv_cells import split_cells
 from sensorloom.operators.skew import broadcast_if_small
 from sensorloom.scratch import cached
+from sensorloom.sources.folders import file_stream
 
 
 def stream_uploads(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of every file in ``folder``, whatever its suffix, and then those of every new file."""
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return located_lines(reader.text(str(folder), lineSep="\n", recursiveFileLookup=True))
+    return located_lines(file_stream(spark, files_per_batch).text(str(folder), lineSep="\n"))
 
 
 def located_lines(text_files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def escape_glob(path: str) -> str:
@@ -12,6 +13,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader for all files below a folder. By default Spark would skip one that lands with an old date."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 class Folder:
     """A folder on the file system that its path names: local, HDFS or an object store."""
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.sources.folders import Folder
+from sensorloom.sources.folders import Folder, file_stream
 from sensorloom.tables import Table
 
 
@@ -36,9 +36,7 @@ class ParquetSource:
 
     def stream(self, spark: SparkSession, table: Table) -> DataFrame:
         """All rows from the earliest file on, and then those of every new file."""
-        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        if self.files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = file_stream(spark, self.files_per_batch).schema(table.schema)
         # As a pattern, the path may also name a single file, or a folder that does not exist yet.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -68,10 +68,11 @@ class KafkaTopics:
         to_kafka(records).write.format("kafka").options(**self._servers, **options).save()
 
     def subscribe(self, spark: SparkSession, *names: str) -> DataFrame:
-        options = {"subscribe": ",".join(names), "startingOffsets": "earliest"}
+        options = {"subscribe": ",".join(names), "startingOffsets": "earliest", "includeHeaders": "true"}
         if self.records_per_batch is not None:
             options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
-        return from_kafka(spark.readStream.format("kafka").options(**self._servers, **options).load())
+        rows = spark.readStream.format("kafka").options(**self._servers, **options).load()
+        return from_kafka(rows, across_topics=len(names) > 1)
 
     @property
     def _servers(self) -> dict[str, str]:
@@ -81,16 +82,24 @@ class KafkaTopics:
 def to_kafka(records: DataFrame) -> DataFrame:
     """Rows for Spark's Kafka sink. Kafka keeps order per producer, so one task sends all of a key."""
     lane = F.coalesce(F.col("key"), F.col("seq").cast("string"))
-    return records.repartition(lane).sortWithinPartitions("seq").select("topic", "key", "value")
+    header = F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+    in_order = records.repartition(lane).sortWithinPartitions("seq")
+    return in_order.select("topic", "key", "value", F.array(header).alias("headers"))
 
 
-def from_kafka(rows: DataFrame) -> DataFrame:
-    """Records out of the rows of Spark's Kafka source. ``seq`` is unique within a topic."""
+def from_kafka(rows: DataFrame, across_topics: bool = False) -> DataFrame:
+    """Records out of the rows of Spark's Kafka source.
+
+    Within one topic, ``seq`` follows from the offset. Offsets of different topics cannot be compared, so
+    ``across_topics`` takes the sender's own number from the record's headers.
+    """
+    position = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
+    numbered = F.get(F.filter("headers", lambda header: header["key"] == "seq"), 0)["value"].cast("string")
     return rows.select(
         "topic",
         F.col("key").cast("string"),
         F.col("value").cast("string"),
-        (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
+        (F.coalesce(numbered.try_cast("bigint"), position) if across_topics else position).alias("seq"),
         from_epoch_micros(F.unix_micros("timestamp")).alias("sent_at"),
     )
 

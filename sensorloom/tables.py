@@ -269,6 +269,8 @@ OUTBOX_EVENTS = Table(
     },
     dated_by="created_at",
 )
+STORED_TABLES = (*ANALYST_TABLES, OUTBOX_EVENTS)
+
 TOPIC_RECORDS = Table(
     "topic_records",
     {"topic": "string", "key": "string", "value": "string", "seq": "bigint", "sent_at": TIME},

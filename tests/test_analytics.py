@@ -44,8 +44,10 @@ def test_correlation_needs_variation(spark, humidities, expected):
 
 
 def test_pages_neither_overlap_nor_leave_a_gap(spark, hot_keys):
-    pages = (fleet.page(spark.range(0, 30, 3), "id", offset, 4) for offset in (0, 4, 8, 12))
-    assert [row for page in pages for row in tuples(page, "row_no", "id")] == [(n + 1, 3 * n) for n in range(10)]
+    keys = [-(2**63), -1, 0, 1, 2, 70_000, 2**20, 2**40, 2**40 + 1, 2**63 - 1]
+    rows = frame(spark, "id bigint", [{"id": key} for key in reversed(keys)])
+    pages = (fleet.page(rows, "id", offset, 4) for offset in (0, 4, 8, 12))
+    assert [row for page in pages for row in tuples(page, "row_no", "id")] == list(enumerate(keys, start=1))
 
 
 def test_only_known_tables_and_columns_are_profiled(spark):

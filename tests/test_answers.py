@@ -50,7 +50,7 @@ def test_each_question_is_checked_run_and_charted(spark, warehouse):
     for seq, row in tuples(answered.join(warehouse.read(ANSWER_ROWS), "statement_id"), "chat_seq", "row_json"):
         values.setdefault(seq // 2, []).append(list(json.loads(row).values()))
     assert values[0] == [["2024-01-30T17:00:00.000000", 1], ["2024-01-30T18:00:00.000000", 0]]
-    assert (values[3], values[4], values[5]) == ([[0]], [[True]], [["now()", 1]])
+    assert (values[3], values[4], values[6]) == ([[0]], [[True]], [["now()", 1]])
 
 
 def test_the_model_writes_sql_for_new_questions_only(spark, warehouse):

@@ -77,12 +77,15 @@ def test_batch_jobs_run_on_adopted_tables(spark, run, data_root, tmp_path):
         "buffer-events --source @/domain_events.parquet",
         "check-readings",
         "clear-histories",
+        "column-ranges --table alerts --column alert_ts",
+        "count-rows",
         "dedup-events --source @/domain_events.parquet",
         "dispatch-events",
         "end-to-end --source @/sensor_messages.parquet",
         "fan-out --source @/domain_events.parquet",
         "follow-chat-sessions --source @/chat_messages.parquet",
         "follow-sliding-stats --source @/sensor_logs.parquet",
+        "list-devices --status active",
         "log-violations",
         "merge-registry",
         "quarantine",
@@ -91,6 +94,7 @@ def test_batch_jobs_run_on_adopted_tables(spark, run, data_root, tmp_path):
         "replay-device-events",
         "respond-to-alerts",
         "retry-queue",
+        "sample --table devices",
         "show --table alerts",
         "sync-read-models",
     ],

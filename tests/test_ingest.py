@@ -2,7 +2,8 @@
 
 import json
 from datetime import datetime, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 
@@ -92,6 +93,23 @@ def test_accepted_messages_are_coerced(spark, devices):
     assert {row["reason"] for row in rows} == {None}
 
 
+def test_measures_equal_decimal_arithmetic_however_they_are_written(spark, devices):
+    parts = (["", "-"], ["0", "2", "99", "999", "1000"], ["", ".0", ".005", ".675", ".9949999", ".995"])
+    numbers = ["".join(digits) for digits in product(*parts, ["", "e0", "E+1", "e-2", "e-50", "e50"])]
+    literals = [*numbers, *(f'"{number}"' for number in numbers)]
+
+    def expected(literal):
+        exact = Decimal(literal.strip('"'))
+        if abs(exact) >= Decimal("999.995"):
+            return None, "overflow"
+        return exact.quantize(Decimal("0.01"), ROUND_HALF_UP), None
+
+    messages = [message(seq, reading(f'"humidity": {literal}')) for seq, literal in enumerate(literals)]
+    checked = check_readings(frame(spark, SENSOR_MESSAGES, messages), devices)
+    results = {literals[seq]: tuple(result) for seq, *result in tuples(checked, "message_seq", "humidity", "reason")}
+    assert results == {literal: expected(literal) for literal in literals}
+
+
 def test_gateway_forwards_whole_objects_and_keeps_windows_open_over_a_stop(spark, warehouse, topics, tmp_path):
     landing, rules = tmp_path / "landing", GatewayRules("iot/+/#", device_limit=2, global_limit=4)
     nested = reading('"mqtt_topic": "old", "deep": {"list": [1, null, "é"]}')
@@ -163,6 +181,8 @@ def test_a_running_store_sees_newly_registered_devices(spark, warehouse, topics,
         with warehouse.transaction() as transaction:
             transaction.append(DEVICES, devices)
         land_file(landing, arrow_table(SENSOR_MESSAGES, [message(2, reading())]))
+        # The first wait may end with a trigger that listed the folder just before the file landed.
+        job.processAllAvailable()
         job.processAllAvailable()
     finally:
         job.stop()

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from datetime import datetime
 
 import pyarrow as pa
@@ -73,7 +74,7 @@ def test_id_and_time_columns_are_guessed(spark, warehouse, folder, tmp_path):
     assert warehouse.progress(BULK_PUBLISH).items() >= {"published": 5, "failed": 1}.items()
 
 
-def test_split_files_are_published_once_and_in_order_across_stops(spark, warehouse, folder, tmp_path):
+def test_split_files_of_any_age_are_published_once_across_stops(spark, warehouse, folder, tmp_path):
     landing = str(tmp_path / "landing")
 
     def publish():
@@ -82,6 +83,8 @@ def test_split_files_are_published_once_and_in_order_across_stops(spark, warehou
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         for number, committed in enumerate((False, True)):
             write(folder, f"{number}.csv", "id", *map(str, range(1000 * number, 1000 * number + 1000)))
+            if number:
+                os.utime(folder / f"{number}.csv", (1, 1))
             with stop_at_commit(after=committed), pytest.raises(StreamingQueryException):
                 publish()
         publish()

@@ -138,6 +138,9 @@ def test_kafka_rows_keep_the_order_of_a_key_in_both_directions(spark):
     records = [{"topic": "t", "key": "ab"[seq % 2], "value": str(seq), "seq": seq} for seq in reversed(range(10))]
     outgoing = dicts(to_kafka(frame(spark, TOPIC_RECORDS, records)))
     assert [row["value"] for row in outgoing if row["key"] == "a"] == list("02468")
+    brokered = {"partition": F.lit(0), "offset": F.lit(0), "timestamp": F.current_timestamp()}
+    returned = from_kafka(to_kafka(frame(spark, TOPIC_RECORDS, records)).withColumns(brokered), across_topics=True)
+    assert tuples(returned, "seq", "value") == [(seq, str(seq)) for seq in range(10)]
 
     schema = "topic string, key binary, value binary, partition int, offset bigint, timestamp timestamp"
     logged = [
