@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorloom import tables
 from sensorloom.clock import stopped_at, utc_now
 from sensorloom.operators import devices, profile
-from sensorloom.operators.envelopes import EVENT_TOPIC_PREFIX, open_envelopes
-from sensorloom.operators.events import EVENT_KINDS
+from sensorloom.operators.envelopes import open_envelopes
+from sensorloom.operators.events import EVENT_TOPICS
 from sensorloom.operators.gateway import GatewayRules
 from sensorloom.operators.live_feed import BUFFER_SIZE, LIVE_CHANNEL, readings_from_frames
 from sensorloom.operators.outbox import RETRY_LIMIT
@@ -50,9 +50,11 @@ from sensorloom.sources.parquet import ParquetSource, table_path
 from sensorloom.sources.topics import READINGS_TOPIC, is_topics_address, open_topics
 from sensorloom.sources.warehouse import Warehouse
 from sensorloom.streaming import chat_sessions, ingest, live_feed, read_models, reading_stats, uploads
-from sensorloom.streaming.runner import Schedule
+from sensorloom.streaming.runner import BATCHES, Schedule
 from sensorloom.tables import Table
 
+log = logging.getLogger(__name__)
+
 JOBS: dict[str, Callable] = {}
 
 _TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, Table)}
@@ -64,7 +66,7 @@ _SHOWN_ROWS = 200
 _CARRIERS = {
     tables.SENSOR_MESSAGES: ([READINGS_TOPIC], messages_from_records),
     tables.SENSOR_LOGS: ([LIVE_CHANNEL], readings_from_frames),
-    tables.DOMAIN_EVENTS: ([EVENT_TOPIC_PREFIX + kind.name for kind in EVENT_KINDS], open_envelopes),
+    tables.DOMAIN_EVENTS: (EVENT_TOPICS, open_envelopes),
 }
 
 
@@ -87,11 +89,13 @@ class Run:
     def stream(self, table: Table, source: str) -> DataFrame:
         """``table`` as a stream, from a folder of Parquet files or from the topics that carry it."""
         if not is_topics_address(source):
+            if not Folder(self.spark, source).exists():
+                log.warning("Nothing has landed at %s yet.", source)
             return ParquetSource(source).stream(self.spark, table)
         names, decode = _CARRIERS[table]
         return decode(open_topics(source).subscribe(self.spark, *names))
 
-    def finish(self, stream: StreamingQuery, job: str = "batches") -> dict[str, int]:
+    def finish(self, stream: StreamingQuery, job: str = BATCHES) -> dict[str, int]:
         """Wait for ``stream`` to end, and return the counters of ``job``."""
         stream.awaitTermination()
         return self.warehouse.progress(job)
@@ -415,7 +419,10 @@ def sample(run: Run, table: str, size: int = 3, seed: int = 0):
 def sql(run: Run, statement: str):
     """Run one SELECT statement over devices, sensor_logs, daily_stats and alerts."""
     adhoc_sql.offer_tables(run.read)
-    return adhoc_sql.run_select(run.spark, statement).rows
+    try:
+        return adhoc_sql.run_select(run.spark, statement).rows
+    except adhoc_sql.RefusedStatement as refusal:
+        raise SystemExit(refusal) from None
 
 
 @job

@@ -56,11 +56,16 @@ def _unquoted(name: Column) -> Column:
 def _scopes(bare: Column) -> Column:
     """The statement and the content of each pair of parentheses, each with its inner pairs masked."""
 
-    def peel(scopes: Column, _: Column) -> Column:
-        outer = F.get(scopes, 0)
-        masked = F.array(F.regexp_replace(outer, _INNERMOST, _GROUP))
-        peeled = F.concat(masked, F.regexp_extract_all(outer, F.lit(_INNERMOST)), F.slice(scopes, 2, F.size(scopes)))
-        return F.when(outer.contains("("), peeled).otherwise(scopes)
-
-    start = F.array(bare).cast("array<string>")
-    return F.aggregate(F.array_repeat(F.lit(0), F.regexp_count(bare, F.lit(r"\("))), start, peel)
+    def state(outer: Column, inner: Column, done: Column) -> Column:
+        return F.struct(outer, inner, done).cast("struct<outer: string, inner: array<string>, done: boolean>")
+
+    def peel(so_far: Column, _: Column) -> Column:
+        innermost = F.regexp_extract_all(so_far["outer"], F.lit(_INNERMOST))
+        masked = F.regexp_replace(so_far["outer"], _INNERMOST, _GROUP)
+        peeled = state(masked, F.concat(so_far["inner"], innermost), F.size(innermost) == 0)
+        return F.when(so_far["done"], so_far).otherwise(peeled)
+
+    levels = F.array_repeat(F.lit(0), F.regexp_count(bare, F.lit(r"\(")))
+    return F.aggregate(
+        levels, state(bare, F.array(), F.lit(False)), peel, lambda last: F.array_append(last["inner"], last["outer"])
+    )

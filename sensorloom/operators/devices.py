@@ -1,10 +1,14 @@
 """Questions about the device registry."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.functions.times import at
 from sensorloom.operators.keyed import top_rows
-from sensorloom.tables import DEVICE_ATTRIBUTES
+from sensorloom.operators.ordered import with_overall_position
+from sensorloom.tables import DEVICE_ATTRIBUTES, DEVICE_LABELS
 
 MAX_LIST_LENGTH = 200
 
@@ -27,8 +31,19 @@ def device_list(
 
 
 def type_summary(devices: DataFrame) -> DataFrame:
-    """All and active devices per type, ranked by size. Only the one row per type is ranked."""
+    """All and active devices per type, ranked by size."""
     types = devices.groupBy("device_type").agg(
         F.count("*").alias("device_count"), F.count_if(F.col("status") == "active").alias("active_count")
     )
-    return types.withColumn("rank_no", F.row_number().over(Window.orderBy(F.desc("device_count"), "device_type")))
+    ranked = with_overall_position(types, [-F.col("device_count"), F.col("device_type")], "rank_no")
+    return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
+
+
+def silent_devices(devices: DataFrame, logs: DataFrame, since: datetime) -> DataFrame:
+    """The devices of which nothing has been stored after ``since``, with when they were last heard.
+
+    The time of storing counts, where it is known, because a device's own clock may be wrong.
+    """
+    heard = logs.groupBy("device_id").agg(F.max(F.coalesce("created_at", "reading_ts")).alias("last_heard_at"))
+    listed = devices.select("device_id", *DEVICE_LABELS).join(heard, "device_id", "left")
+    return listed.filter(F.col("last_heard_at").isNull() | (F.col("last_heard_at") <= at(since)))

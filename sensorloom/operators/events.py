@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.json_objects import Member, with_members
 from sensorloom.functions.times import at, parse_iso_date, parse_iso_time
-from sensorloom.operators.envelopes import MEMBER_NAMES
+from sensorloom.operators.envelopes import EVENT_TOPIC_PREFIX, MEMBER_NAMES
 from sensorloom.operators.keyed import absent_from, first_per_key
 from sensorloom.tables import DEVICE_ATTRIBUTES, MEASURES, STATISTICS, TIME, Table
 
@@ -79,6 +79,7 @@ ALERT_CREATED = EventKind(
     entity_id="alert_id",
 )
 EVENT_KINDS = (DEVICE_CREATED, DEVICE_UPDATED, LOG_CREATED, STATS_UPDATED, ALERT_CREATED)
+EVENT_TOPICS = tuple(EVENT_TOPIC_PREFIX + kind.name for kind in EVENT_KINDS)
 
 
 def unseen_events(events: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorloom.operators.keyed import top_per_key
-from sensorloom.operators.skew import attach, split_hot_keys
+from sensorloom.operators.skew import attach, broadcast_if_small, split_hot_keys
 from sensorloom.scratch import materialize
 
 _VALUE = "_value"
@@ -145,7 +145,7 @@ def _scan(
         carries = summarize(slices).select(*keys, _SLICE, carry.alias(_CARRY))
         local = slices.withColumn(name, within(Window.partitionBy(*keys, _SLICE).orderBy(*order)))
         # There are fewer than two carries per shuffle partition, however many rows there are.
-        joined = attach(local, F.broadcast(carries), [*keys, _SLICE])
+        joined = attach(local, broadcast_if_small(carries), [*keys, _SLICE])
         whole = F.when(F.col(_CARRY).isNull(), F.col(name)).otherwise(combine(F.col(_CARRY), F.col(name)))
         result = result.unionByName(joined.withColumn(name, whole).drop(_SLICE, _CARRY))
     return result.drop(_VALUE)

@@ -55,6 +55,17 @@ def pending_batch(outbox: DataFrame, size: int = 100, retry_limit: int = RETRY_L
     )
 
 
+def backlog(outbox: DataFrame, retry_limit: int = RETRY_LIMIT) -> DataFrame:
+    """Per event type: the published, the waiting and the stuck events, which no relay will pick up."""
+    published, waiting = F.col("published").eqNullSafe(True), is_waiting(retry_limit).eqNullSafe(True)
+    return outbox.groupBy("event_type").agg(
+        F.count_if(published).alias("published_count"),
+        F.count_if(waiting).alias("waiting_count"),
+        F.count_if(~published & ~waiting).alias("stuck_count"),
+        F.min(F.when(waiting, F.col("created_at"))).alias("oldest_waiting_at"),
+    )
+
+
 def with_correlation_id(outbox: DataFrame) -> DataFrame:
     """Add ``correlation_id``: the non-empty string of that name in the event's metadata, or null."""
     parsed = with_members(outbox, F.col("metadata"), ["correlation_id"])

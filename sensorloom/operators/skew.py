@@ -30,14 +30,13 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Store a table of numbers and texts, measure it, and broadcast it if it is small.
+    """Store a table, measure it as JSON text, and broadcast it if it is small.
 
     Spark cannot estimate the size of a computed table, and would shuffle the other side of a join
     before it knows. A large table is left to that shuffle.
     """
     stored = materialize(rows)
-    texts = (F.zeroifnull(F.octet_length(name)) for name, sql_type in stored.dtypes if sql_type == "string")
-    size = stored.select(F.zeroifnull(F.sum(sum(texts, F.lit(16 * len(stored.columns)))))).collect()[0][0]
+    [[size]] = stored.select(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).collect()
     return F.broadcast(stored) if size <= _MAX_BROADCAST_BYTES else stored
 
 
@@ -57,7 +56,7 @@ def split_hot_keys(
     few = hot.limit(_MAX_LISTED_KEYS + 1).toArrow()
     if few.num_rows == 0:
         return rows, None
-    if few.num_rows <= _MAX_LISTED_KEYS:
+    if few.num_rows <= _MAX_LISTED_KEYS and few.nbytes <= _MAX_BROADCAST_BYTES:
         hot = F.broadcast(rows.sparkSession.createDataFrame(few, hot.schema))
     else:
         hot = materialize(hot)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.operators import gateway, latency
+from sensorloom.operators.readings import messages_from_records
 from sensorloom.operators.rollup import DAY_FIGURES, DAY_KEY
 from sensorloom.plans.messages import quarantine_messages, work_retry_queue
 from sensorloom.queries.export import ONCE, new_topics, new_warehouse, stream_table
-from sensorloom.queries.sql_parts import MEASURE_NAMES, daily_statistics_sql, each, object_sql, string_sql
+from sensorloom.queries.sql_parts import MEASURE_NAMES, VALUES_SQL, daily_statistics_sql, each, object_sql, string_sql
 from sensorloom.sources.parquet import read_table
+from sensorloom.sources.topics import READINGS_TOPIC
 from sensorloom.streaming.ingest import start_end_to_end, start_gateway, start_reading_store
 from sensorloom.tables import DAILY_STATS, DEVICES, QUARANTINE, SEND_ATTEMPTS, SENSOR_LOGS, SENSOR_MESSAGES
 
@@ -105,8 +107,7 @@ def reading_store_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 READING_STORE_STREAM_SQL = f"""
     WITH {_PARSED}, {_STORAGE}
-    SELECT message_seq, device_id, reading_ts, temperature, humidity, pressure, battery_level, signal_strength, status
-    FROM checked WHERE reason IS NULL"""
+    SELECT message_seq, device_id, reading_ts, {VALUES_SQL} FROM checked WHERE reason IS NULL"""
 
 
 def telemetry_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,6 +123,21 @@ TELEMETRY_END_TO_END_SQL = f"""
     {daily_statistics_sql("stored")}"""
 
 
+def readings_via_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that are stored when gateway and store run as two jobs with a topic between them."""
+    warehouse, topics = new_warehouse(spark, folder, DEVICES), new_topics(spark)
+    start_gateway(stream_table(spark, folder, SENSOR_MESSAGES), topics, warehouse, schedule=ONCE).awaitTermination()
+    forwarded = messages_from_records(topics.subscribe(spark, READINGS_TOPIC))
+    start_reading_store(forwarded, lambda: warehouse.read(DEVICES), warehouse, topics, ONCE).awaitTermination()
+    return warehouse.read(SENSOR_LOGS).drop("metadata", "created_at")
+
+
+READINGS_VIA_TOPIC_SQL = f"""
+    WITH RECURSIVE {_PARSED}, {_GATEWAY}, {_STORAGE}
+    SELECT message_seq AS log_id, device_id, reading_ts, {VALUES_SQL}
+    FROM checked JOIN outcomes USING (message_seq) WHERE reason IS NULL AND outcome = 'forwarded'"""
+
+
 def reading_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every message that cannot be stored as a reading, with the first rule it breaks."""
     warehouse = new_warehouse(spark)

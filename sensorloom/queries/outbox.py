@@ -73,6 +73,19 @@ OUTBOX_PENDING_BATCH_SQL = """
     FROM outbox_events WHERE NOT published AND retry_count < 3 QUALIFY queue_no <= 100"""
 
 
+def outbox_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """How many events of each type are published, waiting or stuck, and since when the oldest waits."""
+    return outbox.backlog(read_table(spark, folder, OUTBOX_EVENTS))
+
+
+OUTBOX_BACKLOG_SQL = """
+    SELECT event_type, count(*) FILTER (published) AS published_count,
+           count(*) FILTER (NOT published AND retry_count < 3) AS waiting_count,
+           count(*) - published_count - waiting_count AS stuck_count,
+           min(created_at) FILTER (NOT published AND retry_count < 3) AS oldest_waiting_at
+    FROM outbox_events GROUP BY event_type"""
+
+
 def outbox_apply_results(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery state of every outbox event after the send attempts have been folded in."""
     warehouse = new_warehouse(spark, folder, OUTBOX_EVENTS)

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.operators import read_models
+from sensorloom.operators.envelopes import open_envelopes
+from sensorloom.operators.events import EVENT_TOPICS
 from sensorloom.plans import read_model_sync
 from sensorloom.plans.events import DEVICE_EVENT_COLUMNS, dispatch, replay_device_events
-from sensorloom.queries.export import NOW, ONCE, new_warehouse, stream_table
+from sensorloom.plans.outbox import publish_entities
+from sensorloom.queries.export import NOW, ONCE, new_topics, new_warehouse, stream_table
 from sensorloom.queries.sql_parts import (
     MEASURE_NAMES,
     NOW_SQL,
@@ -225,3 +228,17 @@ DAILY_STATS_VIEW_SYNC_SQL = f"""
     SELECT device_id, stat_date, stat_id, device_name, device_type, {each("@", VIEW_STATISTIC_NAMES)}, record_count,
            s.created_at, {NOW_SQL} AS updated_at
     FROM daily_stats s JOIN devices USING (device_id)"""
+
+
+def daily_view_via_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily view that a new consumer builds from nothing but the published devices and statistics."""
+    topics, models = new_topics(spark), new_warehouse(spark)
+    publish_entities(new_warehouse(spark, folder, DEVICES, DAILY_STATS), topics, NOW)
+    events = open_envelopes(topics.subscribe(spark, *EVENT_TOPICS))
+    start_read_models(events, models, [DAILY_STATS_VIEW], ONCE).awaitTermination()
+    return _with_stored_precision(models.read(DAILY_STATS_VIEW).drop("created_at", "updated_at"))
+
+
+DAILY_VIEW_VIA_TOPICS_SQL = f"""
+    SELECT device_id, stat_date, stat_id, device_name, device_type, {each("@", VIEW_STATISTIC_NAMES)}, record_count
+    FROM daily_stats LEFT JOIN devices USING (device_id) WHERE device_id <> ''"""

@@ -1,15 +1,17 @@
 """The device registry: listing it and changing it."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.operators import devices
 from sensorloom.operators.keyed import union_all
 from sensorloom.plans.registry import apply_requests, remove_devices
-from sensorloom.queries.export import new_warehouse
-from sensorloom.queries.sql_parts import each, object_sql
+from sensorloom.queries.export import NOW, new_warehouse
+from sensorloom.queries.sql_parts import NOW_SQL, each, object_sql
 from sensorloom.sources.parquet import read_table
-from sensorloom.tables import ANALYST_TABLES, DEVICE_REQUESTS, DEVICES
+from sensorloom.tables import ANALYST_TABLES, DEVICE_REQUESTS, DEVICES, SENSOR_LOGS
 
 
 def device_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +44,19 @@ DEVICE_TYPE_SUMMARY_SQL = """
     FROM devices GROUP BY device_type"""
 
 
+def silent_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """The active devices that have not reported in the last 24 hours, or never."""
+    logs = read_table(spark, folder, SENSOR_LOGS)
+    return devices.silent_devices(devices_by_status(spark, folder), logs, NOW - timedelta(hours=24))
+
+
+SILENT_DEVICES_SQL = f"""
+    SELECT device_id, device_name, device_type, device_location,
+           max(coalesce(l.created_at, reading_ts)) AS last_heard_at
+    FROM devices d LEFT JOIN sensor_logs l USING (device_id) WHERE d.status = 'active'
+    GROUP BY ALL HAVING (last_heard_at > {NOW_SQL} - INTERVAL 24 HOUR) IS NOT TRUE"""
+
+
 def device_registry_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The registry after all upsert and delete requests have been applied in order."""
     warehouse = new_warehouse(spark, folder, DEVICES)

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing JSON and writing a file per day are costly per byte, so small inputs should use all cores too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Apply limits per key before the shuffle also when they are set above 1,000.
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
     # Of repeated members in a JSON object the last counts. Without this the object is undecodable.

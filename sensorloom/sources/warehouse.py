@@ -52,6 +52,11 @@ def days_in(rows: DataFrame, table: Table) -> set[str]:
     return set(rows_per_day(rows, table))
 
 
+def of_days(rows: DataFrame, table: Table, days: set[str]) -> DataFrame:
+    """Those of ``rows`` that belong to the given days of ``table``."""
+    return rows.filter(_day_of(table).isin(sorted(days)))
+
+
 def _day_of(table: Table) -> Column:
     day = F.col(table.dated_by).cast("date")
     return F.when(F.year(day).between(1, 9999), day.cast("string")).otherwise(_UNDATED)
@@ -153,9 +158,9 @@ class Transaction:
         """As ``Warehouse.read``."""
         return self._scan(table, self._own.folders_of(table, days))
 
-    def has(self, table: Table) -> bool:
-        """Whether any files are stored for ``table``."""
-        return bool(self._own.folders_of(table, None))
+    def has(self, table: Table, days: Days = None) -> bool:
+        """Whether any files are stored for ``table``, or for these days of it."""
+        return bool(self._own.folders_of(table, days))
 
     def append(self, table: Table, rows: DataFrame, regroup: bool = True) -> DataFrame:
         """Add ``rows`` to ``table`` and return them as stored.

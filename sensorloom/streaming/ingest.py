@@ -82,7 +82,7 @@ def start_end_to_end(
     def handle(batch: MicroBatch) -> None:
         with _through_gateway(batch, rules) as (passed, at_gateway):
             logs, at_store = _store(passed, registry(), batch)
-        fold_into_daily_stats(logs, batch)
+        fold_into_daily_stats(logs, batch, history=warehouse)
         at_gateway.pop("forwarded", None)
         batch.transaction.count(END_TO_END, {**at_gateway, **at_store})
 

@@ -15,9 +15,18 @@ from sensorloom.operators import rollup
 from sensorloom.operators.alerts import RULE_MEASURES, checked_rules, raise_alerts
 from sensorloom.operators.keyed import upsert
 from sensorloom.scratch import materialize
-from sensorloom.sources.warehouse import Transaction, Warehouse, days_in
+from sensorloom.sources.warehouse import Transaction, Warehouse, days_in, of_days
 from sensorloom.streaming.runner import MicroBatch, Schedule, start_job
-from sensorloom.tables import ALERTS, DAILY_STATS, DAILY_TOTALS, DEVICE_STATE, MEASURES, SLIDING_TOTALS, Table
+from sensorloom.tables import (
+    ALERTS,
+    DAILY_STATS,
+    DAILY_TOTALS,
+    DEVICE_STATE,
+    MEASURES,
+    SENSOR_LOGS,
+    SLIDING_TOTALS,
+    Table,
+)
 
 
 def start_daily_stats(logs: DataFrame, warehouse: Warehouse, schedule: Schedule = Schedule()) -> StreamingQuery:
@@ -40,7 +49,7 @@ def start_sliding_stats(
 
     def handle(batch: MicroBatch) -> None:
         arrived = materialize(rollup.sliding_totals(batch.rows, length, step))
-        _add_totals(batch.transaction, SLIDING_TOTALS, arrived, rollup.WINDOW_KEY)
+        _add_totals(batch.transaction, SLIDING_TOTALS, arrived, rollup.WINDOW_KEY, days_in(arrived, SLIDING_TOTALS))
 
     climate = logs.select("device_id", "reading_ts", *rollup.CLIMATE)
     return start_job("sliding_stats", climate, warehouse, handle, schedule)
@@ -68,19 +77,25 @@ def start_threshold_alerts(
     return start_job("threshold_alerts", measured, warehouse, handle, schedule)
 
 
-def fold_into_daily_stats(logs: DataFrame, batch: MicroBatch) -> None:
-    """Add ``logs`` to the totals of their days, and upsert the statistics of the device-days they touch."""
+def fold_into_daily_stats(logs: DataFrame, batch: MicroBatch, history: Warehouse | None = None) -> None:
+    """Add ``logs`` to the totals of their days, and upsert the statistics of the device-days they touch.
+
+    When a day first gets totals, they start from the readings that ``history`` has stored before ``logs``.
+    """
     transaction = batch.transaction
-    arrived = materialize(rollup.daily_totals(logs))
-    day_totals, days = _add_totals(transaction, DAILY_TOTALS, arrived, rollup.DAY_KEY)
+    arrived = added = materialize(rollup.daily_totals(logs))
+    days = days_in(arrived, DAILY_TOTALS)
+    if history is not None:
+        begun = {day for day in days if not transaction.has(DAILY_TOTALS, {day})}
+        added = added.unionByName(rollup.daily_totals(of_days(history.read(SENSOR_LOGS, begun), SENSOR_LOGS, begun)))
+    day_totals = _add_totals(transaction, DAILY_TOTALS, added, rollup.DAY_KEY, days)
+
     touched = rollup.statistics_of(day_totals.join(arrived, list(rollup.DAY_KEY), "left_semi"))
     last_id = rollup.greatest_stat_id(transaction.read(DAILY_STATS))
     transaction.rewrite(DAILY_STATS, lambda stored: rollup.merge_statistics(stored, touched, last_id, batch.now), days)
 
 
 def _add_totals(
-    transaction: Transaction, table: Table, arrived: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, set[str]]:
-    days = days_in(arrived, table)
-    merged = transaction.rewrite(table, lambda stored: rollup.merge_totals(stored.unionByName(arrived), keys), days)
-    return merged, days
+    transaction: Transaction, table: Table, added: DataFrame, keys: Sequence[str], days: set[str]
+) -> DataFrame:
+    return transaction.rewrite(table, lambda stored: rollup.merge_totals(stored.unionByName(added), keys), days)

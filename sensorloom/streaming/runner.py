@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.clock import Clock, utc_now
 from sensorloom.session import complete_settings
-from sensorloom.sources.warehouse import Transaction, Warehouse
+from sensorloom.sources.warehouse import ConcurrentChange, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
-_BATCHES = "batches"
+BATCHES = "batches"
+_TRIES = 3
 
 
 @dataclass(frozen=True)
@@ -54,13 +55,12 @@ def start_job(
 
     Spark repeats the last micro-batch if it stopped before noting it as done. The batch's number is
     committed together with its results, so a repeat either finds nothing of the first try or is skipped.
+    A batch that another job overtakes, such as a compaction, is worked out again.
     """
 
     def run_once(rows: DataFrame, batch_id: int) -> None:
-        # A stream works in its own copy of the session, so the caller's settings stay as they are.
-        complete_settings(rows.sparkSession)
         with warehouse.transaction() as transaction:
-            done = transaction.counter(_BATCHES, job)
+            done = transaction.counter(BATCHES, job)
             if batch_id < done - 1:
                 raise RuntimeError(f"The checkpoint of {job} is older than its results in the warehouse.")
             if batch_id < done:
@@ -68,11 +68,22 @@ def start_job(
                 rows.write.format("noop").mode("append").save()
                 return
             handle(MicroBatch(rows, transaction, warehouse.send_label(job, batch_id), schedule.clock()))
-            transaction.count(_BATCHES, {job: batch_id + 1 - done})
+            transaction.count(BATCHES, {job: batch_id + 1 - done})
+
+    def run(rows: DataFrame, batch_id: int) -> None:
+        # A stream works in its own copy of the session, so the caller's settings stay as they are.
+        complete_settings(rows.sparkSession)
+        for tries_left in reversed(range(_TRIES)):
+            try:
+                run_once(rows, batch_id)
+                break
+            except ConcurrentChange:
+                if not tries_left:
+                    raise
         if log.isEnabledFor(logging.INFO):
             log.info("%s: batch %d done; so far %s", job, batch_id, warehouse.progress(job))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_once)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     writer = writer.option("checkpointLocation", f"{warehouse.root.path}/_checkpoints/{job}")
     if schedule.every is None:
         return writer.trigger(availableNow=True).start()

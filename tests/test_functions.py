@@ -207,5 +207,6 @@ def test_tables_are_found_at_any_depth(spark):
         "select * from/**/a; drop table if exists b; update c set x = 1; delete from d": ["a", "b", "c", "d"],
         "select * from a, lateral (select 1 from b) t where x in (table c)": ["a", "b", "c"],
         "select count((* from unclosed": ["unclosed"],
+        "select (" + "f(1), " * 50_000 + "1 from long": ["long"],
     }
     assert_maps(spark, lambda sql: table_names.tables_named(table_names.bare_statement(sql)), cases)

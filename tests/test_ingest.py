@@ -10,12 +10,14 @@ import pytest
 from sensorloom.operators.gateway import GatewayRules, message_outcomes
 from sensorloom.operators.live_feed import readings_from_frames
 from sensorloom.operators.readings import check_readings
+from sensorloom.plans.daily_rollup import roll_up_day
 from sensorloom.plans.messages import quarantine_messages, work_retry_queue
 from sensorloom.queries.export import NOW, ONCE
 from sensorloom.sources.parquet import ParquetSource
-from sensorloom.streaming.ingest import GATEWAY, READING_STORE, start_gateway, start_reading_store
+from sensorloom.streaming.ingest import GATEWAY, READING_STORE, start_end_to_end, start_gateway, start_reading_store
 from sensorloom.streaming.runner import Schedule
 from sensorloom.tables import (
+    DAILY_STATS,
     DEAD_LETTERS,
     DEVICES,
     OUTBOX_EVENTS,
@@ -25,7 +27,7 @@ from sensorloom.tables import (
     SENSOR_LOGS,
     SENSOR_MESSAGES,
 )
-from tests.support import T0, arrow_table, assert_same_rows, dicts, frame, land_file, moment, tuples
+from tests.support import T0, arrow_table, assert_same_rows, dicts, frame, land_file, moment, store, tuples
 
 
 def message(seq, payload, seconds=0.0, topic="iot/sensors/a"):
@@ -190,6 +192,23 @@ def test_a_running_store_sees_newly_registered_devices(spark, warehouse, topics,
     assert tuples(warehouse.read(SENSOR_LOGS), "log_id") == [(2,)]
 
 
+def test_the_whole_chain_builds_on_stored_readings_and_outlasts_a_rival_job(spark, warehouse, devices, tmp_path):
+    store(warehouse, SENSOR_LOGS, [{"log_id": 0, "device_id": "a", "reading_ts": T0, "temperature": 10}])
+    rivals = [lambda: roll_up_day(warehouse, NOW, T0.date())]
+
+    def registry():
+        while rivals:
+            rivals.pop()()
+        return devices
+
+    for seq in (1, 2):
+        land_file(tmp_path / "landing", arrow_table(SENSOR_MESSAGES, [message(seq, reading('"temperature": 40'))]))
+        stream = ParquetSource(str(tmp_path / "landing")).stream(spark, SENSOR_MESSAGES)
+        start_end_to_end(stream, registry, warehouse, GatewayRules("#", None, None), ONCE).awaitTermination()
+    assert tuples(warehouse.read(DAILY_STATS), "avg_temperature", "record_count") == [(30, 3)]
+    assert warehouse.read(SENSOR_LOGS).count() == 3
+
+
 def test_quarantining_twice_lists_each_message_once(spark, warehouse, devices):
     messages = frame(spark, SENSOR_MESSAGES, [message(1, b"\xff"), message(2, reading()), message(3, b"\xff")])
     for _ in range(2):
