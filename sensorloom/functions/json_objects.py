@@ -100,7 +100,7 @@ def set_member(object_text: Column, name: str, value: Column) -> Column:
     The member is written in front, which leaves all other text as it is. Only an object that may
     already have it, if only behind an escape, is taken apart and written anew.
     """
-    opening = F.concat(F.lit(f'{{"{name}":'), F.to_json(value.cast("variant")))
+    opening = F.concat(F.lit(f'{{"{name}":'), json_string(value))
     rest = F.substr(object_text, F.instr(object_text, "{") + 1)
     prefixed = F.concat(opening, F.when(object_text.contains('"'), ",").otherwise(""), rest)
 
@@ -110,6 +110,11 @@ def set_member(object_text: Column, name: str, value: Column) -> Column:
     return F.when(object_text.contains(name) | object_text.contains("\\u00"), rewritten).otherwise(prefixed)
 
 
+def json_string(text: Column) -> Column:
+    """``text`` as a JSON string, with its quotes and escapes."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
 def json_struct(members: Mapping[str, Column]) -> Column:
     """A struct that ``json_text`` writes as a nested object."""
     return F.struct(*(value.alias(name) for name, value in members.items()))

@@ -1,6 +1,5 @@
 """Turning the lines of uploaded files into readings and messages."""
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.csv_cells import first_cell_named, last_cell_named, split_cells
-from sensorloom.functions.json_objects import json_text
+from sensorloom.functions.json_objects import json_string, json_text
 from sensorloom.functions.numbers import parse_double, parse_integer
 from sensorloom.functions.text import non_empty
 from sensorloom.functions.times import at, iso_text
@@ -101,56 +100,48 @@ def guess_messages(rows: DataFrame, now: datetime, time_column: str | None = Non
     if time_column is not None:
         time_name = F.when(F.array_contains(header, time_column), time_column).otherwise(time_name)
 
-    def measured(name: Column, cell: Column) -> Column:
-        return F.struct(name.alias("name"), cell.alias("text"), parse_double(cell).alias("number"))
-
-    def is_sent(field: Column) -> Column:
-        return ~field["name"].isin("device_id", "timestamp") & (field["text"] != "")
-
     id_cell = F.coalesce(non_empty(first_cell_named(F.col("_id_name"), header, cells)), F.lit(UNKNOWN_SENDER))
     time_cell = non_empty(first_cell_named(F.col("_time_name"), header, cells))
     guessed = rows.withColumns({"_id_name": id_name, "_time_name": time_name}).withColumns(
         {
             "id_cell": F.when(F.col("_id_name").isNotNull(), id_cell),
             "time_text": F.when(F.col("_time_name").isNotNull(), time_cell).otherwise(iso_text(at(now))),
-            "_fields": F.filter(F.zip_with(header, cells, measured), is_sent),
+            "_members": F.zip_with(header, cells, _json_member),
         }
     )
 
     invented = F.concat(F.lit("device_"), F.pmod(F.xxhash64(cells), F.lit(INVENTED_DEVICES)).cast("string"))
     device = F.coalesce("id_cell", invented)
-    number_cells = F.size(F.array_compact("_fields.number"))
+    text_cells = F.size(F.filter("_members", lambda member: member.endswith('"')))
     return guessed.withColumns(
         {
-            "number_cells": number_cells,
-            "text_cells": F.size("_fields") - number_cells,
+            "number_cells": F.size(F.array_compact("_members")) - text_cells,
+            "text_cells": text_cells,
             "topic": F.concat(F.lit(SENSOR_TOPIC_PREFIX), device),
-            "payload": _payload(device, F.col("time_text"), F.col("_fields")),
+            "payload": _payload(device, F.col("time_text"), header, F.col("_members")),
         }
-    ).drop("_id_name", "_time_name", "_fields", "header", "cells")
+    ).drop("_id_name", "_time_name", "_members", "header", "cells")
 
 
 def _is_data() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
-def _payload(device: Column, time_text: Column, fields: Column) -> Column:
-    """One JSON object out of two maps, since a map cannot hold both texts and numbers."""
-
-    def last_of_each_name(field: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(fields["name"]), field["name"]) + index == F.size(fields)
+def _json_member(name: Column, cell: Column) -> Column:
+    """The text ``"name":value``, or null for a cell that is not sent."""
+    number = F.replace(parse_double(cell).cast("string"), F.lit("Infinity"), F.lit("1e999"))
+    is_sent = (cell != "") & (name != "device_id") & (name != "timestamp")
+    return F.when(is_sent, F.concat(json_string(name), F.lit(":"), F.coalesce(number, json_string(cell))))
 
-    def members(kind: str, wanted: Callable[[Column], Column]) -> Column:
-        chosen = F.filter(distinct, lambda field: wanted(field["number"]))
-        return F.map_from_entries(F.transform(chosen, lambda field: F.struct(field["name"], field[kind])))
 
-    no_repeats = F.size(F.array_distinct(fields["name"])) == F.size(fields)
-    distinct = F.when(no_repeats, fields).otherwise(F.filter(fields, last_of_each_name))
-    fixed = F.create_map(F.lit("device_id"), device, F.lit("timestamp"), time_text)
-    texts = F.to_json(F.map_concat(fixed, members("text", F.isnull)))
-    numbers = F.to_json(members("number", F.isnotnull))
-    return F.concat(F.lit("{"), F.concat_ws(",", _inside(texts), non_empty(_inside(numbers))), F.lit("}"))
+def _payload(device: Column, time_text: Column, header: Column, members: Column) -> Column:
+    """The JSON object of a message. Of members with equal names it holds the last."""
+    sent_names = F.zip_with(header, members, lambda name, member: F.when(member.isNotNull(), name))
 
+    def is_last_of_its_name(_: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(sent_names), F.get(header, index)) + index == F.size(members)
 
-def _inside(flat_object: Column) -> Column:
-    return F.btrim(flat_object, F.lit("{}"))
+    no_repeats = F.size(F.array_distinct(header)) == F.size(header)
+    distinct = F.when(no_repeats, members).otherwise(F.filter(members, is_last_of_its_name))
+    opening = F.rtrim(json_text({"device_id": device, "timestamp": time_text}), F.lit("}"))
+    return F.concat(F.concat_ws(",", opening, distinct), F.lit("}"))

@@ -56,7 +56,7 @@ def test_each_file_is_read_by_its_own_header(spark, warehouse, topics, folder):
 def test_id_and_time_columns_are_guessed(spark, warehouse, folder, tmp_path):
     write(folder, "a.csv", "id,sensor_id,Updated,timestamp,v,v", "1,s1,soon,later,2, 3 ", "2,,,,NaN")
     write(folder, "b.CSV", "ts,flow", "5,open,surplus", "5,open,surplus")
-    write(folder, "c.csv", "device_id,Date,stamp", "d,x,y")
+    write(folder, "c.csv", 'device_id,Date,stamp,"[""]"', "d,x,y,-1e999")
     write(folder, "d.xlsx", "device_id", "d")
     landing = str(tmp_path / "landing")
     start_bulk_publish(stream_uploads(spark, folder), landing, warehouse, "stamp", ONCE).awaitTermination()
@@ -68,7 +68,7 @@ def test_id_and_time_columns_are_guessed(spark, warehouse, folder, tmp_path):
         {"device_id": "s1", "timestamp": "soon", "id": 1, "sensor_id": "s1", "Updated": "soon", "v": 3},
         {"device_id": "unknown", "timestamp": None, "id": 2, "v": "NaN"},
         *[{"device_id": invented, "timestamp": NOW.isoformat(), "ts": 5, "flow": "open"}] * 2,
-        {"device_id": "d", "timestamp": "y", "Date": "x", "stamp": "y"},
+        {"device_id": "d", "timestamp": "y", "Date": "x", "stamp": "y", '["]': float("-inf")},
     ]
     assert tuples(warehouse.read(REFUSED_FILES), "file_name", "reason") == [("d.xlsx", "unsupported_suffix")]
     assert warehouse.progress(BULK_PUBLISH).items() >= {"published": 5, "failed": 1}.items()
