@@ -83,8 +83,10 @@ def start_job(
         if log.isEnabledFor(logging.INFO):
             log.info("%s: batch %d done; so far %s", job, batch_id, warehouse.progress(job))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
-    writer = writer.option("checkpointLocation", f"{warehouse.root.path}/_checkpoints/{job}")
+    checkpoint = warehouse.root / f"_checkpoints/{job}"
+    if not checkpoint.exists() and job in warehouse.progress(BATCHES):
+        raise RuntimeError(f"{job} has results in the warehouse, but its checkpoint {checkpoint.path} is gone.")
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run).option("checkpointLocation", checkpoint.path)
     if schedule.every is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{schedule.every // timedelta(milliseconds=1)} milliseconds").start()

@@ -20,6 +20,7 @@ from sensorloom.streaming.chat_sessions import start_chat_sessions
 from sensorloom.streaming.ingest import END_TO_END, start_end_to_end, start_gateway, start_reading_store
 from sensorloom.streaming.live_feed import FANOUT, start_event_buffer, start_fanout
 from sensorloom.streaming.read_models import start_event_dedup, start_read_models
+from sensorloom.streaming.runner import BATCHES
 from tests.support import assert_same_rows, duck, land_file, stop_at_commit
 
 
@@ -56,6 +57,13 @@ def in_the_busiest_second(messages):
     return start + 300, start + 800
 
 
+def test_a_stream_does_not_start_over_on_top_of_its_own_results(spark, warehouse, tmp_path):
+    with warehouse.transaction() as transaction:
+        transaction.count(BATCHES, {"event_dedup": 1})
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        start_event_dedup(ParquetSource(str(tmp_path / "landing")).stream(spark, tables.DOMAIN_EVENTS), warehouse)
+
+
 def test_gateway(spark, folder, warehouse, topics, run_with_stops):
     run_with_stops(
         tables.SENSOR_MESSAGES,
