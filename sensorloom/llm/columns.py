@@ -20,7 +20,7 @@ def constant(value: object, data_type: str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark shares no subexpressions inside lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
