@@ -1,14 +1,16 @@
 """Ready-made runs of the corpus operators over a folder that holds one ``<table>.parquet`` per table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.llm import credentials, licenses, mixing, warc
+from sensorloom.llm import bpe, credentials, grading, licenses, mixing, near_duplicates, neighbours, personal_data, warc
+from sensorloom.llm.personal_data_examples import starter_examples
 from sensorloom.llm.spans import summary_columns
 from sensorloom.operators.skew import spread
 from sensorloom.scratch import fresh_folder, materialize
 
 TRAINING_MIX = mixing.Recipe(target_entropy=0.98, max_epochs=2, budget_share=0.8)
+QUERY_ID_STEP = 20
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +22,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.schedule(_documents(spark, folder), TRAINING_MIX)
 
 
+def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in each document, with a tagger trained on the starter examples."""
+    tagger = personal_data.train_tagger(starter_examples(spark))
+    found = personal_data.find_personal_data(_documents(spark, folder), tagger)
+    return found.select("doc_id", *summary_columns(found.personal_data, personal_data.PATTERN_KINDS))
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's best-matching licence, and all that it names."""
     found = licenses.find_licenses(_documents(spark, folder))
@@ -32,6 +41,45 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *summary_columns(found.secrets, credentials.PATTERN_KINDS))
 
 
+def quality_model(spark: SparkSession, folder: str) -> grading.GradeModel:
+    """The model that the labelled documents teach."""
+    ratings = grading.ratings_from_flags(read_corpus_table(spark, folder, "labels"))
+    return grading.fit(read_corpus_table(spark, folder, "documents"), ratings)
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected grade, the probabilities that it is no junk and that it is clean, and the verdict."""
+    model = quality_model(spark, folder)
+    graded = grading.grade(_documents(spark, folder), model, grading.CLEAN)
+    return graded.select(
+        "doc_id",
+        "expected_grade",
+        model.tail_probability(graded.score, grading.OFFENSIVE).alias("p_readable"),
+        graded.tail_probability.alias("p_clean"),
+        (graded.tail_probability >= 0.5).alias("keep"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the smallest id among its near duplicates."""
+    return near_duplicates.duplicate_classes(_documents(spark, folder)).select("doc_id", "class_id")
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode each document and decode it again."""
+    vocabulary = bpe.Vocabulary.load()
+    return bpe.encode(_documents(spark, folder), vocabulary).select("doc_id", *token_digests(vocabulary))
+
+
+def token_digests(vocabulary: bpe.Vocabulary) -> list[Column]:
+    """Of ``token_ids``: their number, the digest of the packed ids, and that of the bytes they decode to."""
+    return [
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(bpe.packed_ids("token_ids", vocabulary), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    ]
+
+
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages in the shared folder, and list size and digest of what is read back for each."""
     archives = fresh_folder(spark, "archives")
@@ -44,5 +92,11 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest among all embeddings, for each one whose id is a multiple of ``QUERY_ID_STEP``."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(embeddings.filter(embeddings.vec_id % QUERY_ID_STEP == 0), embeddings)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_corpus_table(spark, folder, "documents"), "doc_id")
