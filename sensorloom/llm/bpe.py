@@ -1,4 +1,4 @@
-"""Byte-level byte-pair encoding and decoding in Spark's higher-order functions. No text is shuffled.
+"""Byte-level byte-pair encoding in Spark's higher-order functions, and decoding. No text is shuffled.
 
 Spark searches a map entry by entry, so the large maps here are arrays of small ones, chosen by a hash of the key.
 """
@@ -6,11 +6,13 @@ Spark searches a map entry by entry, so the large maps here are arrays of small
 import base64
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 DICTIONARY_WORDS = 2**19
 
 _SHORT_WORD_BYTES = 32
-_DROPPED = -1
+_NO_TOKEN = -1
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,8 @@ def encode(
     merged = _Merger(vocabulary)
 
     def text_ids(dictionary: Column) -> Column:
-        return F.flatten(F.transform(words, lambda word: F.coalesce(dictionary[_slot(word, slots)][word], merged(word))))
+        per_word = F.transform(words, lambda word: F.coalesce(dictionary[_slot(word, slots)][word], merged(word)))
+        return F.flatten(per_word)
 
     frequent = _frequent_words(docs.select(F.explode(words).alias("word")), dictionary_words)
     dictionary = _as_one_value(frequent.select("word", merged(F.col("word")).alias("ids")), slots)
@@ -89,19 +92,32 @@ def encode(
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that the ids stand for. Ids that are null or outside the vocabulary stand for none."""
-    return _concatenated(token_ids, vocabulary.tokens)
+    """The tokens' bytes, concatenated. A null array has none, nor has an id that is null or outside the vocabulary."""
+    unknown = len(vocabulary.tokens)
+    pieces = pa.array([*vocabulary.tokens, b""], pa.binary())
 
+    def concatenated(id_lists: pa.Array) -> pa.Array:
+        offsets, ids = _flat_ids(id_lists)
+        found = pieces.take(np.minimum(ids, unknown))
+        starts = np.frombuffer(found.buffers()[1], np.int32, len(ids) + 1)[offsets]
+        return pa.Array.from_buffers(pa.binary(), len(id_lists), [None, pa.py_buffer(starts), found.buffers()[2]])
 
-def packed_ids(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The ids that ``decode`` knows as little-endian unsigned 32-bit integers, as training shards hold them."""
-    return _concatenated(token_ids, [rank.to_bytes(4, "little") for rank in range(len(vocabulary.tokens))])
+    return F.arrow_udf(concatenated, "binary")(token_ids)
 
 
-def _concatenated(token_ids: Column | str, pieces: list[bytes] | tuple[bytes, ...]) -> Column:
-    """Casts between binary and string keep the bytes, and only strings can be joined in linear time."""
-    table = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.concat_ws("", F.transform(token_ids, lambda rank: F.get(table, rank))).cast("binary")
+def packed_ids(token_ids: Column | str) -> Column:
+    """The ids as little-endian unsigned 32-bit integers, as training shards hold them. A null id has all bits set."""
+
+    def packed(id_lists: pa.Array) -> pa.Array:
+        offsets, ids = _flat_ids(id_lists)
+        return pa.Array.from_buffers(pa.binary(), len(id_lists), [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids)])
+
+    return F.arrow_udf(packed, "binary")(token_ids)
+
+
+def _flat_ids(id_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    offsets = np.cumsum([0, *id_lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
+    return offsets, id_lists.flatten().fill_null(-1).to_numpy().astype("<u4")
 
 
 class _Merger:
@@ -119,53 +135,67 @@ class _Merger:
     def __call__(self, word: Column) -> Column:
         characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
         single_bytes = F.transform(characters, lambda character: self._byte_ids[F.ascii(character)])
-        return let(single_bytes, lambda ids: F.aggregate(ids, _state(ids, True), self._step).ids)
 
-    def _step(self, before: Column, _: Column) -> Column:
-        ids = before.ids
+        def merged(ids: Column, ranks: Column) -> Column:
+            short = _fold(ids, ids, lambda word: _merge_first(word, self._ranked_pairs(word, ranks)))
+            # Even an idle step copies the word, so a long one takes its steps in rounds that are skipped whole.
+            steps = F.sequence(F.lit(0), F.ceil(F.sqrt(F.least(F.size(ids), F.lit(self._mask)))))
+            one_round = partial(_fold, steps, step=lambda word: _merge_every(word, self._ranked_pairs(word, ranks)))
+            return F.when(F.size(ids) <= _SHORT_WORD_BYTES, short).otherwise(_fold(steps, ids, one_round))
 
-        def ranked_pair(left: Column, at: Column) -> Column:
-            slot = F.shiftleft(left, 7).bitwiseXOR(F.get(ids, at + 1)).bitwiseAND(self._mask)
-            return self._ranks[slot][left].bitwiseOR(at.cast("long"))
+        marked = let(self._ranks, lambda ranks: let(single_bytes, partial(merged, ranks=ranks)))
+        return F.array_remove(marked, _NO_TOKEN)
 
-        def advance(pairs: Column) -> Column:
-            def merge(best: Column) -> Column:
-                one, every = _merge_one(ids, pairs, best), _merge_every(ids, pairs, best)
-                shorter = F.when(F.size(ids) <= _SHORT_WORD_BYTES, one).otherwise(every)
-                return F.when(best.isNull(), _state(ids, False)).otherwise(_state(F.array_remove(shorter, _DROPPED), True))
+    def _ranked_pairs(self, ids: Column, ranks: Column) -> Column:
+        """Rank and position of each token's merge with the next as one number, or null if there is no such merge."""
 
-            return let(F.array_min(pairs), merge)
-
-        return F.when(before.open, let(F.transform(ids, ranked_pair), advance)).otherwise(before)
+        def ranked(left: Column, at: Column) -> Column:
+            slot = F.shiftleft(left, 7).bitwiseXOR(F.get(ids, at + 1)).bitwiseAND(self._mask)
+            return ranks[slot][left].bitwiseOR(at.cast("long"))
 
+        return F.transform(ids, ranked)
 
-def _state(ids: Column, is_open: bool) -> Column:
-    return F.struct(ids.alias("ids"), F.lit(is_open).alias("open"))
 
+def _fold(steps: Column, ids: Column, step: Callable[[Column], Column]) -> Column:
+    """Apply ``step`` once per element of ``steps``, until it marks the word as finished by ``_NO_TOKEN`` in front."""
+    return F.aggregate(steps, ids, lambda word, _: F.when(word[0] == _NO_TOKEN, word).otherwise(step(word)))
 
-def _rank_of(pair: Column) -> Column:
-    return F.shiftright(pair, 32).cast("int")
 
+def _merge_first(ids: Column, pairs: Column) -> Column:
+    """Merge the leftmost pair of the best rank."""
 
-def _merge_one(ids: Column, pairs: Column, best: Column) -> Column:
-    def around(place: Column) -> Column:
+    def around(best: Column, place: Column) -> Column:
         def token(own: Column, at: Column) -> Column:
-            return F.when(at < place, own).when(at == place, _rank_of(best)).when(at == place + 1, _DROPPED).otherwise(own)
+            return F.when(at < place, own).when(at == place, _rank_of(best)).when(at > place + 1, own)
 
-        return F.transform(ids, token)
+        return F.filter(F.transform(ids, token), F.isnotnull)
 
-    return let(best.bitwiseAND(2**32 - 1).cast("int"), around)
+    return _unless_finished(ids, pairs, lambda best: let(best.bitwiseAND(2**31 - 1).cast("int"), partial(around, best)))
 
 
-def _merge_every(ids: Column, pairs: Column, best: Column) -> Column:
+def _merge_every(ids: Column, pairs: Column) -> Column:
     """Merge every pair of the best rank, so that a long word takes a step per different merge and not per merge.
 
     That equals merging them one by one, since a token ranks after its parts. Where pairs overlap the left one wins,
     which is how ``replace`` walks a string of marks: M merges, D is dropped.
     """
-    hits = F.array_join(F.transform(pairs, lambda pair: F.when(_rank_of(pair) == _rank_of(best), "x")), "", ".")
-    marks = F.split(F.replace(F.replace(hits, F.lit("xx"), F.lit("MD")), F.lit("x."), F.lit("MD")), "")
-    return F.zip_with(ids, marks, lambda own, mark: F.when(mark == ".", own).when(mark == "M", _rank_of(best)).otherwise(_DROPPED))
+
+    def merged(ranked: Column, best: Column) -> Column:
+        hits = F.array_join(F.transform(ranked, lambda pair: F.when(_rank_of(pair) == _rank_of(best), "x")), "", ".")
+        marks = F.split(F.replace(F.replace(hits, F.lit("xx"), F.lit("MD")), F.lit("x."), F.lit("MD")), "")
+        tokens = F.zip_with(ids, marks, lambda own, mark: F.when(mark == ".", own).when(mark == "M", _rank_of(best)))
+        return F.filter(tokens, F.isnotnull)
+
+    return let(pairs, lambda ranked: _unless_finished(ids, ranked, partial(merged, ranked)))
+
+
+def _unless_finished(ids: Column, pairs: Column, merged: Callable[[Column], Column]) -> Column:
+    finished = F.concat(F.array(F.lit(_NO_TOKEN)), ids)
+    return let(F.array_min(pairs), lambda best: F.when(best.isNull(), finished).otherwise(merged(best)))
+
+
+def _rank_of(pair: Column) -> Column:
+    return F.shiftright(pair, 32).cast("int")
 
 
 def _frequent_words(words: DataFrame, limit: int) -> DataFrame:

@@ -75,7 +75,7 @@ def token_digests(vocabulary: bpe.Vocabulary) -> list[Column]:
     """Of ``token_ids``: their number, the digest of the packed ids, and that of the bytes they decode to."""
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids("token_ids", vocabulary), 256).alias("ids_sha256"),
+        F.sha2(bpe.packed_ids("token_ids"), 256).alias("ids_sha256"),
         F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
     ]
 
@@ -92,6 +92,18 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+ARCHIVE_ROUND_TRIP_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+firsts AS (
+    SELECT *, CASE WHEN strlen(payload) >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload), page_id) END AS first
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(first IS NULL, 'response', 'revisit') AS record_type, first AS refers_to
+FROM firsts
+"""
+
+
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest among all embeddings, for each one whose id is a multiple of ``QUERY_ID_STEP``."""
     embeddings = read_corpus_table(spark, folder, "embeddings")

@@ -91,7 +91,7 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     headers, name = {}, None
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
-            headers[name] += f" {line.strip()}"
+            headers[name] = f"{headers[name]} {line.strip()}".lstrip()
         else:
             name, _, value = line.partition(":")
             name = name.strip().lower()
