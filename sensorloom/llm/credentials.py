@@ -21,7 +21,7 @@ _HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 
 # How a DER sequence, an OpenSSH container and a whole PEM file start once they are encoded.
 _BASE64_START = re.compile(r"M[A-I](?=[A-Za-z0-9+/_-]{30})|b3BlbnNzaC1rZXktdjE")
-_HEX_START = re.compile(r"30(?=(?:[: ]?[0-9A-Fa-f]{2}){14})")
+_HEX_START = re.compile(r"(?:30|6[Ff][: ]?70)(?=(?:[: ]?[0-9A-Fa-f]{2}){14})")
 _ENCODED_PEM = re.compile(r"LS0tLS1CRUdJTi[A-Za-z0-9+/]+={0,2}")
 # Encoded keys are often wrapped over lines, whose breaks may be escaped as in JSON.
 _BASE64_PIECE = re.compile(r"(?:\s|\\[rn])*+([A-Za-z0-9+/_-]+)")
