@@ -38,7 +38,7 @@ _ANNOUNCEMENTS = {
     "name": ["Mr.", "Mrs.", "Ms.", "Mx.", "Dr.", "Prof.", "Herr", "Frau", "Mme", "Sra.", "Name:"],
 }
 # Ordinary text, and things that look like personal data but are none.
-_PROSE = ["Z"] * 14 + "Z, Z, Z. W W W. W, U U! (Z) Z* | - [Z] the of and to on in at from number call card".split()
+_PROSE = ["Z"] * 14 + "Z, Z, Z. Z.Z W W W. W, U U! (Z) Z* | - [Z] the of and to on in at from number call card".split()
 _LOOKALIKES = [
     *"9 99 999 9999 99999 999999 9999999 99999999 9999999999 9999999999999 9.9 99.99 9,999 9,999,999.99".split(),
     *"$99.99 99% +9 +99 (999) (9999) 99:99 99:99:99 9999-99-99 99.99.9999 99/99/9999 9999-9999 99-99".split(),
@@ -57,9 +57,11 @@ def starter_examples(spark: SparkSession, count: int = 1200, seed: int = 0) -> D
 
 
 def _sentence(chance: random.Random) -> dict:
+    """Some sentences are written like headlines, so that capitals alone make no name."""
     text, spans = "", []
+    cased = chance.choices([str, str.title, str.upper], [15, 4, 1])[0]
     for _ in range(chance.randint(1, 14)):
-        draw = chance.random()
+        draw, [repeats] = chance.random(), chance.choices([1, 5], [15, 1])
         if draw < 0.15:
             kind = chance.choice(list(_LAYOUTS))
             text += f"{chance.choice(_ANNOUNCEMENTS[kind])} ".lstrip()
@@ -67,9 +69,9 @@ def _sentence(chance: random.Random) -> dict:
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
             text += f"{value}{chance.choice(_ENDINGS)} "
         elif draw < 0.35:
-            text += f"{_filled(chance.choice(_LOOKALIKES), chance)}{chance.choice(_ENDINGS)} "
+            text += f"{_filled(chance.choice(_LOOKALIKES), chance)}{chance.choice(_ENDINGS)} " * repeats
         else:
-            text += f"{_filled(chance.choice(_PROSE), chance)} "
+            text += f"{cased(_filled(chance.choice(_PROSE), chance))} " * repeats
     return {"text": text.rstrip(), "spans": spans}
 
 
