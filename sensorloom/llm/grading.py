@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from string import punctuation
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,18 +76,8 @@ def fit(
     examples = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).join(F.broadcast(sample), "doc_id")
     examples = examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
     features = _Features()
-    table = examples.select("doc_id", "grade", map_texts(features.of_texts, "text", _FEATURES).alias("x")).toArrow()
-    table = table.sort_by("doc_id")
-
-    grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        return GradeModel(tuple(grades.tolist()), (), np.zeros(0, int), np.zeros(0))
-    slots, values = (pc.struct_field(table["x"], name) for name in ("slots", "values"))
-    used = pc.list_flatten(slots).combine_chunks().dictionary_encode()
-    sizes = pc.list_value_length(slots).to_numpy()
-    weights, thresholds = _regress(sizes, used.indices.to_numpy(), pc.list_flatten(values).to_numpy(), levels, l1)
-    kept, every_slot = np.flatnonzero(weights), used.dictionary.to_numpy()
-    return GradeModel(tuple(grades.tolist()), tuple(thresholds.tolist()), every_slot[kept], weights[kept])
+    described = examples.select("doc_id", "grade", map_texts(features.of_texts, "text", _FEATURES).alias("x"))
+    return GradeModel(**fitted_in_a_task(described, lambda table: vars(_fit(table.sort_by("doc_id")))))
 
 
 def grade(docs: DataFrame, model: GradeModel, min_grade: int = CLEAN, text: str = "text") -> DataFrame:
@@ -146,6 +137,18 @@ class _Features:
         return slots.astype(np.int32), values.astype(np.float32)
 
 
+def _fit(table: pa.Table) -> GradeModel:
+    grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
+    if len(grades) < 2:
+        return GradeModel(tuple(grades.tolist()), (), np.zeros(0, int), np.zeros(0))
+    slots, values = (pc.struct_field(table["x"], name) for name in ("slots", "values"))
+    used = pc.list_flatten(slots).combine_chunks().dictionary_encode()
+    sizes = pc.list_value_length(slots).to_numpy()
+    weights, thresholds = _regress(sizes, used.indices.to_numpy(), pc.list_flatten(values).to_numpy(), levels, l1)
+    kept, every_slot = np.flatnonzero(weights), used.dictionary.to_numpy()
+    return GradeModel(tuple(grades.tolist()), tuple(thresholds.tolist()), every_slot[kept], weights[kept])
+
+
 def _regress(
     sizes: np.ndarray, columns: np.ndarray, values: np.ndarray, levels: np.ndarray, l1: float
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,14 @@
 """What the small trained models share: word shapes, a bounded memo, a sample of labelled rows and an optimizer."""
 
+import pickle
 import re
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 _MEMO_ENTRIES = 2**18
 _REPEATS = re.compile(r"(.)\1++")
@@ -50,6 +53,17 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return rows.orderBy(F.xxhash64(*keys), *keys).limit(size)
 
 
+def fitted_in_a_task(sample: DataFrame, fit: Callable[[pa.Table], dict]) -> dict:
+    """The model fields that ``fit`` makes of a bounded ``sample``. Only they leave the executors."""
+
+    def run(batches):
+        if batches := list(batches):
+            yield pa.record_batch({"fields": [pickle.dumps(fit(pa.Table.from_batches(batches)))]})
+
+    fitted = sample.repartition(1).mapInArrow(run, "fields binary").collect()
+    return pickle.loads(fitted[0].fields) if fitted else fit(to_arrow_schema(sample.schema).empty_table())
+
+
 def minimize(
     gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, l1: np.ndarray | float = 0.0, steps: int = 100
 ) -> np.ndarray:

@@ -5,6 +5,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from operator import attrgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sensorloom.llm.batches import map_texts
@@ -29,13 +30,16 @@ def train_tagger(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagge
     Null texts and incomplete spans are passed over, and null ``spans`` mean none. Without any span to learn from,
     the tagger finds nothing.
     """
-    rows = bounded_sample(examples.select("text", "spans").dropna(subset="text"), max_examples, "text").collect()
 
     def complete(spans: list | None) -> list[Span]:
         given = (Span(span["kind"], span["start"], span["end"]) for span in spans or [] if span)
         return [span for span in given if None not in span]
 
-    return Tagger.train([(row.text, complete(row.spans)) for row in rows])
+    def fit(table: pa.Table) -> dict:
+        return vars(Tagger.train([(row["text"], complete(row["spans"])) for row in table.sort_by("text").to_pylist()]))
+
+    sample = bounded_sample(examples.select("text", "spans").dropna(subset="text"), max_examples, "text")
+    return Tagger(**fitted_in_a_task(sample, fit))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
