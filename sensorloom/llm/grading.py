@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from sensorloom.llm.batches import map_texts
-from sensorloom.llm.learning import Memo, bounded_sample, full_shape, minimize, short_shape
+from sensorloom.llm.learning import Memo, bounded_sample, fitted_in_a_task, full_shape, minimize, short_shape
 
 JUNK, OFFENSIVE, CLEAN = 0, 1, 2
 MAX_TRAINING_ROWS = 5000
@@ -77,7 +77,7 @@ def fit(
     examples = examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
     features = _Features()
     described = examples.select("doc_id", "grade", map_texts(features.of_texts, "text", _FEATURES).alias("x"))
-    return GradeModel(**fitted_in_a_task(described, lambda table: vars(_fit(table.sort_by("doc_id")))))
+    return GradeModel(**fitted_in_a_task(described, lambda table: vars(_fit(table.sort_by("doc_id"), l1))))
 
 
 def grade(docs: DataFrame, model: GradeModel, min_grade: int = CLEAN, text: str = "text") -> DataFrame:
@@ -137,7 +137,7 @@ class _Features:
         return slots.astype(np.int32), values.astype(np.float32)
 
 
-def _fit(table: pa.Table) -> GradeModel:
+def _fit(table: pa.Table, l1: float) -> GradeModel:
     grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return GradeModel(tuple(grades.tolist()), (), np.zeros(0, int), np.zeros(0))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from sensorloom.llm.batches import map_texts
 from sensorloom.llm.crf import Tagger
-from sensorloom.llm.learning import bounded_sample
+from sensorloom.llm.learning import bounded_sample, fitted_in_a_task
 from sensorloom.llm.spans import SPANS, Span, masked
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
