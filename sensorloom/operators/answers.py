@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, StructType, TimestampNTZType, TimestampType
 
@@ -19,26 +19,29 @@ from sensorloom.tables import ANALYST_TABLES
 # A language model: given a batch of requests, it returns one free-text reply for each.
 Model = Callable[[list[str]], list[str]]
 
-ASKED_DEVICE = "asked_device"
+ASKED_VALUE = "asked_value"
 
-# A statement up to its condition "device_id = literal", that literal, and the rest.
-_ABOUT_ONE_DEVICE = (
-    r"(?is)\A((?:[^']*+'[^']*+')*?[^']*?\b(?:where|and)\s+(?:\w+\.)?device_id\s*=\s*)"
+# A statement up to a condition on a text literal, that literal, and the rest. One on the device is preferred.
+_ABOUT_ONE_VALUE = tuple(
+    rf"(?is)\A((?:[^']*+'[^']*+')*?[^']*?\b(?:where|and)\s+(?:\w+\.)?{condition}\s*)"
     r"'([^']*+)'(\s*(?:(?:and|group|order|limit)\b.*)?)\z"
+    for condition in (r"device_id\s*=", r"\w+(?:\s*=|\s+i?like)")
 )
+_UNQUOTED_SPACE = r"\s+(?=(?:[^']*+'[^']*+')*+[^']*+\z)"
 
 # What could keep that condition from being a plain filter on the whole statement, or hide a quote.
 _INTRICATE = r"""(?is)\b(?:or|case|over|filter|having|outer|left|right|full)\b|\bselect\b.*\bselect\b|["`\\]"""
 
 
 def remembered_statements(messages: DataFrame) -> DataFrame:
-    """Per ``cache_key`` of a question, the ``sql_text`` that the assistant most often replied to it with."""
+    """Per ``cache_key`` of a question, the most frequent ``sql_text`` among the replies, allowed ones first."""
     asked = F.when(F.col("speaker") == "user", prompt_cache_key(clean_prompt(F.col("chat_text"))))
     turns = messages.select("session_id", *MESSAGE_ORDER, "speaker", "sql_text", asked.alias("cache_key"))
     paired = with_last_known(turns, ["session_id"], MESSAGE_ORDER, F.struct("cache_key"), "previous")
     replies = paired.filter((F.col("speaker") == "assistant") & ~is_blank(F.col("sql_text")))
     uses = replies.groupBy("previous.cache_key", sql_text.without_terminator(F.col("sql_text")).alias("sql_text"))
-    return first_per_key(uses.count(), ["cache_key"], [F.desc("count"), "sql_text"]).dropna().drop("count")
+    order = [F.col("refusal").isNotNull(), F.desc("count"), "sql_text"]
+    return first_per_key(_with_refusal(uses.count()), ["cache_key"], order).select("cache_key", "sql_text").dropna()
 
 
 def written_statements(prompts: DataFrame, model: Model) -> DataFrame:
@@ -57,23 +60,27 @@ def written_statements(prompts: DataFrame, model: Model) -> DataFrame:
 def checked_statements(statements: DataFrame, now: datetime) -> DataFrame:
     """Add the ``refusal`` of each statement that may not run, and ``runnable`` for the others.
 
-    ``runnable`` has ``now`` in place of the clock. Questions about single devices are as many as there
-    are devices, so plain statements of that kind get a shared ``template`` and their ``asked_device``.
+    ``runnable`` has ``now`` in place of the clock. Questions about one device or place are as many as there are of
+    those, so plain statements of that kind get a shared ``template`` and their ``asked_value``.
     """
-    judged = with_foreign_tables(with_policy_verdict(statements))
-    refusal = F.when(~F.col("is_valid"), F.col("verdict")).when(F.size("foreign_tables") > 0, "foreign_table")
     runnable = F.col("runnable")
     plain = F.when(~runnable.rlike(_INTRICATE), runnable)
-    before, device, after = (F.regexp_extract(plain, _ABOUT_ONE_DEVICE, group) for group in (1, 2, 3))
-    for_any_device = F.concat(before, F.lit(f"{ASKED_DEVICE} "), after)
+
+    def part(group: int) -> Column:
+        about_a_device, about_anything = (F.regexp_extract(plain, pattern, group) for pattern in _ABOUT_ONE_VALUE)
+        return F.when(plain.rlike(_ABOUT_ONE_VALUE[0]), about_a_device).otherwise(about_anything)
+
+    before, value, after = map(part, (1, 2, 3))
+    for_any_value = F.concat(before, F.lit(f" {ASKED_VALUE} "), after)
     return (
-        judged.select(*statements.columns, refusal.alias("refusal"))
+        _with_refusal(statements)
         .withColumn("runnable", F.when(F.col("refusal").isNull(), sql_text.with_clock_at(F.col("sql_text"), now)))
+        .withColumn("runnable", F.coalesce(F.regexp_replace(plain, _UNQUOTED_SPACE, " "), runnable))
         .withColumns(
             {
                 "statement_id": F.sha2(runnable, 256),
-                "template": F.when(before != "", for_any_device).otherwise(runnable),
-                ASKED_DEVICE: F.when(before != "", device),
+                "template": F.when(before != "", for_any_value).otherwise(runnable),
+                ASKED_VALUE: F.when(before != "", value),
             }
         )
     )
@@ -94,3 +101,8 @@ def suggest_chart(result: StructType) -> dict[str, str]:
             return {"chart_type": "pie", **axes}
         case _:
             return {"chart_type": "bar", **axes}
+
+
+def _with_refusal(statements: DataFrame) -> DataFrame:
+    refusal = F.when(~F.col("is_valid"), F.col("verdict")).when(F.size("foreign_tables") > 0, "foreign_table")
+    return with_foreign_tables(with_policy_verdict(statements)).select(*statements.columns, refusal.alias("refusal"))

@@ -1,12 +1,14 @@
 """Running an analyst's own SELECT statement, in Spark's SQL dialect."""
 
+import json
 import logging
 import re
-import string
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,15 +17,19 @@ from sensorloom.tables import ANALYST_TABLES, Table
 
 log = logging.getLogger(__name__)
 
-# What a query could use to run code of its choice, as it shows in the text of a parsed plan.
-_RUNS_CODE = re.compile(
-    r"'(?:\w+\.)*(?:reflect|try_reflect|java_method)\(|ScriptTransformation|WithUnresolvedIdentifier", re.IGNORECASE
-)
-_ALL_FIELDS = 2**31 - 1
+# What a query could use to run code of its choice, or to name things only once it runs.
+_JAVA_CALLS = ("reflect", "try_reflect", "java_method")
+_UNCHECKABLE = ("ScriptTransformation", "WithUnresolvedIdentifier")
+# Quoted text, a comment, or a bare word.
+_QUOTED_OR_WORD = re.compile(r"""(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|(\w+)""")
 
 
 class RefusedStatement(ValueError):
-    """The text is not a single query, or could have side effects."""
+    """The text is not a single query over the offered tables. ``condition`` names the cause in a word."""
+
+    def __init__(self, condition: str, message: str):
+        super().__init__(message)
+        self.condition = condition
 
 
 @dataclass(frozen=True)
@@ -43,17 +49,16 @@ def select(spark: SparkSession, statement: str) -> DataFrame:
     """The rows of ``statement``, not yet computed.
 
     ``spark.sql`` runs commands at once. So the text must first pass the part of Spark's grammar that
-    knows nothing but queries.
+    knows nothing but queries, and its parsed plan may name only the offered tables.
     """
-    statement = statement.rstrip(string.whitespace + ";")
-    try:
-        plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(statement)
-    except ParseException as error:
-        raise RefusedStatement(f"Only a single SELECT statement may run: {error.getMessage()}") from None
-    unabridged = plan.treeString(True, False, _ALL_FIELDS, False, False)
-    if _RUNS_CODE.search(unabridged):
-        raise RefusedStatement("A statement may not call Java methods or scripts.")
-    return spark.sql(statement)
+    query, plan = _parse(spark, with_quoted_names(statement))
+    _check_plan(plan, frozenset(table.name for table in ANALYST_TABLES))
+    return spark.sql(query)
+
+
+def with_quoted_names(statement: str) -> str:
+    """Spark wants names with letters outside ASCII in back quotes, so they get them."""
+    return _QUOTED_OR_WORD.sub(lambda found: found[0] if (found[1] or "").isascii() else f"`{found[0]}`", statement)
 
 
 def run_select(spark: SparkSession, statement: str) -> QueryResult:
@@ -63,3 +68,48 @@ def run_select(spark: SparkSession, statement: str) -> QueryResult:
     result = QueryResult(rows, rows.count(), time.monotonic() - started)
     log.info("The statement gave %d rows in %.3f s.", result.row_count, result.seconds)
     return result
+
+
+def _parse(spark: SparkSession, statement: str) -> tuple[str, JavaObject]:
+    """The query without closing semicolons and the comments among them, and its plan."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    try:
+        parser.parsePlan(statement)
+    except ParseException as error:
+        raise RefusedStatement(error.getCondition(), f"Not one valid statement: {error.getMessage()}") from None
+    for end in reversed([found.start() for found in re.finditer(r";|\Z", statement)]):
+        with suppress(ParseException):
+            return statement[:end], parser.parseQuery(statement[:end])
+    raise RefusedStatement("NOT_A_QUERY", "Only a SELECT statement may run.")
+
+
+def _check_plan(node: JavaObject, visible: frozenset[str]) -> None:
+    kind = node.nodeName()
+    if kind == "UnresolvedRelation":
+        first, *more = _items(node.multipartIdentifier())
+        if more or first.lower() not in visible:
+            raise RefusedStatement("FOREIGN_TABLE", f"{node.name()} is none of {', '.join(sorted(visible))}.")
+    elif kind == "UnresolvedWith":
+        for definition in _items(node.cteRelations()):
+            extended = visible | {definition._1().lower()}
+            _check_plan(definition._2(), extended if node.allowRecursion() else visible)
+            visible = extended
+    windows = _items(node.windowDefinitions().values().toSeq()) if kind == "WithWindowDefinition" else ()
+    of_windows = [part for window in windows for part in json.loads(window.toJSON())]
+    parts = [part for expression in _items(node.expressions()) for part in json.loads(expression.toJSON())]
+    if any(map(_runs_code, [{"class": kind}, *parts, *of_windows])):
+        raise RefusedStatement("RUNS_CODE", "A statement may not call Java methods or scripts, or compute names.")
+    if any("plan" in part for part in of_windows):
+        raise RefusedStatement("SUBQUERY_IN_WINDOW", "A named window may not hold a subquery.")
+    for inner in (*_items(node.children()), *_items(node.subqueries())):
+        _check_plan(inner, visible)
+
+
+def _runs_code(part: dict) -> bool:
+    is_call = part["class"].endswith("UnresolvedFunction")
+    names = re.findall(r"\w+", part["nameParts"].lower()) if is_call else []
+    return part["class"].endswith(_UNCHECKABLE) or any(name in _JAVA_CALLS for name in names)
+
+
+def _items(sequence: JavaObject) -> Iterator:
+    return (sequence.apply(index) for index in range(sequence.size()))

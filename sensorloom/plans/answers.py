@@ -1,7 +1,7 @@
 """Answering the stored questions in bulk.
 
-Equal questions share one statement, and statements that differ only in their device share one run: a
-lateral join with the devices that were asked about. So the work follows the number of different kinds of
+Equal questions share one statement, and statements that differ only in the text of a filter share one run: a
+lateral join with the values that were asked about. So the work follows the number of different kinds of
 question, each of which Spark has to plan, and not the number of questions or devices.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sensorloom.operators import answers, chat_audit
 from sensorloom.operators.keyed import union_all
 from sensorloom.operators.skew import attach
-from sensorloom.plans.adhoc_sql import RefusedStatement, offer_tables, select
+from sensorloom.plans.adhoc_sql import RefusedStatement, offer_tables, select, with_quoted_names
 from sensorloom.scratch import materialize
 from sensorloom.sources.warehouse import Transaction, Warehouse
 from sensorloom.tables import ANSWER_ROWS, ANSWER_RUNS, ANSWERS
@@ -72,14 +72,16 @@ def answer_questions(
             "reason": F.coalesce("error", F.when(status == "refused", F.col("refusal"))),
             "row_count": F.when(status == "answered", F.zeroifnull("count")),
         }
-        return transaction.replace(ANSWERS, attach(questions, results, ["cache_key"]).withColumns(summary))
+        transaction.replace(ANSWERS, attach(questions, results, ["cache_key"]).withColumns(summary))
+    return warehouse.read(ANSWERS)
 
 
 def _runs(allowed: DataFrame) -> Iterator[_Run]:
-    asked = allowed.select("template", "statement_id", "runnable", answers.ASKED_DEVICE).distinct()
+    asked = allowed.select("template", "statement_id", "runnable", answers.ASKED_VALUE).distinct()
     materialize(asked).createOrReplaceTempView(_ASKED_VIEW)
-    kinds = asked.groupBy("template").agg(F.min(F.struct("statement_id", "runnable")).alias("example"))
-    for kind in kinds.select("template", "example.*").toLocalIterator():
+    example = F.min(F.struct("statement_id", "runnable")).alias("example")
+    kinds = asked.groupBy("template").agg(example, F.count("*").alias("statements"))
+    for kind in kinds.select("template", "statements", "example.*").toLocalIterator():
         try:
             yield _prepare(asked, kind)
         except (PySparkException, RefusedStatement) as error:
@@ -88,13 +90,13 @@ def _runs(allowed: DataFrame) -> Iterator[_Run]:
 
 def _prepare(asked: DataFrame, kind: Row) -> _Run:
     example = select(asked.sparkSession, kind.runnable)
-    if kind.template == kind.runnable:
+    if kind.statements == 1:
         rows = example.select(F.lit(kind.statement_id).alias("statement_id"), F.struct("*").alias("answer"))
     else:
         rows = asked.sparkSession.sql(
             f"""SELECT asked.statement_id, struct(answer.*) AS answer
-                FROM (SELECT statement_id, {answers.ASKED_DEVICE} FROM {_ASKED_VIEW} WHERE template = :template) asked,
-                     LATERAL ({kind.template}) answer""",
+                FROM (SELECT statement_id, {answers.ASKED_VALUE} FROM {_ASKED_VIEW} WHERE template = :template) asked,
+                     LATERAL ({with_quoted_names(kind.template)}) answer""",
             {"template": kind.template},
         )
     as_json = rows.select("statement_id", F.to_json("answer", _JSON_OPTIONS).alias("row_json"))
@@ -113,6 +115,6 @@ def _store(transaction: Transaction, runs: Sequence[_Run]) -> list[dict[str, str
         return _store(transaction, runs[: len(runs) // 2]) + _store(transaction, runs[len(runs) // 2 :])
 
 
-def _describe(error: Exception) -> str:
-    condition = error.getCondition() if isinstance(error, PySparkException) else None
+def _describe(error: PySparkException | RefusedStatement) -> str:
+    condition = error.getCondition() if isinstance(error, PySparkException) else error.condition
     return condition or type(error).__name__

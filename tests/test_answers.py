@@ -7,7 +7,7 @@ from sensorloom.plans.answers import answer_questions
 from sensorloom.queries.assistant import chat_question_answers
 from sensorloom.queries.export import NOW
 from sensorloom.queries.sql_parts import NOW_SQL
-from sensorloom.tables import ANSWER_ROWS, CHAT_MESSAGES, SENSOR_LOGS
+from sensorloom.tables import ANSWER_ROWS, ANSWER_RUNS, CHAT_MESSAGES, SENSOR_LOGS
 from tests.support import dicts, duck, frame, moment, store, tuples
 
 PLOT = "SELECT reading_ts, temperature FROM sensor_logs WHERE device_id = '{}' ORDER BY 1 DESC LIMIT 2"
@@ -21,6 +21,10 @@ EXPECTED = {
     "SELECT 'now()', count(*) FROM sensor_logs WHERE reading_ts >= NOW()": ("answered", None, 1, "pie"),
     "SELECT device_id, count(*) FROM sensor_logs GROUP BY 1": ("answered", None, 2, "bar"),
     "SELECT temperature, humidity FROM sensor_logs": ("answered", None, 4, "scatter"),
+    "SELECT max(log_id) AS höchstwert FROM sensor_logs WHERE device_id LIKE 'a%'": ("answered", None, 1, "table"),
+    "SELECT  max(log_id) AS höchstwert\nFROM sensor_logs WHERE device_id LIKE '_'": ("answered", None, 1, "table"),
+    "SELECT max(log_id) AS höchstwert FROM sensor_logs WHERE device_id LIKE 'z%'": ("answered", None, 1, "table"),
+    "SELECT (1": ("failed", "PARSE_SYNTAX_ERROR", None, None),
     "SELECT 1 / log_id FROM sensor_logs": ("failed", "DIVIDE_BY_ZERO", None, None),
     "SELECT lux FROM sensor_logs": ("failed", "UNRESOLVED_COLUMN.WITH_SUGGESTION", None, None),
     "DELETE FROM alerts": ("refused", "not_select", None, None),
@@ -51,6 +55,15 @@ def test_each_question_is_checked_run_and_charted(spark, warehouse):
         values.setdefault(seq // 2, []).append(list(json.loads(row).values()))
     assert values[0] == [["2024-01-30T17:00:00.000000", 1], ["2024-01-30T18:00:00.000000", 0]]
     assert (values[3], values[4], values[6]) == ([[0]], [[True]], [["now()", 1]])
+    assert (values[9], values[10], values[11]) == ([[2]], [[3]], [[None]])
+    assert warehouse.read(ANSWER_RUNS).filter("template LIKE '%höchstwert%'").count() == 1
+
+
+def test_a_hostile_reply_cannot_outvote_an_allowed_one(spark, warehouse):
+    turns = conversation(["DROP TABLE alerts", "DROP TABLE alerts", "SELECT 1"])
+    same_question = [{**turn, "chat_text": "question"} for turn in turns]
+    answered = answer_questions(warehouse, frame(spark, CHAT_MESSAGES, same_question), NOW)
+    assert tuples(answered, "sql_text", "status") == [("SELECT 1", "answered")] * 3
 
 
 def test_the_model_writes_sql_for_new_questions_only(spark, warehouse):
@@ -70,4 +83,5 @@ def test_stored_questions_get_as_many_rows_as_their_statements_give(spark, data_
     assert len(answers) == len(duck(folder, "FROM chat_messages WHERE speaker = 'user' AND chat_text IS NOT NULL"))
     sizes = {answer["sql_text"]: answer["row_count"] for answer in answers if answer["status"] == "answered"}
     assert len(sizes) > 10
+    assert [(answer["reason"], answer["sql_text"]) for answer in answers if answer["status"] == "failed"] == []
     assert sizes == {sql: len(duck(folder, sql.replace("NOW()", NOW_SQL).replace("now()", NOW_SQL))) for sql in sizes}
