@@ -27,7 +27,11 @@ def with_members(rows: DataFrame, text: Column, names: Iterable[str]) -> DataFra
 
     The result leaves through a one-row generator, which keeps the optimizer from copying the parse
     into every later filter on a member.
+
+    Of repeated members the last counts. Spark offers that only as a setting, so it is made here for the session
+    of ``rows``, and a text decodes alike in every job.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = ", ".join(f"`{name}`: variant" for name in sorted(set(names)))
     parsed = rows.withColumns({"_sealed": _sealed(text), "_seal": F.xxhash64(text)})
     intact = _is_intact(F.col("_sealed"), F.col("_seal"))
@@ -85,6 +89,10 @@ class Member:
     def integer(self) -> Column:
         return F.when(self._kind == "BIGINT", self.coerced("bigint"))
 
+    @property
+    def boolean(self) -> Column:
+        return F.when(self._kind == "BOOLEAN", self.coerced("boolean"))
+
     def string_or(self, default: str | None) -> Column:
         """The string, with ``default`` for an absent member only. An explicit null stays null."""
         return F.when(self.is_absent, F.lit(default)).otherwise(self.string)

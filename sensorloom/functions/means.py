@@ -4,12 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact_sum(measure: Column) -> Column:
+def exact_sum(measure: Column, digits: int = 8) -> Column:
     """The sum as ``decimal(18,2)``: the widest decimal that Spark still adds up in a machine word.
 
-    The measures' own types would overflow at about a hundred billion readings.
+    The measures' own types would overflow at about a hundred billion readings. Values of more than eight
+    ``digits``, two decimals included, get a wider sum.
     """
-    return F.sum(measure.cast("decimal(8,2)"))
+    return F.sum(measure.cast(f"decimal({digits},2)"))
 
 
 def ratio(total: Column, count: Column) -> Column:
@@ -17,9 +18,9 @@ def ratio(total: Column, count: Column) -> Column:
     return F.try_divide(total.cast("double"), count)
 
 
-def mean(measure: Column) -> Column:
+def mean(measure: Column, digits: int = 8) -> Column:
     """The unrounded mean. Its sum is exact, so it does not depend on the order of the rows."""
-    return ratio(exact_sum(measure), F.count(measure))
+    return ratio(exact_sum(measure, digits), F.count(measure))
 
 
 def rounded_ratio(total: Column, count: Column, sql_type: str) -> Column:

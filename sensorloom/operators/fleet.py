@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.means import exact_sum, mean, ratio
 from sensorloom.functions.times import at, bucket_start, falls_on
 from sensorloom.operators.keyed import first_per_key, top_rows
-from sensorloom.operators.ordered import with_position, with_running_total
-from sensorloom.scratch import materialize
+from sensorloom.operators.ordered import with_position
 from sensorloom.tables import DEVICE_LABELS, READING_VALUES, STATISTICS
 
 LOW_BATTERY = 20
@@ -112,9 +111,10 @@ def overview(devices: DataFrame, logs: DataFrame) -> DataFrame:
 
 def trend(logs: DataFrame, measure: str = "temperature", unit: str = "hour") -> DataFrame:
     """The fleet's mean, minimum and maximum of ``measure`` per time bucket."""
+    digits = 12 if dict(logs.dtypes)[measure] == "int" else 8
     return logs.groupBy(bucket_start(F.col("reading_ts"), unit).alias("bucket_start")).agg(
         F.count("*").alias("reading_count"),
-        mean(F.col(measure)).alias(f"avg_{measure}"),
+        mean(F.col(measure), digits).alias(f"avg_{measure}"),
         F.min(measure).alias(f"min_{measure}"),
         F.max(measure).alias(f"max_{measure}"),
     )
@@ -163,10 +163,11 @@ def page(rows: DataFrame, key: str, offset: int, size: int) -> DataFrame:
     With a plain limit, every task would send ``offset + size`` whole rows to one task. Instead the keys
     alone are counted per range. That tells which few ranges hold the page, and only those are read.
     """
-    ranges = rows.groupBy(F.lit(0).alias("table"), F.shiftright(key, _PAGE_RANGE_BITS).alias("range")).agg(
+    ranges = rows.groupBy(F.shiftright(key, _PAGE_RANGE_BITS).alias("range")).agg(
         F.count("*").alias("size"), F.min(key).alias("least"), F.max(key).alias("greatest")
     )
-    counted = with_running_total(materialize(ranges), ["table"], ["range"], F.col("size"), "through")
+    leading = ranges.orderBy("range").limit(min(offset + size, 2**31 - 1))
+    counted = leading.withColumn("through", F.sum("size").over(Window.orderBy("range")))
     before = F.col("through") - F.col("size")
     holding = counted.filter((F.col("through") > offset) & (before < offset + size))
     least, greatest, skipped = holding.select(F.min("least"), F.max("greatest"), F.min(before)).first()

@@ -47,4 +47,4 @@ def area_under_roc(scored: DataFrame) -> float | None:
     labelled = scored.select(F.col("is_warning").cast("double").alias("label"), "warning_probability").dropna()
     if labelled.select(F.avg("label")).first()[0] in (None, 0.0, 1.0):
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="warning_probability").evaluate(labelled)
+    return BinaryClassificationEvaluator(rawPredictionCol="warning_probability", numBins=0).evaluate(labelled)
