@@ -1,6 +1,7 @@
 """The command line: ``python -m sensorloom JOB --warehouse PATH [options]``.
 
-Each job is a function below, and its keyword arguments are its options. A job prints its report as JSON.
+Each job is a function below, and its keyword arguments are its options. A job prints its report as JSON,
+and rows as one line of JSON each.
 """
 
 import argparse
@@ -9,12 +10,13 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from types import NoneType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom import tables
@@ -26,11 +28,11 @@ from sensorloom.operators.gateway import GatewayRules
 from sensorloom.operators.live_feed import BUFFER_SIZE, LIVE_CHANNEL, readings_from_frames
 from sensorloom.operators.outbox import RETRY_LIMIT
 from sensorloom.operators.readings import messages_from_records
+from sensorloom.operators.retries import RetryPolicy
 from sensorloom.plans import (
     adhoc_sql,
     alerts,
     answers,
-    bulk_publish,
     chat,
     daily_rollup,
     events,
@@ -42,14 +44,14 @@ from sensorloom.plans import (
 from sensorloom.plans import registry as registry_jobs
 from sensorloom.queries.catalog import all_queries
 from sensorloom.session import build_session
-from sensorloom.sources.bulk_files import unsupported_files
-from sensorloom.sources.csv_uploads import stream_uploads
+from sensorloom.sources.bulk_files import read_bulk_folder, unsupported_files
 from sensorloom.sources.database import Database
 from sensorloom.sources.folders import Folder
 from sensorloom.sources.parquet import ParquetSource, table_path
 from sensorloom.sources.topics import READINGS_TOPIC, is_topics_address, open_topics
+from sensorloom.sources.uploads import Uploads
 from sensorloom.sources.warehouse import Warehouse
-from sensorloom.streaming import chat_sessions, ingest, live_feed, read_models, reading_stats, uploads
+from sensorloom.streaming import chains, chat_sessions, ingest, live_feed, read_models, reading_stats, uploads
 from sensorloom.streaming.runner import BATCHES, Schedule
 from sensorloom.tables import Table
 
@@ -60,7 +62,8 @@ JOBS: dict[str, Callable] = {}
 _TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, Table)}
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _RULES = GatewayRules()
-_SHOWN_ROWS = 200
+_RETRIES = RetryPolicy()
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # For each input that can come from topics: the topics that carry it, and how their records are read.
 _CARRIERS = {
@@ -72,11 +75,12 @@ _CARRIERS = {
 
 @dataclass(frozen=True)
 class Run:
-    """What every job is given."""
+    """What every job is given. ``batch_size`` bounds the files or Kafka records of a micro-batch."""
 
     spark: SparkSession
     warehouse: Warehouse
     schedule: Schedule
+    batch_size: int | None
 
     @property
     def now(self) -> datetime:
@@ -86,14 +90,19 @@ class Run:
         """``table`` from the Parquet files at ``path``, or without a path from the warehouse."""
         return ParquetSource(path).read(self.spark, table) if path else self.warehouse.read(table)
 
-    def stream(self, table: Table, source: str) -> DataFrame:
-        """``table`` as a stream, from a folder of Parquet files or from the topics that carry it."""
+    def uploads(self, folder: str) -> Uploads:
+        return Uploads(folder, self.batch_size) if self.batch_size else Uploads(folder)
+
+    def stream(self, table: Table, source: str | None) -> DataFrame:
+        """``table`` as a stream: from a folder of Parquet files, the topics that carry it, or else the warehouse."""
+        if source is None:
+            return self.warehouse.stream(table)
         if not is_topics_address(source):
             if not Folder(self.spark, source).exists():
                 log.warning("Nothing has landed at %s yet.", source)
-            return ParquetSource(source).stream(self.spark, table)
+            return ParquetSource(source, self.batch_size).stream(self.spark, table)
         names, decode = _CARRIERS[table]
-        return decode(open_topics(source).subscribe(self.spark, *names))
+        return decode(open_topics(source, self.batch_size).subscribe(self.spark, *names))
 
     def finish(self, stream: StreamingQuery, job: str = BATCHES) -> dict[str, int]:
         """Wait for ``stream`` to end, and return the counters of ``job``."""
@@ -142,38 +151,66 @@ def store_readings(run: Run, source: str, feed: str, registry: str | None = None
 
 
 @job
-def end_to_end(run: Run, source: str, registry: str | None = None):
-    """Take landed messages through gateway and storage to the daily statistics."""
+def end_to_end(
+    run: Run,
+    source: str,
+    registry: str | None = None,
+    feed: str | None = None,
+    topic_filter: str = _RULES.topic_filter,
+    device_limit: int = _RULES.device_limit,
+    global_limit: int = _RULES.global_limit,
+):
+    """Take landed messages through gateway and storage to the daily statistics and the live feed."""
     landed = run.stream(tables.SENSOR_MESSAGES, source)
+    rules = GatewayRules(topic_filter, device_limit or None, global_limit or None)
+    frames = open_topics(feed) if feed else None
     stream = ingest.start_end_to_end(
-        landed, lambda: run.read(tables.DEVICES, registry), run.warehouse, schedule=run.schedule
+        landed, lambda: run.read(tables.DEVICES, registry), run.warehouse, rules, run.schedule, frames
     )
     return run.finish(stream, ingest.END_TO_END)
 
 
 @job
-def load_csv(run: Run, folder: str, target: str, files_per_batch: int | None = None):
+def monitor(run: Run, source: str, rules: str, feed: str, registry: str | None = None):
+    """Ingest what has landed, and bring alerts, device state and sliding statistics up to date from the live feed."""
+    landed, thresholds = run.stream(tables.SENSOR_MESSAGES, source), run.spark.read.parquet(rules)
+    frames, clock = open_topics(feed, run.batch_size), run.schedule.clock
+    return chains.monitor_fleet(
+        landed, lambda: run.read(tables.DEVICES, registry), thresholds, run.warehouse, frames, clock
+    )
+
+
+@job
+def serve_read_side(run: Run, source: str, topics: str, models: str):
+    """Sync the read models once, then feed them from landed messages through outbox, relay and consumer."""
+    landed, bus = run.stream(tables.SENSOR_MESSAGES, source), open_topics(topics, run.batch_size)
+    return chains.serve_read_side(landed, run.warehouse, bus, Warehouse(run.spark, models), run.schedule.clock)
+
+
+@job
+def load_csv(run: Run, folder: str, target: str):
     """Send the readings in a folder of CSV files to the readings topic."""
-    lines = stream_uploads(run.spark, folder, files_per_batch)
-    stream = uploads.start_csv_load(lines, open_topics(target), run.warehouse, run.schedule)
+    stream = uploads.start_csv_load(run.uploads(folder), open_topics(target), run.warehouse, run.schedule)
     return run.finish(stream, uploads.CSV_LOAD)
 
 
 @job
-def publish_bulk(
-    run: Run, folder: str, target: str, time_column: str | None = None, files_per_batch: int | None = None
-):
-    """Turn CSV files of any layout into messages in the gateway's landing folder."""
-    lines = stream_uploads(run.spark, folder, files_per_batch)
-    stream = uploads.start_bulk_publish(lines, target, run.warehouse, time_column, run.schedule)
+def publish_bulk(run: Run, folder: str, target: str, time_column: str | None = None):
+    """Turn CSV and Parquet files of any layout into messages in the gateway's landing folder."""
+    stream = uploads.start_bulk_publish(run.uploads(folder), target, run.warehouse, time_column, run.schedule)
     return run.finish(stream, uploads.BULK_PUBLISH)
 
 
 @job
-def publish_folder(run: Run, folder: str, target: str, time_column: str | None = None):
-    """Turn a finished folder of Parquet, CSV and gzipped CSV files of one data set into messages."""
-    published = bulk_publish.publish_folder(run.warehouse, folder, target, run.now, time_column)
-    return {"published": published, "refused_files": unsupported_files(run.spark, folder).count()}
+def import_bulk(run: Run, folder: str, time_column: str | None = None):
+    """Publish, store and roll up the rows of CSV and Parquet files, past the rate limits."""
+    return chains.import_bulk(run.uploads(folder), run.warehouse, time_column, run.schedule.clock)
+
+
+@job
+def scan_bulk(run: Run, folder: str, refused: bool = False):
+    """Read a folder of CSV and Parquet files as one table, or list the files that are refused."""
+    return unsupported_files(run.spark, folder) if refused else read_bulk_folder(run.spark, folder)
 
 
 @job
@@ -190,6 +227,15 @@ def retry_queue(run: Run, source: str | None = None, attempts: str | None = None
     return messages.work_retry_queue(run.warehouse, landed, tried).groupBy("queue_state").count()
 
 
+@job
+def resend(
+    run: Run, target: str, max_retries: int = _RETRIES.max_retries, backoff: float = _RETRIES.backoff.total_seconds()
+):
+    """Send the messages in the retry queue that are due. The backoff is in seconds."""
+    policy = RetryPolicy(max_retries, timedelta(seconds=backoff))
+    return messages.resend_due(run.warehouse, open_topics(target), run.now, policy)
+
+
 @job
 def rollup(
     run: Run,
@@ -215,7 +261,7 @@ def rollup(
 
 
 @job
-def follow_daily_stats(run: Run, source: str):
+def follow_daily_stats(run: Run, source: str | None = None):
     """Keep the daily statistics current from the stream of stored readings."""
     logs = run.stream(tables.SENSOR_LOGS, source)
     return run.finish(reading_stats.start_daily_stats(logs, run.warehouse, run.schedule))
@@ -263,7 +309,7 @@ def remove_devices(run: Run, requests: str | None = None):
 @job
 def relay(run: Run, target: str, retry_limit: int = RETRY_LIMIT):
     """Publish the waiting events of the warehouse's outbox."""
-    return {"sent": outbox.relay(run.warehouse, open_topics(target), run.now, retry_limit)}
+    return outbox.relay(run.warehouse, open_topics(target), run.now, retry_limit)
 
 
 @job
@@ -326,12 +372,12 @@ def replay_device_events(run: Run, source: str | None = None):
 
 
 @job
-def fan_out(run: Run, source: str, actions: str | None = None):
+def fan_out(run: Run, source: str, target: str, actions: str | None = None):
     """Deliver live events to the connections that are subscribed to their devices."""
+    # An event must not overtake the actions before it, so all that wait are taken at once.
+    viewers = replace(run, batch_size=None).stream(tables.USER_ACTIONS, actions)
     arriving = run.stream(tables.DOMAIN_EVENTS, source)
-    stream = live_feed.start_fanout(
-        arriving, lambda: run.read(tables.USER_ACTIONS, actions), run.warehouse, run.schedule
-    )
+    stream = live_feed.start_fanout(arriving, viewers, open_topics(target), run.warehouse, run.schedule)
     return run.finish(stream, live_feed.FANOUT)
 
 
@@ -439,10 +485,9 @@ def show(run: Run, table: str):
 
 @job
 def compact(run: Run, table: str):
-    """Merge a table's small files, and list the folders that it no longer uses."""
-    chosen = _choose(_TABLES, table)
-    run.warehouse.compact(chosen)
-    return {"unused_folders": run.warehouse.unused_folders(chosen)}
+    """Merge a table's small files, and name the folder to which the old ones have moved."""
+    run.warehouse.compact(_choose(_TABLES, table))
+    return {"work_area": run.warehouse.work_area.path}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -453,14 +498,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = SparkSession.getActiveSession() or build_session()
     schedule = Schedule(timedelta(seconds=every) if every else None, stopped_at(now) if now else utc_now)
-    result = function(Run(spark, Warehouse(spark, root), schedule), **options)
+    run = Run(spark, Warehouse(spark, root), schedule, options.pop("batch_size"))
+    result = function(run, **options)
     if not isinstance(result, DataFrame):
         print(json.dumps(result))
     elif output:
         result.write.parquet(output)
         print(json.dumps({"written_to": output}))
     else:
-        result.show(_SHOWN_ROWS, truncate=60)
+        for (line,) in result.select(F.to_json(F.struct("*"), _JSON_OPTIONS)).toLocalIterator():
+            print(line)
 
 
 def _choose[Choice](choices: dict[str, Choice], name: str) -> Choice:
@@ -474,7 +521,8 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--warehouse", default="warehouse", help="root folder of the stored tables")
     common.add_argument("--now", type=datetime.fromisoformat, help="UTC time to use in place of the clock")
     common.add_argument("--every", type=float, metavar="SECONDS", help="keep a stream running at this interval")
-    common.add_argument("--output", metavar="PATH", help="write all resulting rows here instead of showing some")
+    common.add_argument("--output", metavar="PATH", help="write resulting rows here instead of printing them")
+    common.add_argument("--batch-size", type=int, metavar="N", help="the most files or Kafka records per micro-batch")
 
     parser = argparse.ArgumentParser(prog="sensorloom", description="Sensor telemetry on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")

@@ -7,41 +7,40 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.json_objects import json_text
 from sensorloom.functions.times import at, micros_between
-from sensorloom.operators.ordered import exact_medians
+from sensorloom.operators.ordered import exact_medians, with_overall_position
+from sensorloom.operators.skew import broadcast_if_small
 from sensorloom.tables import ALERT_RULES, MEASURES
 
 RULE_MEASURES = (*MEASURES, "signal_strength")
-MAX_RULES = 1024
 
 
 def checked_rules(rules: DataFrame) -> DataFrame:
-    """A fixed copy of the rule table, once it is known to be small and well formed.
+    """A fixed copy of the rule table, of any size, once it is known to be well formed.
 
-    A rule has a ``rule_id`` below ``MAX_RULES``, the ``alert_type`` and ``severity`` to raise, and fires
-    when its ``measure`` is strictly ``above`` or ``below`` (``direction``) its ``threshold_value``.
+    A rule has a ``rule_id`` of its own, the ``alert_type`` and ``severity`` to raise, and fires when its ``measure``
+    is strictly ``above`` or ``below`` (``direction``) its ``threshold_value``.
     """
-    table = ALERT_RULES.conform(rules).limit(MAX_RULES + 1).toArrow()
-    seen = set()
-    for rule in table.to_pylist():
-        if None in rule.values() or rule["measure"] not in RULE_MEASURES or rule["direction"] not in ("above", "below"):
-            raise ValueError(f"Incomplete rule, or unknown measure or direction: {rule}")
-        if rule["rule_id"] in seen or not 0 <= rule["rule_id"] < MAX_RULES:
-            raise ValueError(f"Rule ids must be distinct and lie between 0 and {MAX_RULES - 1}: {rule}")
-        seen.add(rule["rule_id"])
-    return rules.sparkSession.createDataFrame(table, ALERT_RULES.schema)
-
-
-def raise_alerts(logs: DataFrame, rules: DataFrame, now: datetime) -> DataFrame:
-    """One open alert per reading and rule that fires. ``rules`` comes from ``checked_rules``."""
+    fixed = broadcast_if_small(ALERT_RULES.conform(rules))
+    sound = fixed.dropna().filter(F.col("measure").isin(*RULE_MEASURES) & F.col("direction").isin("above", "below"))
+    if flawed := fixed.exceptAll(sound.dropDuplicates(["rule_id"])).first():
+        raise ValueError(f"Incomplete rule, repeated id, or unknown measure or direction: {flawed}")
+    return fixed
+
+
+def firing_rules(logs: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per reading and rule that fires, with the measured ``value``. ``rules`` comes from ``checked_rules``."""
     values = [F.col(measure).cast("decimal(12,2)").alias(measure) for measure in RULE_MEASURES]
-    measured = logs.unpivot(["log_id", "device_id", "reading_ts"], values, "measure", "value")
+    measured = logs.unpivot(["log_id", "device_id", F.col("reading_ts").alias("alert_ts")], values, "measure", "value")
     value, threshold = F.col("value"), F.col("threshold_value")
     fires = F.when(F.col("direction") == "above", value > threshold).otherwise(value < threshold)
+    return measured.dropna(subset="value").join(rules, "measure").filter(fires)
 
-    # Every reading owns a block of alert ids. Only a log id beyond 2**53 has to fall back on a hash.
-    in_block = F.try_add(F.try_multiply("log_id", F.lit(MAX_RULES)), "rule_id")
-    return measured.join(F.broadcast(rules), "measure").filter(fires).select(
-        F.coalesce(in_block, F.xxhash64("log_id", "rule_id")).alias("alert_id"),
+
+def open_alerts(fired: DataFrame, after: int, count: int, now: datetime) -> DataFrame:
+    """An alert for each of the ``count`` ``firing_rules``. Their ids follow ``after``, by reading and then rule."""
+    value, threshold = F.col("value"), F.col("threshold_value")
+    return with_overall_position(fired, [F.col("log_id"), F.col("rule_id")], "alert_id", after, count).select(
+        "alert_id",
         "device_id",
         "alert_type",
         "severity",
@@ -50,7 +49,7 @@ def raise_alerts(logs: DataFrame, rules: DataFrame, now: datetime) -> DataFrame:
         ),
         "threshold_value",
         value.try_cast("decimal(10,2)").alias("actual_value"),
-        F.col("reading_ts").alias("alert_ts"),
+        "alert_ts",
         *(F.lit(False).alias(name) for name in ("acknowledged", "resolved")),
         *(F.lit(None).alias(name) for name in ("acknowledged_at", "acknowledged_by", "resolved_at")),
         json_text({"log_id": F.col("log_id"), "rule_id": F.col("rule_id")}).alias("metadata"),

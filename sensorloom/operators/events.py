@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from sensorloom.functions.json_objects import Member, with_members
 from sensorloom.functions.times import at, parse_iso_date, parse_iso_time
 from sensorloom.operators.envelopes import EVENT_TOPIC_PREFIX, MEMBER_NAMES
-from sensorloom.operators.keyed import absent_from, first_per_key
 from sensorloom.tables import DEVICE_ATTRIBUTES, MEASURES, STATISTICS, TIME, Table
 
 _HEADER = {"event_seq": "bigint", "event_id": "string", "event_type": "string", "event_ts": TIME}
@@ -82,9 +81,20 @@ EVENT_KINDS = (DEVICE_CREATED, DEVICE_UPDATED, LOG_CREATED, STATS_UPDATED, ALERT
 EVENT_TOPICS = tuple(EVENT_TOPIC_PREFIX + kind.name for kind in EVENT_KINDS)
 
 
-def unseen_events(events: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The earliest arrival of every event id that the ledger does not hold."""
-    return first_per_key(absent_from(events, ledger, "event_id"), ["event_id"], ["event_seq"])
+def with_new_ids(events: DataFrame) -> DataFrame:
+    """The stream, plus a row marked ``is_new`` for each event id in the micro-batch that first brings it.
+
+    Dropping duplicates from the events themselves would keep any arrival of a batch, and not the earliest.
+    """
+    new_ids = events.select("event_id").dropDuplicates().withColumn("is_new", F.lit(True))
+    return events.unionByName(new_ids, allowMissingColumns=True)
+
+
+def unseen_events(marked: DataFrame) -> DataFrame:
+    """The earliest arrival of every new event id in a micro-batch of ``with_new_ids``."""
+    earliest = F.min_by(F.struct(*marked.drop("is_new").columns), "event_seq").alias("event")
+    per_id = marked.groupBy("event_id").agg(earliest, F.bool_or("is_new").alias("is_new"))
+    return per_id.filter("is_new").select("event.*")
 
 
 def ledger_entries(events: DataFrame, now: datetime, elapsed_ms: int) -> DataFrame:
@@ -94,8 +104,8 @@ def ledger_entries(events: DataFrame, now: datetime, elapsed_ms: int) -> DataFra
     )
 
 
-def typed_events(events: DataFrame, kinds: Sequence[EventKind] = EVENT_KINDS) -> DataFrame:
-    """The events of ``kinds`` with one typed column per member, from a single parse.
+def typed_events(events: DataFrame, kinds: Sequence[EventKind] = EVENT_KINDS, keep_others: bool = False) -> DataFrame:
+    """The events of ``kinds`` with one typed column per member, from a single parse; on request the others unparsed.
 
     A member is null if it is absent, of another JSON type or foreign to the event's type. Since only
     an absent status takes a default, ``has_status`` tells that case from an explicit null.
@@ -105,8 +115,9 @@ def typed_events(events: DataFrame, kinds: Sequence[EventKind] = EVENT_KINDS) ->
     for column, sql_type in types.items():
         owners = [kind.name for kind in kinds if column in kind.members]
         members.append(F.when(F.col("event_type").isin(owners), _member(column, sql_type)).alias(column))
-    known = events.filter(F.col("event_type").isin([kind.name for kind in kinds]))
-    parsed = with_members(known, F.col("event_data"), ["status", *map(_member_name, types)])
+    is_known = F.col("event_type").isin([kind.name for kind in kinds])
+    chosen = events if keep_others else events.filter(is_known)
+    parsed = with_members(chosen, F.when(is_known, F.col("event_data")), ["status", *map(_member_name, types)])
     return parsed.select(*_HEADER, *members, (~Member("status").is_absent).alias("has_status"))
 
 

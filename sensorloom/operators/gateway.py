@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.json_objects import MEMBERS, Member, set_member, utf8_text, with_members
 from sensorloom.functions.text import non_empty
+from sensorloom.functions.times import epoch_micros
 from sensorloom.functions.topic_filter import matches_filter
 from sensorloom.operators import rate_limit
 from sensorloom.operators.keyed import first_per_key
-from sensorloom.operators.skew import broadcast_if_small, spread
+from sensorloom.operators.skew import broadcast_if_few, broadcast_if_small, max_group_rows, spread
 from sensorloom.scratch import materialize
 from sensorloom.tables import OPEN_WINDOWS
 
@@ -35,19 +36,32 @@ class GatewayRules:
             raise ValueError("Limits and the length of a window must be positive.")
 
 
+@dataclass(frozen=True)
+class Traffic:
+    """The number of decoded messages, of those that count towards the limits, and the latest arrival of these."""
+
+    messages: int
+    limitable: int
+    latest_micros: int
+
+
 def decode_messages(messages: DataFrame, topic_filter: str) -> DataFrame:
-    """Add ``sender`` and ``record_key``, or an ``outcome`` of ``ignored`` or ``undecodable``."""
+    """Add ``sender`` and ``record_key``, or an ``outcome`` of ``ignored`` or ``undecodable``.
+
+    The limits guard against devices that flood the broker. A message from a bulk file is ``forwarded`` at once.
+    """
     flagged = spread(messages, "message_seq").withColumn("_ours", matches_filter(F.col("topic"), topic_filter))
     parsed = with_members(flagged, F.when(F.col("_ours"), utf8_text(F.col("payload"))), ["device_id"])
     decoded = F.col(MEMBERS).isNotNull()
     device_id = Member("device_id").string
+    is_bulk = F.isnotnull("source_file") if "source_file" in messages.columns else F.lit(False)
     return parsed.select(
         "message_seq",
         "arrival_ts",
         "topic",
         "payload",
         F.when(decoded, F.coalesce(device_id, F.lit(UNKNOWN_SENDER))).alias("sender"),
-        F.when(~F.col("_ours"), "ignored").when(~decoded, "undecodable").alias("outcome"),
+        F.when(~F.col("_ours"), "ignored").when(~decoded, "undecodable").when(is_bulk, "forwarded").alias("outcome"),
         non_empty(device_id).alias("record_key"),
     )
 
@@ -57,32 +71,40 @@ def arrivals(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("outcome").isNull()).select(*rate_limit.ARRIVAL_COLUMNS)
 
 
+def measure_traffic(decoded: DataFrame) -> Traffic:
+    arrival = F.when(F.col("outcome").isNull(), F.col("arrival_ts"))
+    return Traffic(*decoded.select(F.count("*"), F.count(arrival), F.zeroifnull(epoch_micros(F.max(arrival)))).first())
+
+
 def find_limited(
-    arrived: DataFrame, rules: GatewayRules, open_windows: DataFrame | None = None
+    decoded: DataFrame, traffic: Traffic, rules: GatewayRules, open_windows: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The ``message_seq`` and ``limited_by`` of each refused arrival, and the windows left open.
 
     Only messages within their sender's limit count towards the overall one. Passing the open windows
     along with the next arrivals gives the same verdicts as judging all arrivals at once.
     """
-    if open_windows is None:
-        open_windows = OPEN_WINDOWS.empty(arrived.sparkSession)
-    by_device, per_device = _pass_limit(arrived, open_windows, "device", rules.device_limit, rules.window)
-    pooled = by_device.withColumn("sender", F.lit(ALL_SENDERS))
-    overall, fleet_wide = _pass_limit(pooled, open_windows, "global", rules.global_limit, rules.window)
-
-    limited = (
-        arrived.select("message_seq")
-        .join(overall, "message_seq", "left_anti")
-        .join(by_device.select("message_seq", F.lit("global_limited").alias("limited_by")), "message_seq", "left")
-        .fillna("device_limited", "limited_by")
-    )
-    return limited, per_device.unionByName(fleet_wide)
+    passed, left_open = arrivals(decoded), OPEN_WINDOWS.empty(decoded.sparkSession)
+    limited = left_open.select("message_seq", F.col("scope").alias("limited_by"))
+    for scope, limit in (("device", rules.device_limit), ("global", rules.global_limit)):
+        if limit is not None and traffic.limitable:
+            carried = open_windows.filter(F.col("scope") == scope).drop("scope").withColumn("_new", F.lit(False))
+            together = passed.withColumn("_new", F.lit(True)).unionByName(carried)
+            judged = materialize(rate_limit.judged(together, limit, rules.window, traffic.limitable + limit))
+            refused = judged.filter("_new AND NOT admitted")
+            limited = limited.union(refused.select("message_seq", F.lit(f"{scope}_limited")))
+            lasting = rate_limit.still_open(judged, rules.window, traffic.latest_micros)
+            left_open = left_open.unionByName(lasting.withColumn("scope", F.lit(scope)))
+            passed = judged.filter("_new AND admitted").select(*rate_limit.ARRIVAL_COLUMNS)
+        passed = passed.withColumn("sender", F.lit(ALL_SENDERS))
+    if traffic.limitable > max_group_rows(decoded.sparkSession):
+        return broadcast_if_small(limited), left_open
+    return broadcast_if_few(limited, traffic.limitable), left_open
 
 
 def with_outcome(decoded: DataFrame, limited: DataFrame) -> DataFrame:
     """Settle the ``outcome`` of every decoded message."""
-    judged = decoded.join(broadcast_if_small(limited), "message_seq", "left")
+    judged = decoded.join(limited, "message_seq", "left")
     return judged.withColumn("outcome", F.coalesce("outcome", "limited_by", F.lit("forwarded"))).drop("limited_by")
 
 
@@ -133,7 +155,7 @@ def device_windows(messages: DataFrame, rules: GatewayRules = GatewayRules()) ->
 
 def global_windows(messages: DataFrame, rules: GatewayRules = GatewayRules()) -> DataFrame:
     """Replay the overall limit over the messages that pass their sender's limit."""
-    passed = rate_limit.admitted(_stored_arrivals(messages, rules), rules.device_limit, rules.window)
+    passed = rate_limit.judged(_stored_arrivals(messages, rules), rules.device_limit, rules.window).filter("admitted")
     pooled = materialize(passed.withColumn("sender", F.lit(ALL_SENDERS)).select(*rate_limit.ARRIVAL_COLUMNS))
     return rate_limit.window_report(pooled, rules.global_limit, rules.window).drop("sender")
 
@@ -143,8 +165,9 @@ def ingestion_metrics(messages: DataFrame, attempts: DataFrame, rules: GatewayRu
 
     A limited message is only received. Any other has failed if its earliest send attempt did.
     """
-    arrived = _stored_arrivals(messages, rules)
-    limited, _ = find_limited(arrived, rules)
+    decoded = decode_messages(messages, rules.topic_filter).filter(F.col("sender").isNotNull())
+    arrived = materialize(decoded.select(*rate_limit.ARRIVAL_COLUMNS, "outcome"))
+    limited, _ = find_limited(arrived, measure_traffic(arrived), rules, OPEN_WINDOWS.empty(messages.sparkSession))
     first_attempts = first_per_key(
         attempts.filter(F.col("message_seq").isNotNull()), ["message_seq"], ["attempted_at", "attempt_id"]
     )
@@ -171,16 +194,3 @@ def ingestion_metrics(messages: DataFrame, attempts: DataFrame, rules: GatewayRu
 
 def _stored_arrivals(messages: DataFrame, rules: GatewayRules) -> DataFrame:
     return materialize(arrivals(decode_messages(messages, rules.topic_filter)))
-
-
-def _pass_limit(
-    arrived: DataFrame, open_windows: DataFrame, scope: str, limit: int | None, window: timedelta
-) -> tuple[DataFrame, DataFrame]:
-    """The arrivals that pass one limit, and that limit's open windows."""
-    if limit is None:
-        return arrived, OPEN_WINDOWS.empty(arrived.sparkSession)
-    carried = open_windows.filter(F.col("scope") == scope).drop("scope").withColumn("_new", F.lit(False))
-    together = arrived.withColumn("_new", F.lit(True)).unionByName(carried)
-    admitted = materialize(rate_limit.admitted(together, limit, window))
-    left_open = rate_limit.still_open(admitted, window).withColumn("scope", F.lit(scope))
-    return admitted.filter("_new").select(*rate_limit.ARRIVAL_COLUMNS), left_open

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
-_ID_LANES = 16384
+_ROWS_PER_LANE = 100_000
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -80,17 +80,27 @@ def upsert(
     return old.join(new, list(keys), "full").select(*map(merged, stored.columns))
 
 
-def with_fresh_ids(rows: DataFrame, keys: Sequence[str], name: str, above: Column) -> DataFrame:
-    """Give each row, unique in ``keys``, a number of its own that is greater than ``above``.
+def id_span(at_most: int) -> int:
+    """How many numbers ``with_fresh_ids`` may use up for so many rows."""
+    return at_most * _lanes(at_most)
+
+
+def with_fresh_ids(rows: DataFrame, keys: Sequence[str], name: str, after: int, at_most: int) -> DataFrame:
+    """Give each of ``at_most`` rows, unique in ``keys``, one of the ``id_span`` numbers that follow ``after``.
 
     Rows are hashed into lanes and counted within each, which needs neither a global sort nor luck
     with hash collisions, and gives the same numbers when a task runs again.
     """
-    lane = F.pmod(F.xxhash64(*keys), F.lit(_ID_LANES))
+    lanes = _lanes(at_most)
+    lane = F.pmod(F.xxhash64(*keys), F.lit(lanes))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("long")
-    return rows.withColumn(name, above + (place - 1) * _ID_LANES + lane + 1)
+    return rows.withColumn(name, (place - 1) * lanes + lane + (after + 1))
 
 
 def counts_by(rows: DataFrame, label: Column | str) -> dict[str, int]:
     """Rows per value of ``label``, for reports. The label must come from a fixed, short list."""
     return dict(sorted(rows.groupBy(label).count().collect()))
+
+
+def _lanes(rows: int) -> int:
+    return rows // _ROWS_PER_LANE + 1

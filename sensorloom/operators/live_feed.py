@@ -1,27 +1,30 @@
 """Who is watching which device, and the events that each viewer gets."""
 
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.json_objects import MEMBERS, Member, json_struct, json_text, with_members
 from sensorloom.functions.text import non_empty
-from sensorloom.functions.times import bucket_start, epoch_micros
+from sensorloom.functions.times import at, epoch_micros, iso_text, micros, micros_between
 from sensorloom.operators.envelopes import MEMBER_NAMES
 from sensorloom.operators.keyed import top_per_key
 from sensorloom.operators.ordered import with_last_known, with_running_total
 from sensorloom.operators.readings import reading_members
 from sensorloom.operators.skew import attach
 from sensorloom.scratch import materialize
-from sensorloom.tables import DELIVERIES, EVENT_BUFFER, SENSOR_LOGS
+from sensorloom.tables import EVENT_BUFFER, SENSOR_LOGS
 
 LIVE_CHANNEL = "new_log_event"
+DELIVERY_TOPIC = "deliveries"
 BUFFER_SIZE = 100
 
 _PAIR = ["connection_id", "device_id"]
 _ACTION_ORDER = ["acted_at", "action_id"]
-_MATCH_BUCKET = timedelta(minutes=10)
+# Time is cut into cells of 2**26 microseconds, about a minute, and of 8, 64, 512 ... times that.
+_FINEST_CELL_BITS = 26
+_CELL_STEP_BITS = 3
 
 
 def live_frame() -> Column:
@@ -60,8 +63,8 @@ def recent_frames(logs: DataFrame, count: int = 10) -> DataFrame:
 
 def addressed_events(events: DataFrame) -> DataFrame:
     """Each arrival once, with the ``device_id`` that its data names; null if it names none."""
-    arrivals = events.select(*(name for name in EVENT_BUFFER.columns if name != "device_id")).distinct()
-    parsed = with_members(arrivals, F.col("event_data"), ["device_id"])
+    arrivals = events.select(*(name for name in EVENT_BUFFER.columns if name != "device_id"))
+    parsed = with_members(arrivals.dropDuplicates(["event_seq"]), F.col("event_data"), ["device_id"])
     return parsed.withColumn("device_id", non_empty(Member("device_id").string)).drop(MEMBERS)
 
 
@@ -78,7 +81,7 @@ def buffered_events(buffer: DataFrame, count: int = BUFFER_SIZE) -> DataFrame:
 
 def connection_states(actions: DataFrame) -> DataFrame:
     """Per connection that ever connected or disconnected: ``is_open``, and its ``last_disconnect``."""
-    switches = _connection_actions(actions).filter(_is("connect", "disconnect"))
+    switches = connection_actions(actions).filter(_is("connect", "disconnect"))
     return switches.groupBy("connection_id").agg(
         F.max_by(_is("connect"), _moment()).alias("is_open"),
         F.max(F.when(_is("disconnect"), _moment())).alias("last_disconnect"),
@@ -92,7 +95,7 @@ def open_connection_count(actions: DataFrame) -> int:
 
 def active_subscriptions(actions: DataFrame) -> DataFrame:
     """The pairs of connection and device that are subscribed after all ``actions``, and since when."""
-    usable = _connection_actions(actions)
+    usable = connection_actions(actions)
     cancelled = usable.filter(_is("unsubscribe")).groupBy(*_PAIR).agg(F.max(_moment()).alias("last_unsubscribe"))
     subscribes = attach(usable.filter(_is("subscribe")), cancelled, _PAIR)
     subscribes = attach(subscribes, connection_states(actions), ["connection_id"])
@@ -103,13 +106,13 @@ def active_subscriptions(actions: DataFrame) -> DataFrame:
     )
 
 
-def listening_spans(actions: DataFrame) -> DataFrame:
-    """The times from ``since`` to ``until`` (excluded, null for ever) in which a pair gets events.
+def with_spans(actions: DataFrame) -> DataFrame:
+    """The actions as rows of ``VIEWER_STINTS``. A pair gets events from ``since`` to before ``until``, or for ever.
 
     Disconnects cut a connection's history into stints. A stint is open from its first connect on, and
     a subscribe holds until the pair's next action or the end of the stint. Spans of a pair never overlap.
     """
-    distinct = materialize(_connection_actions(actions).distinct())
+    distinct = materialize(connection_actions(actions).distinct())
     ends_stint = _is("disconnect").cast("int")
     counted = with_running_total(distinct, ["connection_id"], _ACTION_ORDER, ends_stint, "stint")
     in_stints = materialize(counted.withColumn("stint", F.col("stint") - ends_stint))
@@ -121,29 +124,70 @@ def listening_spans(actions: DataFrame) -> DataFrame:
     backwards = {"_time": -epoch_micros(F.col("acted_at")), "_tie": F.bitwise_not("action_id")}
     requests = in_stints.filter(_is("subscribe", "unsubscribe")).withColumns(backwards)
     followed = with_last_known(requests, _PAIR, list(backwards), F.col("acted_at"), "next_at")
-    opened = stints.filter(F.col("opened_at").isNotNull())
-    spans = attach(followed.filter(_is("subscribe")), opened, ["connection_id", "stint"], "inner").select(
-        *_PAIR, F.greatest("acted_at", "opened_at").alias("since"), F.least("next_at", "closed_at").alias("until")
-    )
-    return spans.filter(_lasts_beyond(F.col("since")))
+    switches = in_stints.filter(_is("connect", "disconnect"))
+    every = attach(followed.unionByName(switches, allowMissingColumns=True), stints, ["connection_id", "stint"])
+    since = F.when(_is("subscribe") & F.col("opened_at").isNotNull(), F.greatest("acted_at", "opened_at"))
+    spanned = every.withColumns({"since": since, "until": F.least("next_at", "closed_at")})
+    return spanned.select(*distinct.columns, "closed_at", "since", "until")
+
 
+def extend_stints(stints: DataFrame, actions: DataFrame, earliest: datetime) -> DataFrame:
+    """Stored stints with new ``actions`` worked in. Those that had closed before the ``earliest`` cannot change."""
+    is_settled = F.coalesce(F.col("closed_at") < at(earliest), F.lit(False))
+    unsettled = connection_actions(stints.filter(~is_settled)).unionByName(connection_actions(actions))
+    return with_spans(unsettled).unionByName(stints.filter(is_settled))
 
-def deliveries(addressed: DataFrame, spans: DataFrame) -> DataFrame:
-    """One row per event and connection that listens to the event's device at its ``event_ts``.
 
-    Joining on the device alone would compare every event of a popular device with every span it ever
-    had. So each span is first laid over the time buckets in which its device has events, and events
-    meet only the spans of their own bucket.
+def deliveries(addressed: DataFrame, spans: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """One row per event, all dated ``first`` to ``last``, and connection that listens to its device at that time.
+
+    Joining on the device alone would compare every event of a popular device with every span it ever had. So each
+    span is cut to the events' period and laid over a few time cells of a size that suits its length. An event looks
+    only into its own cell of each size.
     """
-    events = addressed.withColumn("bucket", bucket_start(F.col("event_ts"), _MATCH_BUCKET))
-    busy = events.select("device_id", "bucket").distinct()
-    overlaps = (F.col("since") < F.col("bucket") + F.lit(_MATCH_BUCKET)) & _lasts_beyond(F.col("bucket"))
-    listeners = spans.join(busy, "device_id").filter(overlaps)
-    heard = (F.col("since") <= F.col("event_ts")) & _lasts_beyond(F.col("event_ts"))
-    return events.join(listeners, ["device_id", "bucket"]).filter(heard).select(*DELIVERIES.columns)
+    period = micros(last - first)
+    sizes = range(_FINEST_CELL_BITS, max(period.bit_length() - _CELL_STEP_BITS, _FINEST_CELL_BITS) + 1, _CELL_STEP_BITS)
+
+    def offset(moment: str) -> Column:
+        return micros_between(at(first), F.col(moment))
 
+    def cell(offset_micros: Column) -> Column:
+        return F.call_function("shiftright", offset_micros, F.col("bits"))
 
-def _connection_actions(actions: DataFrame) -> DataFrame:
+    start, end = F.col("start"), F.col("end")
+    cut = spans.filter(F.col("since").isNotNull()).withColumns(
+        {"start": F.greatest(offset("since"), F.lit(0)), "end": F.least(offset("until") - 1, F.lit(period))}
+    )
+    fitting = (F.when(end - start < 2 ** (bits + _CELL_STEP_BITS), bits) for bits in sizes)
+    sized = cut.filter(start <= end).withColumn("bits", F.coalesce(*fitting, F.lit(sizes[-1])))
+    cells = sized.select(*_PAIR, start, end, "bits", F.explode(F.sequence(cell(start), cell(end))).alias("cell"))
+    events = addressed.select(
+        *EVENT_BUFFER.columns, offset("event_ts").alias("offset"), F.explode(F.lit(list(sizes))).alias("bits")
+    )
+    met = events.withColumn("cell", cell(F.col("offset"))).join(cells, ["device_id", "bits", "cell"])
+    return met.filter(F.col("offset").between(start, end)).select("connection_id", *EVENT_BUFFER.columns)
+
+
+def delivery_records(delivered: DataFrame) -> DataFrame:
+    """Deliveries as records keyed by their connection."""
+    members = {name: F.col(name) for name in EVENT_BUFFER.columns} | {"event_ts": iso_text(F.col("event_ts"))}
+    return delivered.select(
+        F.lit(DELIVERY_TOPIC).alias("topic"),
+        F.col("connection_id").alias("key"),
+        json_text(members).alias("value"),
+        F.col("event_seq").alias("seq"),
+        F.col("event_ts").alias("sent_at"),
+    )
+
+
+def deliveries_from_records(records: DataFrame) -> DataFrame:
+    """The inverse of ``delivery_records``."""
+    event = F.inline(F.array(F.from_json("value", EVENT_BUFFER.schema)))
+    return records.select(F.col("key").alias("connection_id"), event)
+
+
+def connection_actions(actions: DataFrame) -> DataFrame:
+    """The actions that open or close a connection, or name it together with a device."""
     meaningful = _is("connect", "disconnect") | (_is("subscribe", "unsubscribe") & F.col("device_id").isNotNull())
     usable = actions.filter(F.col("connection_id").isNotNull() & meaningful)
     return usable.select(*_PAIR, *_ACTION_ORDER, "action_type")
@@ -155,7 +199,3 @@ def _is(*action_types: str) -> Column:
 
 def _moment() -> Column:
     return F.struct(*_ACTION_ORDER)
-
-
-def _lasts_beyond(moment: Column) -> Column:
-    return F.col("until").isNull() | (F.col("until") > moment)

@@ -4,7 +4,8 @@ A plain window sorts all rows of a key in one task. Here only ordinary keys go t
 hot keys are cut into consecutive slices of about equal size. Each slice is summed up in one value,
 the values of the earlier slices are carried into it, and the window then runs per slice.
 
-``order`` names columns that sort ascending and are unique together within a key.
+``order`` names columns that sort ascending and are unique together within a key. ``at_most`` is an optional
+bound on the rows of any key, which saves the search for hot ones if it is low.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,7 +23,7 @@ _CARRY = "_carry"
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, at_most: int | None = None
 ) -> DataFrame:
     """Add the sum of ``value``, which is never null, over the key's rows up to and including each row."""
     return _scan(
@@ -34,6 +35,7 @@ def with_running_total(
         summarize=lambda slices: slices.groupBy(*keys, _SLICE).agg(F.sum(_VALUE).alias(_VALUE)),
         across=lambda window: F.sum(_VALUE).over(_earlier(window)),
         combine=lambda carry, local: carry + local,
+        at_most=at_most,
     )
 
 
@@ -42,15 +44,18 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     return with_running_total(rows, keys, order, F.lit(1), name)
 
 
-def with_overall_position(rows: DataFrame, order: Sequence[Column], name: str, after: int = 0) -> DataFrame:
+def with_overall_position(
+    rows: DataFrame, order: Sequence[Column], name: str, after: int = 0, at_most: int | None = None
+) -> DataFrame:
     """Number all rows in ``order``, counting on from ``after``. Many rows are one hot key like any other."""
     ranks = {f"_rank{index}": column for index, column in enumerate(order)}
-    numbered = with_position(rows.withColumns({"_all": F.lit(0), **ranks}), ["_all"], list(ranks), name)
+    ranked = rows.withColumns({"_all": F.lit(0), **ranks})
+    numbered = with_running_total(ranked, ["_all"], list(ranks), F.lit(1), name, at_most)
     return numbered.withColumn(name, F.col(name) + after).drop("_all", *ranks)
 
 
 def with_last_known(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, at_most: int | None = None
 ) -> DataFrame:
     """Add the nearest non-null ``value`` among the key's earlier rows."""
 
@@ -70,6 +75,7 @@ def with_last_known(
         summarize=summarize,
         across=last_earlier,
         combine=lambda carry, local: F.coalesce(local, carry),
+        at_most=at_most,
     )
 
 
@@ -129,6 +135,7 @@ def _scan(
     summarize: Callable[[DataFrame], DataFrame],
     across: Callable[[WindowSpec], Column],
     combine: Callable[[Column, Column], Column],
+    at_most: int | None = None,
 ) -> DataFrame:
     """Run ``within`` over each key in order.
 
@@ -136,7 +143,7 @@ def _scan(
     earlier slices, and ``combine`` puts that carry together with the result within the slice.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordinary, hot = split_hot_keys(rows, keys, largest=tasks)
+    ordinary, hot = split_hot_keys(rows, keys, largest=tasks, at_most=at_most)
     result = ordinary.withColumn(name, within(Window.partitionBy(*keys).orderBy(*order)))
     if hot is not None:
         # Range boundaries come from a sample, so the slices are stored before they are read twice.

@@ -72,6 +72,19 @@ def with_correlation_id(outbox: DataFrame) -> DataFrame:
     return parsed.withColumn("correlation_id", non_empty(Member("correlation_id").string)).drop(MEMBERS)
 
 
+def marks_after_send(answered: DataFrame) -> DataFrame:
+    """The new delivery state of events that were offered at ``sent_at`` and ``succeeded``, or got an ``error_text``."""
+    succeeded = F.col("succeeded")
+    return answered.select(
+        "event_id",
+        "created_at",
+        succeeded.alias("published"),
+        F.when(succeeded, F.col("sent_at")).alias("published_at"),
+        (F.col("retry_count") + (~succeeded).cast("int")).alias("retry_count"),
+        F.when(succeeded, F.col("last_error")).otherwise(F.col("error_text")).alias("last_error"),
+    )
+
+
 def delivery_changes(outbox: DataFrame, attempts: DataFrame, retry_limit: int = RETRY_LIMIT) -> DataFrame:
     """The new delivery state of each waiting event that has send attempts.
 

@@ -35,53 +35,57 @@ _FAN_IN = 16
 _BLOCK_ORIGIN = -(2**56)
 
 
-def with_window_start(arrivals: DataFrame, window: timedelta) -> DataFrame:
-    """Add ``window_start`` to narrow rows of ``sender`` and ``arrival_ts``, which are read more than once."""
+def judged(arrivals: DataFrame, limit: int, window: timedelta, at_most: int | None = None) -> DataFrame:
+    """Add ``window_start``, and ``admitted`` for the first ``limit`` arrivals of every window.
+
+    The rows should be narrow, as they may be read more than once. ``at_most`` bounds those of any sender.
+    """
     width = micros(window)
-    ordinary, hot = split_hot_keys(arrivals.withColumn("_at", epoch_micros(F.col("arrival_ts"))), ["sender"])
-    placed = _place_ordinary(ordinary, width)
+    timed = arrivals.withColumn("_at", epoch_micros(F.col("arrival_ts")))
+    ordinary, hot = split_hot_keys(timed, ["sender"], at_most=at_most)
+    placed = _judge_ordinary(ordinary, width, limit)
     if hot is not None:
-        placed = placed.unionByName(_place_hot(hot, width))
-    return placed.select(*arrivals.columns, from_epoch_micros(F.col("opens")).alias("window_start"))
-
-
-def admitted(arrivals: DataFrame, limit: int, window: timedelta) -> DataFrame:
-    """The first ``limit`` arrivals of every window, with their ``window_start``."""
-    windowed = with_window_start(arrivals, window)
-    return top_per_key(windowed, WINDOW_KEY, ARRIVAL_ORDER, limit, "_place").drop("_place")
+        placed = placed.unionByName(_judge_by_cut_off(materialize(_place_hot(hot, width)), limit))
+    return placed.select(*arrivals.columns, from_epoch_micros(F.col("opens")).alias("window_start"), "admitted")
 
 
-def still_open(admitted_rows: DataFrame, window: timedelta) -> DataFrame:
-    """The admitted arrivals of the windows that later arrivals may still fall into.
+def still_open(judged_rows: DataFrame, window: timedelta, latest_micros: int) -> DataFrame:
+    """The admitted arrivals of the windows that arrivals after the latest one may still fall into.
 
     They are all the state a limit needs: put ahead of the next arrivals, they open the same windows
     again and use up the same allowance.
     """
-    latest = admitted_rows.select(F.max("arrival_ts")).scalar()
-    return admitted_rows.filter(F.col("window_start") + F.lit(window) > latest).select(*ARRIVAL_COLUMNS)
+    is_open = epoch_micros(F.col("window_start")) > latest_micros - micros(window)
+    return judged_rows.filter(F.col("admitted") & is_open).select(*ARRIVAL_COLUMNS)
 
 
 def window_report(arrivals: DataFrame, limit: int, window: timedelta) -> DataFrame:
     """One row per sender and window: how many it admitted and refused, and the first one refused."""
-    windowed = materialize(with_window_start(arrivals, window))
-    turn = F.struct(*ARRIVAL_ORDER)
-    ranked = top_per_key(windowed, WINDOW_KEY, ARRIVAL_ORDER, limit, "_place")
-    full_windows = ranked.filter(F.col("_place") == limit).select(*WINDOW_KEY, turn.alias("last_admitted"))
-    refused = F.when(turn > F.col("last_admitted"), turn)
-    return attach(windowed, full_windows, WINDOW_KEY).groupBy(*WINDOW_KEY).agg(
-        F.count_if(refused.isNull()).alias("admitted"),
+    refused = F.when(~F.col("admitted"), F.struct(*ARRIVAL_ORDER))
+    return judged(arrivals, limit, window).groupBy(*WINDOW_KEY).agg(
+        F.count_if("admitted").alias("admitted"),
         F.count(refused).alias("refused"),
         F.min(refused)["message_seq"].alias("first_refused_seq"),
     )
 
 
-def _place_ordinary(arrivals: DataFrame, width: int) -> DataFrame:
-    """Add ``opens``, the start of each arrival's window, for senders known to have few arrivals."""
-    others = [name for name in arrivals.columns if name not in ("sender", "_at")]
-    senders = arrivals.groupBy("sender").agg(F.sort_array(F.collect_list(F.struct("_at", *others))).alias("row"))
+def _judge_ordinary(arrivals: DataFrame, width: int, limit: int) -> DataFrame:
+    """Add ``opens``, the start of each arrival's window, and ``admitted``, for senders with few arrivals."""
+    others = [name for name in arrivals.columns if name not in ("sender", "_at", "message_seq")]
+    in_order = F.sort_array(F.collect_list(F.struct("_at", "message_seq", *others)))
     opens = _covering(F.col("row._at"), F.transform("row._at", lambda instant: instant + width))
-    placed = senders.withColumn("opens", opens).select("sender", F.inline(F.arrays_zip("row", "opens")))
-    return placed.select("sender", "row.*", "opens")
+    admitted = F.transform("opens", lambda own, place: ~own.eqNullSafe(F.get("opens", place - limit)))
+    senders = arrivals.groupBy("sender").agg(in_order.alias("row")).withColumn("opens", opens)
+    rows = senders.withColumn("admitted", admitted).select("sender", F.inline(F.arrays_zip("row", "opens", "admitted")))
+    return rows.select("sender", "row.*", "opens", "admitted")
+
+
+def _judge_by_cut_off(placed: DataFrame, limit: int) -> DataFrame:
+    """Add ``admitted`` by comparing each arrival with the one that filled its window, if any did."""
+    turn, window = F.struct(*ARRIVAL_ORDER), ["sender", "opens"]
+    filling = top_per_key(placed, window, ARRIVAL_ORDER, limit, "_place").filter(F.col("_place") == limit)
+    compared = attach(placed, filling.select(*window, turn.alias("cut_off")), window)
+    return compared.withColumn("admitted", F.coalesce(turn <= F.col("cut_off"), F.lit(True))).drop("cut_off")
 
 
 def _place_hot(arrivals: DataFrame, width: int) -> DataFrame:

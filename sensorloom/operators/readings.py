@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.json_objects import MEMBERS, Member, set_member, utf8_text, with_members
 from sensorloom.functions.numbers import is_decimal_text, is_integer_text, parse_decimal, parse_integer
 from sensorloom.functions.times import at, iso_text, parse_iso_time
+from sensorloom.operators.ordered import with_overall_position
 from sensorloom.tables import MEASURE_TYPES, MEASURES, READING_VALUES
 
 MAX_DEVICE_ID_LENGTH = 100
@@ -50,10 +51,14 @@ def check_readings(messages: DataFrame, devices: DataFrame) -> DataFrame:
     return checked.join(registered, "device_id", "left").withColumn("reason", reason).drop("_registered")
 
 
-def accepted_readings(checked: DataFrame, now: datetime) -> DataFrame:
-    """The rows for the log table. A reading takes its message's number as ``log_id``, also on a replay."""
-    accepted = checked.filter(F.col("reason").isNull())
-    return accepted.withColumns({"log_id": F.col("message_seq"), "created_at": at(now)})
+def accepted_readings(checked: DataFrame, after: int, count: int, now: datetime) -> DataFrame:
+    """The rows for the log table. The ``count`` messages take the ids that follow ``after``, in order of arrival.
+
+    Rejected ones leave gaps, so that a replay gives a reading the same id even if the registry has changed.
+    """
+    arrival = [F.col("arrival_ts"), F.col("message_seq")]
+    numbered = with_overall_position(checked.drop("topic", "payload"), arrival, "log_id", after, count)
+    return numbered.filter(F.col("reason").isNull()).withColumn("created_at", at(now))
 
 
 def rejected_messages(checked: DataFrame) -> DataFrame:

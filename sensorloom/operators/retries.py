@@ -1,37 +1,81 @@
 """The retry queue for sensor messages whose first send failed."""
 
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.functions.times import at
 from sensorloom.operators.outbox import attempt_histories, leading_failures
 
-MAX_RETRIES = 3
-FIRST_BACKOFF = timedelta(seconds=5)
 
+@dataclass(frozen=True)
+class RetryPolicy:
+    """The first retry is due at once; after that the wait starts at ``backoff`` and doubles with every failure.
 
-def retry_states(
-    messages: DataFrame, attempts: DataFrame, max_retries: int = MAX_RETRIES, backoff: timedelta = FIRST_BACKOFF
-) -> DataFrame:
-    """Each message whose first send failed, as ``delivered``, ``pending`` or ``dead``.
-
-    ``attempts`` counts its failed retries. The first retry is due at once; after that the wait starts
-    at ``backoff`` and doubles with every failure.
+    On a ``simulated`` clock, as for a replay, nothing waits: every send counts as made at the moment it is due.
     """
-    histories = attempt_histories(attempts, "message_seq", max_retries + 1)
+
+    max_retries: int = 3
+    backoff: timedelta = timedelta(seconds=5)
+    simulated: bool = False
+
+    def __post_init__(self) -> None:
+        if self.max_retries < 1:
+            raise ValueError("A message must get at least one retry.")
+
+    def send_time(self, due: Column, now: datetime) -> Column:
+        return due if self.simulated else at(now)
+
+    def wait_after(self, failed_retries: Column) -> Column:
+        return F.lit(self.backoff) * F.when(failed_retries > 0, F.pow(2, failed_retries - 1)).otherwise(0)
+
+
+def newly_queued(messages: DataFrame, refused: DataFrame, policy: RetryPolicy, now: datetime) -> DataFrame:
+    """Rows for the retry queue out of the ``messages`` whose records were ``refused``."""
+    errors = refused.select(F.col("seq").alias("message_seq"), F.col("error_text").alias("first_error"))
+    return messages.join(errors, "message_seq").withColumns(
+        {"attempts": F.lit(0), "last_error": F.lit(None), "next_attempt_at": policy.send_time(F.col("arrival_ts"), now)}
+    )
+
+
+def first_attempts(queued: DataFrame) -> DataFrame:
+    """The failed sends that put ``newly_queued`` rows there."""
+    attempt = {"attempted_at": F.col("next_attempt_at"), "succeeded": F.lit(False), "error_text": F.col("first_error")}
+    return queued.withColumns(attempt)
+
+
+def after_retry(retried: DataFrame, policy: RetryPolicy) -> tuple[DataFrame, DataFrame]:
+    """Of queued messages with the result of one more attempt: those that stay queued, and the dead ones."""
+    attempts = F.col("attempts") + 1
+    failed = retried.filter(~F.col("succeeded")).withColumns(
+        {
+            "attempts": attempts,
+            "last_error": F.col("error_text"),
+            "next_attempt_at": F.col("attempted_at") + policy.wait_after(attempts),
+        }
+    )
+    is_dead = F.col("attempts") >= policy.max_retries
+    return failed.filter(~is_dead), failed.filter(is_dead)
+
+
+def retry_states(messages: DataFrame, attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """Each message whose first send failed, as ``delivered``, ``pending`` or ``dead``, with its failed retries."""
+    histories = attempt_histories(attempts, "message_seq", policy.max_retries + 1)
     failed = histories.withColumn("failures", leading_failures()).filter(F.col("failures") > 0)
 
     retries = F.col("failures") - 1
     last_failure = F.get("history", retries)
     state = (
         F.when(F.col("failures") < F.size("history"), "delivered")
-        .when(retries >= max_retries, "dead")
+        .when(retries >= policy.max_retries, "dead")
         .otherwise("pending")
     )
-    wait = F.lit(backoff) * F.when(retries > 0, F.pow(2, retries - 1)).otherwise(0)
-    return failed.join(messages.select("message_seq", "topic", "payload"), "message_seq").select(
+    wait = policy.wait_after(retries)
+    return failed.join(messages.select("message_seq", "arrival_ts", "topic", "payload"), "message_seq").select(
         "message_seq",
+        "arrival_ts",
         "topic",
         "payload",
         state.alias("queue_state"),

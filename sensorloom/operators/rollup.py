@@ -7,12 +7,13 @@ merge exactly, so a stream folds in late readings without looking at the earlier
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.means import exact_sum, ratio, rounded_ratio
 from sensorloom.functions.times import at, bucket_start
 from sensorloom.operators.keyed import upsert, with_fresh_ids
+from sensorloom.operators.skew import broadcast_if_few
 from sensorloom.tables import MEASURE_TYPES, MEASURES, STATISTICS
 
 DAY_KEY = ("device_id", "stat_date")
@@ -64,15 +65,17 @@ def daily_statistics(readings: DataFrame) -> DataFrame:
     return statistics_of(daily_totals(readings))
 
 
-def greatest_stat_id(stats: DataFrame) -> Column:
-    """The number above which new statistics rows get their ids."""
-    return stats.select(F.zeroifnull(F.max("stat_id"))).scalar()
+def of_same_device_days(readings: DataFrame, arrived: DataFrame, count: int) -> DataFrame:
+    """The ``readings`` that share device and date with one of the ``count`` that have ``arrived``."""
+    dated = {"stat_date": F.col("reading_ts").cast("date")}
+    touched = broadcast_if_few(arrived.withColumns(dated).select(*DAY_KEY).distinct(), count)
+    return readings.withColumns(dated).join(touched, list(DAY_KEY), "left_semi")
 
 
-def merge_statistics(stored: DataFrame, fresh: DataFrame, last_id: Column, now: datetime) -> DataFrame:
-    """Upsert ``fresh`` statistics. A row keeps its ``stat_id`` and ``created_at``; new ids exceed ``last_id``."""
+def merge_statistics(stored: DataFrame, fresh: DataFrame, last_id: int, at_most: int, now: datetime) -> DataFrame:
+    """Upsert ``at_most`` ``fresh`` rows. A row keeps its ``stat_id`` and ``created_at``; new ids follow ``last_id``."""
     stamped = fresh.withColumns({"created_at": at(now), "updated_at": at(now)})
-    changes = with_fresh_ids(stamped, DAY_KEY, "stat_id", last_id)
+    changes = with_fresh_ids(stamped, DAY_KEY, "stat_id", last_id, at_most)
     return upsert(stored, changes, DAY_KEY, keep=("stat_id", "created_at"))
 
 

@@ -10,6 +10,7 @@ from sensorloom.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.sensorloom.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 100_000
 _MAX_LISTED_KEYS = 10_000
+_MAX_BROADCAST_KEYS = 250_000
 _MAX_BROADCAST_BYTES = 64 * 2**20
 
 
@@ -40,14 +41,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= _MAX_BROADCAST_BYTES else stored
 
 
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Broadcast narrow rows without measuring them, if ``at_most``, a known bound on their number, is low enough."""
+    return F.broadcast(keys) if at_most <= _MAX_BROADCAST_KEYS else keys
+
+
 def split_hot_keys(
-    rows: DataFrame, keys: Sequence[str], largest: int | None = None
+    rows: DataFrame, keys: Sequence[str], largest: int | None = None, at_most: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split ``rows`` into those of ordinary keys and those of hot keys (``None`` if no key is hot).
 
     A key is hot above ``max_group_rows``. With ``largest``, only that many keys count as hot; each of
-    the others then holds at most one ``largest``-th of all rows.
+    the others then holds at most one ``largest``-th of all rows. A caller who knows that no key has more than
+    ``at_most`` rows may save the search.
     """
+    if at_most is not None and at_most <= max_group_rows(rows.sparkSession):
+        return rows, None
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     hot = sizes.filter(F.col("_size") > max_group_rows(rows.sparkSession))
     if largest is not None:

@@ -2,19 +2,21 @@
 
 from datetime import datetime
 from functools import reduce
+from itertools import starmap
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from sensorloom.functions.csv_cells import first_cell_named, last_cell_named, split_cells
 from sensorloom.functions.json_objects import json_string, json_text
 from sensorloom.functions.numbers import parse_double, parse_integer
 from sensorloom.functions.text import non_empty
-from sensorloom.functions.times import at, iso_text
+from sensorloom.functions.times import at, from_epoch_micros, iso_text
 from sensorloom.operators.gateway import SENSOR_TOPIC_PREFIX, UNKNOWN_SENDER
 from sensorloom.operators.readings import DEFAULT_STATUS
-from sensorloom.tables import MEASURES, READING_VALUES, TIME
+from sensorloom.tables import MEASURES, READING_VALUES
 
 # Columns that may name the device, best first, and the number of ids invented for files without any.
 ID_COLUMNS = ("device_id", "device", "sensor_id", "id")
@@ -25,6 +27,8 @@ READING_RECORD_SCHEMA = (
     "pressure double, battery_level double, signal_strength bigint, status string, ingested_at timestamp_ntz"
 )
 
+_PLAIN_NUMBER = r"\A-?(?:0|[1-9][0-9]{0,18})(?:\.[0-9]{1,19})?\z"
+
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The non-empty lines below the header, split into ``cells``."""
@@ -37,8 +41,9 @@ def names_device() -> Column:
 
 
 def is_csv_file() -> Column:
-    """Whether a line's file is named ``*.csv``, in any case."""
-    return F.lower("file_name").endswith(".csv")
+    """Whether a line's file is named ``*.csv``, or is gzipped and named ``*.csv.gz``, in any case."""
+    name, path = F.lower("file_name"), F.lower("path")
+    return name.endswith(".csv") | (name.endswith(".csv.gz") & path.endswith(".gz"))
 
 
 def refused_files(lines: DataFrame, reason: str) -> DataFrame:
@@ -81,18 +86,32 @@ def csv_readings(rows: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def table_as_cells(table: DataFrame) -> DataFrame:
-    """Any table as ``header`` and ``cells``, so that ``guess_messages`` also serves Parquet files."""
-    plain = table.toDF(*(f"cell{index}" for index in range(len(table.columns))))
-    cells = (iso_text(F.col(name)) if kind == TIME else F.col(name).cast("string") for name, kind in plain.dtypes)
-    return plain.select(F.array(*map(F.lit, table.columns)).alias("header"), F.array(*cells).alias("cells"))
+def as_cells(row: Column, schema: StructType) -> list[Column]:
+    """A typed row as ``header`` and ``cells``, so that ``guess_messages`` also serves Parquet files."""
+    plain = row.cast(StructType([StructField(f"cell{index}", field.dataType) for index, field in enumerate(schema)]))
+
+    def text(index: int, field: StructField) -> Column:
+        cell = plain[f"cell{index}"]
+        match field.dataType:
+            case TimestampType():
+                return iso_text(from_epoch_micros(F.unix_micros(cell)), " ")
+            case TimestampNTZType():
+                return iso_text(cell, " ")
+            case _:
+                return cell.cast("string")
+
+    cells = starmap(text, enumerate(schema))
+    return [F.array(*map(F.lit, schema.names)).alias("header"), F.array(*cells).alias("cells")]
 
 
-def guess_messages(rows: DataFrame, now: datetime, time_column: str | None = None) -> DataFrame:
+def guess_messages(
+    rows: DataFrame, now: datetime, time_column: str | None = None, send_empty: bool = False
+) -> DataFrame:
     """Add a sensor message to rows of ``header`` and ``cells``, guessing their id and time columns.
 
     The time is in ``time_column`` if a file has it, else in its leftmost column with ``time`` or
-    ``date`` in the name. Every other non-empty cell is sent as a number if it is one, else as text.
+    ``date`` in the name. Every other cell is sent as a number if it is one, else as text. Null cells are left
+    out, and so are empty ones unless ``send_empty`` says that the format tells the two apart.
     """
     header, cells = F.col("header"), F.col("cells")
     id_name = F.coalesce(*(F.when(F.array_contains(header, name), name) for name in ID_COLUMNS))
@@ -106,7 +125,7 @@ def guess_messages(rows: DataFrame, now: datetime, time_column: str | None = Non
         {
             "id_cell": F.when(F.col("_id_name").isNotNull(), id_cell),
             "time_text": F.when(F.col("_time_name").isNotNull(), time_cell).otherwise(iso_text(at(now))),
-            "_members": F.zip_with(header, cells, _json_member),
+            "_members": F.zip_with(header, cells, lambda name, cell: _json_member(name, cell, send_empty)),
         }
     )
 
@@ -127,10 +146,11 @@ def _is_data() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
-def _json_member(name: Column, cell: Column) -> Column:
-    """The text ``"name":value``, or null for a cell that is not sent."""
-    number = F.replace(parse_double(cell).cast("string"), F.lit("Infinity"), F.lit("1e999"))
-    is_sent = (cell != "") & (name != "device_id") & (name != "timestamp")
+def _json_member(name: Column, cell: Column, send_empty: bool) -> Column:
+    """The text ``"name":value``, or null for a cell that is not sent. A plain number keeps its digits."""
+    respelled = F.replace(parse_double(cell).cast("string"), F.lit("Infinity"), F.lit("1e999"))
+    number = F.when(cell.rlike(_PLAIN_NUMBER), cell).otherwise(respelled)
+    is_sent = (cell.isNotNull() if send_empty else cell != "") & (name != "device_id") & (name != "timestamp")
     return F.when(is_sent, F.concat(json_string(name), F.lit(":"), F.coalesce(number, json_string(cell))))
 
 

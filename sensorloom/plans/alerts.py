@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from sensorloom.operators.alerts import first_responses, lifecycle_changes
 from sensorloom.operators.keyed import upsert
 from sensorloom.scratch import materialize
-from sensorloom.sources.warehouse import Warehouse, rows_per_day
+from sensorloom.sources.layout import rows_per_part
+from sensorloom.sources.warehouse import Warehouse
 from sensorloom.tables import ALERTS
 
 log = logging.getLogger(__name__)
@@ -17,7 +18,7 @@ def apply_responses(warehouse: Warehouse, actions: DataFrame) -> int:
     """Acknowledge and resolve the stored alerts as ``actions`` ask. Returns the number that changed."""
     with warehouse.transaction() as transaction:
         changes = materialize(lifecycle_changes(transaction.read(ALERTS), first_responses(actions)))
-        if days := rows_per_day(changes, ALERTS):
+        if days := rows_per_part(changes, ALERTS):
             transaction.rewrite(ALERTS, lambda alerts: upsert(alerts, changes, ["alert_id"]), days)
     log.info("Changed %d alerts.", sum(days.values()))
     return sum(days.values())

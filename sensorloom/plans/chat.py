@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from sensorloom.operators import chat_audit, chat_history
 from sensorloom.operators.keyed import newer_or_absent
-from sensorloom.sources.warehouse import Warehouse, days_in
+from sensorloom.sources.layout import rows_per_part
+from sensorloom.sources.warehouse import Warehouse
 from sensorloom.tables import CHAT_MESSAGES, CLEARED_MESSAGES, SECURITY_LOG
 
 
@@ -21,7 +22,7 @@ def clear_histories(warehouse: Warehouse, actions: DataFrame) -> DataFrame:
 
     with warehouse.transaction() as transaction:
         doomed = flagged(transaction.read(CHAT_MESSAGES)).filter("cleared")
-        if days := days_in(doomed, CHAT_MESSAGES):
+        if days := rows_per_part(doomed, CHAT_MESSAGES):
             transaction.append(CLEARED_MESSAGES, doomed.groupBy("session_id").agg(F.count("*").alias("deleted_count")))
             transaction.rewrite(CHAT_MESSAGES, lambda messages: flagged(messages).filter("NOT cleared"), days)
     return chat_history.history_sizes(warehouse.read(CHAT_MESSAGES), warehouse.read(CLEARED_MESSAGES), requests)

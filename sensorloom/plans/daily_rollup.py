@@ -4,6 +4,7 @@ However many dates a run covers, it is one scan, one aggregation and one commit.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -11,8 +12,10 @@ from pyspark.sql import DataFrame
 
 from sensorloom.functions.times import falls_on
 from sensorloom.operators import rollup
+from sensorloom.operators.keyed import id_span
 from sensorloom.scratch import materialize
-from sensorloom.sources.warehouse import DayRange, Warehouse, days_in
+from sensorloom.sources.layout import DayRange, rows_per_part
+from sensorloom.sources.warehouse import Transaction, Warehouse
 from sensorloom.tables import DAILY_STATS, SENSOR_LOGS
 
 log = logging.getLogger(__name__)
@@ -28,6 +31,13 @@ class Backfill:
     added: DataFrame
 
 
+def upsert_statistics(transaction: Transaction, fresh: DataFrame, days: Mapping[str, int], now: datetime) -> None:
+    """Merge ``fresh`` statistics into the stored ones. ``days`` gives their dates, each with a bound on its rows."""
+    count = sum(days.values())
+    last_id = transaction.take_ids(DAILY_STATS, id_span(count))
+    transaction.rewrite(DAILY_STATS, lambda stored: rollup.merge_statistics(stored, fresh, last_id, count, now), days)
+
+
 def roll_up_range(warehouse: Warehouse, first: date, last: date, now: datetime) -> list[str]:
     """Recompute and upsert the dates ``first`` to ``last``, both included. Returns those with readings."""
     if last < first:
@@ -35,9 +45,8 @@ def roll_up_range(warehouse: Warehouse, first: date, last: date, now: datetime)
     with warehouse.transaction() as transaction:
         logs = transaction.read(SENSOR_LOGS, DayRange(first, last))
         fresh = materialize(rollup.daily_statistics(logs.filter(falls_on(logs.reading_ts, first, last))))
-        days = days_in(fresh, DAILY_STATS)
-        last_id = rollup.greatest_stat_id(transaction.read(DAILY_STATS))
-        transaction.rewrite(DAILY_STATS, lambda stored: rollup.merge_statistics(stored, fresh, last_id, now), days)
+        days = rows_per_part(fresh, DAILY_STATS)
+        upsert_statistics(transaction, fresh, days, now)
     log.info("Rolled up %d dates from %s to %s.", len(days), first, last)
     return sorted(days)
 
@@ -56,16 +65,15 @@ def roll_up_last_days(warehouse: Warehouse, now: datetime, days: int) -> list[st
 def backfill(warehouse: Warehouse, now: datetime) -> Backfill:
     """Roll up exactly the dates that have readings but no statistics at all."""
     with warehouse.transaction() as transaction:
-        stats = transaction.read(DAILY_STATS)
-        missing = materialize(rollup.missing_dates(transaction.read(SENSOR_LOGS), stats))
-        days = days_in(missing, DAILY_STATS)
-        fresh = rollup.daily_statistics(rollup.on_dates(transaction.read(SENSOR_LOGS, days), missing))
-        nothing = DAILY_STATS.empty(warehouse.spark)
-        added = transaction.append(
-            DAILY_STATS, rollup.merge_statistics(nothing, fresh, rollup.greatest_stat_id(stats), now)
-        )
+        missing = materialize(rollup.missing_dates(transaction.read(SENSOR_LOGS), transaction.read(DAILY_STATS)))
+        logs = transaction.read(SENSOR_LOGS, rows_per_part(missing, DAILY_STATS))
+        fresh = materialize(rollup.daily_statistics(rollup.on_dates(logs, missing)))
+        days = rows_per_part(fresh, DAILY_STATS)
+        count, nothing = sum(days.values()), DAILY_STATS.empty(warehouse.spark)
+        added = rollup.merge_statistics(nothing, fresh, transaction.take_ids(DAILY_STATS, id_span(count)), count, now)
+        transaction.append(DAILY_STATS, added, days=days)
     log.info("Filled %d missing dates: %s", len(days), sorted(days))
-    return Backfill(sorted(days), added)
+    return Backfill(sorted(days), transaction.written(DAILY_STATS))
 
 
 def register_sql_function(logs: DataFrame) -> None:

@@ -38,6 +38,7 @@ def replay_device_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     replayed = read_models.apply_device_changes(nothing, read_models.device_changes(typed, nothing))
     attributes = replayed.select(*DEVICE_EVENT_COLUMNS, "total_logs_count")
     with warehouse.transaction() as transaction:
-        return transaction.rewrite(
+        transaction.rewrite(
             DEVICE_SUMMARY, lambda summary: upsert(summary, attributes, ["device_id"], keep=["total_logs_count"])
         )
+    return warehouse.read(DEVICE_SUMMARY)

@@ -1,20 +1,26 @@
 """Batch jobs over landed sensor messages: the quarantine list and the retry queue."""
 
 import logging
+from collections import Counter
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.operators.keyed import counts_by, newer_or_absent
+from sensorloom.operators import gateway
+from sensorloom.operators.keyed import counts_by, id_span, newer_or_absent, with_fresh_ids
 from sensorloom.operators.readings import check_readings, rejected_messages
-from sensorloom.operators.retries import MAX_RETRIES, retry_states
+from sensorloom.operators.retries import RetryPolicy, after_retry, retry_states
 from sensorloom.operators.skew import spread
 from sensorloom.scratch import materialize
-from sensorloom.sources.warehouse import Warehouse
-from sensorloom.tables import DEAD_LETTERS, QUARANTINE, RETRY_QUEUE
+from sensorloom.sources.topics import READINGS_TOPIC, Topics, with_answers
+from sensorloom.sources.warehouse import Transaction, Warehouse
+from sensorloom.tables import DEAD_LETTERS, QUARANTINE, RESEND_BATCH, RETRY_QUEUE, SEND_ATTEMPTS
 
 log = logging.getLogger(__name__)
 
+RESEND = "resend"
+
 
 def quarantine_messages(warehouse: Warehouse, messages: DataFrame, devices: DataFrame) -> dict[str, int]:
     """Quarantine, once, every message that cannot be stored as a reading. Counts them per reason."""
@@ -27,12 +33,60 @@ def quarantine_messages(warehouse: Warehouse, messages: DataFrame, devices: Data
 
 
 def work_retry_queue(
-    warehouse: Warehouse, messages: DataFrame, attempts: DataFrame, max_retries: int = MAX_RETRIES
+    warehouse: Warehouse, messages: DataFrame, attempts: DataFrame, policy: RetryPolicy = RetryPolicy()
 ) -> DataFrame:
     """Rebuild the retry queue from all send attempts and add new dead letters. Returns every state."""
-    states = materialize(retry_states(messages, attempts, max_retries))
+    states = materialize(retry_states(messages, attempts, policy))
     pending, dead = (states.filter(F.col("queue_state") == state) for state in ("pending", "dead"))
     with warehouse.transaction() as transaction:
         transaction.replace(RETRY_QUEUE, pending)
         transaction.append(DEAD_LETTERS, newer_or_absent(dead, transaction.read(DEAD_LETTERS), "message_seq"))
     return states
+
+
+def resend_due(
+    warehouse: Warehouse, topics: Topics, now: datetime, policy: RetryPolicy = RetryPolicy()
+) -> dict[str, int]:
+    """Send the queued messages that are due, past the rate limits, until none is. Counts ``resent`` and ``dead``.
+
+    The due messages first move from the queue into a stored batch. A run that finds one unfinished sends that very
+    batch under the same label, so a stop neither loses a message nor counts a retry twice.
+    """
+    is_due = F.col("next_attempt_at") <= policy.send_time(F.col("next_attempt_at"), now)
+    report = Counter(resent=0, dead=0)
+    while True:
+        with warehouse.transaction() as transaction:
+            if not transaction.has(RESEND_BATCH):
+                if transaction.read(RETRY_QUEUE).filter(is_due).isEmpty():
+                    log.info("Retried messages: %s", dict(report))
+                    return dict(report)
+                transaction.rewrite(RETRY_QUEUE, lambda queue: _take_batch(queue, is_due, transaction))
+        with warehouse.transaction() as transaction:
+            report.update(_send_batch(transaction, topics, now, policy))
+
+
+def record_attempts(transaction: Transaction, attempts: DataFrame) -> None:
+    """Number and store one attempt per message, given with ``attempted_at``, ``succeeded`` and ``error_text``."""
+    if count := attempts.count():
+        after = transaction.take_ids(SEND_ATTEMPTS, id_span(count))
+        numbered = with_fresh_ids(attempts, ["message_seq"], "attempt_id", after, count)
+        transaction.append(SEND_ATTEMPTS, numbered.withColumn("event_id", F.lit(None)))
+
+
+def _take_batch(queue: DataFrame, is_due: Column, transaction: Transaction) -> DataFrame:
+    transaction.append(RESEND_BATCH, queue.filter(is_due))
+    return queue.filter(~is_due)
+
+
+def _send_batch(transaction: Transaction, topics: Topics, now: datetime, policy: RetryPolicy) -> dict[str, int]:
+    batch = transaction.read(RESEND_BATCH)
+    records = gateway.as_records(gateway.decode_messages(batch, "#"), READINGS_TOPIC)
+    refused = topics.send(records, transaction.warehouse.send_label(RESEND, transaction.counter(RESEND, "batches")))
+    answered = with_answers(batch, refused, "message_seq")
+    retried = materialize(answered.withColumn("attempted_at", policy.send_time(F.col("next_attempt_at"), now)))
+    record_attempts(transaction, retried)
+    waiting, dead = after_retry(retried, policy)
+    transaction.append(RETRY_QUEUE, waiting)
+    transaction.clear(RESEND_BATCH)
+    transaction.count(RESEND, {"batches": 1})
+    return {"resent": retried.filter("succeeded").count(), "dead": transaction.append(DEAD_LETTERS, dead).count()}

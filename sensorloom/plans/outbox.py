@@ -6,6 +6,7 @@ before anything else. No event is lost, and a resent one keeps its id and number
 """
 
 import logging
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,45 +14,65 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.numbers import parse_integer
 from sensorloom.operators import envelopes, outbox
-from sensorloom.operators.keyed import newer_or_absent, upsert
+from sensorloom.operators.keyed import counts_by, newer_or_absent, upsert
 from sensorloom.operators.ordered import with_overall_position
 from sensorloom.scratch import materialize
-from sensorloom.sources.topics import Topics
-from sensorloom.sources.warehouse import Transaction, Warehouse, rows_per_day
-from sensorloom.tables import ALERTS, DAILY_STATS, DEVICES, HANDLED_ATTEMPTS, OUTBOX_EVENTS, RELAY_BATCH, SENSOR_LOGS
+from sensorloom.sources.layout import rows_per_part
+from sensorloom.sources.topics import Topics, with_answers
+from sensorloom.sources.warehouse import Transaction, Warehouse
+from sensorloom.tables import (
+    ALERTS,
+    DAILY_STATS,
+    DEVICES,
+    HANDLED_ATTEMPTS,
+    OUTBOX_EVENTS,
+    REFUSED_RECORDS,
+    RELAY_BATCH,
+    SENSOR_LOGS,
+)
 
 log = logging.getLogger(__name__)
 
 RELAY = "relay"
 
 
-def relay(warehouse: Warehouse, topics: Topics, now: datetime, retry_limit: int = outbox.RETRY_LIMIT) -> int:
-    """Publish every waiting event, oldest first, on the topic of its type. Returns how many were sent."""
-    sent = _finish_batch(warehouse, topics)
-    with warehouse.transaction() as transaction:
-        waiting = transaction.read(OUTBOX_EVENTS).filter(outbox.is_waiting(retry_limit))
-        # Readings that were stored together share their time, so their ids decide among them.
-        created_at, log_id = F.col("created_at"), parse_integer(F.col("aggregate_id"))
-        order = [created_at.isNull(), created_at, log_id, F.col("event_id")]
-        numbered = with_overall_position(waiting, order, "seq", after=_last_seq(transaction))
-        _begin_batch(transaction, envelopes.seal(envelopes.outbox_changes(numbered), now))
-    sent += _finish_batch(warehouse, topics)
-    log.info("Relayed %d events.", sent)
-    return sent
+def relay(
+    warehouse: Warehouse, topics: Topics, now: datetime, retry_limit: int = outbox.RETRY_LIMIT
+) -> dict[str, int]:
+    """Publish every waiting event, oldest first, on the topic of its type. Counts those ``sent`` and ``given_up``.
+
+    A refused event holds up no other. Its failure is noted in the outbox and it is tried again in the next pass,
+    until its ``retry_count`` reaches the limit.
+    """
+    outcomes, again = _finish_batch(warehouse, topics, retry_limit), True
+    while again:
+        with warehouse.transaction() as transaction:
+            waiting = transaction.read(OUTBOX_EVENTS).filter(outbox.is_waiting(retry_limit))
+            # Readings that were stored together share their time, so their ids decide among them.
+            created_at, log_id = F.col("created_at"), parse_integer(F.col("aggregate_id"))
+            order = [created_at.isNull(), created_at, log_id, F.col("event_id")]
+            numbered = with_overall_position(waiting, order, "seq", after=_last_seq(transaction))
+            _begin_batch(transaction, envelopes.seal(envelopes.outbox_changes(numbered), now))
+        of_this_pass = _finish_batch(warehouse, topics, retry_limit)
+        outcomes, again = outcomes + of_this_pass, of_this_pass["waiting"] > 0
+    report = {name: outcomes[name] for name in ("sent", "given_up")}
+    log.info("Relayed events: %s", report)
+    return report
 
 
 def publish_entities(warehouse: Warehouse, topics: Topics, now: datetime) -> int:
     """Publish the stored devices, statistics and alerts as change events. Returns how many were sent.
 
-    Devices go first, so that a consumer knows them by the time their statistics arrive.
+    Devices go first, so that a consumer knows them by the time their statistics arrive. Events that the
+    topics refuse are kept in ``refused_records``.
     """
-    sent = _finish_batch(warehouse, topics)
+    sent = _finish_batch(warehouse, topics)["sent"]
     with warehouse.transaction() as transaction:
         changes = envelopes.entity_changes(*map(transaction.read, (DEVICES, DAILY_STATS, ALERTS)))
         order = [F.col("aggregate_type") != "device", F.col("event_type"), F.col("aggregate_id")]
         numbered = with_overall_position(changes, order, "seq", after=_last_seq(transaction))
         _begin_batch(transaction, envelopes.seal(numbered, now))
-    sent += _finish_batch(warehouse, topics)
+    sent += _finish_batch(warehouse, topics)["sent"]
     log.info("Published %d entity events.", sent)
     return sent
 
@@ -60,7 +81,8 @@ def backfill_log_events(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Add the ``log.created`` event of every stored reading that has none, and return the added events."""
     with warehouse.transaction() as transaction:
         silent = outbox.logs_without_event(transaction.read(SENSOR_LOGS), transaction.read(OUTBOX_EVENTS))
-        return transaction.append(OUTBOX_EVENTS, outbox.log_events(silent, now), regroup=False)
+        transaction.append(OUTBOX_EVENTS, outbox.log_events(silent, now), regroup=False)
+    return transaction.written(OUTBOX_EVENTS)
 
 
 def apply_send_results(warehouse: Warehouse, attempts: DataFrame, retry_limit: int = outbox.RETRY_LIMIT) -> int:
@@ -83,22 +105,29 @@ def _begin_batch(transaction: Transaction, records: DataFrame) -> None:
     transaction.count(RELAY, {"numbered": transaction.replace(RELAY_BATCH, records).count()})
 
 
-def _finish_batch(warehouse: Warehouse, topics: Topics) -> int:
+def _finish_batch(warehouse: Warehouse, topics: Topics, retry_limit: int = outbox.RETRY_LIMIT) -> Counter:
+    """Send the stored batch unless that is done, and count its events as ``sent``, ``waiting`` or ``given_up``."""
     with warehouse.transaction() as transaction:
-        unsent = _last_seq(transaction) - transaction.counter(RELAY, "sent")
-        if unsent:
-            batch = transaction.read(RELAY_BATCH)
-            topics.send(batch, warehouse.send_label(RELAY, _last_seq(transaction)))
-            marks = batch.filter("from_outbox").select(
-                "event_id", "created_at", F.lit(True).alias("published"), F.col("sent_at").alias("published_at")
-            )
-            _update_events(transaction, marks)
-            transaction.count(RELAY, {"sent": unsent})
-    return unsent
+        size = _last_seq(transaction) - transaction.counter(RELAY, "offered")
+        if not size:
+            return Counter()
+        batch = transaction.read(RELAY_BATCH)
+        refused = topics.send(batch, warehouse.send_label(RELAY, _last_seq(transaction)))
+        answered, outcomes = with_answers(batch, refused), Counter(sent=size)
+        if refused is not None:
+            answered = materialize(answered)
+            may_retry = F.col("from_outbox") & (F.col("retry_count") < retry_limit - 1)
+            fate = F.when(F.col("succeeded"), "sent").when(may_retry, "waiting").otherwise("given_up")
+            outcomes = Counter(counts_by(answered, fate))
+            if outcomes["given_up"]:
+                transaction.append(REFUSED_RECORDS, answered.filter(fate == "given_up"))
+        _update_events(transaction, outbox.marks_after_send(answered.filter("from_outbox")))
+        transaction.count(RELAY, {"offered": size, "sent": outcomes["sent"]})
+    return outcomes
 
 
 def _update_events(transaction: Transaction, changes: DataFrame) -> int:
-    days = rows_per_day(changes, OUTBOX_EVENTS)
+    days = rows_per_part(changes, OUTBOX_EVENTS)
     if days:
         transaction.rewrite(OUTBOX_EVENTS, lambda stored: upsert(stored, changes, ["event_id"]), days)
     return sum(days.values())

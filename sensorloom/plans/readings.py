@@ -28,20 +28,22 @@ def check_ranges(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
     """Store the values outside their range, and apart from them the clean readings. Returns the former."""
     with warehouse.transaction() as transaction:
         transaction.replace(PLAUSIBLE_READINGS, logs.filter(~quality.has_violation()))
-        return transaction.replace(VALIDATION_ERRORS, quality.range_violations(logs))
+        transaction.replace(VALIDATION_ERRORS, quality.range_violations(logs))
+    return warehouse.read(VALIDATION_ERRORS)
 
 
 def drop_duplicates(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
     """Store the first reading of each device and time, and return all the others."""
     with warehouse.transaction() as transaction:
-        kept = transaction.replace(DISTINCT_READINGS, quality.first_readings(logs))
-    return quality.repeated_readings(logs, kept)
+        transaction.replace(DISTINCT_READINGS, quality.first_readings(logs))
+    return quality.repeated_readings(logs, warehouse.read(DISTINCT_READINGS))
 
 
 def correlate_climate(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
     """Store all pairs of temperature and humidity for plotting, and return their correlation."""
     with warehouse.transaction() as transaction:
-        return fleet.climate_correlation(transaction.replace(CLIMATE_PAIRS, fleet.climate_pairs(logs)))
+        transaction.replace(CLIMATE_PAIRS, fleet.climate_pairs(logs))
+    return fleet.climate_correlation(warehouse.read(CLIMATE_PAIRS))
 
 
 def train_warning_model(logs: DataFrame, cutoff: datetime, model_path: str) -> Evaluation:

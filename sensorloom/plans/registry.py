@@ -10,22 +10,22 @@ from sensorloom.operators.keyed import counts_by, newer_or_absent
 from sensorloom.operators.outbox import device_events
 from sensorloom.operators.skew import broadcast_if_small
 from sensorloom.scratch import materialize
-from sensorloom.sources.warehouse import Transaction, Warehouse, rows_per_day
+from sensorloom.sources.warehouse import Transaction, Warehouse
 from sensorloom.tables import (
     ALERTS,
     DAILY_STATS,
-    DAILY_TOTALS,
     DEVICES,
     HANDLED_REQUESTS,
     OUTBOX_EVENTS,
+    OUTSIDE_READINGS,
     REFUSED_REQUESTS,
-    SENSOR_LOGS,
     SLIDING_TOTALS,
+    TRACED_LOGS,
 )
 
 log = logging.getLogger(__name__)
 
-DEPENDENT_TABLES = (SENSOR_LOGS, DAILY_STATS, ALERTS, DAILY_TOTALS, SLIDING_TOTALS)
+DEPENDENT_TABLES = (TRACED_LOGS, DAILY_STATS, ALERTS, OUTSIDE_READINGS, SLIDING_TOTALS)
 
 
 def apply_requests(warehouse: Warehouse, requests: DataFrame) -> dict[str, int]:
@@ -65,9 +65,4 @@ def remove_devices(warehouse: Warehouse, requests: DataFrame) -> dict[str, int]:
 
 
 def _delete_dependents(transaction: Transaction, removed: DataFrame) -> dict[str, int]:
-    deleted = {}
-    for table in filter(transaction.has, DEPENDENT_TABLES):
-        doomed = rows_per_day(transaction.read(table).join(removed, "device_id", "left_semi"), table)
-        transaction.rewrite(table, lambda rows: rows.join(removed, "device_id", "left_anti"), days=doomed)
-        deleted[table.name] = sum(doomed.values())
-    return deleted
+    return {table.name: transaction.remove(table, removed) for table in DEPENDENT_TABLES if transaction.has(table)}

@@ -1,7 +1,6 @@
 """Raw messages: the gateway, storage, retries and their monitoring."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorloom.operators import gateway, latency
 from sensorloom.operators.readings import messages_from_records
@@ -12,7 +11,7 @@ from sensorloom.queries.sql_parts import MEASURE_NAMES, VALUES_SQL, daily_statis
 from sensorloom.sources.parquet import read_table
 from sensorloom.sources.topics import READINGS_TOPIC
 from sensorloom.streaming.ingest import start_end_to_end, start_gateway, start_reading_store
-from sensorloom.tables import DAILY_STATS, DEVICES, QUARANTINE, SEND_ATTEMPTS, SENSOR_LOGS, SENSOR_MESSAGES
+from sensorloom.tables import DAILY_STATS, DEVICES, QUARANTINE, SEND_ATTEMPTS, SENSOR_LOGS, SENSOR_MESSAGES, TRACED_LOGS
 
 
 def _windows_sql(name: str, arrivals: str) -> str:
@@ -33,9 +32,9 @@ def _windows_sql(name: str, arrivals: str) -> str:
         FROM {arrivals} a ASOF JOIN {name}_starts s ON a.sender = s.sender AND a.arrival_ts >= s.window_start)"""
 
 
-_PARSED = f"parsed AS (SELECT *, {object_sql('try(decode(payload))')} AS doc FROM sensor_messages)"
+PARSED_MESSAGES = f"parsed AS (SELECT *, {object_sql('try(decode(payload))')} AS doc FROM sensor_messages)"
 
-_GATEWAY = f"""
+GATEWAY_STEPS = f"""
     decoded AS (
         SELECT *, topic = 'iot/sensors' OR starts_with(topic, 'iot/sensors/') AS ours,
                CASE WHEN ours AND doc IS NOT NULL THEN coalesce({string_sql("device_id")}, 'unknown') END AS sender
@@ -55,7 +54,7 @@ _DIGITS = r"""CASE WHEN json_type(doc, '$.@') = 'BOOLEAN' THEN (doc ->> '$.@')::
                    WHEN regexp_full_match(trim(doc ->> '$.@'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                    THEN trim(doc ->> '$.@') END AS @_digits"""
 
-_STORAGE = rf"""
+STORAGE_STEPS = rf"""
     typed AS (
         SELECT message_seq, doc, {string_sql("device_id")} AS device_id,
                CASE WHEN json_type(doc, '$.timestamp') IS NULL THEN arrival_ts
@@ -86,6 +85,9 @@ _STORAGE = rf"""
                        WHEN device_id NOT IN (SELECT device_id FROM devices) THEN 'unregistered' END AS reason
         FROM typed)"""
 
+STORED_BY_END_TO_END = f"""{PARSED_MESSAGES}, {GATEWAY_STEPS}, {STORAGE_STEPS},
+    stored AS (FROM checked JOIN outcomes USING (message_seq) WHERE reason IS NULL AND outcome = 'forwarded')"""
+
 
 def gateway_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the gateway, and return each message's outcome with the record that was forwarded for it."""
@@ -94,7 +96,7 @@ def gateway_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return gateway.message_outcomes(topics.read(spark), warehouse.read(QUARANTINE))
 
 
-GATEWAY_INGEST_STREAM_SQL = f"WITH RECURSIVE {_PARSED}, {_GATEWAY} FROM outcomes"
+GATEWAY_INGEST_STREAM_SQL = f"WITH RECURSIVE {PARSED_MESSAGES}, {GATEWAY_STEPS} FROM outcomes"
 
 
 def reading_store_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,11 +104,11 @@ def reading_store_stream(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, messages = new_warehouse(spark), stream_table(spark, folder, SENSOR_MESSAGES)
     job = start_reading_store(messages, lambda: read_table(spark, folder, DEVICES), warehouse, new_topics(spark), ONCE)
     job.awaitTermination()
-    return warehouse.read(SENSOR_LOGS).select(F.col("log_id").alias("message_seq"), "*").drop("created_at")
+    return warehouse.read(TRACED_LOGS).select("message_seq", *SENSOR_LOGS.columns).drop("created_at")
 
 
 READING_STORE_STREAM_SQL = f"""
-    WITH {_PARSED}, {_STORAGE}
+    WITH {PARSED_MESSAGES}, {STORAGE_STEPS}
     SELECT message_seq, device_id, reading_ts, {VALUES_SQL} FROM checked WHERE reason IS NULL"""
 
 
@@ -118,8 +120,7 @@ def telemetry_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TELEMETRY_END_TO_END_SQL = f"""
-    WITH RECURSIVE {_PARSED}, {_GATEWAY}, {_STORAGE},
-    stored AS (FROM checked JOIN outcomes USING (message_seq) WHERE reason IS NULL AND outcome = 'forwarded')
+    WITH RECURSIVE {STORED_BY_END_TO_END}
     {daily_statistics_sql("stored")}"""
 
 
@@ -129,13 +130,11 @@ def readings_via_topic(spark: SparkSession, folder: str) -> DataFrame:
     start_gateway(stream_table(spark, folder, SENSOR_MESSAGES), topics, warehouse, schedule=ONCE).awaitTermination()
     forwarded = messages_from_records(topics.subscribe(spark, READINGS_TOPIC))
     start_reading_store(forwarded, lambda: warehouse.read(DEVICES), warehouse, topics, ONCE).awaitTermination()
-    return warehouse.read(SENSOR_LOGS).drop("metadata", "created_at")
+    return warehouse.read(TRACED_LOGS).drop("metadata", "created_at")
 
 
 READINGS_VIA_TOPIC_SQL = f"""
-    WITH RECURSIVE {_PARSED}, {_GATEWAY}, {_STORAGE}
-    SELECT message_seq AS log_id, device_id, reading_ts, {VALUES_SQL}
-    FROM checked JOIN outcomes USING (message_seq) WHERE reason IS NULL AND outcome = 'forwarded'"""
+    WITH RECURSIVE {STORED_BY_END_TO_END} SELECT message_seq, device_id, reading_ts, {VALUES_SQL} FROM stored"""
 
 
 def reading_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +145,8 @@ def reading_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 READING_QUARANTINE_SQL = f"""
-    WITH {_PARSED}, {_STORAGE} SELECT message_seq, device_id, reason FROM checked WHERE reason IS NOT NULL"""
+    WITH {PARSED_MESSAGES}, {STORAGE_STEPS}
+    SELECT message_seq, device_id, reason FROM checked WHERE reason IS NOT NULL"""
 
 
 def device_rate_limit_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +155,7 @@ def device_rate_limit_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DEVICE_RATE_LIMIT_REPLAY_SQL = f"""
-    WITH RECURSIVE {_PARSED}, {_GATEWAY}
+    WITH RECURSIVE {PARSED_MESSAGES}, {GATEWAY_STEPS}
     SELECT sender, window_start, count(*) FILTER (place <= 10) AS admitted, count(*) FILTER (place > 10) AS refused,
            max(message_seq) FILTER (place = 11) AS first_refused_seq
     FROM per_device GROUP BY ALL"""
@@ -167,7 +167,7 @@ def global_rate_limit_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 GLOBAL_RATE_LIMIT_REPLAY_SQL = f"""
-    WITH RECURSIVE {_PARSED}, {_GATEWAY}
+    WITH RECURSIVE {PARSED_MESSAGES}, {GATEWAY_STEPS}
     SELECT window_start, count(*) FILTER (place <= 1000) AS admitted, count(*) FILTER (place > 1000) AS refused,
            max(message_seq) FILTER (place = 1001) AS first_refused_seq
     FROM overall GROUP BY ALL"""
@@ -180,7 +180,7 @@ def ingestion_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 INGESTION_METRICS_SQL = f"""
-    WITH RECURSIVE {_PARSED}, {_GATEWAY},
+    WITH RECURSIVE {PARSED_MESSAGES}, {GATEWAY_STEPS},
     first_tries AS (
         SELECT message_seq, first(succeeded ORDER BY attempted_at, attempt_id) AS went_out
         FROM send_attempts GROUP BY ALL)
@@ -195,7 +195,7 @@ INGESTION_METRICS_SQL = f"""
 def retry_dead_letter(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the retry queue and the dead letters, and return the state of every message that failed once."""
     messages, attempts = read_table(spark, folder, SENSOR_MESSAGES), read_table(spark, folder, SEND_ATTEMPTS)
-    return work_retry_queue(new_warehouse(spark), messages, attempts).drop("payload")
+    return work_retry_queue(new_warehouse(spark), messages, attempts).drop("arrival_ts", "payload")
 
 
 RETRY_DEAD_LETTER_SQL = """

@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.operators import live_feed
-from sensorloom.queries.export import ONCE, new_warehouse, stream_table
+from sensorloom.queries.export import ONCE, new_topics, new_warehouse, stream_table
 from sensorloom.queries.sql_parts import object_sql, string_sql
 from sensorloom.sources.parquet import read_table
 from sensorloom.streaming.live_feed import start_event_buffer, start_fanout
-from sensorloom.tables import DELIVERIES, DOMAIN_EVENTS, EVENT_BUFFER, SENSOR_LOGS, USER_ACTIONS
+from sensorloom.tables import DOMAIN_EVENTS, EVENT_BUFFER, SENSOR_LOGS, USER_ACTIONS
 
 log = logging.getLogger(__name__)
 
@@ -40,10 +40,11 @@ ACTIVE_SUBSCRIPTIONS_SQL = """
 
 def live_fanout_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One delivery per event and open connection that was subscribed to its device at the time."""
-    warehouse, events = new_warehouse(spark), stream_table(spark, folder, DOMAIN_EVENTS)
-    start_fanout(events, lambda: read_table(spark, folder, USER_ACTIONS), warehouse, ONCE).awaitTermination()
+    events, actions = (stream_table(spark, folder, table) for table in (DOMAIN_EVENTS, USER_ACTIONS))
+    feed = new_topics(spark)
+    start_fanout(events, actions, feed, new_warehouse(spark), ONCE).awaitTermination()
     columns = ("event_seq", "connection_id", "device_id", "event_id", "event_type", "event_ts")
-    return warehouse.read(DELIVERIES).select(*columns)
+    return live_feed.deliveries_from_records(feed.read(spark)).select(*columns)
 
 
 LIVE_FANOUT_STREAM_SQL = f"""

@@ -25,6 +25,7 @@ from sensorloom.sources.parquet import read_table
 from sensorloom.sources.warehouse import Warehouse
 from sensorloom.streaming.read_models import start_event_dedup, start_read_models
 from sensorloom.tables import (
+    ALERT_VIEW,
     DAILY_STATS,
     DAILY_STATS_VIEW,
     DEVICE_SUMMARY,
@@ -242,3 +243,21 @@ def daily_view_via_topics(spark: SparkSession, folder: str) -> DataFrame:
 DAILY_VIEW_VIA_TOPICS_SQL = f"""
     SELECT device_id, stat_date, stat_id, device_name, device_type, {each("@", VIEW_STATISTIC_NAMES)}, record_count
     FROM daily_stats LEFT JOIN devices USING (device_id) WHERE device_id <> ''"""
+
+
+def alert_view_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The read side's alerts: the first usable event of each, kept by the consumer of the other read models."""
+    return _follow_events(spark, folder, ALERT_VIEW).read(ALERT_VIEW)
+
+
+ALERT_VIEW_STREAM_SQL = f"""
+    SELECT {integer_sql("alert_id")} AS alert_id, event_seq,
+           {each(string_sql("@") + " AS @", ("device_id", "alert_type", "severity"))},
+           {string_sql("message")} AS alert_message,
+           {each(f"try_cast(({number_sql('@')})::VARCHAR AS DECIMAL(10, 2)) AS @",
+                 ("threshold_value", "actual_value"))},
+           coalesce(try_cast({string_sql("timestamp")} AS TIMESTAMP), event_ts) AS alert_ts,
+           {each("coalesce((doc -> '$.@') = 'true', false) AS @", ("acknowledged", "resolved"))}
+    FROM (SELECT *, {object_sql("event_data")} AS doc {_FIRST_ARRIVALS})
+    WHERE event_type = 'alert.created' AND alert_id NOTNULL AND device_id <> '' AND (alert_type || severity) NOTNULL
+    QUALIFY row_number() OVER (PARTITION BY alert_id ORDER BY event_seq) = 1"""

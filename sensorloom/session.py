@@ -12,8 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Apply limits per key before the shuffle also when they are set above 1,000.
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
-    # Of repeated members in a JSON object the last counts. Without this the object is undecodable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # The ids of seen events never expire, so stream state lies on disk, and a batch saves only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streams cut lineage in every micro-batch; Spark drops those files once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch runs more generated classes than the default of 100, and would recompile them all.

@@ -1,20 +1,30 @@
 """A folder of bulk files in mixed formats, told apart by their suffix."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
+from urllib.parse import unquote
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorloom.functions.text import non_empty
+from sensorloom.scratch import fresh_folder
 from sensorloom.sources.csv_uploads import located_lines, unescape_path
-from sensorloom.sources.folders import escape_glob
+from sensorloom.sources.folders import Folder, escape_glob
+from sensorloom.sources.uploads import copy_hidden_files, upload_name
 from sensorloom.tables import TIME
 
 CSV_SUFFIXES = ("csv", "csv.gz")
 PARQUET_SUFFIXES = ("parquet", "pq")
 
+_FOOTER_READERS = 16
+
 
 @dataclass(frozen=True)
 class _Part:
@@ -24,6 +34,15 @@ class _Part:
     rows: DataFrame
     types: dict[str, str]
 
+    def empty_among(self, names: Collection[str]) -> set[str]:
+        """Those of ``names`` that count as text here only because they never have a value."""
+        doubtful = [name for name in names if self.types.get(name) == "string"]
+        counts = self.rows.select(*(F.count(non_empty(_named(name))) for name in doubtful)).first() if doubtful else []
+        return {name for name, count in zip(doubtful, counts) if count == 0}
+
+    def without(self, names: Collection[str]) -> "_Part":
+        return _Part(self.suffix, self.rows, {name: kind for name, kind in self.types.items() if name not in names})
+
     def typed(self, texts: Collection[str]) -> DataFrame:
         columns = (
             (non_empty(_named(name).cast("string")) if name in texts else _named(name).cast(sql_type)).alias(name)
@@ -32,39 +51,79 @@ class _Part:
         return self.rows.select(*columns, F.lit(self.suffix).alias("file_format"))
 
 
-def read_bulk_folder(
-    spark: SparkSession, folder: str, text_columns: Collection[str] = (), multiline: bool = False
-) -> DataFrame:
+def read_bulk_folder(spark: SparkSession, folder: str, text_columns: Collection[str] = ()) -> DataFrame:
     """The rows of all supported files, matched by column name, with their ``file_format``.
 
     The types of CSV columns are inferred. But an id such as ``007`` is not a number, so a column stays
     text if it is among ``text_columns`` or holds text in any file. Empty text is null in every format.
-    ``multiline`` allows line breaks in quoted cells, at the price that one task reads each CSV file.
+    Large CSV files are split over tasks, except those with a line break inside a quoted cell.
     """
-    parts = []
+    parts, folders = [], _readable_folders(spark, folder)
     for suffix in (*CSV_SUFFIXES, *PARQUET_SUFFIXES):
         selection = {"recursiveFileLookup": True, "pathGlobFilter": _any_case(suffix)}
-        if spark.read.format("binaryFile").options(**selection).load(str(folder)).select("path").isEmpty():
+        if not spark.read.format("binaryFile").options(**selection).load(folders).inputFiles():
             continue
         if suffix in PARQUET_SUFFIXES:
-            rows = spark.read.options(**selection).parquet(str(folder), mergeSchema=True)
+            rows = spark.read.options(**selection).parquet(*folders, mergeSchema=True)
             parts.append(_Part(suffix, rows, dict(rows.dtypes)))
         else:
-            lines = located_lines(spark.read.options(**selection).text(str(folder)))
-            parts += [_read_csv(spark, suffix, paths, multiline) for paths in _files_by_header(lines)]
+            lines = located_lines(spark.read.options(**selection).text(folders))
+            parts += [_read_csv(spark, suffix, paths, multiline) for paths, multiline in _files_by_layout(lines)]
     if not parts:
         raise ValueError(f"{folder} holds no file with a suffix among {CSV_SUFFIXES + PARQUET_SUFFIXES}.")
 
+    typed_somewhere = {name for part in parts for name, sql_type in part.types.items() if sql_type != "string"}
+    parts = [part.without(part.empty_among(typed_somewhere)) for part in parts]
     texts = {name for part in parts for name, sql_type in part.types.items() if sql_type == "string"}
     typed = (part.typed(texts.union(text_columns)) for part in parts)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), typed)
 
 
 def unsupported_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``length`` of every file that ``read_bulk_folder`` refuses. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    """The ``path`` of every file that ``read_bulk_folder`` refuses. No content is read."""
+    files = spark.read.format("binaryFile").load(escape_glob(str(folder)), recursiveFileLookup=True).select("path")
+    hidden = pa.array([file.path for file in Folder(spark, folder).hidden_files()], pa.string())
     supported = "|".join((*CSV_SUFFIXES, *PARQUET_SUFFIXES)).replace(".", r"\.")
-    return files.select("path", "length").filter(~F.col("path").rlike(rf"(?i)\.(?:{supported})\z"))
+    every = files.union(spark.createDataFrame(pa.table({"path": hidden})))
+    return every.filter(~F.col("path").rlike(rf"(?i)\.(?:{supported})\z"))
+
+
+def parquet_layouts(spark: SparkSession, paths: Sequence[str]) -> list[tuple[StructType | None, list[str]]]:
+    """Each schema with its files, and ``None`` with those that are not Parquet. Only footers are read."""
+
+    def schema_of(path: str) -> StructType | None:
+        try:
+            return spark.read.parquet(escape_glob(path), recursiveFileLookup=True).schema
+        except Py4JJavaError as error:
+            if "not a Parquet file" not in str(error):
+                raise
+            return None
+
+    layouts: dict[str, tuple[StructType | None, list[str]]] = {}
+    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
+        for path, schema in zip(paths, pool.map(schema_of, paths)):
+            layouts.setdefault(repr(schema), (schema, []))[1].append(path)
+    return list(layouts.values())
+
+
+def numbered_rows(spark: SparkSession, paths: Sequence[str], schema: StructType) -> tuple[DataFrame, int]:
+    """Each ``row`` of a batch of Parquet files with its ``file_name`` and a ``row_index`` from 0, and their number.
+
+    Rows are numbered from the sizes of their files, so they stay where they are.
+    """
+    files = spark.read.schema(schema).parquet(*map(escape_glob, paths), recursiveFileLookup=True)
+    origin = files.metadataColumn("_metadata")
+    rows = files.select(F.struct("*").alias("row"), origin.file_path.alias("path"), origin.row_index.alias("place"))
+    sizes = dict(sorted(rows.groupBy("path").count().collect()))
+    starts = [(path, upload_name(unquote(path)), at) for path, at in zip(sizes, accumulate(sizes.values(), initial=0))]
+    located = rows.join(F.broadcast(spark.createDataFrame(starts, "path string, file_name string, start long")), "path")
+    return located.select("row", "file_name", F.expr("start + place AS row_index")), sum(sizes.values())
+
+
+def _readable_folders(spark: SparkSession, folder: str) -> list[str]:
+    copies = Folder(spark, fresh_folder(spark, "uploads"))
+    copy_hidden_files(Folder(spark, folder), copies)
+    return [escape_glob(str(folder)), escape_glob(copies.path)]
 
 
 def _any_case(suffix: str) -> str:
@@ -75,17 +134,20 @@ def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _files_by_header(lines: DataFrame) -> list[list[str]]:
-    """Group the files by their first line, since the CSV reader would apply one header to all of them.
+def _files_by_layout(lines: DataFrame) -> list[tuple[list[str], bool]]:
+    """Group the files by their first line, since the CSV reader would apply one header to all of them, and by whether
+    any line leaves a quote open.
 
     Only paths come back here, and Spark's own file listing holds those already.
     """
-    starts = lines.filter(F.col("block") == 0).withColumn("row", F.monotonically_increasing_id())
-    headers = starts.groupBy("path").agg(F.min_by(F.xxhash64("line_text"), "row").alias("layout"))
-    layouts: dict[int, list[str]] = {}
-    for path, layout in headers.select(unescape_path(F.col("path")), "layout").toLocalIterator():
-        layouts.setdefault(layout, []).append(escape_glob(path))
-    return sorted(map(sorted, layouts.values()))
+    line = F.col("line_text")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
+    placed = lines.withColumn("row", F.when(F.col("block") == 0, F.monotonically_increasing_id()))
+    files = placed.groupBy("path").agg(F.min_by(F.xxhash64(line), "row"), F.bool_or(quotes % 2 == 1))
+    layouts: dict[tuple[int, bool], list[str]] = {}
+    for path, header, multiline in files.withColumn("path", unescape_path(F.col("path"))).toLocalIterator():
+        layouts.setdefault((header, multiline), []).append(escape_glob(path))
+    return sorted((sorted(paths), multiline) for (_, multiline), paths in layouts.items())
 
 
 def _read_csv(spark: SparkSession, suffix: str, paths: list[str], multiline: bool) -> _Part:

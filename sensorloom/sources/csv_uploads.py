@@ -7,7 +7,7 @@ An upload is one file. A very large one may instead be a folder ``file_name=<nam
 start with the header, which is what ``partitionBy("file_name")`` writes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from sensorloom.functions.csv_cells import split_cells
 from sensorloom.operators.skew import broadcast_if_small
 from sensorloom.scratch import cached
-from sensorloom.sources.folders import file_stream
+from sensorloom.sources.folders import escape_glob
 
 
-def stream_uploads(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of every file in ``folder``, whatever its suffix, and then those of every new file."""
-    return located_lines(file_stream(spark, files_per_batch).text(str(folder), lineSep="\n"))
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``located_lines`` of the files, whatever their suffix."""
+    return located_lines(spark.read.text(list(map(escape_glob, paths)), lineSep="\n", recursiveFileLookup=True))
 
 
 def located_lines(text_files: DataFrame) -> DataFrame:

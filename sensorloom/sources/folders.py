@@ -4,9 +4,13 @@ import re
 import uuid
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# What Hadoop and Spark themselves leave among data files, and what they are still writing.
+_BOOKKEEPING = re.compile(r"_(?:SUCCESS|temporary|staging|(?:spark_|common_)?metadata)|\..*\.crc|.*\._COPYING_")
+
 
 def escape_glob(path: str) -> str:
     """``path`` as a pattern that matches only itself. Spark's readers take every path as a pattern."""
@@ -76,6 +80,35 @@ class Folder:
         # If another writer took the name just now, Hadoop refuses the rename or moves this folder inside.
         return not self.exists() and not (target / self._location.getName()).exists()
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename this file or folder, unless another process has done just that."""
+        try:
+            if self.exists():
+                self._files.mkdirs(target._location.getParent())
+                self._files.rename(self._location, target._location)
+        except Py4JJavaError:
+            if self.exists():
+                raise
+        if self.exists():
+            raise OSError(f"Could not rename {self.path} to {target.path}.")
+
+    def copy_to(self, target: "Folder") -> None:
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._files, self._location, target._files, target._location, False, self._files.getConf())
+
+    def hidden_files(self) -> Iterator["Folder"]:
+        """The files below this folder that Spark passes over, as a name on their path starts with ``_`` or ``.``."""
+        above = ""
+        while self._matches(f"{above}*"):
+            yield from self._files_in(f"{above}[_.]*")
+            above += "[!_.]*/"
+
+    def _files_in(self, pattern: str) -> Iterator["Folder"]:
+        for entry in self._matches(pattern):
+            if not _BOOKKEEPING.fullmatch(entry.getPath().getName()):
+                found = Folder(self.spark, entry.getPath().toString())
+                yield from [found] if entry.isFile() else found._files_in("*")
+
     def _matches(self, pattern: str):
         return self._files.globStatus(_hadoop_path(self.spark, f"{escape_glob(self.path)}/{pattern}")) or []
 

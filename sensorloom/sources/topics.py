@@ -18,12 +18,15 @@ READINGS_TOPIC = "iot_logs"
 
 _KAFKA_SCHEME = "kafka://"
 _FOLDER_SCHEME = "topics:"
-_MAX_KAFKA_PARTITIONS = 4096
+_KAFKA_PARTITIONS = 4096
 
 
 class Topics(Protocol):
-    def send(self, records: DataFrame, label: str) -> None:
-        """Publish ``records``. A job that repeats a send after a stop passes the same ``label``."""
+    def send(self, records: DataFrame, label: str) -> DataFrame | None:
+        """Publish ``records``, and return those that were refused with their ``error_text``, or ``None`` for none.
+
+        A job that repeats a send after a stop passes the same ``label``. An outage is no refusal but an exception.
+        """
 
     def subscribe(self, spark: SparkSession, *names: str) -> DataFrame:
         """The records of the named topics as a stream, from the earliest on."""
@@ -34,20 +37,25 @@ class FolderTopics:
     """Parquet files in one folder per send and topic. A repeated send changes nothing."""
 
     root: str
+    files_per_batch: int | None = None
+    max_record_bytes: int | None = None
 
-    def send(self, records: DataFrame, label: str) -> None:
+    def send(self, records: DataFrame, label: str) -> DataFrame | None:
         # All topics of a send appear in one rename, so no consumer sees a later event before an earlier one.
+        fitting, refused = _screen(records, self.max_record_bytes)
         root = Folder(records.sparkSession, self.root)
         target = root / f"send={label}"
         if not target.exists():
             staged = root.staging()
-            routed = TOPIC_RECORDS.conform(records).withColumn("to", F.col("topic"))
+            routed = fitting.withColumn("to", F.col("topic"))
             routed.sortWithinPartitions("to", "seq").write.partitionBy("to").parquet(staged.path)
             staged.publish_as(target)
+        return refused
 
     def subscribe(self, spark: SparkSession, *names: str) -> DataFrame:
         folders = ",".join(f"to={name}" for name in names)
-        return ParquetSource(f"{escape_glob(self.root)}/send=*/{folders}").stream(spark, TOPIC_RECORDS)
+        source = ParquetSource(f"{escape_glob(self.root)}/send=*/{folders}", self.files_per_batch)
+        return source.stream(spark, TOPIC_RECORDS)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records of all topics sent so far."""
@@ -58,27 +66,42 @@ class FolderTopics:
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Topics on a Kafka cluster. Needs Spark's Kafka connector. A repeated send delivers again."""
+    """Topics on a Kafka cluster. Needs Spark's Kafka connector. A repeated send delivers again.
+
+    One oversized record would fail a whole write, so those above ``max_record_bytes`` are refused beforehand.
+    """
 
     bootstrap_servers: str
     records_per_batch: int | None = None
+    max_record_bytes: int = 1_000_000
+    max_partitions: int = _KAFKA_PARTITIONS
 
-    def send(self, records: DataFrame, label: str) -> None:
+    def send(self, records: DataFrame, label: str) -> DataFrame | None:
+        fitting, refused = _screen(records, self.max_record_bytes)
         options = {"kafka.acks": "all", "kafka.compression.type": "gzip"}
-        to_kafka(records).write.format("kafka").options(**self._servers, **options).save()
+        to_kafka(fitting).write.format("kafka").options(**self._servers, **options).save()
+        return refused
 
     def subscribe(self, spark: SparkSession, *names: str) -> DataFrame:
         options = {"subscribe": ",".join(names), "startingOffsets": "earliest", "includeHeaders": "true"}
         if self.records_per_batch is not None:
             options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
         rows = spark.readStream.format("kafka").options(**self._servers, **options).load()
-        return from_kafka(rows, across_topics=len(names) > 1)
+        return from_kafka(rows, len(names) > 1, self.max_partitions)
 
     @property
     def _servers(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers}
 
 
+def with_answers(rows: DataFrame, refused: DataFrame | None, seq: str = "seq") -> DataFrame:
+    """Add ``succeeded`` and ``error_text`` to the rows behind a send, whose records were numbered by ``seq``."""
+    if refused is None:
+        return rows.withColumns({"succeeded": F.lit(True), "error_text": F.lit(None).cast("string")})
+    answers = refused.select(F.col("seq").alias(seq), F.lit(False).alias("succeeded"), "error_text")
+    return rows.join(answers, seq, "left").fillna(True, "succeeded")
+
+
 def to_kafka(records: DataFrame) -> DataFrame:
     """Rows for Spark's Kafka sink. Kafka keeps order per producer, so one task sends all of a key."""
     lane = F.coalesce(F.col("key"), F.col("seq").cast("string"))
@@ -87,13 +110,15 @@ def to_kafka(records: DataFrame) -> DataFrame:
     return in_order.select("topic", "key", "value", F.array(header).alias("headers"))
 
 
-def from_kafka(rows: DataFrame, across_topics: bool = False) -> DataFrame:
+def from_kafka(rows: DataFrame, across_topics: bool = False, max_partitions: int = _KAFKA_PARTITIONS) -> DataFrame:
     """Records out of the rows of Spark's Kafka source.
 
     Within one topic, ``seq`` follows from the offset. Offsets of different topics cannot be compared, so
     ``across_topics`` takes the sender's own number from the record's headers.
     """
-    position = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
+    too_many = F.raise_error(f"A topic has more than {max_partitions} partitions; raise max_partitions.")
+    partition = F.when(F.col("partition") < max_partitions, F.col("partition")).otherwise(too_many)
+    position = F.col("offset") * max_partitions + partition
     numbered = F.get(F.filter("headers", lambda header: header["key"] == "seq"), 0)["value"].cast("string")
     return rows.select(
         "topic",
@@ -109,8 +134,20 @@ def is_topics_address(address: str) -> bool:
     return address.startswith((_KAFKA_SCHEME, _FOLDER_SCHEME))
 
 
-def open_topics(address: str) -> Topics:
-    """Kafka for ``kafka://host:port``, and folders for ``topics:PATH`` or a bare path."""
+def open_topics(address: str, batch_size: int | None = None) -> Topics:
+    """Kafka for ``kafka://host:port``, and folders for ``topics:PATH`` or a bare path.
+
+    A subscriber's micro-batch holds at most ``batch_size`` Kafka records, or that many files.
+    """
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaTopics(address.removeprefix(_KAFKA_SCHEME))
-    return FolderTopics(address.removeprefix(_FOLDER_SCHEME))
+        return KafkaTopics(address.removeprefix(_KAFKA_SCHEME), batch_size)
+    return FolderTopics(address.removeprefix(_FOLDER_SCHEME), batch_size)
+
+
+def _screen(records: DataFrame, max_bytes: int | None) -> tuple[DataFrame, DataFrame | None]:
+    records = TOPIC_RECORDS.conform(records)
+    if max_bytes is None:
+        return records, None
+    fits = F.zeroifnull(F.octet_length("key")) + F.zeroifnull(F.octet_length("value")) <= max_bytes
+    error = F.lit(f"The record is larger than {max_bytes} bytes.")
+    return records.filter(fits), records.filter(~fits).withColumn("error_text", error)

@@ -1,99 +1,53 @@
-"""Parquet tables that a job changes all together or not at all.
+"""Tables as plain Parquet folders, ``<table>/part=<day or bucket>/write=<id>``, that any Spark job can read.
 
-Spark's overwrite deletes before it writes, and no write spans two tables, so a job that stops midway
-would leave readings without their events or a date half filled. Here Spark only ever writes new
-folders. A job ends by publishing a numbered list of the folders that now make up each table, along
-with its progress. Nothing is deleted; ``unused_folders`` tells a retention policy what may go.
+Spark's overwrite deletes before it writes, and no write spans two tables. So a job has Spark write into a work
+folder, and ends with a commit marker: its counters, and the renames that bring its folders in and take replaced ones
+out. Should it stop before the last rename, whoever opens the warehouse next does the rest. Nothing is deleted.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Container, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorloom.operators.keyed import union_all
 from sensorloom.sources.folders import Folder, escape_glob
+from sensorloom.sources.layout import OTHER, Parts, days_worth_a_folder, part_of, rows_per_part
+from sensorloom.sources.parquet import ParquetSource
 from sensorloom.tables import Table
 
-_DAY = "day"
-_UNDATED = "undated"
-_LISTING = "tables.json"
-_REWRITES = "rewrites"
-
-Days = Container[str] | None
+_MARKER = "commit.json"
+_KEPT_MARKERS = 64
 
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the same data first. Nothing was published, so the job can run again."""
 
 
-@dataclass(frozen=True)
-class DayRange:
-    """The days from ``first`` to ``last``, both included. Without ``last`` there is no upper bound."""
-
-    first: date
-    last: date | None = None
-
-    def __contains__(self, day: str) -> bool:
-        return self.first.isoformat() <= day and (self.last is None or day <= self.last.isoformat())
-
-
-def rows_per_day(rows: DataFrame, table: Table) -> dict[str, int]:
-    """How many of ``rows`` belong to each day of ``table``. The calendar bounds the size of the result."""
-    return dict(rows.groupBy(_day_of(table)).count().collect())
-
-
-def days_in(rows: DataFrame, table: Table) -> set[str]:
-    """The days of ``table`` to which ``rows`` belong."""
-    return set(rows_per_day(rows, table))
-
-
-def of_days(rows: DataFrame, table: Table, days: set[str]) -> DataFrame:
-    """Those of ``rows`` that belong to the given days of ``table``."""
-    return rows.filter(_day_of(table).isin(sorted(days)))
-
-
-def _day_of(table: Table) -> Column:
-    day = F.col(table.dated_by).cast("date")
-    return F.when(F.year(day).between(1, 9999), day.cast("string")).otherwise(_UNDATED)
-
-
-@dataclass
-class _Listing:
-    """Per table, the folders it consists of, each with its day or ``None`` if it may hold any day.
-
-    Folders that the warehouse wrote are named from its root, and adopted ones by their full address.
-    """
-
-    version: int = 0
-    folders: dict[str, dict[str, str | None]] = field(default_factory=dict)
-    progress: dict[str, int] = field(default_factory=dict)
-
-    def folders_of(self, table: Table, days: Days) -> list[str]:
-        if days is not None and not days:
-            return []
-        stored = self.folders.get(table.name, {})
-        return [path for path, day in stored.items() if days is None or day is None or day in days]
-
-
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder. What ended jobs have left in ``work_area`` is no longer needed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self._versions = self.root / "_versions"
+        self.work_area = self.root / "_work"
 
-    def read(self, table: Table, days: Days = None) -> DataFrame:
-        """The rows of ``table``; none if it was never written.
+    def read(self, table: Table, parts: Parts = None) -> DataFrame:
+        """The rows of ``table``, until it is next rewritten; none if it was never written.
 
-        ``days`` spares the folders of other days. It is not a filter: adopted files are read whole.
+        ``parts`` spares the folders of other days or buckets. It is not a filter.
         """
-        return Transaction(self).read(table, days)
+        return Transaction(self).read(table, parts)
+
+    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of ``table`` and then those that are appended. Rewritten rows would come again."""
+        folders = [*Transaction(self)._adopted(table), (self.root / table.name).path]
+        return union_all(*(ParquetSource(path, files_per_batch).stream(self.spark, table) for path in folders))
 
     def send_label(self, job: str, number: int) -> str:
         """A name for ``job``'s send with this ``number`` that no other job or warehouse uses."""
@@ -101,13 +55,12 @@ class Warehouse:
 
     def progress(self, job: str) -> dict[str, int]:
         """The counters that ``job`` has kept."""
-        prefix = f"{job}."
-        counters = self._latest().progress
-        return {name.removeprefix(prefix): counters[name] for name in sorted(counters) if name.startswith(prefix)}
+        prefix, (_, state) = f"{job}.", self._settle()
+        return {name.removeprefix(prefix): state[name] for name in sorted(state) if name.startswith(prefix)}
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
-        """Changes made in the block become visible together when it ends without an error."""
+        """Changes made in the block take effect together when it ends without an error."""
         transaction = Transaction(self)
         yield transaction
         transaction._commit()
@@ -116,82 +69,78 @@ class Warehouse:
         """Start tables from existing Parquet files, which are neither copied nor ever changed."""
         with self.transaction() as transaction:
             for table, path in paths.items():
-                transaction._adopt(table, path)
+                if transaction.has(table):
+                    raise ValueError(f"The warehouse already has a table {table.name}.")
+                transaction._changed[f"adopted.{table.name}"] = [Folder(self.spark, path).path]
 
-    def compact(self, table: Table, days: Days = None) -> None:
-        """Merge the many small folders that a stream leaves into one per day."""
+    def compact(self, table: Table, parts: Parts = None) -> None:
+        """Merge the many small folders that a stream leaves into one per part."""
         with self.transaction() as transaction:
-            transaction.rewrite(table, lambda stored: stored, days)
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """Folders of ``table`` that the latest version does not list. Running jobs may still use them."""
-        used = set(map(self._address, self._latest().folders_of(table, None)))
-        home = self.root / table.name
-        written = [home / name for name in home.names()]
-        if table.dated_by is not None:
-            written = [folder / name for folder in written for name in folder.names(f"{_DAY}=*")]
-        return [folder.path for folder in written if folder.path not in used]
+            transaction.rewrite(table, lambda stored: stored, parts)
 
-    def _address(self, folder: str) -> str:
-        return folder if ":/" in folder else f"{self.root.path}/{folder}"
+    def _settle(self) -> tuple[int, dict]:
+        """Finish the renames of the last commit, and return its number and the counters."""
+        number = int((self.root / "_commits").last_name("[0-9]*") or 0)
+        if number == 0:
+            return 0, {}
+        marker = json.loads((self.root / _marker_path(number)).read_text(_MARKER))
+        if marker["moves"] and (self.root / marker["moves"][-1][0]).exists():
+            for source, target in marker["moves"]:
+                (self.root / source).move_to(self.root / target)
+        return number, marker["state"]
 
-    def _latest(self) -> _Listing:
-        name = self._versions.last_name("[0-9]*")
-        return _Listing(**json.loads((self._versions / name).read_text(_LISTING))) if name else _Listing()
-
-    def _publish(self, listing: _Listing) -> bool:
-        staged = self._versions.staging()
-        staged.write_text(_LISTING, json.dumps(asdict(listing)))
-        return staged.publish_as(self._versions / f"{listing.version:012d}")
+    def _publish(self, marker: dict) -> bool:
+        staged = self.work_area.staging()
+        staged.write_text(_MARKER, json.dumps(marker))
+        return staged.publish_as(self.root / _marker_path(marker["number"]))
 
 
 class Transaction:
-    """The warehouse as it was when the transaction began, plus the transaction's own changes."""
+    """One job's changes. Rows that it has written can be read until it ends, and after that through ``written``."""
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
-        self._warehouse = warehouse
-        self._base = warehouse._latest()
-        self._own = _Listing(**asdict(self._base))
-
-    def read(self, table: Table, days: Days = None) -> DataFrame:
-        """As ``Warehouse.read``."""
-        return self._scan(table, self._own.folders_of(table, days))
-
-    def has(self, table: Table, days: Days = None) -> bool:
-        """Whether any files are stored for ``table``, or for these days of it."""
-        return bool(self._own.folders_of(table, days))
-
-    def append(self, table: Table, rows: DataFrame, regroup: bool = True) -> DataFrame:
+        self.warehouse = warehouse
+        self._work = f"_work/{uuid.uuid4().hex}"
+        _, self._state = warehouse._settle()
+        self._changed: dict = {}
+        self._staged: dict[str, str] = {}
+        self._replaced: set[str] = set()
+
+    def read(self, table: Table, parts: Parts = None) -> DataFrame:
+        """As ``Warehouse.read``, with this transaction's appends and rewrites."""
+        return self._scan(table, self._folders(table, parts))
+
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this transaction wrote to ``table``."""
+        return self._scan(table, [folder for folder in self._staged if folder.startswith(f"{table.name}/")])
+
+    def has(self, table: Table) -> bool:
+        """Whether any files are stored for ``table``."""
+        return bool(self._folders(table, None))
+
+    def append(
+        self, table: Table, rows: DataFrame, regroup: bool = True, days: Mapping[str, int] | None = None
+    ) -> DataFrame:
         """Add ``rows`` to ``table`` and return them as stored.
 
-        ``regroup`` shuffles a dated table's rows into files of a good size, splitting large days. Turn
-        it off when each task holds only a few days anyway.
+        ``regroup`` shuffles the rows into files of a good size, splitting large parts. Turn it off when each task
+        holds only a few parts anyway. Passing their ``rows_per_part`` as ``days`` may save counting them.
         """
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        target = self._warehouse.root / folder
-        rows = table.conform(rows)
-        if table.dated_by is None:
-            (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write.parquet(target.path)
-            written = {folder: None}
-        else:
-            rows = rows.withColumn(_DAY, _day_of(table))
-            rows = rows.hint("rebalance", _DAY) if regroup else rows
-            rows.sortWithinPartitions(_DAY, *table.sorted_by).write.partitionBy(_DAY).parquet(target.path)
-            written = {f"{folder}/{name}": name.partition("=")[2] for name in target.names(f"{_DAY}=*")}
-        self._own.folders.setdefault(table.name, {}).update(written)
-        return self._scan(table, list(written))
+        return self._write(table, rows, regroup, None if days is None else days_worth_a_folder(days))
 
-    def rewrite(
-        self, table: Table, change: Callable[[DataFrame], DataFrame], days: Days = None, regroup: bool = True
-    ) -> DataFrame:
-        """Put ``change(stored)`` in the place of the rows stored for ``days``, and return it as stored.
+    def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame], parts: Parts = None) -> DataFrame:
+        """Put ``change(stored)`` in the place of the rows stored for ``parts``, and return it as stored.
 
-        ``change`` must pass on the rows it does not concern, as it may be given other days too.
+        ``change`` must pass on the rows it does not concern, as it may be given those of other parts too.
         """
-        replaced = self._own.folders_of(table, days)
-        stored = self.append(table, change(self._scan(table, replaced)), regroup)
-        self._unlist(table, replaced)
+        replaced, days = self._folders(table, parts), None
+        if table.stray_dates and isinstance(parts, Mapping):
+            mixed = [folder for folder in replaced if _part(folder) == OTHER]
+            sizes = Counter(parts) + Counter(rows_per_part(self._scan(table, mixed), table) if mixed else {})
+            days = days_worth_a_folder(sizes).union(map(_part, replaced))
+        stored = self._write(table, change(self._scan(table, replaced)), True, days)
+        self._take_out(table, replaced)
         return stored
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -201,57 +150,107 @@ class Transaction:
     def clear(self, *tables: Table) -> None:
         """Let ``tables`` start again without rows."""
         for table in tables:
-            self._unlist(table, self._own.folders_of(table, None))
+            self._take_out(table, self._folders(table, None))
+
+    def remove(self, table: Table, keys: DataFrame) -> int:
+        """Remove and count the rows that match ``keys``. Only files that hold some are written anew, unshuffled."""
+        stored, adopted = self.read(table), self._scan(table, self._adopted(table))
+        located = stored.withColumn("_file", F.col("_metadata.file_path")).join(keys, keys.columns, "left_semi")
+        doomed = {_plain_path(file): count for file, count in located.groupBy("_file").count().collect()}
+        if doomed:
+            self._write(table, self._scan(table, list(doomed)).join(keys, keys.columns, "left_anti"), False, None)
+            self._changed[f"adopted.{table.name}"] = list(map(_plain_path, adopted.inputFiles()))
+            root, foreign = f"{self.warehouse.root.path}/", set(self._adopted(table))
+            self._take_out(table, [file if file in foreign else file.removeprefix(root) for file in doomed])
+        return sum(doomed.values())
 
     def counter(self, job: str, name: str) -> int:
         """One of ``job``'s counters, which start at 0."""
-        return self._own.progress.get(f"{job}.{name}", 0)
+        return (self._state | self._changed).get(f"{job}.{name}", 0)
 
     def count(self, job: str, amounts: Mapping[str, int]) -> None:
-        """Raise ``job``'s counters."""
+        """Raise ``job``'s counters. Of two transactions that raise the same one, the later fails."""
         for name, amount in amounts.items():
-            self._own.progress[f"{job}.{name}"] = self.counter(job, name) + amount
+            self._changed[f"{job}.{name}"] = self.counter(job, name) + amount
+
+    def take_ids(self, table: Table, count: int) -> int:
+        """Claim ``count`` unused values of ``table``'s first column: those that follow the number returned."""
+        if not self.counter("last_id", table.name) and self.has(table):
+            [[greatest]] = self.read(table).select(F.greatest(F.max(table.columns[0]), F.lit(0))).collect()
+            self.count("last_id", {table.name: greatest})
+        self.count("last_id", {table.name: count})
+        return self.counter("last_id", table.name) - count
+
+    def _adopted(self, table: Table) -> list[str]:
+        return (self._state | self._changed).get(f"adopted.{table.name}", [])
+
+    def _folders(self, table: Table, parts: Parts) -> list[str]:
+        """The warehouse's own folders are named from its root, and adopted ones by their full address."""
+        if parts is not None and not parts:
+            return []
 
-    def _unlist(self, table: Table, folders: list[str]) -> None:
-        for folder in folders:
-            del self._own.folders[table.name][folder]
-        # Two rewrites of a table collide on this counter, even if both found it empty. Appends do not.
-        self.count(_REWRITES, {table.name: 1})
+        def wanted(folder: str) -> bool:
+            return parts is None or _part(folder) == OTHER or _part(folder) in parts
 
-    def _adopt(self, table: Table, path: str) -> None:
-        if table.name in self._own.folders:
-            raise ValueError(f"The warehouse already has a table {table.name}.")
-        self._own.folders[table.name] = {Folder(self.spark, path).path: None}
+        root = self.warehouse.root
+        homes = filter(wanted, (f"{table.name}/{name}" for name in (root / table.name).names("part=*")))
+        stored = [f"{home}/{name}" for home in homes for name in (root / home).names("write=*")]
+        staged = [folder for folder in self._staged if folder.startswith(f"{table.name}/") and wanted(folder)]
+        return [*self._adopted(table), *(folder for folder in stored if folder not in self._replaced), *staged]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        paths = (escape_glob(self._warehouse._address(folder)) for folder in folders)
-        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
+        root = self.warehouse.root.path
+        paths = (folder if ":/" in folder else f"{root}/{self._staged.get(folder, folder)}" for folder in folders)
+        return self.spark.read.schema(table.schema).parquet(*map(escape_glob, paths), recursiveFileLookup=True)
+
+    def _write(self, table: Table, rows: DataFrame, regroup: bool, days: set[str] | None) -> DataFrame:
+        name, rows = f"write={uuid.uuid4().hex}", table.conform(rows)
+        staged = f"{self._work}/{name}"
+        target = self.warehouse.root / staged
+        if table.dated_by is None and table.bucketed_by is None:
+            (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write.parquet(target.path)
+            written = {f"{table.name}/part={OTHER}/{name}": staged}
+        else:
+            part = part_of(table)
+            if table.stray_dates:
+                days = days_worth_a_folder(rows_per_part(rows, table)) if days is None else days
+                part = F.when(part.isin(sorted(days)), part).otherwise(OTHER)
+            rows = rows.withColumn("part", part)
+            rows = rows.hint("rebalance", "part") if regroup else rows
+            rows.sortWithinPartitions("part", *table.sorted_by).write.partitionBy("part").parquet(target.path)
+            written = {f"{table.name}/{home}/{name}": f"{staged}/{home}" for home in target.names("part=*")}
+        self._staged.update(written)
+        return self._scan(table, list(written))
+
+    def _take_out(self, table: Table, paths: list[str]) -> None:
+        foreign = {path for path in paths if ":/" in path}
+        self._changed[f"adopted.{table.name}"] = [path for path in self._adopted(table) if path not in foreign]
+        self._replaced.update(path for path in paths if path not in foreign and not self._staged.pop(path, None))
+        self.count("rewrites", {table.name: 1})
 
     def _commit(self) -> None:
-        latest = self._base
-        while self._own != self._base and not self._warehouse._publish(self._applied_to(latest)):
-            overtaken, latest = latest, self._warehouse._latest()
-            if latest.version <= overtaken.version:
-                raise OSError(f"Version {overtaken.version + 1} is taken, but cannot be read.")
-
-    def _applied_to(self, latest: _Listing) -> _Listing:
-        """The next version: ``latest``, which other jobs may have written, with this job's changes."""
-        folders = dict(latest.folders)
-        for name, own in self._own.folders.items():
-            folders[name] = _rebase(self._base.folders.get(name, {}), own, latest.folders.get(name, {}))
-        progress = _rebase(self._base.progress, self._own.progress, latest.progress)
-        return _Listing(latest.version + 1, folders, progress)
-
-
-def _rebase(base: dict, own: dict, latest: dict) -> dict:
-    """``latest`` with the entries that ``own`` changed since ``base``, unless both changed the same one."""
-    ours = {key for key, _ in base.items() ^ own.items()}
-    theirs = {key for key, _ in base.items() ^ latest.items()}
-    if ours & theirs:
-        raise ConcurrentChange(f"Another job has changed {min(ours & theirs)}.")
-    return {
-        **{key: value for key, value in latest.items() if key not in ours},
-        **{key: value for key, value in own.items() if key in ours},
-    }
+        published = not (self._changed or self._staged)
+        while not published:
+            last, state = self.warehouse._settle()
+            if taken := [name for name in self._changed if state.get(name) != self._state.get(name)]:
+                raise ConcurrentChange(f"Another job has changed {min(taken)}.")
+            outgoing = [*self._replaced, *([_marker_path(last - _KEPT_MARKERS)] if last > _KEPT_MARKERS else [])]
+            moves = [(staged, folder) for folder, staged in self._staged.items()]
+            moves += [(path, f"{self._work}/replaced/{path}") for path in outgoing]
+            published = self.warehouse._publish({"number": last + 1, "state": state | self._changed, "moves": moves})
+        self.warehouse._settle()
+        self._staged = {folder: folder for folder in self._staged}
+
+
+def _marker_path(number: int) -> str:
+    return f"_commits/{number:012d}"
+
+
+def _part(folder: str) -> str:
+    return OTHER if ":/" in folder else folder.split("/")[1].removeprefix("part=")
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)

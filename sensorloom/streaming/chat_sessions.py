@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.operators.chat_history import IDLE_LIMIT, activity_stretches, session_lives
 from sensorloom.scratch import materialize
-from sensorloom.sources.warehouse import Warehouse, days_in
+from sensorloom.sources.layout import rows_per_part
+from sensorloom.sources.warehouse import Warehouse
 from sensorloom.streaming.runner import MicroBatch, Schedule, start_job
 from sensorloom.tables import CHAT_SESSIONS
 
@@ -26,7 +27,7 @@ def start_chat_sessions(
         stretches = materialize(activity_stretches(batch.rows, idle_limit))
         horizon = stretches.select(F.min("started_at") - F.lit(idle_limit)).scalar()
         recent = batch.transaction.read(CHAT_SESSIONS).filter(F.col("last_activity") >= horizon)
-        days = days_in(recent.join(stretches, "session_id", "left_semi"), CHAT_SESSIONS)
+        days = rows_per_part(recent.join(stretches, "session_id", "left_semi"), CHAT_SESSIONS)
         batch.transaction.rewrite(
             CHAT_SESSIONS, lambda lives: session_lives(lives.unionByName(stretches), idle_limit), days
         )

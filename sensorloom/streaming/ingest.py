@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorloom.operators import gateway, readings
+from sensorloom.operators import gateway, readings, retries
 from sensorloom.operators.gateway import GatewayRules
 from sensorloom.operators.keyed import counts_by
 from sensorloom.operators.live_feed import frame_records
 from sensorloom.operators.outbox import log_events
+from sensorloom.operators.retries import RetryPolicy
 from sensorloom.operators.skew import spread
+from sensorloom.plans.messages import record_attempts
 from sensorloom.scratch import cached
+from sensorloom.sources.layout import part_of
 from sensorloom.sources.topics import READINGS_TOPIC, Topics
 from sensorloom.sources.warehouse import Warehouse
-from sensorloom.streaming.reading_stats import fold_into_daily_stats
+from sensorloom.streaming.reading_stats import refresh_daily_stats
 from sensorloom.streaming.runner import MicroBatch, Schedule, start_job
-from sensorloom.tables import OPEN_WINDOWS, OUTBOX_EVENTS, QUARANTINE, SENSOR_LOGS
+from sensorloom.tables import OPEN_WINDOWS, OUTBOX_EVENTS, QUARANTINE, RETRY_QUEUE, SENSOR_LOGS, TRACED_LOGS
 
 GATEWAY = "gateway"
 READING_STORE = "reading_store"
@@ -36,16 +39,21 @@ def start_gateway(
     warehouse: Warehouse,
     rules: GatewayRules = GatewayRules(),
     schedule: Schedule = Schedule(),
+    retry: RetryPolicy = RetryPolicy(),
 ) -> StreamingQuery:
     """Forward the messages that are ours, readable and within the limits, keyed by device.
 
-    All others go to the quarantine table. ``warehouse.progress(GATEWAY)`` counts the outcomes.
+    All others go to the quarantine table. ``warehouse.progress(GATEWAY)`` counts the outcomes. What the topic
+    refuses waits in the retry queue for ``plans.messages.resend_due``.
     """
 
     def handle(batch: MicroBatch) -> None:
-        with _through_gateway(batch, rules) as (passed, outcomes):
-            topics.send(gateway.as_records(passed, READINGS_TOPIC), batch.label)
-        batch.transaction.count(GATEWAY, outcomes)
+        with _through_gateway(batch, rules) as (passed, count):
+            refused = topics.send(gateway.as_records(passed, READINGS_TOPIC), batch.label)
+            if refused is not None:
+                queued = batch.transaction.append(RETRY_QUEUE, retries.newly_queued(passed, refused, retry, batch.now))
+                record_attempts(batch.transaction, retries.first_attempts(queued))
+        batch.count({"forwarded": count})
 
     return start_job(GATEWAY, messages, warehouse, handle, schedule)
 
@@ -60,9 +68,7 @@ def start_reading_store(
     """
 
     def handle(batch: MicroBatch) -> None:
-        logs, outcomes = _store(spread(batch.rows, "message_seq"), registry(), batch)
-        feed.send(frame_records(logs), batch.label)
-        batch.transaction.count(READING_STORE, outcomes)
+        _store(spread(batch.rows, "message_seq"), registry(), feed, batch)
 
     return start_job(READING_STORE, messages, warehouse, handle, schedule)
 
@@ -73,40 +79,61 @@ def start_end_to_end(
     warehouse: Warehouse,
     rules: GatewayRules = GatewayRules(),
     schedule: Schedule = Schedule(),
+    feed: Topics | None = None,
+    job: str = END_TO_END,
 ) -> StreamingQuery:
-    """Run gateway, store and daily statistics as one job, with one commit per micro-batch.
+    """Run gateway, store and daily statistics as one job. With a ``feed``, each stored reading is announced there.
 
-    ``warehouse.progress(END_TO_END)`` counts the outcomes, which add up to the messages read.
+    ``warehouse.progress(job)`` counts the outcomes, which add up to the messages read.
     """
 
     def handle(batch: MicroBatch) -> None:
-        with _through_gateway(batch, rules) as (passed, at_gateway):
-            logs, at_store = _store(passed, registry(), batch)
-        fold_into_daily_stats(logs, batch, history=warehouse)
-        at_gateway.pop("forwarded", None)
-        batch.transaction.count(END_TO_END, {**at_gateway, **at_store})
+        with _through_gateway(batch, rules) as (passed, _):
+            logs, days = _store(passed, registry(), feed, batch)
+        refresh_daily_stats(logs, days, batch.transaction.read(SENSOR_LOGS, days), batch)
 
-    return start_job(END_TO_END, messages, warehouse, handle, schedule)
+    return start_job(job, messages, warehouse, handle, schedule)
 
 
 @contextmanager
-def _through_gateway(batch: MicroBatch, rules: GatewayRules) -> Iterator[tuple[DataFrame, dict[str, int]]]:
-    """The messages that pass and the count per outcome. The rest are quarantined."""
+def _through_gateway(batch: MicroBatch, rules: GatewayRules) -> Iterator[tuple[DataFrame, int]]:
+    """The messages that pass and their number. The rest are quarantined and counted."""
     transaction = batch.transaction
     with cached(gateway.decode_messages(batch.rows, rules.topic_filter)) as decoded:
-        limited, open_windows = gateway.find_limited(gateway.arrivals(decoded), rules, transaction.read(OPEN_WINDOWS))
+        traffic = gateway.measure_traffic(decoded)
+        limited, still_open = gateway.find_limited(decoded, traffic, rules, transaction.read(OPEN_WINDOWS))
+        if traffic.limitable:
+            transaction.replace(OPEN_WINDOWS, still_open)
         judged = gateway.with_outcome(decoded, limited)
-        transaction.replace(OPEN_WINDOWS, open_windows)
-        transaction.append(QUARANTINE, gateway.turned_away(judged))
-        yield gateway.forwarded(judged), counts_by(judged, "outcome")
+        held = counts_by(transaction.append(QUARANTINE, gateway.turned_away(judged)), "reason")
+        batch.count(held)
+        yield gateway.forwarded(judged), traffic.messages - sum(held.values())
 
 
-def _store(messages: DataFrame, devices: DataFrame, batch: MicroBatch) -> tuple[DataFrame, dict[str, int]]:
-    """The readings as stored and the count per outcome. The rest are quarantined."""
+def _store(
+    messages: DataFrame, devices: DataFrame, feed: Topics | None, batch: MicroBatch
+) -> tuple[DataFrame, dict[str, int]]:
+    """The readings as stored and their number per day. The rest are quarantined."""
     transaction = batch.transaction
     with cached(readings.check_readings(messages, devices)) as checked:
-        logs = transaction.append(SENSOR_LOGS, readings.accepted_readings(checked, batch.now), regroup=False)
-        transaction.append(QUARANTINE, readings.rejected_messages(checked))
-        outcomes = counts_by(checked, F.when(F.col("reason").isNull(), "stored").otherwise("rejected"))
+        days = dict(checked.groupBy(F.when(F.col("reason").isNull(), part_of(SENSOR_LOGS))).count().collect())
+        count, rejected = sum(days.values()), days.pop(None, 0)
+        accepted = readings.accepted_readings(checked, _reserve_log_ids(batch, count), count, batch.now)
+        logs = transaction.append(TRACED_LOGS, accepted, regroup=False, days=days)
+        if rejected:
+            transaction.append(QUARANTINE, readings.rejected_messages(checked))
     transaction.append(OUTBOX_EVENTS, log_events(logs, batch.now), regroup=False)
-    return logs, outcomes
+    if feed is not None:
+        batch.send(feed, frame_records(logs))
+    batch.count({name: amount for name, amount in (("stored", count - rejected), ("rejected", rejected)) if amount})
+    return logs, days
+
+
+def _reserve_log_ids(batch: MicroBatch, count: int) -> int:
+    """Frames leave before the batch commits, so its ids are committed first, and a repeat gets the same ones."""
+    record = f"log_ids_of_{batch.job}"
+    with batch.transaction.warehouse.transaction() as own:
+        if behind := batch.number + 1 - own.counter(record, "batches"):
+            after = own.take_ids(SENSOR_LOGS, count)
+            own.count(record, {"batches": behind, "after": after - own.counter(record, "after")})
+        return own.counter(record, "after")

@@ -1,49 +1,65 @@
 """Serving live events to viewers: as they happen, and from a buffer for those who connect later."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.operators import live_feed
-from sensorloom.operators.keyed import counts_by, newer_or_absent
 from sensorloom.scratch import materialize
+from sensorloom.sources.layout import DayRange, rows_per_part
+from sensorloom.sources.topics import Topics
 from sensorloom.sources.warehouse import Warehouse
 from sensorloom.streaming.runner import MicroBatch, Schedule, start_job
-from sensorloom.tables import DELIVERIES, EVENT_BUFFER, ROUTED_EVENTS
+from sensorloom.tables import EVENT_BUFFER, VIEWER_STINTS
 
 FANOUT = "fanout"
 
 
 def start_fanout(
-    events: DataFrame, actions: Callable[[], DataFrame], warehouse: Warehouse, schedule: Schedule = Schedule()
+    events: DataFrame, actions: DataFrame, feed: Topics, warehouse: Warehouse, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
-    """Append each event to ``deliveries`` for every connection that listens to its device at that time.
+    """Send each event to ``feed`` once for every connection that listens to its device then, keyed by connection.
 
-    ``actions`` is called for every micro-batch and gives the viewers' action log as it then stands.
-    ``warehouse.progress(FANOUT)`` counts the events that were dropped because they name no device.
+    ``actions`` is the stream of what viewers do. A micro-batch first extends the stored listening spans by its actions,
+    and reads only those that had not ended by its earliest action or event. Spark's state store remembers which
+    arrivals were routed. ``warehouse.progress(FANOUT)`` counts the events that were dropped for lack of a device.
     """
+    is_event = F.col("event_seq").isNotNull()
 
     def handle(batch: MicroBatch) -> None:
-        transaction = batch.transaction
-        unrouted = newer_or_absent(batch.rows, transaction.read(ROUTED_EVENTS), "event_seq")
-        addressed = materialize(live_feed.addressed_events(unrouted))
-        transaction.append(DELIVERIES, live_feed.deliveries(addressed, live_feed.listening_spans(actions())))
-        transaction.append(ROUTED_EVENTS, addressed)
-        fate = F.when(F.col("device_id").isNull(), "dropped_without_device").otherwise("routed")
-        transaction.count(FANOUT, counts_by(addressed, fate))
+        transaction, rows = batch.transaction, materialize(batch.rows)
+        acted, first, last, routed, arrived = rows.select(
+            F.min("acted_at"),
+            F.min("event_ts"),
+            F.max("event_ts"),
+            F.count_if(is_event & F.col("device_id").isNotNull()),
+            F.count_if(is_event),
+        ).first()
+        if acted is not None:
+            transaction.rewrite(
+                VIEWER_STINTS,
+                lambda stints: live_feed.extend_stints(stints, rows.filter(~is_event), acted),
+                DayRange(acted.date()),
+            )
+        if routed:
+            spans = transaction.read(VIEWER_STINTS, DayRange(first.date()))
+            delivered = live_feed.deliveries(rows.filter(is_event), spans, first, last)
+            batch.send(feed, live_feed.delivery_records(delivered))
+        batch.count({"routed": routed, "dropped_without_device": arrived - routed})
 
-    return start_job(FANOUT, events, warehouse, handle, schedule)
+    addressed = live_feed.addressed_events(events)
+    both = addressed.unionByName(live_feed.connection_actions(actions), allowMissingColumns=True)
+    return start_job(FANOUT, both, warehouse, handle, schedule)
 
 
 def start_event_buffer(
     events: DataFrame, warehouse: Warehouse, size: int = live_feed.BUFFER_SIZE, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
-    """Keep the ``size`` latest arrivals of each device in ``event_buffer``."""
+    """Keep the ``size`` latest arrivals of each device in ``event_buffer``, rewriting only the buckets with news."""
 
     def handle(batch: MicroBatch) -> None:
-        addressed = live_feed.addressed_events(batch.rows)
-        batch.transaction.rewrite(EVENT_BUFFER, lambda buffer: live_feed.refill_buffer(buffer, addressed, size))
+        addressed = materialize(live_feed.addressed_events(batch.rows).dropna(subset="device_id"))
+        buckets = rows_per_part(addressed, EVENT_BUFFER)
+        batch.transaction.rewrite(EVENT_BUFFER, lambda held: live_feed.refill_buffer(held, addressed, size), buckets)
 
     return start_job("event_buffer", events, warehouse, handle, schedule)

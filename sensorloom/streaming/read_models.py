@@ -1,14 +1,21 @@
-"""Consumers of the change events. Both keep a ledger of event ids that never expires."""
+"""Consumers of the change events.
+
+Spark's state store remembers every event id, without a watermark, so a micro-batch looks up only its own. The ledger
+tables are written along with an event's effect, but never read.
+"""
 
 import time
+from collections import Counter, defaultdict
 from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.operators import read_models
 from sensorloom.operators.events import (
+    ALERT_CREATED,
     DEVICE_CREATED,
     DEVICE_UPDATED,
     LOG_CREATED,
@@ -16,11 +23,14 @@ from sensorloom.operators.events import (
     ledger_entries,
     typed_events,
     unseen_events,
+    with_new_ids,
 )
 from sensorloom.scratch import materialize
-from sensorloom.sources.warehouse import DayRange, Warehouse, days_in
+from sensorloom.sources.layout import DayRange, Parts, part_of
+from sensorloom.sources.warehouse import Transaction, Warehouse
 from sensorloom.streaming.runner import MicroBatch, Schedule, start_job
 from sensorloom.tables import (
+    ALERT_VIEW,
     DAILY_STATS_VIEW,
     DEVICE_SUMMARY,
     EVENT_LEDGER,
@@ -28,10 +38,13 @@ from sensorloom.tables import (
     LOG_SUMMARY,
     PROCESSED_EVENTS,
     RECENT_HOURS,
+    SET_ASIDE_EVENTS,
     Table,
 )
 
-_FED_BY = {LOG_SUMMARY: LOG_CREATED, DAILY_STATS_VIEW: STATS_UPDATED}
+READ_MODELS = "read_models"
+
+_DATED_BY_EVENT = {LOG_SUMMARY: LOG_CREATED, DAILY_STATS_VIEW: STATS_UPDATED}
 
 
 def start_event_dedup(events: DataFrame, warehouse: Warehouse, schedule: Schedule = Schedule()) -> StreamingQuery:
@@ -39,74 +52,104 @@ def start_event_dedup(events: DataFrame, warehouse: Warehouse, schedule: Schedul
 
     def handle(batch: MicroBatch) -> None:
         started = time.monotonic()
-        transaction = batch.transaction
-        first_seen = transaction.append(FIRST_SEEN_EVENTS, unseen_events(batch.rows, transaction.read(EVENT_LEDGER)))
-        transaction.append(EVENT_LEDGER, ledger_entries(first_seen, batch.now, _millis_since(started)))
+        first_seen = batch.transaction.append(FIRST_SEEN_EVENTS, unseen_events(batch.rows))
+        batch.transaction.append(EVENT_LEDGER, ledger_entries(first_seen, batch.now, _millis_since(started)))
 
-    return start_job("event_dedup", events, warehouse, handle, schedule)
+    return start_job("event_dedup", with_new_ids(events), warehouse, handle, schedule)
 
 
 def start_read_models(
     events: DataFrame,
     warehouse: Warehouse,
-    models: Collection[Table] = (LOG_SUMMARY, DAILY_STATS_VIEW),
+    models: Collection[Table] = (LOG_SUMMARY, DAILY_STATS_VIEW, ALERT_VIEW),
     schedule: Schedule = Schedule(),
 ) -> StreamingQuery:
     """Apply each event once, in ``event_seq`` order, to the device summary and the other ``models``.
 
-    The device summary is always kept, since the others take their labels from it. Its reading columns
-    are kept along with the log summary.
+    The device summary is always kept, since the others take their labels from it. Its reading columns are kept
+    along with the log summary. A micro-batch rewrites only the buckets of the devices it has events for; the 24-hour
+    figures of all others are refreshed once per clock hour. ``warehouse.progress(READ_MODELS)`` counts the events.
     """
-    kinds = [DEVICE_CREATED, DEVICE_UPDATED, *(_FED_BY[model] for model in models)]
+    dated = {model: kind for model, kind in _DATED_BY_EVENT.items() if model in models}
 
     def handle(batch: MicroBatch) -> None:
-        started = time.monotonic()
-        transaction = batch.transaction
-        unseen = materialize(unseen_events(batch.rows, transaction.read(PROCESSED_EVENTS)))
-        typed = materialize(typed_events(unseen, kinds))
-        before = transaction.read(DEVICE_SUMMARY)
+        started, transaction = time.monotonic(), batch.transaction
+        unseen = materialize(unseen_events(batch.rows))
+        typed = materialize(typed_events(unseen, [DEVICE_CREATED, DEVICE_UPDATED, *dated.values()], keep_others=True))
+        buckets, days = _touched_parts(typed, dated)
+        if LOG_SUMMARY in models and _begins_an_hour(batch):
+            buckets = None
+        before = transaction.read(DEVICE_SUMMARY, buckets)
         changes = materialize(read_models.device_changes(typed, before))
+        count = sum(sizes.total() for sizes in days.values())
+
+        def labelled(rows: DataFrame) -> DataFrame:
+            return read_models.with_labels_on_arrival(rows, before, changes, at_most=count + 1)
 
         summary = read_models.apply_device_changes(before, changes)
         if LOG_SUMMARY in models:
-            added = _extend_log_summary(typed, before, changes, batch)
+            new_rows = read_models.new_log_rows(typed, transaction.read(LOG_SUMMARY))
+            added = transaction.append(LOG_SUMMARY, labelled(new_rows), days=days[LOG_CREATED.name])
             summary = read_models.apply_log_events(summary, read_models.counted_log_events(typed, before, changes))
-            summary = _with_recent_figures(summary, added, batch)
-        if DAILY_STATS_VIEW in models:
-            _upsert_daily_view(typed, before, changes, batch)
-        transaction.replace(DEVICE_SUMMARY, summary)
+            summary = _with_recent_figures(summary, added, buckets, batch)
+        if DAILY_STATS_VIEW in models and days[STATS_UPDATED.name]:
+            figures = labelled(read_models.daily_view_changes(typed, batch.now)).select(*DAILY_STATS_VIEW.columns)
+            transaction.rewrite(
+                DAILY_STATS_VIEW, lambda view: read_models.merge_daily_view(view, figures), days[STATS_UPDATED.name]
+            )
+        if ALERT_VIEW in models and days[ALERT_CREATED.name]:
+            _store_alerts(unseen, transaction)
+        transaction.rewrite(DEVICE_SUMMARY, lambda _: summary, buckets)
         transaction.append(PROCESSED_EVENTS, ledger_entries(unseen, batch.now, _millis_since(started)))
+        batch.count({"applied": count})
 
     needed = events.drop("aggregate_type", "service", "metadata")
-    return start_job("read_models", needed, warehouse, handle, schedule)
-
-
-def _extend_log_summary(typed: DataFrame, before: DataFrame, changes: DataFrame, batch: MicroBatch) -> DataFrame:
-    new_rows = materialize(read_models.new_log_rows(typed, batch.transaction.read(LOG_SUMMARY)))
-    return batch.transaction.append(LOG_SUMMARY, read_models.with_labels_on_arrival(new_rows, before, changes))
+    return start_job(READ_MODELS, with_new_ids(needed), warehouse, handle, schedule)
+
+
+def _touched_parts(typed: DataFrame, dated: dict) -> tuple[set[str], dict[str | None, Counter]]:
+    """The buckets of the events' devices, and per known event type the number of events for each day of its model."""
+    known = [kind.name for kind in (ALERT_CREATED, *dated.values())]
+    tally = typed.groupBy(
+        F.when(F.col("event_type").isin(known), F.col("event_type")),
+        F.when(F.col("device_id").isNotNull(), part_of(DEVICE_SUMMARY)),
+        F.coalesce(*(F.when(kind.matches, part_of(model)) for model, kind in dated.items()), F.lit("")),
+    )
+    buckets, days = set(), defaultdict(Counter)
+    for event_type, bucket, day, count in tally.count().collect():
+        buckets.add(bucket)
+        days[event_type][day] += count
+    return buckets - {None}, days
+
+
+def _begins_an_hour(batch: MicroBatch) -> bool:
+    """Note the clock hour, and tell whether all devices are due. Hourly totals start over if the clock went back."""
+    transaction = batch.transaction
+    hours_passed = (batch.now - datetime.min) // timedelta(hours=1) - transaction.counter(RECENT_HOURS.name, "hour")
+    transaction.count(RECENT_HOURS.name, {"hour": hours_passed})
+    if hours_passed < 0:
+        transaction.clear(RECENT_HOURS)
+    return hours_passed != 0 or not transaction.has(RECENT_HOURS)
 
 
-def _with_recent_figures(summary: DataFrame, added: DataFrame, batch: MicroBatch) -> DataFrame:
-    """Refresh the 24-hour figures from hourly totals, so that a micro-batch need not reread a day of logs.
+def _with_recent_figures(summary: DataFrame, added: DataFrame, buckets: Parts, batch: MicroBatch) -> DataFrame:
+    """Refresh the 24-hour figures from hourly totals, so that a micro-batch need not add up a day of logs.
 
-    The totals start over from the log summary if a sync has cleared them or the clock has gone back.
+    Where there are no totals, as after a sync, they start from the log summary.
     """
     transaction, now = batch.transaction, batch.now
     recent_logs = transaction.read(LOG_SUMMARY, DayRange((now - read_models.RECENT).date()))
-    hours_passed = (now - datetime.min) // timedelta(hours=1) - transaction.counter(RECENT_HOURS.name, "clock_hour")
-    transaction.count(RECENT_HOURS.name, {"clock_hour": hours_passed})
-    if hours_passed < 0:
-        transaction.clear(RECENT_HOURS)
     uncounted = added if transaction.has(RECENT_HOURS) else recent_logs
-    hours = transaction.rewrite(RECENT_HOURS, lambda stored: read_models.add_to_recent_hours(stored, uncounted, now))
+    hours = transaction.rewrite(
+        RECENT_HOURS, lambda stored: read_models.add_to_recent_hours(stored, uncounted, now), buckets
+    )
     return read_models.with_recent_figures(summary, hours, recent_logs, now)
 
 
-def _upsert_daily_view(typed: DataFrame, before: DataFrame, changes: DataFrame, batch: MicroBatch) -> None:
-    figures = read_models.daily_view_changes(typed, batch.now)
-    labelled = read_models.with_labels_on_arrival(figures, before, changes).select(*DAILY_STATS_VIEW.columns)
-    days = days_in(figures, DAILY_STATS_VIEW)
-    batch.transaction.rewrite(DAILY_STATS_VIEW, lambda view: read_models.merge_daily_view(view, labelled), days)
+def _store_alerts(events: DataFrame, transaction: Transaction) -> None:
+    announced = read_models.announced_alerts(events)
+    transaction.append(SET_ASIDE_EVENTS, announced.filter(F.col("reason").isNotNull()))
+    transaction.append(ALERT_VIEW, read_models.new_alert_rows(announced, transaction.read(ALERT_VIEW)))
 
 
 def _millis_since(started: float) -> int:

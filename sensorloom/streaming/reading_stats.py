@@ -1,41 +1,43 @@
 """Tables that follow the stream of stored readings.
 
-No watermark is set, because no reading is ever too late. Totals per day and window are therefore not
+No watermark is set, because no reading is ever too late. Figures per day and window are therefore not
 kept in Spark's state store, where they would pile up for ever, but in dated tables, of which a
 micro-batch touches only the days it has readings for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorloom.operators import rollup
-from sensorloom.operators.alerts import RULE_MEASURES, checked_rules, raise_alerts
-from sensorloom.operators.keyed import upsert
+from sensorloom.operators import alerts, rollup
+from sensorloom.operators.keyed import absent_from, upsert
+from sensorloom.plans.daily_rollup import upsert_statistics
 from sensorloom.scratch import materialize
-from sensorloom.sources.warehouse import Transaction, Warehouse, days_in, of_days
+from sensorloom.sources.layout import rows_per_part
+from sensorloom.sources.warehouse import Warehouse
 from sensorloom.streaming.runner import MicroBatch, Schedule, start_job
-from sensorloom.tables import (
-    ALERTS,
-    DAILY_STATS,
-    DAILY_TOTALS,
-    DEVICE_STATE,
-    MEASURES,
-    SENSOR_LOGS,
-    SLIDING_TOTALS,
-    Table,
-)
+from sensorloom.tables import ALERTS, DEVICE_STATE, OUTSIDE_READINGS, SENSOR_LOGS, SLIDING_TOTALS
 
 
 def start_daily_stats(logs: DataFrame, warehouse: Warehouse, schedule: Schedule = Schedule()) -> StreamingQuery:
-    """Keep the daily statistics equal to a rollup of all readings that the stream has brought."""
+    """Roll up anew every device-day for which the stream brings a reading.
+
+    The day's other readings come from the warehouse, whichever job stored them. Streamed readings that it does not
+    hold are kept in ``outside_readings``. A reading counts once, however often its ``log_id`` is streamed.
+    """
 
     def handle(batch: MicroBatch) -> None:
-        fold_into_daily_stats(batch.rows, batch)
+        transaction, arrived = batch.transaction, materialize(batch.rows)
+        days = rows_per_part(arrived, SENSOR_LOGS)
+        stored = OUTSIDE_READINGS.conform(transaction.read(SENSOR_LOGS, days))
+        known = stored.unionByName(transaction.read(OUTSIDE_READINGS, days))
+        transaction.append(OUTSIDE_READINGS, absent_from(arrived, known, "log_id").distinct(), days=days)
+        outside = absent_from(transaction.read(OUTSIDE_READINGS, days), stored, "log_id")
+        refresh_daily_stats(arrived, days, stored.unionByName(outside), batch)
 
-    return start_job("daily_stats", logs.select("device_id", "reading_ts", *MEASURES), warehouse, handle, schedule)
+    return start_job("daily_stats", OUTSIDE_READINGS.conform(logs), warehouse, handle, schedule)
 
 
 def start_sliding_stats(
@@ -49,7 +51,11 @@ def start_sliding_stats(
 
     def handle(batch: MicroBatch) -> None:
         arrived = materialize(rollup.sliding_totals(batch.rows, length, step))
-        _add_totals(batch.transaction, SLIDING_TOTALS, arrived, rollup.WINDOW_KEY, days_in(arrived, SLIDING_TOTALS))
+        batch.transaction.rewrite(
+            SLIDING_TOTALS,
+            lambda stored: rollup.merge_totals(stored.unionByName(arrived), rollup.WINDOW_KEY),
+            rows_per_part(arrived, SLIDING_TOTALS),
+        )
 
     climate = logs.select("device_id", "reading_ts", *rollup.CLIMATE)
     return start_job("sliding_stats", climate, warehouse, handle, schedule)
@@ -59,7 +65,9 @@ def start_device_state(logs: DataFrame, warehouse: Warehouse, schedule: Schedule
     """Keep each device's last stored reading and running count. The state is one row per device."""
 
     def handle(batch: MicroBatch) -> None:
-        batch.transaction.rewrite(DEVICE_STATE, lambda stored: upsert(stored, batch.rows, ["device_id"]))
+        changed = materialize(batch.rows)
+        buckets = rows_per_part(changed, DEVICE_STATE)
+        batch.transaction.rewrite(DEVICE_STATE, lambda stored: upsert(stored, changed, ["device_id"]), buckets)
 
     return start_job("device_state", rollup.running_state(logs), warehouse, handle, schedule, output_mode="update")
 
@@ -68,34 +76,20 @@ def start_threshold_alerts(
     logs: DataFrame, rules: DataFrame, warehouse: Warehouse, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
     """Append an alert for every reading and rule that fires. ``rules`` has the columns of ``ALERT_RULES``."""
-    fixed_rules = checked_rules(rules)
+    fixed_rules = alerts.checked_rules(rules)
 
     def handle(batch: MicroBatch) -> None:
-        batch.transaction.append(ALERTS, raise_alerts(batch.rows, fixed_rules, batch.now))
+        fired = materialize(alerts.firing_rules(batch.rows, fixed_rules))
+        if days := rows_per_part(fired, ALERTS):
+            count = sum(days.values())
+            raised = alerts.open_alerts(fired, batch.transaction.take_ids(ALERTS, count), count, batch.now)
+            batch.transaction.append(ALERTS, raised, regroup=False, days=days)
 
-    measured = logs.select("log_id", "device_id", "reading_ts", *RULE_MEASURES)
+    measured = logs.select("log_id", "device_id", "reading_ts", *alerts.RULE_MEASURES)
     return start_job("threshold_alerts", measured, warehouse, handle, schedule)
 
 
-def fold_into_daily_stats(logs: DataFrame, batch: MicroBatch, history: Warehouse | None = None) -> None:
-    """Add ``logs`` to the totals of their days, and upsert the statistics of the device-days they touch.
-
-    When a day first gets totals, they start from the readings that ``history`` has stored before ``logs``.
-    """
-    transaction = batch.transaction
-    arrived = added = materialize(rollup.daily_totals(logs))
-    days = days_in(arrived, DAILY_TOTALS)
-    if history is not None:
-        begun = {day for day in days if not transaction.has(DAILY_TOTALS, {day})}
-        added = added.unionByName(rollup.daily_totals(of_days(history.read(SENSOR_LOGS, begun), SENSOR_LOGS, begun)))
-    day_totals = _add_totals(transaction, DAILY_TOTALS, added, rollup.DAY_KEY, days)
-
-    touched = rollup.statistics_of(day_totals.join(arrived, list(rollup.DAY_KEY), "left_semi"))
-    last_id = rollup.greatest_stat_id(transaction.read(DAILY_STATS))
-    transaction.rewrite(DAILY_STATS, lambda stored: rollup.merge_statistics(stored, touched, last_id, batch.now), days)
-
-
-def _add_totals(
-    transaction: Transaction, table: Table, added: DataFrame, keys: Sequence[str], days: set[str]
-) -> DataFrame:
-    return transaction.rewrite(table, lambda stored: rollup.merge_totals(stored.unionByName(added), keys), days)
+def refresh_daily_stats(arrived: DataFrame, days: Mapping[str, int], readings: DataFrame, batch: MicroBatch) -> None:
+    """Upsert the statistics of the device-days that have ``arrived``, from all ``readings`` of those ``days``."""
+    fresh = rollup.daily_statistics(rollup.of_same_device_days(readings, arrived, sum(days.values())))
+    upsert_statistics(batch.transaction, fresh, days, batch.now)

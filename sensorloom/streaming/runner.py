@@ -1,7 +1,7 @@
 """Running a stream so that every micro-batch takes effect exactly once."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.clock import Clock, utc_now
 from sensorloom.session import complete_settings
+from sensorloom.sources.topics import Topics
 from sensorloom.sources.warehouse import ConcurrentChange, Transaction, Warehouse
+from sensorloom.tables import REFUSED_RECORDS
 
 log = logging.getLogger(__name__)
 
@@ -32,16 +34,27 @@ class Schedule:
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one micro-batch and the transaction that takes its results.
-
-    ``label`` is the same when the batch is repeated, which lets topics recognise a repeated send.
-    """
+    """The rows of one micro-batch of a job, and the transaction that takes its results."""
 
+    job: str
+    number: int
     rows: DataFrame
     transaction: Transaction
-    label: str
     now: datetime
 
+    @property
+    def label(self) -> str:
+        """The same when the batch is repeated, which lets topics recognise a repeated send."""
+        return self.transaction.warehouse.send_label(self.job, self.number)
+
+    def count(self, amounts: Mapping[str, int]) -> None:
+        self.transaction.count(self.job, amounts)
+
+    def send(self, topics: Topics, records: DataFrame) -> None:
+        """Publish ``records``, keeping any that are refused in ``refused_records``."""
+        if (refused := topics.send(records, self.label)) is not None:
+            self.transaction.append(REFUSED_RECORDS, refused)
+
 
 def start_job(
     job: str,
@@ -67,7 +80,7 @@ def start_job(
                 # A stateful operator upstream only saves its state once the batch has been read.
                 rows.write.format("noop").mode("append").save()
                 return
-            handle(MicroBatch(rows, transaction, warehouse.send_label(job, batch_id), schedule.clock()))
+            handle(MicroBatch(job, batch_id, rows, transaction, schedule.clock()))
             transaction.count(BATCHES, {job: batch_id + 1 - done})
 
     def run(rows: DataFrame, batch_id: int) -> None:

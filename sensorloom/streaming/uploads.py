@@ -1,16 +1,22 @@
 """Loading uploaded files. A job remembers the files it has done, so it can be stopped and run again."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.functions.times import at
 from sensorloom.operators import uploads
-from sensorloom.operators.keyed import counts_by
+from sensorloom.operators.keyed import counts_by, union_all
 from sensorloom.scratch import cached
-from sensorloom.sources.csv_uploads import headed_lines
+from sensorloom.sources.bulk_files import PARQUET_SUFFIXES, numbered_rows, parquet_layouts
+from sensorloom.sources.csv_uploads import headed_lines, read_lines
 from sensorloom.sources.parquet import land
 from sensorloom.sources.topics import READINGS_TOPIC, Topics
+from sensorloom.sources.uploads import Uploads, upload_name
 from sensorloom.sources.warehouse import Warehouse
 from sensorloom.streaming.runner import MicroBatch, Schedule, start_job
 from sensorloom.tables import BULK_MESSAGES, REFUSED_FILES, REFUSED_LINES
@@ -18,65 +24,100 @@ from sensorloom.tables import BULK_MESSAGES, REFUSED_FILES, REFUSED_LINES
 CSV_LOAD = "csv_load"
 BULK_PUBLISH = "bulk_publish"
 
-# A message's number becomes its log id, so each job numbers its lines far away from the broker's.
-_FIRST_SEQ = {CSV_LOAD: 2**51, BULK_PUBLISH: 2**52}
+# Each job numbers its messages far away from the broker's, so that all can share a topic and a quarantine.
+_FIRST_LINE_SEQ = 2**51
+_FIRST_BULK_SEQ = 2**52
 
 
 def start_csv_load(
-    lines: DataFrame, topics: Topics, warehouse: Warehouse, schedule: Schedule = Schedule()
+    files: Uploads, topics: Topics, warehouse: Warehouse, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
-    """Send the readings in CSV files (``stream_uploads``) to the readings topic, keyed by device.
+    """Send the readings in CSV files to the readings topic, keyed by device.
 
     Lines with an unreadable number go to ``refused_lines``, files without a ``device_id`` column to
     ``refused_files``. ``warehouse.progress(CSV_LOAD)`` has the counts.
     """
 
     def handle(batch: MicroBatch) -> None:
-        with headed_lines(batch.rows) as headed:
-            rows, seq = _admit_files(headed, uploads.names_device(), "no_device_id_column", CSV_LOAD, batch)
+        if not (paths := _paths(batch)):
+            return
+        with _data_lines(paths, uploads.names_device(), "no_device_id_column", _FIRST_LINE_SEQ, batch) as (rows, seq):
             with cached(uploads.csv_readings(rows, batch.now)) as readings:
                 is_loaded = F.col("reason").isNull()
                 record = {"topic": F.lit(READINGS_TOPIC), "seq": seq, "sent_at": at(batch.now)}
-                topics.send(readings.filter(is_loaded).withColumns(record), batch.label)
+                batch.send(topics, readings.filter(is_loaded).withColumns(record))
                 batch.transaction.append(REFUSED_LINES, readings.filter(~is_loaded))
-                outcomes = counts_by(readings, F.when(is_loaded, "published").otherwise("failed"))
-        batch.transaction.count(CSV_LOAD, outcomes)
+                batch.count(counts_by(readings, F.when(is_loaded, "published").otherwise("failed")))
 
-    return start_job(CSV_LOAD, lines, warehouse, handle, schedule)
+    return start_job(CSV_LOAD, files.stream(warehouse.root / f"_uploads/{CSV_LOAD}"), warehouse, handle, schedule)
 
 
 def start_bulk_publish(
-    lines: DataFrame,
+    files: Uploads,
     landing: str,
     warehouse: Warehouse,
     time_column: str | None = None,
     schedule: Schedule = Schedule(),
+    job: str = BULK_PUBLISH,
 ) -> StreamingQuery:
-    """Turn CSV files of any layout (``stream_uploads``) into messages in a folder that the gateway reads.
+    """Turn CSV, gzipped CSV and Parquet files of any layout into messages in a folder that the gateway reads.
 
-    Files with another suffix go to ``refused_files``. ``warehouse.progress(BULK_PUBLISH)`` counts the
-    published lines and those that failed with their file.
+    Files with another suffix, and broken Parquet files, go to ``refused_files``. ``warehouse.progress(job)`` counts
+    the published rows and the lines that failed with their file. The gateway does not rate-limit these messages.
     """
 
+    def publish(rows: DataFrame, seq: Column, label: str, batch: MicroBatch, typed: bool) -> None:
+        messages = uploads.guess_messages(rows, batch.now, time_column, send_empty=typed).withColumns(
+            {"message_seq": seq, "arrival_ts": at(batch.now), "source_file": F.col("file_name")}
+        )
+        land(BULK_MESSAGES.conform(messages), landing, label)
+
     def handle(batch: MicroBatch) -> None:
-        with headed_lines(batch.rows) as headed:
-            rows, seq = _admit_files(headed, uploads.is_csv_file(), "unsupported_suffix", BULK_PUBLISH, batch)
-            messages = uploads.guess_messages(rows, batch.now, time_column).withColumns(
-                {"message_seq": seq, "arrival_ts": at(batch.now), "source_file": F.col("file_name")}
-            )
-            land(BULK_MESSAGES.conform(messages), landing, batch.label)
-            batch.transaction.count(BULK_PUBLISH, {"published": rows.count()})
+        paths = _paths(batch)
+        tables = {path for path in paths if upload_name(path).lower().rpartition(".")[2] in PARQUET_SUFFIXES}
+        if texts := [path for path in paths if path not in tables]:
+            with _data_lines(texts, uploads.is_csv_file(), "unsupported_suffix", _FIRST_BULK_SEQ, batch) as (rows, seq):
+                publish(rows, seq, batch.label, batch, typed=False)
+                batch.count({"published": rows.count()})
+        if layouts := list(_table_rows(sorted(tables), batch)):
+            publish(union_all(*layouts), F.col("seq"), f"{batch.label}-tables", batch, typed=True)
+
+    return start_job(job, files.stream(warehouse.root / f"_uploads/{job}"), warehouse, handle, schedule)
+
 
-    return start_job(BULK_PUBLISH, lines, warehouse, handle, schedule)
+def _paths(batch: MicroBatch) -> list[str]:
+    return sorted(path for (path,) in batch.rows.collect())
 
 
-def _admit_files(
-    headed: DataFrame, is_usable: Column, reason: str, job: str, batch: MicroBatch
-) -> tuple[DataFrame, Column]:
+@contextmanager
+def _data_lines(
+    paths: list[str], is_usable: Column, reason: str, first_seq: int, batch: MicroBatch
+) -> Iterator[tuple[DataFrame, Column]]:
     """The data lines of the usable files, and an expression that numbers them. Other files are reported."""
     transaction = batch.transaction
-    refused = transaction.append(REFUSED_FILES, uploads.refused_files(headed.filter(~is_usable), reason))
-    files, failed = refused.select(F.count("*"), F.zeroifnull(F.sum("line_count"))).first()
-    seq = F.col("line_index") + (_FIRST_SEQ[job] + transaction.counter(job, "lines_read"))
-    transaction.count(job, {"lines_read": headed.count(), "refused_files": files, "failed": failed})
-    return uploads.data_lines(headed.filter(is_usable)), seq
+    with headed_lines(read_lines(batch.rows.sparkSession, paths)) as headed:
+        refused = transaction.append(REFUSED_FILES, uploads.refused_files(headed.filter(~is_usable), reason))
+        files, failed = refused.select(F.count("*"), F.zeroifnull(F.sum("line_count"))).first()
+        seq = F.col("line_index") + (first_seq + transaction.counter(batch.job, "lines_read"))
+        batch.count({"lines_read": headed.count(), "refused_files": files, "failed": failed})
+        yield uploads.data_lines(headed.filter(is_usable)), seq
+
+
+def _table_rows(paths: list[str], batch: MicroBatch) -> Iterator[DataFrame]:
+    """Per schema, the rows of the Parquet files as cells with their ``seq``. Broken files are reported."""
+    spark = batch.rows.sparkSession
+    for schema, files in parquet_layouts(spark, paths):
+        if schema is None:
+            _refuse({upload_name(path): "not_parquet" for path in files}, batch)
+            continue
+        rows, count = numbered_rows(spark, files, schema)
+        seq = F.col("row_index") + (_FIRST_BULK_SEQ + batch.transaction.counter(batch.job, "lines_read"))
+        batch.count({"lines_read": count, "published": count, "failed": 0})
+        yield rows.select("file_name", seq.alias("seq"), *uploads.as_cells(F.col("row"), schema))
+
+
+def _refuse(reasons: Mapping[str, str], batch: MicroBatch) -> None:
+    files = pa.table({"file_name": list(reasons), "reason": list(reasons.values())})
+    refused = batch.rows.sparkSession.createDataFrame(files).withColumn("line_count", F.lit(None))
+    batch.transaction.append(REFUSED_FILES, refused)
+    batch.count({"refused_files": len(reasons)})

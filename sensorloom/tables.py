@@ -4,7 +4,7 @@ All times are UTC without a zone. JSON is stored as text.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +15,17 @@ TIME = "timestamp_ntz"
 class Table:
     """A name and a schema.
 
-    A table with ``dated_by`` is stored in one folder per date of that column, so that jobs read and
-    rewrite only the days they concern. ``sorted_by`` orders each file, which lets scans skip row groups.
+    A table with ``dated_by`` is stored in one folder per date of that column, and one with ``bucketed_by`` in a folder
+    per hash bucket, so that jobs read and rewrite only the parts they concern. ``stray_dates`` says that the dates
+    come from the devices' own clocks; rare ones then share a folder. ``sorted_by`` orders each file, which lets scans
+    skip row groups.
     """
 
     name: str
     types: Mapping[str, str]
     dated_by: str | None = None
+    stray_dates: bool = False
+    bucketed_by: str | None = None
     sorted_by: tuple[str, ...] = ()
 
     @property
@@ -110,8 +114,11 @@ SENSOR_LOGS = Table(
         "created_at": TIME,
     },
     dated_by="reading_ts",
+    stray_dates=True,
     sorted_by=("device_id", "reading_ts"),
 )
+# The same files, with the number of the message that each reading came from; null for adopted readings.
+TRACED_LOGS = replace(SENSOR_LOGS, types={**SENSOR_LOGS.types, "message_seq": "bigint"})
 DAILY_STATS = Table(
     "daily_stats",
     {
@@ -124,17 +131,20 @@ DAILY_STATS = Table(
         "updated_at": TIME,
     },
     dated_by="stat_date",
+    stray_dates=True,
     sorted_by=("device_id",),
 )
-DAILY_TOTALS = Table(
-    "daily_totals",
-    {"device_id": "string", "stat_date": "date", **_total_types(*MEASURES)},
-    dated_by="stat_date",
+OUTSIDE_READINGS = Table(
+    "outside_readings",
+    {"log_id": "bigint", "device_id": "string", "reading_ts": TIME, **MEASURE_TYPES},
+    dated_by="reading_ts",
+    stray_dates=True,
 )
 SLIDING_TOTALS = Table(
     "sliding_totals",
     {"device_id": "string", "window_end": TIME, **_total_types("temperature", "humidity")},
     dated_by="window_end",
+    stray_dates=True,
 )
 DEVICE_STATE = Table(
     "device_state",
@@ -145,6 +155,7 @@ DEVICE_STATE = Table(
         **{f"last_{measure}": sql_type for measure, sql_type in MEASURE_TYPES.items()},
         "total_logs_count": "bigint",
     },
+    bucketed_by="device_id",
 )
 
 ALERTS = Table(
@@ -167,11 +178,12 @@ ALERTS = Table(
         "created_at": TIME,
     },
     dated_by="alert_ts",
+    stray_dates=True,
 )
 ALERT_RULES = Table(
     "alert_rules",
     {
-        "rule_id": "int",
+        "rule_id": "bigint",
         "alert_type": "string",
         "severity": "string",
         "measure": "string",
@@ -184,6 +196,7 @@ ANALYST_TABLES = (DEVICES, SENSOR_LOGS, DAILY_STATS, ALERTS)
 
 # Ingest.
 
+# Only a message made from a bulk file has a ``source_file``.
 SENSOR_MESSAGES = Table(
     "sensor_messages",
     {
@@ -192,6 +205,7 @@ SENSOR_MESSAGES = Table(
         "topic": "string",
         "payload": "binary",
         "processing_ms": "double",
+        "source_file": "string",
     },
 )
 OPEN_WINDOWS = Table(
@@ -215,7 +229,6 @@ BULK_MESSAGES = Table(
     "bulk_messages",
     {
         **{name: sql_type for name, sql_type in SENSOR_MESSAGES.types.items() if name != "processing_ms"},
-        "source_file": "string",
         "id_cell": "string",
         "time_text": "string",
         "number_cells": "int",
@@ -241,6 +254,7 @@ DEAD_LETTERS = Table(
     "dead_letters",
     {
         "message_seq": "bigint",
+        "arrival_ts": TIME,
         "topic": "string",
         "payload": "binary",
         "attempts": "int",
@@ -249,6 +263,7 @@ DEAD_LETTERS = Table(
     },
 )
 RETRY_QUEUE = Table("retry_queue", {**DEAD_LETTERS.types, "next_attempt_at": TIME})
+RESEND_BATCH = Table("resend_batch", RETRY_QUEUE.types)
 
 # Change events and the read models that follow them.
 
@@ -275,8 +290,14 @@ TOPIC_RECORDS = Table(
     "topic_records",
     {"topic": "string", "key": "string", "value": "string", "seq": "bigint", "sent_at": TIME},
 )
+REFUSED_RECORDS = Table("refused_records", {**TOPIC_RECORDS.types, "error_text": "string"})
 RELAY_BATCH = Table(
-    "relay_batch", {"event_id": "string", "from_outbox": "boolean", "created_at": TIME, **TOPIC_RECORDS.types}
+    "relay_batch",
+    {
+        **{name: OUTBOX_EVENTS.types[name] for name in ("event_id", "created_at", "retry_count", "last_error")},
+        "from_outbox": "boolean",
+        **TOPIC_RECORDS.types,
+    },
 )
 DOMAIN_EVENTS = Table(
     "domain_events",
@@ -323,6 +344,7 @@ DEVICE_SUMMARY = Table(
         "min_temperature_24h": "double",
         "max_temperature_24h": "double",
     },
+    bucketed_by="device_id",
 )
 LOG_SUMMARY = Table(
     "log_summary",
@@ -337,6 +359,7 @@ LOG_SUMMARY = Table(
         "created_at": TIME,
     },
     dated_by="reading_ts",
+    stray_dates=True,
     sorted_by=("device_id", "reading_ts"),
 )
 RECENT_HOURS = Table(
@@ -347,6 +370,7 @@ RECENT_HOURS = Table(
         **dict.fromkeys(("sum_temperature", "sum_humidity", "min_temperature", "max_temperature"), "double"),
         **dict.fromkeys(("count_temperature", "count_humidity"), "bigint"),
     },
+    bucketed_by="device_id",
 )
 DAILY_STATS_VIEW = Table(
     "daily_stats_view",
@@ -362,8 +386,25 @@ DAILY_STATS_VIEW = Table(
         "updated_at": TIME,
     },
     dated_by="stat_date",
+    stray_dates=True,
     sorted_by=("device_id",),
 )
+ALERT_VIEW = Table(
+    "alert_view",
+    {
+        "alert_id": "bigint",
+        "event_seq": "bigint",
+        **dict.fromkeys(("device_id", "alert_type", "severity", "alert_message"), "string"),
+        **dict.fromkeys(("threshold_value", "actual_value"), "decimal(10,2)"),
+        "alert_ts": TIME,
+        **dict.fromkeys(("acknowledged", "resolved"), "boolean"),
+    },
+    sorted_by=("alert_id",),
+)
+SET_ASIDE_EVENTS = Table(
+    "set_aside_events",
+    {"event_seq": "bigint", **dict.fromkeys(("event_id", "event_type", "event_data", "reason"), "string")},
+)
 
 # Viewers and the live feed.
 
@@ -390,13 +431,19 @@ EVENT_BUFFER = Table(
         "event_ts": TIME,
         "event_data": "string",
     },
+    bucketed_by="device_id",
 )
-DELIVERIES = Table(
-    "deliveries",
-    {"connection_id": "string", **EVENT_BUFFER.types},
-    sorted_by=("connection_id", "event_seq"),
+# Each action of a connection with the end of its stint and, for a subscribe, the span in which it gets events.
+VIEWER_STINTS = Table(
+    "viewer_stints",
+    {
+        **dict.fromkeys(("connection_id", "device_id", "action_type"), "string"),
+        "action_id": "bigint",
+        **dict.fromkeys(("acted_at", "closed_at", "since", "until"), TIME),
+    },
+    dated_by="closed_at",
+    sorted_by=("closed_at",),
 )
-ROUTED_EVENTS = Table("routed_events", {"event_seq": "bigint"})
 
 # The data assistant.
 

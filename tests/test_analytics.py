@@ -74,13 +74,13 @@ def test_rules_are_data_and_compare_strictly(spark):
     rules = alerts.checked_rules(frame(spark, ALERT_RULES, [RULE, {**RULE, "rule_id": 1023, "threshold_value": -95}]))
     huge_id = {"log_id": 2**62, "signal_strength": -99}
     readings = logs(spark, {"signal_strength": -90}, {"signal_strength": -91}, {}, huge_id)
-    raised = alerts.raise_alerts(readings, rules, NOW)
+    raised = alerts.open_alerts(alerts.firing_rules(readings, rules), 0, 3, NOW)
     assert tuples(raised, "actual_value", "threshold_value") == [(-99, -95), (-99, -90), (-91, -90)]
     assert len(set(tuples(raised.dropna(subset="alert_id"), "alert_id"))) == 3
 
 
 @pytest.mark.parametrize(
-    "flaw", [{"rule_id": 0}, {"rule_id": 1024}, {"measure": "lux"}, {"direction": ">"}, {"threshold_value": None}]
+    "flaw", [{"rule_id": 0}, {"rule_id": None}, {"measure": "lux"}, {"direction": ">"}, {"threshold_value": None}]
 )
 def test_flawed_rules_are_refused(spark, flaw):
     with pytest.raises(ValueError):
@@ -108,6 +108,9 @@ def test_only_the_first_response_counts_and_only_once(spark, warehouse):
         "SELECT created_at, replace(status, 'drop;', 'reflect(') FROM sensor_logs -- a comment",
         "WITH picked AS (SELECT * FROM sensor_logs) SELECT * FROM picked LEFT JOIN alerts USING (device_id)",
         "select log_id, log_id from sensor_logs ;\n",
+        "SELECT * FROM Sensor_Logs; -- done; really",
+        "SELECT 'ScriptTransformation', 'größe ' AS höchstwert, log_id AS độ_ẩm FROM sensor_logs",
+        "SELECT rank() OVER w FROM sensor_logs WHERE EXISTS (FROM sensor_logs) WINDOW w AS (ORDER BY log_id)",
     ],
 )
 def test_a_single_select_runs(spark, statement):
@@ -128,6 +131,16 @@ def test_a_single_select_runs(spark, statement):
         "WITH t AS (SELECT IDENTIFIER('java_' || 'method')('java.lang.System', 'gc')) SELECT * FROM t",
         f"SELECT {'1, ' * 200} try_reflect('java.lang.System', 'gc')",
         "SELECT TRANSFORM (1) USING 'true'",
+        "SELECT * FROM text.`/some/file`",
+        "SELECT * FROM devices WHERE device_id IN (SELECT session_id FROM parquet.`/data/chat_messages.parquet`)",
+        "SELECT * FROM devices, LATERAL (SELECT * FROM chat_messages)",
+        "SELECT * FROM (WITH payroll AS (SELECT 1) FROM payroll) CROSS JOIN payroll",
+        "WITH payroll AS (SELECT * FROM payroll) SELECT * FROM payroll",
+        "SELECT * FROM other.devices",
+        "SELECT * FROM IDENTIFIER('pay' || 'roll')",
+        "SELECT * FROM (VALUES (reflect('java.lang.System', 'gc')))",
+        "SELECT rank() OVER w FROM devices WINDOW w AS (ORDER BY (SELECT max(pay) FROM payroll))",
+        "SELECT rank() OVER w FROM devices WINDOW w AS (ORDER BY reflect('java.lang.System', 'gc'))",
     ],
 )
 def test_anything_else_is_refused_before_it_runs(spark, statement):

@@ -16,8 +16,8 @@ from tests.support import assert_same_rows, duck, tuples
 def run(spark, warehouse, capsys):
     def run_job(command: str, *more: str):
         main([*command.split(), *more, "--warehouse", warehouse.root.path, "--now", "2024-01-30T18:00:00"])
-        printed = capsys.readouterr().out
-        return printed if printed.startswith("+") else json.loads(printed)
+        printed = [json.loads(line) for line in capsys.readouterr().out.split("\n")[:-1]]
+        return printed[0] if len(printed) == 1 else printed
 
     return run_job
 
@@ -37,7 +37,7 @@ def test_messages_flow_through_separate_jobs_into_the_read_models(spark, run, wa
     assert warehouse.read(ALERTS).filter("alert_type = 'low_battery'").count() == low > 0
 
     run(f"publish-entities --target {bus}")
-    assert run(f"relay --target {bus}") == {"sent": outcomes["stored"]}
+    assert run(f"relay --target {bus}") == {"sent": outcomes["stored"], "given_up": 0}
     run(f"follow-read-models --source {bus}")
     run(f"follow-device-state --source {bus}")
     columns = ("device_id", "total_logs_count", "last_reading_time")
@@ -51,7 +51,7 @@ def test_uploads_of_both_kinds_end_up_as_readings(run, warehouse, data_root, tmp
     (tmp_path / "uploads" / "a.csv").write_text("device_id,temperature\n" + "DV-0000001,21.5\n" * 15)
     run(f"load-csv --folder {tmp_path}/uploads --target {bus}")
     run(f"publish-bulk --folder {tmp_path}/uploads --target {tmp_path}/landing")
-    run(f"gateway --source {tmp_path}/landing --target {bus} --device-limit 0 --global-limit 0")
+    run(f"gateway --source {tmp_path}/landing --target {bus}")
     assert run(f"store-readings --source {bus} --feed {bus} --registry {registry}") == {"stored": 30}
     assert warehouse.read(SENSOR_LOGS).filter("temperature = 21.5").select("log_id").distinct().count() == 30
 
@@ -62,7 +62,7 @@ def test_batch_jobs_run_on_adopted_tables(spark, run, data_root, tmp_path):
     assert run("rollup --today")["dates"] == ["2024-01-30"]
     assert run("rollup --day 2024-01-18 --until 2024-01-20")["date_count"] == 3
     assert "2024-01-24" in run("rollup --missing")["dates"]
-    assert run("compact --table daily_stats")["unused_folders"]
+    assert run("compact --table daily_stats")["work_area"]
     run(f"sql --output {tmp_path}/result --statement", "SELECT DISTINCT stat_date FROM daily_stats")
     assert spark.read.parquet(f"{tmp_path}/result").filter("stat_date = '2024-01-24'").count() == 1
     with pytest.raises(SystemExit):
@@ -82,13 +82,15 @@ def test_batch_jobs_run_on_adopted_tables(spark, run, data_root, tmp_path):
         "dedup-events --source @/domain_events.parquet",
         "dispatch-events",
         "end-to-end --source @/sensor_messages.parquet",
-        "fan-out --source @/domain_events.parquet",
+        "fan-out --source @/domain_events.parquet --target ~/bus",
         "follow-chat-sessions --source @/chat_messages.parquet",
         "follow-sliding-stats --source @/sensor_logs.parquet",
         "list-devices --status active",
         "log-violations",
         "merge-registry",
         "quarantine",
+        "resend --target ~/bus",
+        "serve-read-side --source @/sensor_messages.parquet --topics ~/bus --models ~/models --batch-size 100",
         "query --name fleet_overview --folder @",
         "remove-devices",
         "replay-device-events",
@@ -99,9 +101,14 @@ def test_batch_jobs_run_on_adopted_tables(spark, run, data_root, tmp_path):
         "sync-read-models",
     ],
 )
-def test_each_job_reports(run, data_root, command):
+def test_each_job_reports(run, data_root, tmp_path, command):
     run(f"adopt --folder {data_root}/sf0.001")
-    assert run(command.replace("@", f"{data_root}/sf0.001"))
+    assert run(command.replace("@", f"{data_root}/sf0.001").replace("~", str(tmp_path)))
+
+
+def test_rows_are_printed_in_full(run):
+    rows = run("sql --statement", "SELECT id, repeat('x', 500) AS text, NULL AS nothing FROM range(300) ORDER BY id")
+    assert rows == [{"id": number, "text": "x" * 500, "nothing": None} for number in range(300)]
 
 
 def test_help_names_every_job(capsys):

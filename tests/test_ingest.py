@@ -150,7 +150,7 @@ def test_gateway_forwards_whole_objects_and_keeps_windows_open_over_a_stop(spark
 
 def test_every_stored_reading_has_its_event_and_its_frame(spark, warehouse, topics, devices, tmp_path):
     full = reading('"temperature": 21.5, "status": null, "metadata": {"mqtt_topic": "old", "cal": {"n": [1, null]}}')
-    land_file(tmp_path / "landing", arrow_table(SENSOR_MESSAGES, [message(1, full, 0.25), message(2, "{}")]))
+    land_file(tmp_path / "landing", arrow_table(SENSOR_MESSAGES, [message(8, full, 0.25), message(7, "{}", 0.5)]))
     stream = ParquetSource(str(tmp_path / "landing")).stream(spark, SENSOR_MESSAGES)
     start_reading_store(stream, lambda: devices, warehouse, topics, ONCE).awaitTermination()
 

@@ -5,8 +5,10 @@ import random
 import pytest
 
 from sensorloom.operators import live_feed
-from sensorloom.tables import EVENT_BUFFER, USER_ACTIONS
-from tests.support import frame, moment, tuples
+from sensorloom.sources.parquet import ParquetSource
+from sensorloom.streaming.live_feed import start_fanout
+from sensorloom.tables import DOMAIN_EVENTS, EVENT_BUFFER, USER_ACTIONS, VIEWER_STINTS
+from tests.support import arrow_table, assert_same_rows, frame, land_file, moment, tuples
 
 
 def random_actions():
@@ -69,6 +71,18 @@ def test_deliveries(spark, request, split):
         opened, since = replay(actions, event["event_ts"])
         expected += [(event["event_seq"], name) for name in sorted(opened) if (name, event["device_id"]) in since]
 
-    spans = live_feed.listening_spans(frame(spark, USER_ACTIONS, actions + actions[::4]))
-    delivered = live_feed.deliveries(frame(spark, EVENT_BUFFER, events), spans)
+    spans = live_feed.with_spans(frame(spark, USER_ACTIONS, actions + actions[::4]))
+    delivered = live_feed.deliveries(frame(spark, EVENT_BUFFER, events), spans, times[0], times[-1])
     assert tuples(delivered, "event_seq", "connection_id") == expected
+
+
+def test_stored_spans_follow_actions_that_come_in_parts_and_late(spark, warehouse, topics, tmp_path):
+    actions = sorted(random_actions(), key=lambda action: action["acted_at"])
+    on_time = [action for place, action in enumerate(actions) if place % 10 != 5]
+    events, viewers = (
+        ParquetSource(str(tmp_path / table.name)).stream(spark, table) for table in (DOMAIN_EVENTS, USER_ACTIONS)
+    )
+    for part in (on_time[: len(on_time) // 2], on_time[len(on_time) // 2 - 3 :], actions[5::10]):
+        land_file(tmp_path / USER_ACTIONS.name, arrow_table(USER_ACTIONS, part))
+        start_fanout(events, viewers, topics, warehouse).awaitTermination()
+    assert_same_rows(warehouse.read(VIEWER_STINTS), live_feed.with_spans(frame(spark, USER_ACTIONS, actions)))

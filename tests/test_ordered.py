@@ -80,7 +80,7 @@ def test_windows_open_on_arrivals_and_not_on_the_clock(spark):
     times = [0.6, 0.9, 1.2, 1.599999, 1.6, 1.7, 2.5]
     rows = [{"sender": "a", "arrival_ts": moment(time), "message_seq": seq} for seq, time in enumerate(times)]
     arrivals = frame(spark, ARRIVALS, rows)
-    assert tuples(rate_limit.admitted(arrivals, 2, SECOND), "message_seq") == [(0,), (1,), (4,), (5,)]
+    assert tuples(rate_limit.judged(arrivals, 2, SECOND).filter("admitted"), "message_seq") == [(0,), (1,), (4,), (5,)]
     report = rate_limit.window_report(arrivals, 2, SECOND)
     assert tuples(report, "window_start", "admitted", "refused", "first_refused_seq") == [
         (moment(0.6), 2, 2, 2),
@@ -111,4 +111,5 @@ def test_windows_equal_a_loop_even_for_senders_that_never_pause(spark, either_pa
         expected.append({**row, "window_start": opened[row["sender"]]})
 
     chance.shuffle(rows)
-    assert dicts(rate_limit.with_window_start(frame(spark, ARRIVALS, rows), SECOND), "message_seq") == expected
+    windowed = rate_limit.judged(frame(spark, ARRIVALS, rows), 1, SECOND).drop("admitted")
+    assert dicts(windowed, "message_seq") == expected

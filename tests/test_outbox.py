@@ -30,7 +30,7 @@ def test_the_relay_wraps_waiting_events_in_order(spark, warehouse, topics):
             event("uncounted", retry_count=None),
         ],
     )
-    assert [relay(warehouse, topics, NOW) for _ in range(2)] == [3, 0]
+    assert [relay(warehouse, topics, NOW) for _ in range(2)] == [{"sent": n, "given_up": 0} for n in (3, 0)]
 
     records = dicts(topics.read(spark), "seq")
     first, second, undated = (json.loads(record["value"]) for record in records)

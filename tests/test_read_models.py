@@ -99,7 +99,8 @@ def test_events_are_applied_in_order(spark, warehouse, tmp_path, cuts):
         (1, None, None, None),
         (2, "first", None, 3),
     ]
-    assert_same_rows(replay_device_events(warehouse, frame(spark, DOMAIN_EVENTS, HISTORY)), summary)
+    streamed = summary.toArrow()
+    assert_same_rows(replay_device_events(warehouse, frame(spark, DOMAIN_EVENTS, HISTORY)), streamed)
 
 
 def test_the_24_hour_figures_follow_the_clock_in_both_directions(spark, warehouse, tmp_path):

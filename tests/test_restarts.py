@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from sensorloom import tables
 from sensorloom.operators import chat_history, gateway, rollup
-from sensorloom.operators.live_feed import buffered_events
+from sensorloom.operators.live_feed import buffered_events, deliveries_from_records
 from sensorloom.queries import alerts, assistant, ingest, live_feed, read_models, rollups
-from sensorloom.queries.export import NOW, ONCE
+from sensorloom.queries.export import NOW, ONCE, stream_table
 from sensorloom.sources.parquet import ParquetSource, read_table
 from sensorloom.streaming import reading_stats
 from sensorloom.streaming.chat_sessions import start_chat_sessions
@@ -82,8 +82,8 @@ def test_reading_store(spark, folder, warehouse, topics, run_with_stops):
         ["message_seq"],
         lambda stream: start_reading_store(stream, lambda: devices, warehouse, topics, ONCE),
     )
-    logs = warehouse.read(tables.SENSOR_LOGS)
-    assert_same_rows(logs.withColumnRenamed("log_id", "message_seq"), duck(folder, ingest.READING_STORE_STREAM_SQL))
+    logs = warehouse.read(tables.TRACED_LOGS)
+    assert_same_rows(logs, duck(folder, ingest.READING_STORE_STREAM_SQL))
     announced = warehouse.read(tables.OUTBOX_EVENTS).select(F.col("aggregate_id").cast("long").alias("log_id"))
     assert_same_rows(logs, announced)
     assert_same_rows(logs, topics.read(spark).select(F.col("seq").alias("log_id")))
@@ -142,6 +142,7 @@ def test_read_models(folder, warehouse, run_with_stops):
     assert_same_rows(warehouse.read(tables.DEVICE_SUMMARY), duck(folder, read_models.READ_MODEL_STREAM_SQL))
     assert_same_rows(warehouse.read(tables.LOG_SUMMARY), duck(folder, read_models.LOG_SUMMARY_STREAM_SQL))
     assert_same_rows(warehouse.read(tables.DAILY_STATS_VIEW), duck(folder, read_models.DAILY_STATS_VIEW_STREAM_SQL))
+    assert_same_rows(warehouse.read(tables.ALERT_VIEW), duck(folder, read_models.ALERT_VIEW_STREAM_SQL))
     assert_same_rows(warehouse.read(tables.PROCESSED_EVENTS), duck(folder, read_models.EVENT_DEDUP_LEDGER_SQL))
 
 
@@ -153,12 +154,12 @@ def test_event_dedup(folder, warehouse, run_with_stops):
     assert warehouse.read(tables.EVENT_LEDGER).filter("processing_time_ms >= 0").count() == len(expected)
 
 
-def test_fanout(spark, folder, warehouse, run_with_stops):
-    actions = read_table(spark, folder, tables.USER_ACTIONS)
+def test_fanout(spark, folder, warehouse, topics, run_with_stops):
+    actions = stream_table(spark, folder, tables.USER_ACTIONS)
     run_with_stops(
-        tables.DOMAIN_EVENTS, ["event_seq"], lambda events: start_fanout(events, lambda: actions, warehouse), overlap=50
+        tables.DOMAIN_EVENTS, ["event_seq"], lambda events: start_fanout(events, actions, topics, warehouse), overlap=50
     )
-    assert_same_rows(warehouse.read(tables.DELIVERIES), duck(folder, live_feed.LIVE_FANOUT_STREAM_SQL))
+    assert_same_rows(deliveries_from_records(topics.read(spark)), duck(folder, live_feed.LIVE_FANOUT_STREAM_SQL))
     nameless = "SELECT DISTINCT event_seq FROM domain_events WHERE coalesce(event_data ->> 'device_id', '') = ''"
     assert warehouse.progress(FANOUT)["dropped_without_device"] == len(duck(folder, nameless))
 

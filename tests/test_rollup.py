@@ -6,6 +6,7 @@ import pytest
 from sensorloom.operators.rollup import daily_statistics, drift_audit
 from sensorloom.plans import daily_rollup
 from sensorloom.queries.export import NOW
+from sensorloom.scratch import materialize
 from sensorloom.tables import DAILY_STATS, SENSOR_LOGS
 from tests.support import Stopped, assert_same_rows, dicts, frame, stop_at_commit, store, tuples
 
@@ -49,7 +50,7 @@ def test_the_nightly_run_upserts_yesterday_and_can_be_stopped_and_repeated(wareh
     assert_same_rows(warehouse.read(DAILY_STATS), before)
 
     assert daily_rollup.roll_up_day(warehouse, NOW) == ["2024-01-29"]
-    once = warehouse.read(DAILY_STATS)
+    once = materialize(warehouse.read(DAILY_STATS))
     *kept, added = tuples(once, "stat_id", "device_id", "avg_temperature", "avg_humidity", "created_at", "updated_at")
     assert kept == [
         (1, "a", 1, None, EARLIER, NOW),

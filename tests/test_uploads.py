@@ -3,22 +3,20 @@
 import gzip
 import json
 import os
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sensorloom.operators.uploads import guess_messages, table_as_cells
-from sensorloom.plans.bulk_publish import publish_folder
 from sensorloom.queries.export import NOW, ONCE
 from sensorloom.sources.bulk_files import read_bulk_folder, unsupported_files
-from sensorloom.sources.csv_uploads import stream_uploads
 from sensorloom.sources.parquet import ParquetSource
+from sensorloom.sources.uploads import Uploads
 from sensorloom.streaming.uploads import BULK_PUBLISH, CSV_LOAD, start_bulk_publish, start_csv_load
 from sensorloom.tables import BULK_MESSAGES, REFUSED_FILES, REFUSED_LINES
-from tests.support import T0, Stopped, dicts, frame, session_settings, stop_at_commit, tuples
+from tests.support import T0, dicts, session_settings, stop_at_commit, tuples
 
 
 @pytest.fixture
@@ -37,7 +35,7 @@ def test_each_file_is_read_by_its_own_header(spark, warehouse, topics, folder):
     write(folder, "a + b%20.txt", header, *lines)
     write(folder, "windows.CSV", "\ufeffdevice_id,timestamp", "d5,", "d5,", ending="\r\n")
     write(folder, "nameless.csv", "Device_Id,temperature", "d6,1")
-    start_csv_load(stream_uploads(spark, folder), topics, warehouse, ONCE).awaitTermination()
+    start_csv_load(Uploads(folder), topics, warehouse, ONCE).awaitTermination()
 
     records = dicts(topics.read(spark), "seq")
     fields = ("source_file", "device_id", "timestamp", "temperature", "signal_strength", "status")
@@ -59,7 +57,7 @@ def test_id_and_time_columns_are_guessed(spark, warehouse, folder, tmp_path):
     write(folder, "c.csv", 'device_id,Date,stamp,"[""]"', "d,x,y,-1e999")
     write(folder, "d.xlsx", "device_id", "d")
     landing = str(tmp_path / "landing")
-    start_bulk_publish(stream_uploads(spark, folder), landing, warehouse, "stamp", ONCE).awaitTermination()
+    start_bulk_publish(Uploads(folder), landing, warehouse, "stamp", ONCE).awaitTermination()
 
     messages = dicts(ParquetSource(landing).read(spark, BULK_MESSAGES), "message_seq")
     invented = messages[2]["topic"].removeprefix("iot/sensors/")
@@ -78,7 +76,7 @@ def test_split_files_of_any_age_are_published_once_across_stops(spark, warehouse
     landing = str(tmp_path / "landing")
 
     def publish():
-        start_bulk_publish(stream_uploads(spark, folder, files_per_batch=1), landing, warehouse).awaitTermination()
+        start_bulk_publish(Uploads(folder, files_per_batch=1), landing, warehouse).awaitTermination()
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         for number, committed in enumerate((False, True)):
@@ -92,22 +90,54 @@ def test_split_files_of_any_age_are_published_once_across_stops(spark, warehouse
     assert list(dict(numbered).values()) == [cell for _, cell in numbered] == list(map(str, range(2000)))
 
 
-def test_any_table_can_become_messages(spark):
-    table = frame(spark, "device int, `read.time` timestamp_ntz, v double", [{"device": 7, "read.time": T0}])
-    [message] = dicts(guess_messages(table_as_cells(table), NOW))
-    time = T0.isoformat()
-    assert json.loads(message["payload"]) == {"device_id": "7", "timestamp": time, "device": 7, "read.time": time}
+def test_parquet_files_are_published_once_by_their_own_schemas_across_stops(spark, warehouse, folder, tmp_path):
+    landing = str(tmp_path / "landing")
 
+    def publish():
+        start_bulk_publish(Uploads(folder, files_per_batch=2), landing, warehouse, schedule=ONCE).awaitTermination()
 
-def test_a_folder_of_mixed_files_is_published_once(spark, warehouse, folder, tmp_path):
-    pq.write_table(pa.table({"device": ["a", "a"], "date": ["2", "2"]}), folder / "one.pq")
+    pq.write_table(pa.table({"device": [7, 7], "read.time": [T0, T0], "v": [None, 2**60]}), folder / "one [1].PQ")
     (folder / "two.csv.gz").write_bytes(gzip.compress(b"device,date\nb,1\n"))
-    landing = str(tmp_path / "landing")
-    with stop_at_commit(after=True), pytest.raises(Stopped):
-        publish_folder(warehouse, folder, landing, NOW)
-    assert [publish_folder(warehouse, folder, landing, NOW) for _ in range(2)] == [3, 3]
-    topics = dict(tuples(ParquetSource(landing).read(spark, BULK_MESSAGES), "message_seq", "topic"))
-    assert list(topics.values()) == ["iot/sensors/b", "iot/sensors/a", "iot/sensors/a"]
+    with stop_at_commit(), pytest.raises(StreamingQueryException):
+        publish()
+    zoned = T0.replace(microsecond=500, tzinfo=UTC)
+    pq.write_table(pa.table({"device_id": ["c"], "timestamp": [zoned], "v": [""]}), folder / "_three.parquet")
+    write(folder, "broken.parquet", "not what its name says")
+    with stop_at_commit(after=True), pytest.raises(StreamingQueryException):
+        publish()
+    for _ in range(2):
+        publish()
+
+    messages = dicts(ParquetSource(landing).read(spark, BULK_MESSAGES), "source_file", "message_seq")
+    time = "2024-01-30 12:00:00"
+    seven = {"device_id": "7", "timestamp": time, "device": 7, "read.time": time}
+    assert [(message["source_file"], json.loads(message["payload"])) for message in messages] == [
+        ("_three.parquet", {"device_id": "c", "timestamp": f"{time}.000500", "v": ""}),
+        ("one [1].PQ", seven),
+        ("one [1].PQ", {**seven, "v": 2**60}),
+        ("two.csv.gz", {"device_id": "b", "timestamp": "1", "device": "b", "date": 1}),
+    ]
+    assert len({message["message_seq"] for message in messages}) == warehouse.progress(BULK_PUBLISH)["published"] == 4
+    assert tuples(warehouse.read(REFUSED_FILES), "file_name", "reason") == [("broken.parquet", "not_parquet")]
+
+
+def test_files_with_hidden_names_are_loaded_or_reported(spark, warehouse, topics, folder):
+    (folder / "_late").mkdir()
+    for name in ("_c.csv", ".d.csv", "_late/e.csv", "_SUCCESS", "._c.csv._COPYING_"):
+        write(folder, name, "device_id", name)
+    write(folder, "_notes.txt", "remarks", "none")
+    for _ in range(2):
+        start_csv_load(Uploads(folder), topics, warehouse, ONCE).awaitTermination()
+    loaded = [(".d.csv",), ("_c.csv",), ("_late/e.csv",)]
+    assert tuples(topics.read(spark), "key") == tuples(read_bulk_folder(spark, folder), "device_id") == loaded
+    assert tuples(warehouse.read(REFUSED_FILES), "file_name") == [("_notes.txt",)]
+    assert tuples(unsupported_files(spark, folder), "path") == [(f"file:{folder}/_notes.txt",)]
+
+
+def test_a_column_without_values_has_no_say_in_its_type(spark, folder):
+    write(folder, "a.csv", "id,temperature,note", "1,,")
+    write(folder, "b.csv", "temperature,id", "1.5,2")
+    assert tuples(read_bulk_folder(spark, folder), "id", "temperature", "note") == [(1, None, None), (2, 1.5, None)]
 
 
 def test_the_suffix_decides_the_format_and_csv_types_are_inferred(spark, folder):

@@ -1,17 +1,19 @@
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, date
+from datetime import UTC, date, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sensorloom import scratch
 from sensorloom.operators.keyed import upsert, with_fresh_ids
+from sensorloom.sources.layout import MAX_SPARSE_DAYS, DayRange, rows_per_part
 from sensorloom.sources.topics import FolderTopics, KafkaTopics, from_kafka, open_topics, to_kafka
-from sensorloom.sources.warehouse import ConcurrentChange, DayRange, Warehouse
+from sensorloom.sources.warehouse import ConcurrentChange, Warehouse
 from sensorloom.tables import TOPIC_RECORDS, Table
 from tests.support import T0, Stopped, arrow_table, dicts, frame, land_file, stop_at_commit, store, tuples
 
-DATED = Table("dated", {"id": "int", "on_date": "date"}, dated_by="on_date")
+DATED = Table("dated", {"id": "int", "on_date": "date"}, dated_by="on_date", stray_dates=True)
 PLAIN = Table("plain", {"id": "int"})
 THREE_DAYS = [{"id": day, "on_date": date(2024, 1, day)} for day in (1, 2, 3)]
 
@@ -35,10 +37,65 @@ def test_a_rewrite_touches_only_its_days_and_may_empty_them(warehouse):
     with warehouse.transaction() as transaction:
         transaction.rewrite(DATED, lambda rows: rows.filter("id != 2"), {"2024-01-02"})
     assert ids(warehouse.read(DATED)) == [1, 3, 4]
-    assert ids(warehouse.read(DATED, DayRange(date(2024, 1, 2), date(2024, 1, 3)))) == [3]
+    # The undated row lies in the shared part, which is read with any day.
+    assert ids(warehouse.read(DATED, DayRange(date(2024, 1, 2), date(2024, 1, 3)))) == [3, 4]
     [dropped] = before - set(warehouse.read(DATED).inputFiles())
-    [unused] = warehouse.unused_folders(DATED)
-    assert "day=2024-01-02" in dropped and unused.endswith("day=2024-01-02")
+    assert "part=2024-01-02" in dropped
+    assert list(warehouse.work_area.names("*/replaced/dated/*")) == ["part=2024-01-02"]
+
+
+def test_a_job_stopped_after_its_marker_is_finished_by_the_next_reader(spark, warehouse):
+    store(warehouse, DATED, THREE_DAYS)
+    with stop_at_commit(after=True), pytest.raises(Stopped), warehouse.transaction() as transaction:
+        transaction.append(PLAIN, spark.range(2))
+        transaction.rewrite(DATED, lambda rows: rows.filter("id > 1"))
+    assert (ids(warehouse.read(DATED)), ids(warehouse.read(PLAIN))) == ([2, 3], [0, 1])
+
+
+def test_stray_dates_share_a_folder_and_are_still_found(spark, warehouse):
+    strays = [{"id": number, "on_date": date(1970, 1, 1) + timedelta(days=number)} for number in range(600)]
+    store(warehouse, DATED, strays)
+    assert len(list((warehouse.root / DATED.name).names())) == MAX_SPARSE_DAYS + 1
+    with warehouse.transaction() as transaction:
+        days = rows_per_part(frame(spark, DATED, strays[:1]), DATED)
+        transaction.rewrite(DATED, lambda rows: rows.filter("id > 0"), days)
+    assert ids(warehouse.read(DATED)) == list(range(1, 600))
+    assert 1 in ids(warehouse.read(DATED, {"1970-01-02"}))
+
+
+def test_a_commit_does_not_grow_with_the_history(spark, warehouse, tmp_path):
+    for number in range(200):
+        with warehouse.transaction() as transaction:
+            transaction.count("job", {"batches": 1})
+            if number % 33 == 1:
+                transaction.append(PLAIN, spark.range(1))
+    markers = sorted((tmp_path / "warehouse" / "_commits").glob("*/commit.json"))
+    assert len(markers) < 70 and markers[-1].read_text().count("plain/") == 1
+    assert (warehouse.progress("job"), warehouse.read(PLAIN).count()) == ({"batches": 200}, 7)
+
+
+def test_plain_spark_reads_and_follows_committed_rows_only(spark, warehouse, tmp_path):
+    folder, copy = str(tmp_path / "warehouse" / DATED.name), str(tmp_path / "copy")
+    for _ in range(2):
+        store(warehouse, DATED, THREE_DAYS)
+        with stop_at_commit(), pytest.raises(Stopped):
+            store(warehouse, DATED, THREE_DAYS)
+        follower = spark.readStream.schema(DATED.schema).parquet(folder, recursiveFileLookup=True).writeStream
+        follower.trigger(availableNow=True).start(copy, checkpointLocation=f"{copy}-progress").awaitTermination()
+    assert ids(spark.read.parquet(copy)) == ids(spark.read.parquet(folder)) == [1, 1, 2, 2, 3, 3]
+
+
+def test_removing_rows_leaves_the_files_without_any(spark, warehouse, tmp_path):
+    for rows in (THREE_DAYS[:2], THREE_DAYS[2:]):
+        land_file(tmp_path / "ex port%", arrow_table(DATED, rows))
+    warehouse.adopt({DATED: str(tmp_path / "ex port%")})
+    store(warehouse, DATED, THREE_DAYS)
+    before = set(warehouse.read(DATED).inputFiles())
+    with warehouse.transaction() as transaction:
+        assert transaction.remove(DATED, frame(spark, PLAIN, [{"id": 2}])) == 2
+    assert ids(warehouse.read(DATED)) == [1, 1, 3, 3]
+    assert len(before & set(warehouse.read(DATED).inputFiles())) == 3
+    assert len(list((tmp_path / "ex port%").iterdir())) == 2
 
 
 def test_adopted_files_are_never_changed(spark, warehouse, tmp_path):
@@ -110,8 +167,8 @@ def test_upsert_overwrites_keeps_and_adds(spark):
 
 
 def test_fresh_ids_are_unique_and_ignore_partitioning(spark):
-    one, many = (with_fresh_ids(spark.range(0, 50_000, 1, parts), ["id"], "new", F.lit(2**40)) for parts in (1, 7))
-    assert tuple(one.select(F.count_distinct("new"), F.min("new") > 2**40).first()) == (50_000, True)
+    one, many = (with_fresh_ids(spark.range(0, 250_000, 1, parts), ["id"], "new", 2**40, 250_000) for parts in (1, 7))
+    assert tuple(one.select(F.count_distinct("new"), F.min("new") > 2**40).first()) == (250_000, True)
     assert one.exceptAll(many).isEmpty()
 
 
@@ -149,6 +206,8 @@ def test_kafka_rows_keep_the_order_of_a_key_in_both_directions(spark):
     ]
     incoming = from_kafka(frame(spark, schema, logged))
     assert tuples(incoming, "seq", "key", "value", "sent_at") == [(seq, "é", "{}", T0) for seq in (0, 1, 4096)]
+    with pytest.raises(PySparkException, match="max_partitions"):
+        from_kafka(frame(spark, schema, logged), max_partitions=1).collect()
 
 
 def test_topic_addresses():
