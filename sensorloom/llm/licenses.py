@@ -41,7 +41,8 @@ def find_licenses(
             dice = 2 * F.size(F.array_intersect(own, template.bigrams)) / (F.size(own) + F.size(template.bigrams))
             return F.struct(dice.alias("dice"), template.license.alias("license"))
 
-        in_reach = F.filter(catalogue, lambda other: F.size(other.bigrams).between(F.size(own) * ratio, F.size(own) / ratio))
+        smallest, largest = F.size(own) * ratio, F.size(own) / ratio
+        in_reach = F.filter(catalogue, lambda template: F.size(template.bigrams).between(smallest, largest))
         matches = F.filter(F.transform(in_reach, scored), lambda match: match.dice >= threshold)
         return F.when(F.arrays_overlap(own, anchor_list), _best(matches))
 

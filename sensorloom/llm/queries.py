@@ -95,7 +95,7 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 ARCHIVE_ROUND_TRIP_SQL = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 firsts AS (
-    SELECT *, CASE WHEN strlen(payload) >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload), page_id) END AS first
+    SELECT *, if(strlen(payload) < 100, NULL, nullif(min(page_id) OVER (PARTITION BY payload), page_id)) AS first
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,

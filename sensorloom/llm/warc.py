@@ -101,7 +101,7 @@ def resolve_revisits(captures: DataFrame, columns: Sequence[str] = ("payload",))
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = captures.filter((F.col("record_type") == "response") & F.col("fault").isNull())
-    originals = responses.select(F.col("record_id").alias("refers_to"), F.struct("page_id", *columns).alias("_original"))
+    originals = responses.select("record_id", F.struct("page_id", *columns)).toDF("refers_to", "_original")
     revisits = captures.filter(is_revisit).join(originals.distinct(), "refers_to", "left")
     original = F.col("_original")
     resolved = revisits.withColumns(

@@ -27,7 +27,8 @@ def likenesses(spark, pairs, size):
 
 def test_likeness_is_exact_for_small_phrase_sets_and_close_for_large_ones(spark):
     text = prose(1, 600)
-    pairs = [(text, text), (text, text[:2400] + prose(2, 150)), (text, prose(3, 600)), (text, "ÄÖ😀" * 99), ("aab", "ab")]
+    pairs = [(text, other) for other in (text, text[:2400] + prose(2, 150), prose(3, 600), "ÄÖ😀" * 99)]
+    pairs.append(("aab", "ab"))
     expected = [phrase_similarity(*pair) for pair in pairs]
     assert likenesses(spark, pairs, 10_000) == pytest.approx(expected)
     assert likenesses(spark, pairs, 128) == pytest.approx(expected, abs=0.12)
@@ -35,7 +36,8 @@ def test_likeness_is_exact_for_small_phrase_sets_and_close_for_large_ones(spark)
 
 def test_null_is_empty_and_the_end_of_a_long_text_counts(spark):
     long_text = prose(1, 100_000)
-    empty, one_empty, extended = likenesses(spark, [(None, ""), ("", "a"), (long_text, long_text + long_text.upper())], 128)
+    pairs = [(None, ""), ("", "a"), (long_text, long_text + long_text.upper())]
+    empty, one_empty, extended = likenesses(spark, pairs, 128)
     assert (empty, one_empty) == (1.0, 0.0) and 0.3 < extended < 0.7
 
 

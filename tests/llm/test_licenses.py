@@ -28,7 +28,8 @@ def test_pruning_loses_no_match_against_comparing_with_every_template(spark, thr
 
     texts = [garbled(text) for _, text in TEMPLATES for _ in range(4)]
     known = [(name, bigrams(text)) for name, text in TEMPLATES]
-    for own, row in zip(map(bigrams, texts), dicts(find_licenses(documents(spark, texts), threshold=threshold), "doc_id")):
+    found = dicts(find_licenses(documents(spark, texts), threshold=threshold), "doc_id")
+    for own, row in zip(map(bigrams, texts), found, strict=True):
         loss, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in known)
         assert (row["license"], row["dice"]) == ((name, -loss) if -loss >= threshold else (None, None))
 

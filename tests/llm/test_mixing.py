@@ -24,7 +24,8 @@ def test_the_exponent_is_lowered_just_enough_for_the_target_entropy(spark):
     found = weights(spark, Recipe(target_entropy=0.8))
     powers = {source: total ** found["web"]["exponent"] for source, total in TOTALS.items()}
     assert evenness(found) == pytest.approx(0.8)
-    assert all(found[source]["weight"] == pytest.approx(power / sum(powers.values())) for source, power in powers.items())
+    for source, power in powers.items():
+        assert found[source]["weight"] == pytest.approx(power / sum(powers.values()))
     assert weights(spark, Recipe(target_entropy=0.1))["web"]["exponent"] == 1
     assert weights(spark, Recipe(target_entropy=1), {"only": 5})["only"]["weight"] == 1
 

@@ -31,7 +31,8 @@ def listed(result):
 
 def test_stored_embeddings_reach_the_recall_with_exact_scores(spark, data_root):
     folder = data_root / "sf0.1"
-    truth = brute_force([row["embedding"] for row in dicts(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id")])
+    stored = dicts(queries.read_corpus_table(spark, folder, "embeddings"), "vec_id")
+    truth = brute_force([row["embedding"] for row in stored])
     found = listed(queries.embedding_neighbours(spark, folder))
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     hits = {(query, other, score) for query, _, other, score in found} & {(q, o, score) for q, _, o, score in truth}

@@ -8,7 +8,8 @@ from sensorloom.llm import queries
 from sensorloom.llm.warc import Layout, read_archives, resolve_revisits, write_archives
 from tests.support import assert_same_rows, dicts, duck, frame, tuples
 
-CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n5;note=1\r\nHello\r\nA\r\n,\r\n0\r\n you\r\n0\r\nX: y\r\n\r\n"
+HEAD = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+CHUNKED = HEAD + b"5;note=1\r\nHello\r\nA\r\n,\r\n0\r\n you\r\n0\r\nX: y\r\n\r\n"
 
 
 def pages(spark, rows, payload_type="string"):
@@ -68,8 +69,9 @@ def test_foreign_segments_are_reassembled_in_any_order_and_damage_is_named(spark
     whole, gap, clash = (segments(name, CHUNKED, 8) for name in ("whole", "gap", "clash"))
     records = [*whole, whole[3], *gap[:4], *gap[5:], *clash, segments("clash", CHUNKED.upper(), 8)[3]]
     records += [*segments("headless", CHUNKED, 30)[1:], *segments("endless", CHUNKED, 30)[:-1]]
-    records += [*segments("length", CHUNKED, 30, total=5), response("cut", CHUNKED[:-20]), response("bare", b"HTTP/1.1")]
-    records += [response("plain", b"HTTP/1.0 200 OK\n\n5\r\n"), record(b"", "WARC-Type: revisit", "WARC-Record-ID: lost")]
+    records += [*segments("length", CHUNKED, 30, total=5), response("cut", CHUNKED[:-20])]
+    records += [response("bare", b"HTTP/1.1"), response("plain", b"HTTP/1.0 200 OK\n\n5\r\n")]
+    records += [record(b"", "WARC-Type: revisit", "WARC-Record-ID: lost")]
     random.Random(0).shuffle(records)
     (tmp_path / "a.warc").write_bytes(b"".join(records[::2]) + response("tail", CHUNKED)[:-30])
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(records[1::2])))
