@@ -1,6 +1,6 @@
 """Byte-level byte-pair encoding in Spark's higher-order functions, and decoding. No text is shuffled.
 
-Spark searches a map entry by entry, so the large maps here are arrays of small ones, chosen by a hash of the key.
+Spark searches a map entry by entry, so the large tables here are arrays of small slots, chosen by a hash of the key.
 """
 
 import base64
@@ -25,6 +25,7 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 DICTIONARY_WORDS = 2**19
 
 _SHORT_WORD_BYTES = 32
+_WORDS_PER_SLOT = 4
 _NO_TOKEN = -1
 
 
@@ -76,16 +77,18 @@ def encode(
     sent to every task as a dictionary. Any other word is merged where it stands, by the same fold, so the size of
     the dictionary changes only the speed. Letters and digits are those of the JVM's Unicode version.
     """
-    slots = _power_of_two(dictionary_words // 2)
+    slots = _power_of_two(dictionary_words // _WORDS_PER_SLOT)
     words = F.regexp_extract_all(whole_text(text), F.lit(vocabulary.pattern), 0)
     merged = _Merger(vocabulary)
 
     def text_ids(dictionary: Column) -> Column:
-        per_word = F.transform(words, lambda word: F.coalesce(dictionary[_slot(word, slots)][word], merged(word)))
-        return F.flatten(per_word)
+        def word_ids(word: Column) -> Column:
+            return F.coalesce(let(dictionary[_slot(word, slots)], partial(_stored_ids, word)), merged(word))
+
+        return F.flatten(F.transform(words, word_ids))
 
     frequent = _frequent_words(docs.select(F.explode(words).alias("word")), dictionary_words)
-    dictionary = _as_one_value(frequent.select("word", merged(F.col("word")).alias("ids")), slots)
+    dictionary = _as_one_value(frequent.withColumn("ids", merged(F.col("word"))), slots)
     # A lambda may not hold a subquery, but it may use a column, which the optimizer then inlines.
     name = f"_{uuid.uuid4().hex}"
     return docs.withColumn(name, dictionary.scalar()).withColumn("token_ids", let(F.col(name), text_ids)).drop(name)
@@ -216,9 +219,33 @@ def _slot(word: Column, slots: int) -> Column:
 
 
 def _as_one_value(entries: DataFrame, slots: int) -> DataFrame:
-    """An array that holds, for each slot, the map from ``word`` to ``ids``."""
-    placed = entries.select(_slot(F.col("word"), slots).alias("id"), F.struct("word", "ids").alias("entry"))
+    """An array that holds, for each slot, its most frequent ``word`` with its ``ids``, and the ``others`` as one text.
+
+    A map per slot would take twice the memory. The text is cut by the bytes FF and FE, which UTF-8 never uses.
+    """
+    placed = entries.select(_slot(F.col("word"), slots).alias("id"), F.struct("count", "word", "ids").alias("entry"))
     every_slot = placed.unionByName(entries.sparkSession.range(slots), allowMissingColumns=True)
-    maps = every_slot.groupBy("id").agg(F.map_from_entries(F.collect_list("entry")).alias("entries"))
-    in_order = F.array_sort(F.collect_list(F.struct("id", "entries")), lambda a, b: (a.id - b.id).cast("int"))
-    return maps.select(in_order["entries"])
+    ranked = every_slot.groupBy("id").agg(F.sort_array(F.collect_list("entry"), asc=False).alias("entries"))
+
+    def written(entry: Column, place: Column) -> Column:
+        return F.when(place > 0, F.concat(_heading(entry.word), F.array_join(entry.ids.cast("array<string>"), ",")))
+
+    first, others = F.get("entries", 0), F.array_join(F.transform("entries", written), "")
+    slot = F.struct(first.word.alias("word"), first.ids.alias("ids"), others.alias("others")).alias("slot")
+    return ranked.select(F.sort_array(F.collect_list(F.struct("id", slot)))["slot"])
+
+
+def _stored_ids(word: Column, slot: Column) -> Column:
+    """The ids that a slot of the dictionary holds for ``word``, or null."""
+    listed = F.call_function("substring_index", slot.others, _heading(word), F.lit(-1))
+    own = F.call_function("substring_index", listed, _raw_byte("FF"), F.lit(1))
+    among_others = let(own, lambda ids: F.when(ids != "", F.split(ids, ",").cast("array<int>")))
+    return F.when(slot.word == word, slot.ids).otherwise(among_others)
+
+
+def _heading(word: Column) -> Column:
+    return F.concat(_raw_byte("FF"), word, _raw_byte("FE"))
+
+
+def _raw_byte(digits: str) -> Column:
+    return F.unhex(F.lit(digits)).cast("string")
