@@ -79,19 +79,20 @@ def encode(
     """
     slots = _power_of_two(dictionary_words // _WORDS_PER_SLOT)
     words = F.regexp_extract_all(whole_text(text), F.lit(vocabulary.pattern), 0)
-    merged = _Merger(vocabulary)
+    merger = _Merger(vocabulary)
+    # As a one-row table, the megabytes of the literal stay out of every plan text that Spark prints and keeps.
+    rank_map = docs.sparkSession.sql("VALUES (0)").select(merger.rank_map)
 
-    def text_ids(dictionary: Column) -> Column:
+    def text_ids(ranks: Column, dictionary: Column) -> Column:
         def word_ids(word: Column) -> Column:
-            return F.coalesce(let(dictionary[_slot(word, slots)], partial(_stored_ids, word)), merged(word))
+            stored = let(dictionary[_slot(word, slots)], partial(_stored_ids, word))
+            return F.coalesce(stored, merger.ids(word, ranks))
 
         return F.flatten(F.transform(words, word_ids))
 
     frequent = _frequent_words(docs.select(F.explode(words).alias("word")), dictionary_words)
-    dictionary = _as_one_value(frequent.withColumn("ids", merged(F.col("word"))), slots)
-    # A lambda may not hold a subquery, but it may use a column, which the optimizer then inlines.
-    name = f"_{uuid.uuid4().hex}"
-    return docs.withColumn(name, dictionary.scalar()).withColumn("token_ids", let(F.col(name), text_ids)).drop(name)
+    dictionary = _as_one_value(_with_lookup(frequent, "ids", partial(merger.ids, F.col("word")), rank_map), slots)
+    return _with_lookup(docs, "token_ids", text_ids, rank_map, dictionary)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -132,22 +133,23 @@ class _Merger:
         slots = [{} for _ in range(self._mask + 1)]
         for (left, right), rank in vocabulary.merges.items():
             slots[(left << 7 ^ right) & self._mask][left] = rank << 32
-        self._ranks = constant([slot or None for slot in slots], "array<map<string,long>>").cast("array<map<int,long>>")
+        with_text_keys = constant([slot or None for slot in slots], "array<map<string,long>>")
+        self.rank_map = with_text_keys.cast("array<map<int,long>>")
         self._byte_ids = constant([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<int>")
 
-    def __call__(self, word: Column) -> Column:
+    def ids(self, word: Column, ranks: Column) -> Column:
+        """``ranks`` holds the value of ``rank_map``."""
         characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
         single_bytes = F.transform(characters, lambda character: self._byte_ids[F.ascii(character)])
 
-        def merged(ids: Column, ranks: Column) -> Column:
+        def merged(ids: Column) -> Column:
             short = _fold(ids, ids, lambda word: _merge_first(word, self._ranked_pairs(word, ranks)))
             # Even an idle step copies the word, so a long one takes its steps in rounds that are skipped whole.
             steps = F.sequence(F.lit(0), F.ceil(F.sqrt(F.least(F.size(ids), F.lit(self._mask)))))
             one_round = partial(_fold, steps, step=lambda word: _merge_every(word, self._ranked_pairs(word, ranks)))
             return F.when(F.size(ids) <= _SHORT_WORD_BYTES, short).otherwise(_fold(steps, ids, one_round))
 
-        marked = let(self._ranks, lambda ranks: let(single_bytes, partial(merged, ranks=ranks)))
-        return F.array_remove(marked, _NO_TOKEN)
+        return F.array_remove(let(single_bytes, merged), _NO_TOKEN)
 
     def _ranked_pairs(self, ids: Column, ranks: Column) -> Column:
         """Rank and position of each token's merge with the next as one number, or null if there is no such merge."""
@@ -201,6 +203,19 @@ def _rank_of(pair: Column) -> Column:
     return F.shiftright(pair, 32).cast("int")
 
 
+def _with_lookup(rows: DataFrame, name: str, body: Callable[..., Column], *tables: DataFrame) -> DataFrame:
+    """Add the column that ``body`` makes of the single values of ``tables``.
+
+    A lambda may not hold a subquery, but it may use a column. The optimizer inlines one that is used only once.
+    """
+    values = {f"_{uuid.uuid4().hex}": table.scalar() for table in tables}
+
+    def bound(rest: Callable[..., Column], columns: list[str]) -> Column:
+        return let(F.col(columns[0]), lambda value: bound(partial(rest, value), columns[1:])) if columns else rest()
+
+    return rows.withColumns(values).withColumn(name, bound(body, list(values))).drop(*values)
+
+
 def _frequent_words(words: DataFrame, limit: int) -> DataFrame:
     """The short words above the lowest count that leaves at most ``limit``. N words have at most √(2N) counts."""
     counts = words.filter(F.octet_length("word") <= _SHORT_WORD_BYTES).groupBy("word").count()

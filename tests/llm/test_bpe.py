@@ -62,7 +62,7 @@ def test_repeated_rows_and_clashing_columns_survive_and_the_dictionary_is_not_co
     encoded = bpe.encode(docs.union(docs).repartition(2), vocabulary, dictionary_words=4)
     assert dicts(encoded) == 2 * [{"doc_id": 0, "text": "ababab", "word": 7, "count": 7, "token_ids": [257, 256]}]
     top_of_plan = encoded._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
-    assert "scalar-subquery" in top_of_plan
+    assert top_of_plan.count("scalar-subquery") == 2
     assert dicts(bpe.encode(documents(spark, []), vocabulary, dictionary_words=4)) == []
 
 
