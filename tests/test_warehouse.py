@@ -37,11 +37,10 @@ def test_a_rewrite_touches_only_its_days_and_may_empty_them(warehouse):
     with warehouse.transaction() as transaction:
         transaction.rewrite(DATED, lambda rows: rows.filter("id != 2"), {"2024-01-02"})
     assert ids(warehouse.read(DATED)) == [1, 3, 4]
-    # The undated row lies in the shared part, which is read with any day.
+    # The undated row lies in the shared part, which is read and rewritten with any day.
     assert ids(warehouse.read(DATED, DayRange(date(2024, 1, 2), date(2024, 1, 3)))) == [3, 4]
-    [dropped] = before - set(warehouse.read(DATED).inputFiles())
-    assert "part=2024-01-02" in dropped
-    assert list(warehouse.work_area.names("*/replaced/dated/*")) == ["part=2024-01-02"]
+    dropped = sorted(file.split("/")[-3] for file in before - set(warehouse.read(DATED).inputFiles()))
+    assert dropped == list(warehouse.work_area.names("*/replaced/dated/*")) == ["part=2024-01-02", "part=other"]
 
 
 def test_a_job_stopped_after_its_marker_is_finished_by_the_next_reader(spark, warehouse):
