@@ -81,7 +81,7 @@ def encode(
     words = F.regexp_extract_all(whole_text(text), F.lit(vocabulary.pattern), 0)
     merger = _Merger(vocabulary)
     # As a one-row table, the megabytes of the literal stay out of every plan text that Spark prints and keeps.
-    rank_map = docs.sparkSession.sql("VALUES (0)").select(merger.rank_map)
+    rank_map = docs.sparkSession.sql("VALUES (0)").select(merger.rank_map.alias("ranks"))
 
     def text_ids(ranks: Column, dictionary: Column) -> Column:
         def word_ids(word: Column) -> Column:

@@ -66,6 +66,11 @@ def test_repeated_rows_and_clashing_columns_survive_and_the_dictionary_is_not_co
     assert dicts(bpe.encode(documents(spark, []), vocabulary, dictionary_words=4)) == []
 
 
+def test_the_rank_map_stays_out_of_the_plan_text(spark, vocabulary, capsys):
+    bpe.encode(documents(spark, ["some words"]), vocabulary).explain("formatted")
+    assert len(capsys.readouterr().out) < 300_000
+
+
 def test_unknown_and_missing_ids_decode_to_nothing(spark, vocabulary):
     lists = [[15496, None, 99_999, -1, 995], None, []]
     rows = frame(spark, "doc_id long, ids array<int>", ({"doc_id": key, "ids": ids} for key, ids in enumerate(lists)))
