@@ -7,6 +7,7 @@ P(grade ≥ g) = σ(s - threshold of g).
 from array import array
 from dataclasses import dataclass
 from string import punctuation
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,12 @@ MAX_TRAINING_ROWS = 5000
 
 _WORD_SLOTS = 2**22
 _STYLE_SLOTS = 2**12
-_STEM_SIZES = (4, 6)
+_STEM_SIZES = range(3, 8)
 # A text counts as that many words longer, so that a very short one gives no extreme rates.
 _WORD_PRIOR, _STYLE_PRIOR = 50, 5
-_MAX_WORD_PERCENT = 3
+_MAX_WORD_PERCENT = 1.5
+# The chi-squared value that chance exceeds one time in twenty.
+_MIN_EVIDENCE = 3.84
 _FEATURES = "struct<slots:array<int>,values:array<float>>"
 
 
@@ -61,15 +64,18 @@ def fit(
     docs: DataFrame,
     ratings: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
-    l1: float = 0.3,
+    l1: float = 0.01,
     key: str = "doc_id",
     text: str = "text",
+    l2: float = 0.01,
 ) -> GradeModel:
     """Learn from the documents that ``ratings`` gives an integer ``grade``, or from a sample of ``max_rows`` of them.
 
     Ratings with a null key or grade are passed over, and of several for one key the lowest counts. The ``l1`` penalty
-    leaves most words without weight, so that the score of a long text is not drowned in noise. With a single grade
-    the model always gives that one. Without any it expects no grade and rejects nothing.
+    leaves most words without weight, so that the score of a long text is not drowned in noise. It is that of the most
+    telling word, and grows for the others as their evidence falls. ``l2`` spreads weight over words that tell the
+    same, as a new text may hold only one of them. With a single grade the model always gives that one. Without any
+    it expects no grade and rejects nothing.
     """
     rated = ratings.select(F.col(key).alias("doc_id"), F.col("grade").cast("int")).dropna()
     sample = bounded_sample(rated.groupBy("doc_id").agg(F.min("grade").alias("grade")), max_rows, "doc_id")
@@ -77,7 +83,7 @@ def fit(
     examples = examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
     features = _Features()
     described = examples.select("doc_id", "grade", map_texts(features.of_texts, "text", _FEATURES).alias("x"))
-    return GradeModel(**fitted_in_a_task(described, lambda table: vars(_fit(table.sort_by("doc_id"), l1))))
+    return GradeModel(**fitted_in_a_task(described, lambda table: vars(_fit(table.sort_by("doc_id"), l1, l2))))
 
 
 def grade(docs: DataFrame, model: GradeModel, min_grade: int = CLEAN, text: str = "text") -> DataFrame:
@@ -137,42 +143,73 @@ class _Features:
         return slots.astype(np.int32), values.astype(np.float32)
 
 
-def _fit(table: pa.Table, l1: float) -> GradeModel:
+class _Sparse(NamedTuple):
+    """The non-zero entries of a matrix with a row per text and ``width`` features."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    def with_columns(self, chosen: np.ndarray) -> "_Sparse":
+        stays, places = chosen[self.columns], np.cumsum(chosen) - 1
+        return _Sparse(self.rows[stays], places[self.columns[stays]], self.values[stays], int(chosen.sum()))
+
+
+def _fit(table: pa.Table, l1: float, l2: float) -> GradeModel:
     grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return GradeModel(tuple(grades.tolist()), (), np.zeros(0, int), np.zeros(0))
     slots, values = (pc.struct_field(table["x"], name) for name in ("slots", "values"))
     used = pc.list_flatten(slots).combine_chunks().dictionary_encode()
-    sizes = pc.list_value_length(slots).to_numpy()
-    weights, thresholds = _regress(sizes, used.indices.to_numpy(), pc.list_flatten(values).to_numpy(), levels, l1)
-    kept, every_slot = np.flatnonzero(weights), used.dictionary.to_numpy()
-    return GradeModel(tuple(grades.tolist()), tuple(thresholds.tolist()), every_slot[kept], weights[kept])
-
-
-def _regress(
-    sizes: np.ndarray, columns: np.ndarray, values: np.ndarray, levels: np.ndarray, l1: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds of greatest penalised likelihood, for sparse rows with ``sizes`` entries each.
+    rows = np.repeat(np.arange(len(levels), dtype=np.int32), pc.list_value_length(slots).to_numpy())
+    matrix = _Sparse(rows, used.indices.to_numpy(), pc.list_flatten(values).to_numpy(), len(used.dictionary))
+
+    every_slot, evidence = used.dictionary.to_numpy(), _evidence(matrix, levels)
+    chosen = (every_slot < _STYLE_SLOTS) | (evidence >= _MIN_EVIDENCE)
+    slots, evidence = every_slot[chosen], evidence[chosen]
+    is_word, penalties = slots >= _STYLE_SLOTS, np.full(len(slots), float(l1))
+    penalties[is_word] *= evidence[is_word].max(initial=0) / evidence[is_word]
+    weights, thresholds = _regress(matrix.with_columns(chosen), levels, penalties, l2 * is_word)
+    kept = np.flatnonzero(weights)
+    return GradeModel(tuple(grades.tolist()), tuple(thresholds.tolist()), slots[kept], weights[kept])
+
+
+def _evidence(matrix: _Sparse, levels: np.ndarray) -> np.ndarray:
+    """How well each feature alone tells some two adjacent grades apart: their texts times its squared correlation."""
+    means, scatters, sizes = [], [], np.bincount(levels)[:, None]
+    for level, size in enumerate(sizes):
+        own = (levels == level)[matrix.rows]
+        columns, values = matrix.columns[own], matrix.values[own].astype(float)
+        means.append(np.bincount(columns, values, matrix.width) / size)
+        scatters.append(np.bincount(columns, values**2, matrix.width) - size * means[-1] ** 2)
+    between = np.diff(means, axis=0) ** 2 / (1 / sizes[1:] + 1 / sizes[:-1])
+    total = np.maximum(between + scatters[1:] + scatters[:-1], np.finfo(np.float32).eps)
+    return ((sizes[1:] + sizes[:-1]) * between / total).max(axis=0)
+
+
+def _regress(matrix: _Sparse, levels: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds of greatest likelihood, under the penalties ``l1`` and ``l2`` of each feature.
 
     The thresholds are kept as the first one and the logarithms of the gaps, which keeps them in order.
     """
-    cuts, width = levels.max(), columns.max(initial=-1) + 1
-    rows, columns = np.repeat(np.arange(len(sizes)), sizes), columns.astype(np.intp)
+    cuts, (rows, columns, values, width) = levels.max(), matrix
 
     def thresholds(parameters: np.ndarray) -> np.ndarray:
         return np.cumsum([parameters[0], *np.exp(parameters[1:cuts])])
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         active = np.flatnonzero((parameters[cuts:] != 0)[columns])
-        scores = np.bincount(rows[active], values[active] * parameters[cuts:][columns[active]], len(sizes))
+        scores = np.bincount(rows[active], values[active] * parameters[cuts:][columns[active]], len(levels))
         edges = np.array([-np.inf, *thresholds(parameters), np.inf])
         below, above = _logistic(edges[levels] - scores), _logistic(scores - edges[levels + 1])
         narrow = (np.exp(-np.diff(edges)) / -np.expm1(-np.diff(edges)))[levels]
         by_edge = np.bincount(levels, below + narrow)[1:] - np.bincount(levels, above + narrow)[:-1]
         by_cut = np.cumsum(by_edge[::-1])[::-1] * np.exp([0, *parameters[1:cuts]])
-        return np.concatenate([by_cut, np.bincount(columns, values * np.repeat(above - below, sizes), width)])
+        by_weight = np.bincount(columns, values * (above - below)[rows], width) + l2 * parameters[cuts:]
+        return np.concatenate([by_cut, by_weight])
 
-    fitted = minimize(gradient, np.zeros(cuts + width), np.repeat([0.0, l1], [cuts, width]), steps=200)
+    fitted = minimize(gradient, np.zeros(cuts + width), np.append(np.zeros(cuts), l1), steps=200)
     return fitted[cuts:], thresholds(fitted)
 
 

@@ -66,3 +66,15 @@ def test_held_out_stored_documents_are_kept_if_clean_and_rejected_if_not(spark,
     kept = held_out.groupBy("grade").agg(F.avg(F.round("tail_probability")).alias("share"))
     junk, offensive, clean = column(kept, "share", order="grade")
     assert junk <= 0.03 and offensive <= 0.08 and clean >= 0.99
+
+
+def test_few_ratings_teach_a_family_of_words_by_its_stem(spark):
+    def text(seed):
+        # Made-up insults: every text has other endings on the same stem.
+        insults = [f"zyq{ending}" for ending in prose(-seed, 4).split()] if seed % 5 == 0 else []
+        return " ".join([prose(seed, 200), *insults])
+
+    rated = [(seed, grading.CLEAN if seed % 5 else grading.OFFENSIVE) for seed in range(100)]
+    model = grading.fit(documents(spark, [text(seed) for seed in range(100)]), ratings(spark, rated))
+    kept = grading.select(documents(spark, [text(seed) for seed in range(100, 300)]), model)
+    assert column(kept, "doc_id") == [key for key in range(200) if key % 5]
