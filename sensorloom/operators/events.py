@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,15 +111,11 @@ def typed_events(events: DataFrame, kinds: Sequence[EventKind] = EVENT_KINDS, ke
     A member is null if it is absent, of another JSON type or foreign to the event's type. Since only
     an absent status takes a default, ``has_status`` tells that case from an explicit null.
     """
-    types = {column: sql_type for kind in kinds for column, sql_type in kind.members.items()}
-    members = []
-    for column, sql_type in types.items():
-        owners = [kind.name for kind in kinds if column in kind.members]
-        members.append(F.when(F.col("event_type").isin(owners), _member(column, sql_type)).alias(column))
+    members = _typed_members(tuple(kinds))
     is_known = F.col("event_type").isin([kind.name for kind in kinds])
     chosen = events if keep_others else events.filter(is_known)
-    parsed = with_members(chosen, F.when(is_known, F.col("event_data")), ["status", *map(_member_name, types)])
-    return parsed.select(*_HEADER, *members, (~Member("status").is_absent).alias("has_status"))
+    parsed = with_members(chosen, F.when(is_known, F.col("event_data")), ["status", *map(_member_name, members)])
+    return parsed.select(*_HEADER, *members.values(), (~Member("status").is_absent).alias("has_status"))
 
 
 def routes(typed: DataFrame) -> DataFrame:
@@ -144,6 +141,17 @@ def ignored_counts(events: DataFrame) -> DataFrame:
     return unknown.groupBy("event_type").agg(F.count_distinct("event_seq").alias("event_count"))
 
 
+@cache
+def _typed_members(kinds: tuple[EventKind, ...]) -> dict[str, Column]:
+    """Built once, as these expressions take thousands of calls to the JVM and every micro-batch needs them."""
+    types = {column: sql_type for kind in kinds for column, sql_type in kind.members.items()}
+    members = {}
+    for column, sql_type in types.items():
+        owners = [kind.name for kind in kinds if column in kind.members]
+        members[column] = F.when(F.col("event_type").isin(owners), _member(column, sql_type)).alias(column)
+    return members
+
+
 def _member_name(column: str) -> str:
     return "date" if column == "date_text" else MEMBER_NAMES.get(column, column)
 

@@ -1,8 +1,10 @@
 """The few file operations that Spark's reader and writer do not offer, on any Hadoop file system."""
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cache, cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -26,15 +28,20 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
 class Folder:
     """A folder on the file system that its path names: local, HDFS or an object store."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        location = _hadoop_path(spark, str(path))
-        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._location = self._files.makeQualified(location)
-        self.path: str = self._location.toString()
+    def __init__(self, spark: SparkSession, path: str, file_system=None):
+        """With its ``file_system``, ``path`` must be a full address. That saves several calls to the JVM."""
+        if file_system is None:
+            location = _hadoop_path(spark, str(path))
+            file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+            path = file_system.makeQualified(location).toString()
+        self.spark, self.path, self._files = spark, path, file_system
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{posixpath.normpath(name).lstrip('/')}", self._files)
+
+    @cached_property
+    def _location(self):
+        return _hadoop_path(self.spark, self.path)
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -44,7 +51,16 @@ class Folder:
 
     def names(self, pattern: str = "*") -> Iterator[str]:
         """The names of the entries that match a glob pattern, in ascending order."""
-        return (entry.getPath().getName() for entry in self._matches(pattern))
+        return map(posixpath.basename, self.relative_paths(pattern))
+
+    def relative_paths(self, pattern: str) -> Iterator[str]:
+        """The paths from here that match a glob pattern, in ascending order. They leave the JVM as one text."""
+        if not (entries := self._matches(pattern)):
+            return iter(())
+        paths = _java_class(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = _java_class(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        depth = pattern.count("/") + 1
+        return ("/".join(path.split("/")[-depth:]) for path in listing.split("\0"))
 
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names``, without fetching the others."""
@@ -93,7 +109,7 @@ class Folder:
             raise OSError(f"Could not rename {self.path} to {target.path}.")
 
     def copy_to(self, target: "Folder") -> None:
-        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy = _java_class(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
         copy(self._files, self._location, target._files, target._location, False, self._files.getConf())
 
     def hidden_files(self) -> Iterator["Folder"]:
@@ -114,4 +130,9 @@ class Folder:
 
 
 def _hadoop_path(spark: SparkSession, path: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)

@@ -192,9 +192,9 @@ class Transaction:
         def wanted(folder: str) -> bool:
             return parts is None or _part(folder) == OTHER or _part(folder) in parts
 
-        root = self.warehouse.root
-        homes = filter(wanted, (f"{table.name}/{name}" for name in (root / table.name).names("part=*")))
-        stored = [f"{home}/{name}" for home in homes for name in (root / home).names("write=*")]
+        home = self.warehouse.root / table.name
+        chosen = ",".join(name for name in home.names("part=*") if wanted(f"{table.name}/{name}"))
+        stored = [f"{table.name}/{path}" for path in home.relative_paths(f"{{{chosen}}}/write=*")] if chosen else []
         staged = [folder for folder in self._staged if folder.startswith(f"{table.name}/") and wanted(folder)]
         return [*self._adopted(table), *(folder for folder in stored if folder not in self._replaced), *staged]
 
