@@ -1,7 +1,8 @@
 """The names of the tables that stored SQL text reads or changes.
 
 This is pattern matching for audits, not a parser: it copes with broken and foreign-dialect statements,
-and it is no access control. A name that a WITH clause defines counts as local wherever it occurs.
+and it is no access control. Each pair of parentheses, innermost first, gives way to a mask that lists the
+tables inside it. So a name that a WITH clause defines hides a table only where that name is in scope.
 """
 
 from pyspark.sql import Column
@@ -9,19 +10,26 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.text import collapse_spaces, whole_word
 
-_GROUP = "§"
-_WORD = r'(?:"[^"]*+"|`[^`]*+`|[\p{L}_][\p{L}\p{N}_$]*+)'
+# Masks and quoted names hold upper-case hex digits, in which no pattern can see a keyword or a bracket.
+_MASK = "§[0-9A-F:]*+§"
+_MASKED_NAME = ":([0-9A-F]++)(?=[:§])"
+_WORD = r'(?:"[0-9A-F]*+"|[\p{L}_][\p{L}\p{M}\p{N}_$]*+)'
 _NAME = rf"({_WORD}(?: ?\. ?{_WORD})*+)"
 
-_QUOTED_NAME_OR_NOISE = r"""(?s)("[^"]*+"|`[^`]*+`)|'[^']*+'?|--[^\n]*+|/\*.*?(?:\*/|\z)"""
-_INNERMOST = r"\(([^()]*+)\)"
+_QUOTED_NAME = r'"[^"]*+"|`[^`]*+`'
+_QUOTED_NAME_OR_NOISE = rf"(?s)({_QUOTED_NAME})|'[^']*+'?|--[^\n]*+|/\*.*?(?:\*/|\z)"
+_INNERMOST = r"\([^()]*+\)"
 _CLAUSE_END = whole_word("where|group|having|window|order|limit|offset|fetch|union|intersect|except|returning")
-_FROM_CLAUSE = rf"(?<!distinct ){whole_word('from')}(.*?)(?={_CLAUSE_END}|;|\z)"
-_NOT_A_TABLE = whole_word("select|with|values|table|lateral|only")
+_FROM_CLAUSE = rf"(?<!is distinct )(?<!not distinct ){whole_word('from')}(.*?)(?={_CLAUSE_END}|\z)"
+# Functions that only make rows of their arguments. Any other in a FROM clause may read data, and counts as a table.
+_ROW_MAKERS = "generate_series|unnest|jsonb?_(?:each|array_elements)(?:_text)?"
+_NOT_A_TABLE = rf"{whole_word('select|with|values|table|lateral|only')}|(?:{_ROW_MAKERS}) ?§"
 _LISTED = rf"(?:\A|,|{whole_word('join')}) *+(?:(?:lateral|only) ++)?(?!{_NOT_A_TABLE}){_NAME}"
-_BRACKETED = rf"{whole_word('from|join')} ?\([ (]*+(?!{_NOT_A_TABLE}){_NAME} ?(?:\)|{whole_word('as')})"
+_BRACKETED = rf"{whole_word('from|join')} ?\([ (]*+(?!{_NOT_A_TABLE})(?={_NAME} ?(?:\)|{whole_word('as')}))"
 _TARGET = rf"(?<!for ){whole_word('into|update|table')} (?:if (?:not )?exists )?{_NAME}"
-_DEFINED = rf"(?:{whole_word('with(?: recursive)?')}|,) ?{_NAME} ?(?:\([^()]*+\) ?)?as (?:not )?(?:materialized ?)?\("
+_RECURSIVE = whole_word("with recursive")
+_BODY = rf"as (?:not )?(?:materialized )?({_MASK})"
+_DEFINITION = rf"(?:{_RECURSIVE}|{whole_word('with')}|,) ?{_NAME} ?(?:{_MASK} ?)?{_BODY}"
 
 
 def bare_statement(sql: Column) -> Column:
@@ -33,39 +41,74 @@ def bare_statement(sql: Column) -> Column:
 def tables_named(bare: Column) -> Column:
     """The sorted, distinct tables in a ``bare_statement``, at any depth of subqueries."""
 
-    def found(pattern: str, text: Column = bare) -> Column:
-        return F.transform(F.regexp_extract_all(text, F.lit(pattern)), _unquoted)
+    def masked(piece: Column) -> Column:
+        codes = F.transform(_tables_in(_inside(piece)), lambda name: F.concat(F.lit(":"), F.hex(name)))
+        mask = F.concat(F.lit("§"), F.array_join(codes, ""), F.lit("§"))
+        return F.when(piece.startswith("(") & piece.endswith(")"), mask).otherwise(piece)
+
+    def peel(text: Column, _: Column) -> Column:
+        pieces = F.regexp_extract_all(text, F.lit(rf"{_INNERMOST}|[^(]++|\("), 0)
+        return F.when(text.rlike(_INNERMOST), F.array_join(F.transform(pieces, masked), "")).otherwise(text)
+
+    def peel_some(text: Column, _: Column) -> Column:
+        return F.when(text.rlike(_INNERMOST), F.aggregate(steps, text, peel)).otherwise(text)
+
+    # Steps come in runs that are skipped whole, so that many parentheses side by side cost few idle steps.
+    steps = F.sequence(F.lit(0), F.floor(F.sqrt(F.regexp_count(bare, F.lit(r"\(")))))
+    plain = F.regexp_replace(_with_coded_names(bare), _BRACKETED, "$0select from ")
+    return F.array_sort(F.aggregate(steps, plain, peel_some, _tables_in))
+
+
+def _tables_in(scope: Column) -> Column:
+    """The tables in a text whose parentheses are all masked."""
+
+    def of_statement(statement: Column) -> Column:
+        defined = _names(statement, _DEFINITION)
+
+        def of_definition(body: Column, place: Column) -> Column:
+            in_scope = F.when(statement.rlike(_RECURSIVE), defined).otherwise(F.slice(defined, 1, place))
+            return F.array_except(_masked_names(body), in_scope)
 
-    def listed_in(scope: Column) -> Column:
         # A FROM without a verb belongs to a function such as EXTRACT.
+        has_verb = statement.rlike(whole_word("select|delete|update"))
         clauses = (
-            F.when(scope.rlike(whole_word("select|delete|update")), F.regexp_extract_all(scope, F.lit(_FROM_CLAUSE)))
-            .when(scope.rlike(whole_word("join")), F.array(scope))
-            .otherwise(F.array())
+            F.when(has_verb, F.array_join(F.regexp_extract_all(statement, F.lit(_FROM_CLAUSE)), ","))
+            .when(statement.rlike(whole_word("join")), statement)
+            .otherwise("")
         )
-        return found(_LISTED, F.array_join(clauses, ","))
+        nested = _masked_names(F.regexp_replace(statement, _DEFINITION, ""))
+        used = F.array_except(F.concat(_names(clauses, _LISTED), _names(statement, _TARGET), nested), defined)
+        bodies = F.regexp_extract_all(statement, F.lit(_DEFINITION), 2)
+        return F.concat(used, F.flatten(F.transform(bodies, of_definition)))
+
+    return F.array_distinct(F.flatten(F.transform(F.split(scope, ";"), of_statement)))
+
+
+def _with_coded_names(bare: Column) -> Column:
+    """Quoted names in hex, and the rest without the characters that masks are made of."""
+
+    def coded(piece: Column) -> Column:
+        in_hex = F.concat(F.lit('"'), F.hex(_inside(piece)), F.lit('"'))
+        return F.when(piece.rlike(r'\A["`]'), in_hex).otherwise(F.translate(piece, "§:", "??"))
+
+    return F.array_join(F.transform(F.regexp_extract_all(bare, F.lit(rf'{_QUOTED_NAME}|[^"`]++'), 0), coded), "")
+
 
-    named = F.concat(F.flatten(F.transform(_scopes(bare), listed_in)), found(_BRACKETED), found(_TARGET))
-    return F.array_sort(F.array_except(named, found(_DEFINED)))
+def _names(text: Column, pattern: str) -> Column:
+    def unquoted(name: Column) -> Column:
+        pieces = F.split(F.replace(name, F.lit(" ")), '"')
+        return F.array_join(F.transform(pieces, lambda own, at: F.when(at % 2 == 0, own).otherwise(_decoded(own))), "")
 
+    return F.transform(F.regexp_extract_all(text, F.lit(pattern)), unquoted)
 
-def _unquoted(name: Column) -> Column:
-    return F.regexp_replace(name, r'["`]| (?=\.)|(?<=\.) ', "")
 
+def _masked_names(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(_MASKED_NAME)), _decoded)
 
-def _scopes(bare: Column) -> Column:
-    """The statement and the content of each pair of parentheses, each with its inner pairs masked."""
 
-    def state(outer: Column, inner: Column, done: Column) -> Column:
-        return F.struct(outer, inner, done).cast("struct<outer: string, inner: array<string>, done: boolean>")
+def _decoded(digits: Column) -> Column:
+    return F.unhex(digits).cast("string")
 
-    def peel(so_far: Column, _: Column) -> Column:
-        innermost = F.regexp_extract_all(so_far["outer"], F.lit(_INNERMOST))
-        masked = F.regexp_replace(so_far["outer"], _INNERMOST, _GROUP)
-        peeled = state(masked, F.concat(so_far["inner"], innermost), F.size(innermost) == 0)
-        return F.when(so_far["done"], so_far).otherwise(peeled)
 
-    levels = F.array_repeat(F.lit(0), F.regexp_count(bare, F.lit(r"\(")))
-    return F.aggregate(
-        levels, state(bare, F.array(), F.lit(False)), peel, lambda last: F.array_append(last["inner"], last["outer"])
-    )
+def _inside(enclosed: Column) -> Column:
+    return F.substring(enclosed, 2, F.length(enclosed) - 2)

@@ -206,6 +206,14 @@ def test_tables_are_found_at_any_depth(spark):
         "select * from (a join b on true) union select * from ((c))": ["a", "b", "c"],
         "select * from/**/a; drop table if exists b; update c set x = 1; delete from d": ["a", "b", "c", "d"],
         "select * from a, lateral (select 1 from b) t where x in (table c)": ["a", "b", "c"],
+        "with a as (select * from a) select * from a join b using (x)": ["a", "b"],
+        'with a as (select * from b), "b" as (select * from a) select * from b': ["b"],
+        "with recursive a (n) as (select 1 union select n + 1 from a) select * from (a)": [],
+        "select * from (with a as (select * from b) select * from a) t join a using (x)": ["a", "b"],
+        "with a as (select 1) select * from a; select * from a": ["a"],
+        'select x as "taken from (b); c", y::date from "§:61§"': ["§:61§"],
+        "select * from generate_series(1, 9) s, dblink('x') t, a": ["a", "dblink"],
+        "select * from " + "(select * from " * 300 + "deep" + ") t" * 300: ["deep"],
         "select count((* from unclosed": ["unclosed"],
         "select (" + "f(1), " * 50_000 + "1 from long": ["long"],
     }
