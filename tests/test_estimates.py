@@ -139,3 +139,10 @@ def test_the_warning_model_copes_with_one_class_or_no_measures(spark, tmp_path,
     evaluation = train_warning_model(frame(spark, SENSOR_LOGS, rows), moment(1), str(tmp_path / "model"))
     assert tuples(evaluation.scores, "is_warning", "warning_probability") == [(None, pytest.approx(expected))]
     assert evaluation.area_under_roc is None
+
+
+def test_the_area_under_the_curve_is_exact_for_thousands_of_different_scores(spark):
+    scores, labels = np.arange(6000) / 6000, np.arange(6000) % 6 >= 3
+    rows = [{"is_warning": bool(label), "warning_probability": float(score)} for label, score in zip(labels, scores)]
+    scored = frame(spark, "is_warning boolean, warning_probability double", rows)
+    assert warning_model.area_under_roc(scored) == pytest.approx(exact_auc(labels, scores), abs=1e-9)
