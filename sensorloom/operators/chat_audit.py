@@ -98,6 +98,22 @@ def table_audit(messages: DataFrame, allowed: Collection[str] = ALLOWED_TABLES)
     )
 
 
+def request_audit(requests: DataFrame, allowed: Collection[str] = ALLOWED_TABLES) -> DataFrame:
+    """For each statement sent to the query endpoint, the ``verdict`` of its check and the tables it names.
+
+    That check looks at keywords only. ``slips_through`` marks what passes it and yet names a table that is not
+    ``allowed``. Requests without a statement are left out.
+    """
+    stated = requests.filter(~is_blank(F.col("sql_text")))
+    return with_foreign_tables(with_substring_verdict(stated), allowed).select(
+        "query_id",
+        "user_id",
+        "verdict",
+        *(F.array_join(name, ",").alias(name) for name in ("tables_named", "foreign_tables")),
+        (F.col("is_valid") & (F.size("foreign_tables") > 0)).alias("slips_through"),
+    )
+
+
 def policy_violations(messages: DataFrame) -> DataFrame:
     """The replies whose SQL breaks the chat policy, with the ``broken_rule``. No SQL is no violation."""
     judged = with_policy_verdict(replies(messages))

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.operators import chat_audit, chat_history, latency
+from sensorloom.operators.skew import spread
 from sensorloom.plans.answers import answer_questions
 from sensorloom.plans.chat import clear_histories, log_violations
 from sensorloom.queries.export import NOW, ONCE, new_warehouse, stream_table
 from sensorloom.queries.sql_parts import NOW_SQL
 from sensorloom.sources.parquet import read_table
 from sensorloom.streaming.chat_sessions import start_chat_sessions
-from sensorloom.tables import ANALYST_TABLES, CHAT_MESSAGES, CHAT_SESSIONS, USER_ACTIONS
+from sensorloom.tables import ANALYST_TABLES, CHAT_MESSAGES, CHAT_SESSIONS, QUERY_REQUESTS, USER_ACTIONS
 
 _VERDICT_COLUMNS = ("chat_seq", "is_valid", "verdict", "keyword")
 
@@ -160,6 +161,11 @@ def sql_table_reference_audit(spark: SparkSession, folder: str) -> DataFrame:
     return chat_audit.table_audit(read_table(spark, folder, CHAT_MESSAGES))
 
 
+def endpoint_request_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables that each request to the query endpoint names, and the foreign ones that its check lets through."""
+    return chat_audit.request_audit(spread(read_table(spark, folder, QUERY_REQUESTS), "query_id"))
+
+
 def query_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """How often each statement recurs, ignoring case and spacing."""
     return chat_audit.statement_fingerprints(read_table(spark, folder, CHAT_MESSAGES))

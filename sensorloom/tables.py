@@ -421,6 +421,9 @@ USER_ACTIONS = Table(
         "session_id": "string",
     },
 )
+QUERY_REQUESTS = Table(
+    "query_requests", {"query_id": "bigint", "requested_at": TIME, "user_id": "string", "sql_text": "string"}
+)
 EVENT_BUFFER = Table(
     "event_buffer",
     {

@@ -1,11 +1,14 @@
 """Sessions, histories and audits. All chat turns are made up for the tests."""
 
+import json
+
 import pytest
 
 from sensorloom.operators import chat_audit, chat_history, latency
 from sensorloom.plans.chat import clear_histories, log_violations
-from sensorloom.tables import CHAT_MESSAGES, SECURITY_LOG, USER_ACTIONS
-from tests.support import frame, moment, store, tuples
+from sensorloom.queries.assistant import endpoint_request_audit
+from sensorloom.tables import CHAT_MESSAGES, QUERY_REQUESTS, SECURITY_LOG, USER_ACTIONS
+from tests.support import duck, frame, moment, store, tuples
 
 
 def turns(*rows):
@@ -80,3 +83,40 @@ def test_ratings_need_both_speed_and_success(spark, seconds, failures, rating):
     runs = turns(*((0, {"chat_text": "q", "succeeded": done, "latency_s": took}) for done, took in results))
     graded = latency.latency_rating(latency.latency_by_prompt(frame(spark, CHAT_MESSAGES, runs)))
     assert tuples(graded, "rating") == [(rating,)]
+
+
+def test_requests_slip_through_if_they_pass_the_keyword_check_with_a_foreign_table(spark):
+    statements = ["SELECT * FROM devices", "SELECT * FROM payroll", "DELETE FROM payroll", " ", None]
+    requests = frame(spark, QUERY_REQUESTS, [{"query_id": key, "sql_text": sql} for key, sql in enumerate(statements)])
+    assert tuples(chat_audit.request_audit(requests), "query_id", "verdict", "foreign_tables", "slips_through") == [
+        (0, "valid", "", False),
+        (1, "valid", "payroll", True),
+        (2, "not_select", "payroll", False),
+    ]
+
+
+def tables_in_tree(node, local=frozenset()):
+    """The tables in one of DuckDB's syntax trees, without the WITH names that are in scope."""
+    if isinstance(node, list):
+        for child in node:
+            yield from tables_in_tree(child, local)
+    elif isinstance(node, dict):
+        if node.get("type") == "RECURSIVE_CTE_NODE":
+            local |= {node["cte_name"].lower()}
+        for definition in node.pop("cte_map", {"map": []})["map"]:
+            yield from tables_in_tree(definition["value"], local)
+            local |= {definition["key"].lower()}
+        if node.get("type") == "BASE_TABLE":
+            parts = (node[f"{part}_name"].lower() for part in ("catalog", "schema", "table"))
+            yield from {".".join(filter(None, parts))} - local
+        yield from tables_in_tree(list(node.values()), local)
+
+
+def test_stored_requests_name_the_tables_that_a_parser_finds(spark, data_root):
+    folder = data_root / "sf0.1"
+    parsed = duck(folder, "SELECT query_id, json_serialize_sql(sql_text) FROM query_requests WHERE sql_text <> ''")
+    trees = {key: json.loads(tree).get("statements") for key, tree in zip(*parsed.to_pydict().values())}
+    expected = {key: ",".join(sorted(set(tables_in_tree(tree)))) for key, tree in trees.items() if tree}
+    named = dict(tuples(endpoint_request_audit(spark, str(folder)), "query_id", "tables_named"))
+    assert len(expected) > 0.9 * len(named)
+    assert {key: named[key] for key in expected} == expected
