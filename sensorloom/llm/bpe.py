@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.llm.columns import constant, let, whole_text
+from sensorloom.llm.word_pattern import SPLIT_PATTERN
 from sensorloom.scratch import materialize
 
-# Cuts a text into the words that are encoded one by one. (?U) makes Java's \s mean Unicode white space.
-SPLIT_PATTERN = r"(?U) ?+\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 DICTIONARY_WORDS = 2**19
 
@@ -75,7 +74,7 @@ def encode(
 
     The corpus's most frequent distinct words, at most ``dictionary_words`` of up to 32 bytes, are merged once and
     sent to every task as a dictionary. Any other word is merged where it stands, by the same fold, so the size of
-    the dictionary changes only the speed. Letters and digits are those of the JVM's Unicode version.
+    the dictionary changes only the speed.
     """
     slots = _power_of_two(dictionary_words // _WORDS_PER_SLOT)
     words = F.regexp_extract_all(whole_text(text), F.lit(vocabulary.pattern), 0)

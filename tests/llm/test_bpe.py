@@ -56,6 +56,18 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, name, diction
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_every_character_is_a_letter_or_a_number_just_where_tiktoken_says_so(spark):
+    characters = "".join(chr(code) for code in range(0x21, 0x40000) if not 0xD800 <= code < 0xE000)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    words = F.regexp_extract_all("text", F.lit(bpe.SPLIT_PATTERN), 0)
+    for category, example in ((r"\p{L}", "a"), (r"\p{N}", "1"), (r"[^\s\p{L}\p{N}]", "!")):
+        sieve = tiktoken.Encoding("own", pat_str=category, mergeable_ranks=single_bytes, special_tokens={})
+        pairs = documents(spark, ["\n".join(example + character for character in characters)])
+        [found] = column(pairs.withColumn("words", words), "words")
+        joined = {word[1] for word in found if len(word) == 2 and word[0] == example}
+        assert joined == set(sieve.decode(sieve.encode_ordinary(characters)))
+
+
 def test_repeated_rows_and_clashing_columns_survive_and_the_dictionary_is_not_copied_per_row(spark):
     vocabulary = bpe.Vocabulary((*(bytes([byte]) for byte in range(256)), b"ab", b"abab"))
     docs = documents(spark, ["ababab"]).withColumns({name: F.lit(7) for name in ("word", "count", "token_ids")})
