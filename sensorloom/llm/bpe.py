@@ -26,6 +26,7 @@ DICTIONARY_WORDS = 2**19
 _SHORT_WORD_BYTES = 32
 _WORDS_PER_SLOT = 4
 _NO_TOKEN = -1
+_SEAM_BITS = 65_521
 
 
 @dataclass(frozen=True)
@@ -135,6 +136,7 @@ class _Merger:
         with_text_keys = constant([slot or None for slot in slots], "array<map<string,long>>")
         self.rank_map = with_text_keys.cast("array<map<int,long>>")
         self._byte_ids = constant([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        self._seams = _Seams(vocabulary)
 
     def ids(self, word: Column, ranks: Column) -> Column:
         """``ranks`` holds the value of ``rank_map``."""
@@ -148,7 +150,10 @@ class _Merger:
             one_round = partial(_fold, steps, step=lambda word: _merge_every(word, self._ranked_pairs(word, ranks)))
             return F.when(F.size(ids) <= _SHORT_WORD_BYTES, short).otherwise(_fold(steps, ids, one_round))
 
-        return F.array_remove(let(single_bytes, merged), _NO_TOKEN)
+        def pieces(ids: Column) -> Column:
+            return F.when(F.size(ids) <= _SHORT_WORD_BYTES, F.array(ids)).otherwise(self._seams.cut(ids))
+
+        return F.array_remove(F.flatten(F.transform(let(single_bytes, pieces), merged)), _NO_TOKEN)
 
     def _ranked_pairs(self, ids: Column, ranks: Column) -> Column:
         """Rank and position of each token's merge with the next as one number, or null if there is no such merge."""
@@ -160,6 +165,45 @@ class _Merger:
         return F.transform(ids, ranked)
 
 
+class _Seams:
+    """Finds places in a word that no token can span, so that the pieces between them merge on their own.
+
+    A token across a place is the two bytes around it, or holds them along with the byte before or after. A table of
+    bits marks those runs by their hash. A collision only hides a seam, which costs time and changes no token.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        bits = np.zeros(_power_of_two(_SEAM_BITS), bool)
+        for token in vocabulary.tokens:
+            ids = [_NO_TOKEN] * (len(token) == 2) + [vocabulary.ranks[bytes([byte])] for byte in token]
+            bits[list(map(self._hash, ids, ids[1:], ids[2:]))] = True
+        self._bits = constant(np.packbits(bits, bitorder="little").view("<i8").tolist(), "array<long>")
+
+    def cut(self, ids: Column) -> Column:
+        """The ids of a word's single bytes, as an array of pieces."""
+
+        def is_seam(at: Column) -> Column:
+            before, left, right, after = (F.get(ids, at + offset).cast("long") for offset in range(-2, 2))
+            runs = (F.lit(_NO_TOKEN), left, right), (before, left, right), (left, right, after)
+            return ~F.exists(F.array(*(self._hash(*run).cast("int") for run in runs)), self._is_marked)
+
+        def between(seams: Column) -> Column:
+            def piece(number: Column) -> Column:
+                return F.transform(F.sequence(seams[number - 1], seams[number] - 1), lambda at: ids[at])
+
+            return F.transform(F.sequence(F.lit(1), F.size(seams) - 1), piece)
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(ids)), is_seam), between)
+
+    def _is_marked(self, bit: Column) -> Column:
+        """A run that reaches beyond the word has no hash, so both ends of a word are seams."""
+        return F.bit_get(self._bits[F.shiftright(bit, 6)], bit.bitwiseAND(63)).eqNullSafe(1)
+
+    @staticmethod
+    def _hash[Number: (int, Column)](first: Number, second: Number, third: Number) -> Number:
+        return (((first + 1) * 1021 + second) * 1021 + third) % _SEAM_BITS
+
+
 def _fold(steps: Column, ids: Column, step: Callable[[Column], Column]) -> Column:
     """Apply ``step`` once per element of ``steps``, until it marks the word as finished by ``_NO_TOKEN`` in front."""
     return F.aggregate(steps, ids, lambda word, _: F.when(word[0] == _NO_TOKEN, word).otherwise(step(word)))

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import string
 import struct
 
 import pytest
@@ -36,6 +37,9 @@ def awkward_texts():
         " " * 5000 + "x" + "=" * 777,
         "aab" * 3000,
         prose(1, 300).replace(" ", ""),
+        "".join(chance.choices(string.ascii_lowercase, k=200_000)),
+        "".join(map(chr, chance.choices(range(0x4E00, 0xA000), k=50_000))),
+        "a\U00031350's 1\U0001e4f0'll",
         prose(2, 30_000),
         *("".join(chance.choices(pieces, k=chance.randint(1, 60))) for _ in range(300)),
     ]
