@@ -14,6 +14,7 @@ OTHER = "other"
 BUCKETS = 16
 MAX_SPARSE_DAYS = 32
 BUSY_DAY_ROWS = 1000
+FILES_PER_TASK = 2
 
 Parts = Container[str] | None
 
@@ -42,6 +43,15 @@ def rows_per_part(rows: DataFrame, table: Table) -> dict[str, int]:
     return dict(rows.groupBy(part_of(table)).count().collect())
 
 
+def sizes_and_scatter(rows: DataFrame, table: Table) -> tuple[dict[str, int], bool]:
+    """``rows_per_part``, and whether the parts are so scattered over tasks that writing them makes many small files."""
+    placed = rows.select(part_of(table).alias("part"), F.spark_partition_id().alias("task"))
+    figures = F.sum("count").alias("size"), F.count("*").alias("files"), F.max("task").alias("last_task")
+    parts = placed.groupBy("part", "task").count().groupBy("part").agg(*figures).collect()
+    tasks = 1 + max((row.last_task for row in parts), default=0)
+    return {row.part: row.size for row in parts}, sum(row.files - 1 for row in parts) > FILES_PER_TASK * tasks
+
+
 def days_worth_a_folder(sizes: Mapping[str, int]) -> set[str]:
     """The busy days and a few more. A device with a broken clock thus cannot make a folder per message."""
     largest = sorted(sizes, key=lambda day: (sizes[day], day))[-MAX_SPARSE_DAYS:]

@@ -9,10 +9,11 @@ import pytest
 from sensorloom.clock import stopped_at
 from sensorloom.operators.events import ALERT_CREATED, LOG_CREATED
 from sensorloom.plans.events import dispatch, replay_device_events
-from sensorloom.plans.read_model_sync import database_contents, initial_sync, sync_databases
+from sensorloom.plans.read_model_sync import database_contents, initial_sync, sync_databases, sync_logs
 from sensorloom.queries.export import NOW
 from sensorloom.sources.database import Database
 from sensorloom.sources.parquet import ParquetSource
+from sensorloom.sources.warehouse import Transaction
 from sensorloom.streaming.read_models import start_read_models
 from sensorloom.streaming.runner import Schedule
 from sensorloom.tables import (
@@ -188,3 +189,14 @@ def test_an_insert_that_a_lost_task_had_committed_is_not_repeated(spark, databas
     with mock.patch.object(Database, "append", after_a_lost_task):
         target.upsert(spark.range(20), "numbers", ["id"], [], "id")
     assert tuples(target.read(spark, "numbers", "id"), "id") == [(number,) for number in range(20)]
+
+
+@pytest.mark.parametrize(("dealt_by", "shuffled"), [("reading_ts", False), ("log_id", True)])
+def test_the_first_sync_regroups_only_readings_that_do_not_lie_by_day(spark, warehouse, dealt_by, shuffled):
+    readings = [{"log_id": key, "device_id": "a", "reading_ts": T0 - timedelta(days=key % 8)} for key in range(400)]
+    logs = frame(spark, SENSOR_LOGS, readings).repartition(4, dealt_by)
+    devices = frame(spark, DEVICES, [{"device_id": "a", "device_name": "A", "device_type": "multi"}])
+    with mock.patch.object(Transaction, "append", autospec=True, side_effect=Transaction.append) as append:
+        assert sync_logs(warehouse, logs, devices) == 400
+    assert append.call_args.kwargs["regroup"] == shuffled
+    assert len(warehouse.read(LOG_SUMMARY).inputFiles()) == 8
