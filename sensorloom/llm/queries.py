@@ -31,7 +31,7 @@ def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's best-matching licence, and all that it names."""
-    found = licenses.find_licenses(_documents(spark, folder))
+    found = licenses.find_licenses(read_corpus_table(spark, folder, "documents"))
     return found.select("doc_id", "license", "dice", F.array_join("licenses", ",").alias("licenses"))
 
 
