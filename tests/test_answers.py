@@ -3,6 +3,9 @@
 import json
 from datetime import timedelta
 
+import duckdb
+import pytest
+
 from sensorloom.plans.answers import answer_questions
 from sensorloom.queries.assistant import chat_question_answers
 from sensorloom.queries.export import NOW
@@ -85,3 +88,12 @@ def test_stored_questions_get_as_many_rows_as_their_statements_give(spark, data_
     assert len(sizes) > 10
     assert [(answer["reason"], answer["sql_text"]) for answer in answers if answer["status"] == "failed"] == []
     assert sizes == {sql: len(duck(folder, sql.replace("NOW()", NOW_SQL).replace("now()", NOW_SQL))) for sql in sizes}
+
+
+def test_an_allowed_statement_fails_only_if_duckdb_cannot_run_it_either(spark, data_root):
+    folder = data_root / "sf0.01"
+    answers = chat_question_answers(spark, str(folder))
+    assert answers.filter("status = 'answered'").count() > answers.count() / 2
+    for (sql,) in tuples(answers.filter("status = 'failed'"), "sql_text"):
+        with pytest.raises(duckdb.Error):
+            duck(folder, sql.replace("NOW()", NOW_SQL).replace("now()", NOW_SQL))
