@@ -1,6 +1,8 @@
 """The Spark settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Keeps one thread from taking another's passing settings for those of the session's owner.
+_COMPLETING = threading.RLock()
+
 
 def build_session(
     name: str = "sensorloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,8 +45,15 @@ def build_session(
     return builder.getOrCreate()
 
 
-def complete_settings(spark: SparkSession) -> None:
-    """Apply those of ``SETTINGS`` that a running session can take and that its owner has not set."""
-    for name, value in SETTINGS.items():
-        if spark.conf.isModifiable(name) and spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+@contextmanager
+def completed_settings(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, apply those of ``SETTINGS`` that a session can take and its owner has not set."""
+    with _COMPLETING:
+        missing = [name for name in SETTINGS if spark.conf.isModifiable(name) and spark.conf.get(name, None) is None]
+        try:
+            for name in missing:
+                spark.conf.set(name, SETTINGS[name])
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)

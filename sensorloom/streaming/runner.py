@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.clock import Clock, utc_now
-from sensorloom.session import complete_settings
+from sensorloom.session import completed_settings
 from sensorloom.sources.topics import Topics
 from sensorloom.sources.warehouse import ConcurrentChange, Transaction, Warehouse
 from sensorloom.tables import REFUSED_RECORDS
@@ -84,8 +84,6 @@ def start_job(
             transaction.count(BATCHES, {job: batch_id + 1 - done})
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        # A stream works in its own copy of the session, so the caller's settings stay as they are.
-        complete_settings(rows.sparkSession)
         for tries_left in reversed(range(_TRIES)):
             try:
                 run_once(rows, batch_id)
@@ -101,5 +99,9 @@ def start_job(
         raise RuntimeError(f"{job} has results in the warehouse, but its checkpoint {checkpoint.path} is gone.")
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run).option("checkpointLocation", checkpoint.path)
     if schedule.every is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{schedule.every // timedelta(milliseconds=1)} milliseconds").start()
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{schedule.every // timedelta(milliseconds=1)} milliseconds")
+    # A stream copies the session as it starts, and fails if its state store is changed after that.
+    with completed_settings(stream.sparkSession):
+        return writer.start()
