@@ -20,6 +20,7 @@ IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStore
 
 KEEPING_STATE = [
     "alert_view_stream",
+    "daily_view_via_topics",
 ]
 
 
