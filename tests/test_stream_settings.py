@@ -22,6 +22,7 @@ KEEPING_STATE = [
     "alert_view_stream",
     "daily_view_via_topics",
     "daily_stats_view_stream",
+    "device_running_state",
 ]
 
 
