@@ -23,6 +23,7 @@ KEEPING_STATE = [
     "daily_view_via_topics",
     "daily_stats_view_stream",
     "device_running_state",
+    "event_dedup_ledger",
 ]
 
 
