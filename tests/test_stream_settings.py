@@ -26,6 +26,7 @@ KEEPING_STATE = [
     "event_dedup_ledger",
     "live_fanout_stream",
     "log_summary_stream",
+    "live_monitoring_chain",
 ]
 
 
