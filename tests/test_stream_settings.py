@@ -28,6 +28,7 @@ KEEPING_STATE = [
     "log_summary_stream",
     "live_monitoring_chain",
     "read_model_stream",
+    "read_side_end_to_end",
 ]
 
 
