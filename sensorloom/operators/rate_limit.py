@@ -122,7 +122,8 @@ def _gather(spans: DataFrame, *group: str) -> DataFrame:
 def _walk(spans: DataFrame, *group: str) -> DataFrame:
     """Follow the chain of each group from its earliest span."""
     visited = F.array_distinct(_covering(F.col("span.opens"), F.col("span.closes")))
-    return _gather(spans, *group).select("sender", F.explode(visited).alias("opens"))
+    # Chains are joined back to their source. Without the alias, Spark may fail to tell the two senders apart.
+    return _gather(spans, *group).select(F.col("sender").alias("sender"), F.explode(visited).alias("opens"))
 
 
 def _covering(opens: Column, closes: Column) -> Column:
