@@ -143,7 +143,8 @@ def deliveries(addressed: DataFrame, spans: DataFrame, first: datetime, last: da
 
     Joining on the device alone would compare every event of a popular device with every span it ever had. So each
     span is cut to the events' period and laid over a few time cells of a size that suits its length. An event looks
-    only into its own cell of each size.
+    only into its own cell of each size. Its data is joined on afterwards, so that it is not shuffled once per size.
+    For that, ``addressed`` holds each ``event_seq`` once, as ``addressed_events`` returns them.
     """
     period = micros(last - first)
     sizes = range(_FINEST_CELL_BITS, max(period.bit_length() - _CELL_STEP_BITS, _FINEST_CELL_BITS) + 1, _CELL_STEP_BITS)
@@ -161,11 +162,12 @@ def deliveries(addressed: DataFrame, spans: DataFrame, first: datetime, last: da
     fitting = (F.when(end - start < 2 ** (bits + _CELL_STEP_BITS), bits) for bits in sizes)
     sized = cut.filter(start <= end).withColumn("bits", F.coalesce(*fitting, F.lit(sizes[-1])))
     cells = sized.select(*_PAIR, start, end, "bits", F.explode(F.sequence(cell(start), cell(end))).alias("cell"))
-    events = addressed.select(
-        *EVENT_BUFFER.columns, offset("event_ts").alias("offset"), F.explode(F.lit(list(sizes))).alias("bits")
-    )
+    timed = addressed.select("event_seq", "device_id", offset("event_ts").alias("offset"))
+    events = timed.withColumn("bits", F.explode(F.lit(list(sizes))))
     met = events.withColumn("cell", cell(F.col("offset"))).join(cells, ["device_id", "bits", "cell"])
-    return met.filter(F.col("offset").between(start, end)).select("connection_id", *EVENT_BUFFER.columns)
+    listeners = met.filter(F.col("offset").between(start, end)).select("connection_id", "event_seq")
+    whole = attach(listeners, addressed.select(*EVENT_BUFFER.columns), ["event_seq"], "inner")
+    return whole.select("connection_id", *EVENT_BUFFER.columns)
 
 
 def delivery_records(delivered: DataFrame) -> DataFrame:

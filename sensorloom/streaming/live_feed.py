@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.operators import live_feed
-from sensorloom.scratch import materialize
+from sensorloom.scratch import cached, materialize
 from sensorloom.sources.layout import DayRange, rows_per_part
 from sensorloom.sources.topics import Topics
 from sensorloom.sources.warehouse import Warehouse
@@ -27,24 +27,25 @@ def start_fanout(
     is_event = F.col("event_seq").isNotNull()
 
     def handle(batch: MicroBatch) -> None:
-        transaction, rows = batch.transaction, materialize(batch.rows)
-        acted, first, last, routed, arrived = rows.select(
-            F.min("acted_at"),
-            F.min("event_ts"),
-            F.max("event_ts"),
-            F.count_if(is_event & F.col("device_id").isNotNull()),
-            F.count_if(is_event),
-        ).first()
-        if acted is not None:
-            transaction.rewrite(
-                VIEWER_STINTS,
-                lambda stints: live_feed.extend_stints(stints, rows.filter(~is_event), acted),
-                DayRange(acted.date()),
-            )
-        if routed:
-            spans = transaction.read(VIEWER_STINTS, DayRange(first.date()))
-            delivered = live_feed.deliveries(rows.filter(is_event), spans, first, last)
-            batch.send(feed, live_feed.delivery_records(delivered))
+        transaction = batch.transaction
+        with cached(batch.rows) as rows:
+            acted, first, last, routed, arrived = rows.select(
+                F.min("acted_at"),
+                F.min("event_ts"),
+                F.max("event_ts"),
+                F.count_if(is_event & F.col("device_id").isNotNull()),
+                F.count_if(is_event),
+            ).first()
+            if acted is not None:
+                transaction.rewrite(
+                    VIEWER_STINTS,
+                    lambda stints: live_feed.extend_stints(stints, rows.filter(~is_event), acted),
+                    DayRange(acted.date()),
+                )
+            if routed:
+                spans = transaction.read(VIEWER_STINTS, DayRange(first.date()))
+                delivered = live_feed.deliveries(rows.filter(is_event), spans, first, last)
+                batch.send(feed, live_feed.delivery_records(delivered))
         batch.count({"routed": routed, "dropped_without_device": arrived - routed})
 
     addressed = live_feed.addressed_events(events)

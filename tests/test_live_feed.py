@@ -1,6 +1,7 @@
 """Subscriptions and deliveries against a replay of random actions, many of them at equal times."""
 
 import random
+from unittest import mock
 
 import pytest
 
@@ -86,3 +87,41 @@ def test_stored_spans_follow_actions_that_come_in_parts_and_late(spark, warehous
         land_file(tmp_path / USER_ACTIONS.name, arrow_table(USER_ACTIONS, part))
         start_fanout(events, viewers, topics, warehouse).awaitTermination()
     assert_same_rows(warehouse.read(VIEWER_STINTS), live_feed.with_spans(frame(spark, USER_ACTIONS, actions)))
+
+
+def one_viewer():
+    return [
+        {"action_id": number, "acted_at": moment(0), "action_type": kind, "connection_id": "c", "device_id": "x"}
+        for number, kind in enumerate(("connect", "subscribe"))
+    ]
+
+
+def events_years_apart():
+    return [
+        {"event_seq": number, "event_ts": moment(number), "event_data": f'{{"device_id": "x", "log_id": {number}}}'}
+        for number in (1, 10**8)
+    ]
+
+
+def test_event_data_is_not_copied_for_each_size_of_time_cell(spark, capsys):
+    events = [{**event, "device_id": "x"} for event in events_years_apart()]
+    events.append({**events[0], "event_seq": None})
+    spans = live_feed.with_spans(frame(spark, USER_ACTIONS, one_viewer()))
+    delivered = live_feed.deliveries(frame(spark, EVENT_BUFFER, events), spans, moment(1), moment(10**8))
+    delivered.explain("formatted")
+    generators = [step for step in capsys.readouterr().out.split("\n\n") if ") Generate" in step]
+    assert generators and not any("event_data" in step for step in generators)
+    assert_same_rows(delivered, arrow_table(EVENT_BUFFER, events))
+
+
+def test_fanout_writes_no_checkpoint_of_event_data(spark, warehouse, topics, tmp_path):
+    streams = []
+    for table, rows in ((DOMAIN_EVENTS, 2 * events_years_apart()), (USER_ACTIONS, one_viewer())):
+        land_file(tmp_path / table.name, arrow_table(table, rows))
+        streams.append(ParquetSource(str(tmp_path / table.name)).stream(spark, table))
+    frames = type(streams[0])
+    with mock.patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as checkpoint:
+        start_fanout(*streams, topics, warehouse).awaitTermination()
+    assert checkpoint.called and not any("event_data" in call.args[0].columns for call in checkpoint.call_args_list)
+    delivered = tuples(live_feed.deliveries_from_records(topics.read(spark)), "event_seq", "event_data")
+    assert delivered == [(event["event_seq"], event["event_data"]) for event in events_years_apart()]
