@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorloom.sources.folders import Folder, escape_glob
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,6 +39,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def kept_as_parquet(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the shared folder for the length of a block. Unlike a checkpoint, they are compressed."""
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).temporary() as folder:
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed."""

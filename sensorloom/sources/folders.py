@@ -4,6 +4,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache, cached_property
 
 from py4j.protocol import Py4JJavaError
@@ -86,6 +87,15 @@ class Folder:
         """A new place inside this folder that readers pass over, because its name starts with ``_``."""
         return self / f"_staging/_{uuid.uuid4().hex}"
 
+    @contextmanager
+    def temporary(self) -> Iterator["Folder"]:
+        """A new place inside this folder, which is removed when the block ends."""
+        own = self / f"temporary-{uuid.uuid4().hex}"
+        try:
+            yield own
+        finally:
+            self._files.delete(own._location, True)
+
     def publish_as(self, target: "Folder") -> bool:
         """Give this staged folder its final name in one rename. False if the name is taken."""
         if target.exists():

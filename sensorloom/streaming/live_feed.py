@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.operators import live_feed
-from sensorloom.scratch import cached, materialize
+from sensorloom.scratch import kept_as_parquet, materialize
 from sensorloom.sources.layout import DayRange, rows_per_part
 from sensorloom.sources.topics import Topics
 from sensorloom.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ def start_fanout(
 
     def handle(batch: MicroBatch) -> None:
         transaction = batch.transaction
-        with cached(batch.rows) as rows:
+        with kept_as_parquet(batch.rows) as rows:
             acted, first, last, routed, arrived = rows.select(
                 F.min("acted_at"),
                 F.min("event_ts"),

@@ -6,6 +6,8 @@ from unittest import mock
 import pytest
 
 from sensorloom.operators import live_feed
+from sensorloom.scratch import shared_folder
+from sensorloom.sources.folders import Folder
 from sensorloom.sources.parquet import ParquetSource
 from sensorloom.streaming.live_feed import start_fanout
 from sensorloom.tables import DOMAIN_EVENTS, EVENT_BUFFER, USER_ACTIONS, VIEWER_STINTS
@@ -125,3 +127,4 @@ def test_fanout_writes_no_checkpoint_of_event_data(spark, warehouse, topics, tmp
     assert checkpoint.called and not any("event_data" in call.args[0].columns for call in checkpoint.call_args_list)
     delivered = tuples(live_feed.deliveries_from_records(topics.read(spark)), "event_seq", "event_data")
     assert delivered == [(event["event_seq"], event["event_data"]) for event in events_years_apart()]
+    assert not list(Folder(spark, shared_folder(spark)).names("temporary-*"))
