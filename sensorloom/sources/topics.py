@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.times import from_epoch_micros
 from sensorloom.sources.folders import Folder, escape_glob
-from sensorloom.sources.parquet import ParquetSource
+from sensorloom.sources.parquet import ParquetSource, write_parquet
 from sensorloom.tables import TOPIC_RECORDS
 
 READINGS_TOPIC = "iot_logs"
@@ -48,7 +48,7 @@ class FolderTopics:
         if not target.exists():
             staged = root.staging()
             routed = fitting.withColumn("to", F.col("topic"))
-            routed.sortWithinPartitions("to", "seq").write.partitionBy("to").parquet(staged.path)
+            write_parquet(routed.sortWithinPartitions("to", "seq"), staged, "to")
             staged.publish_as(target)
         return refused
 

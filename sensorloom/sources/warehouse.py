@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sensorloom.operators.keyed import union_all
 from sensorloom.sources.folders import Folder, escape_glob
 from sensorloom.sources.layout import OTHER, Parts, days_worth_a_folder, part_of, rows_per_part
-from sensorloom.sources.parquet import ParquetSource
+from sensorloom.sources.parquet import ParquetSource, write_parquet
 from sensorloom.tables import Table
 
 _MARKER = "commit.json"
@@ -210,7 +210,7 @@ class Transaction:
         staged = f"{self._work}/{name}"
         target = self.warehouse.root / staged
         if table.dated_by is None and table.bucketed_by is None:
-            (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write.parquet(target.path)
+            write_parquet(rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows, target)
             written = {f"{table.name}/part={OTHER}/{name}": staged}
         else:
             part = part_of(table)
@@ -219,7 +219,7 @@ class Transaction:
                 part = F.when(part.isin(sorted(days)), part).otherwise(OTHER)
             rows = rows.withColumn("part", part)
             rows = rows.hint("rebalance", "part") if regroup else rows
-            rows.sortWithinPartitions("part", *table.sorted_by).write.partitionBy("part").parquet(target.path)
+            write_parquet(rows.sortWithinPartitions("part", *table.sorted_by), target, "part")
             written = {f"{table.name}/{home}/{name}": f"{staged}/{home}" for home in target.names("part=*")}
         self._staged.update(written)
         return self._scan(table, list(written))

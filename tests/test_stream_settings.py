@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from sensorloom import tables
+from sensorloom.plans.outbox import publish_entities
 from sensorloom.queries.catalog import all_queries, sql_of
 from sensorloom.queries.export import ONCE
 from sensorloom.session import SETTINGS
 from sensorloom.sources.parquet import ParquetSource, table_path
+from sensorloom.sources.warehouse import Warehouse
 from sensorloom.streaming.read_models import start_event_dedup
 from sensorloom.streaming.runner import start_job
 from tests.support import T0, arrow_table, assert_same_rows, duck, land_file, moment, session_settings, tuples
@@ -114,6 +116,17 @@ def test_the_callers_settings_stay_whether_a_stream_starts_or_not(plain_session,
     assert plain_session.conf.getAll == before
 
 
+@pytest.mark.parametrize(("chosen", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_files_are_zstd_unless_the_owner_chose_a_codec(plain_session, export, topics, tmp_path, chosen, codec):
+    warehouse = Warehouse(plain_session, str(tmp_path / "warehouse"))
+    warehouse.adopt({tables.DEVICES: table_path(export, tables.DEVICES)})
+    with session_settings(plain_session, chosen):
+        assert publish_entities(warehouse, topics, T0) == 1
+    for folder in ("warehouse", "topics"):
+        footers = map(pq.read_metadata, (tmp_path / folder).rglob("part-*.parquet"))
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {codec}
+
+
 @pytest.mark.parametrize("name", KEEPING_STATE)
 def test_query_equals_its_sql_in_a_plain_session(plain_session, export, name):
     query = all_queries()[name]
