@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from sensorloom.functions.json_objects import Member, with_members
 from sensorloom.functions.times import at, parse_iso_date, parse_iso_time
 from sensorloom.operators.envelopes import EVENT_TOPIC_PREFIX, MEMBER_NAMES
+from sensorloom.scratch import materialize
 from sensorloom.tables import DEVICE_ATTRIBUTES, MEASURES, STATISTICS, TIME, Table
 
 _HEADER = {"event_seq": "bigint", "event_id": "string", "event_type": "string", "event_ts": TIME}
+_MAX_BROADCAST_HASHES = 1_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,10 +94,24 @@ def with_new_ids(events: DataFrame) -> DataFrame:
 
 
 def unseen_events(marked: DataFrame) -> DataFrame:
-    """The earliest arrival of every new event id in a micro-batch of ``with_new_ids``."""
-    earliest = F.min_by(F.struct(*marked.drop("is_new").columns), "event_seq").alias("event")
-    per_id = marked.groupBy("event_id").agg(earliest, F.bool_or("is_new").alias("is_new"))
-    return per_id.filter("is_new").select("event.*")
+    """The earliest arrival of every new event id in a micro-batch of ``with_new_ids``, which is read several times.
+
+    Hashes of the ids show which events may be repeats. Unless those are very many, only they are shuffled and
+    compared by id. Ids that share a hash thus cost time, but never an event.
+    """
+    id_hash = F.xxhash64("event_id")
+    # A new id's mark cancels out one numbered arrival.
+    weight = F.when(F.col("is_new"), -1).when(F.col("event_seq").isNotNull(), 1).otherwise(2)
+    balance = marked.groupBy(id_hash.alias("_hash")).agg(F.sum(weight).alias("surplus"))
+    doubtful = materialize(balance.filter(F.col("surplus") > 0).select("_hash"))
+    count, arrivals = doubtful.count(), marked.filter(F.col("is_new").isNull()).drop("is_new")
+    if count == 0:
+        return arrivals
+    if count > _MAX_BROADCAST_HASHES:
+        return _earliest_of_new_ids(marked)
+    hashes, is_doubtful = F.broadcast(doubtful), id_hash == F.col("_hash")
+    compared = _earliest_of_new_ids(marked.join(hashes, is_doubtful, "left_semi"))
+    return arrivals.join(hashes, is_doubtful, "left_anti").unionByName(compared)
 
 
 def ledger_entries(events: DataFrame, now: datetime, elapsed_ms: int) -> DataFrame:
@@ -141,6 +157,12 @@ def ignored_counts(events: DataFrame) -> DataFrame:
     return unknown.groupBy("event_type").agg(F.count_distinct("event_seq").alias("event_count"))
 
 
+def _earliest_of_new_ids(marked: DataFrame) -> DataFrame:
+    earliest = F.min_by(F.struct(*marked.drop("is_new").columns), "event_seq").alias("event")
+    per_id = marked.groupBy("event_id").agg(earliest, F.bool_or("is_new").alias("is_new"))
+    return per_id.filter("is_new").select("event.*")
+
+
 @cache
 def _typed_members(kinds: tuple[EventKind, ...]) -> dict[str, Column]:
     """Built once, as these expressions take thousands of calls to the JVM and every micro-batch needs them."""

@@ -25,7 +25,7 @@ from sensorloom.operators.events import (
     unseen_events,
     with_new_ids,
 )
-from sensorloom.scratch import materialize
+from sensorloom.scratch import kept_as_parquet, materialize
 from sensorloom.sources.layout import DayRange, Parts, part_of
 from sensorloom.sources.warehouse import Transaction, Warehouse
 from sensorloom.streaming.runner import MicroBatch, Schedule, start_job
@@ -52,7 +52,8 @@ def start_event_dedup(events: DataFrame, warehouse: Warehouse, schedule: Schedul
 
     def handle(batch: MicroBatch) -> None:
         started = time.monotonic()
-        first_seen = batch.transaction.append(FIRST_SEEN_EVENTS, unseen_events(batch.rows))
+        with kept_as_parquet(batch.rows) as marked:
+            first_seen = batch.transaction.append(FIRST_SEEN_EVENTS, unseen_events(marked))
         batch.transaction.append(EVENT_LEDGER, ledger_entries(first_seen, batch.now, _millis_since(started)))
 
     return start_job("event_dedup", with_new_ids(events), warehouse, handle, schedule)
@@ -74,7 +75,8 @@ def start_read_models(
 
     def handle(batch: MicroBatch) -> None:
         started, transaction = time.monotonic(), batch.transaction
-        unseen = materialize(unseen_events(batch.rows))
+        with kept_as_parquet(batch.rows) as marked:
+            unseen = materialize(unseen_events(marked))
         typed = materialize(typed_events(unseen, [DEVICE_CREATED, DEVICE_UPDATED, *dated.values()], keep_others=True))
         buckets, days = _touched_parts(typed, dated)
         if LOG_SUMMARY in models and _begins_an_hour(batch):
