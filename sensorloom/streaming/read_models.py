@@ -72,12 +72,18 @@ def start_read_models(
     figures of all others are refreshed once per clock hour. ``warehouse.progress(READ_MODELS)`` counts the events.
     """
     dated = {model: kind for model, kind in _DATED_BY_EVENT.items() if model in models}
+    kinds = [DEVICE_CREATED, DEVICE_UPDATED, *dated.values()]
 
     def handle(batch: MicroBatch) -> None:
-        started, transaction = time.monotonic(), batch.transaction
+        started = time.monotonic()
         with kept_as_parquet(batch.rows) as marked:
-            unseen = materialize(unseen_events(marked))
-        typed = materialize(typed_events(unseen, [DEVICE_CREATED, DEVICE_UPDATED, *dated.values()], keep_others=True))
+            unseen = unseen_events(marked)
+            with kept_as_parquet(typed_events(unseen, kinds, keep_others=True).drop("event_id")) as typed:
+                update_models(unseen, typed, batch)
+            batch.transaction.append(PROCESSED_EVENTS, ledger_entries(unseen, batch.now, _millis_since(started)))
+
+    def update_models(unseen: DataFrame, typed: DataFrame, batch: MicroBatch) -> None:
+        transaction = batch.transaction
         buckets, days = _touched_parts(typed, dated)
         if LOG_SUMMARY in models and _begins_an_hour(batch):
             buckets = None
@@ -102,7 +108,6 @@ def start_read_models(
         if ALERT_VIEW in models and days[ALERT_CREATED.name]:
             _store_alerts(unseen, transaction)
         transaction.rewrite(DEVICE_SUMMARY, lambda _: summary, buckets)
-        transaction.append(PROCESSED_EVENTS, ledger_entries(unseen, batch.now, _millis_since(started)))
         batch.count({"applied": count})
 
     needed = events.drop("aggregate_type", "service", "metadata")

@@ -1,6 +1,7 @@
 """Finding repeated events without moving the others. All events are made up for the tests."""
 
 import json
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from sensorloom import tables
 from sensorloom.operators import events
 from sensorloom.queries.export import ONCE
+from sensorloom.scratch import shared_folder
 from sensorloom.sources.parquet import ParquetSource
-from sensorloom.streaming.read_models import start_event_dedup
+from sensorloom.streaming.read_models import start_event_dedup, start_read_models
 from tests.support import arrow_table, frame, land_file, tuples
 
 EVENT_COUNT = 200
@@ -53,3 +55,13 @@ def test_the_earliest_arrival_of_each_new_id_is_kept(spark, monkeypatch, case):
     rows += [{"event_id": event_id, "is_new": True} for event_id in ("once", "twice", "copy", None)]
     unseen = events.unseen_events(frame(spark, "event_seq bigint, event_id string, is_new boolean", rows))
     assert tuples(unseen, "event_seq", "event_id") == [(1, "once"), (2, "twice"), (4, "copy"), (5, None)]
+
+
+def test_read_models_neither_shuffle_the_events_data_nor_leave_a_copy(spark, warehouse, bulky_events):
+    before = shuffled_bytes(spark)
+    start_read_models(bulky_events, warehouse, [tables.LOG_SUMMARY], ONCE).awaitTermination()
+    assert 0 < shuffled_bytes(spark) - before < EVENT_COUNT * NOTE_BYTES / 4
+    assert not list(Path(shared_folder(spark)).glob("temporary-*"))
+    numbers = [(number,) for number in range(EVENT_COUNT)]
+    assert tuples(warehouse.read(tables.LOG_SUMMARY), "log_id") == numbers
+    assert tuples(warehouse.read(tables.PROCESSED_EVENTS), "first_seq") == numbers
