@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.sources.folders import Folder, escape_glob
-from sensorloom.sources.parquet import write_parquet
+from sensorloom.sources.parquet import event_codec
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -45,7 +45,7 @@ def kept_as_parquet(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the shared folder for the length of a block. Unlike a checkpoint, they are compressed."""
     spark = rows.sparkSession
     with Folder(spark, shared_folder(spark)).temporary() as folder:
-        write_parquet(rows, folder)
+        rows.write.parquet(folder.path, compression=event_codec(spark))
         yield spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
 
 

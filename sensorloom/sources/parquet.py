@@ -42,10 +42,9 @@ class ParquetSource:
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-def write_parquet(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> None:
-    """Write a new folder, with Zstandard unless the session names a codec. Snappy hardly shrinks ids and figures."""
-    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
-    rows.write.parquet(folder.path, partitionBy=partition_by, compression=codec)
+def event_codec(spark: SparkSession) -> str:
+    """Zstandard, unless the session names a codec. The ids and JSON of events take far more room with Snappy."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
 
 
 def land(rows: DataFrame, folder: str, label: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.times import from_epoch_micros
 from sensorloom.sources.folders import Folder, escape_glob
-from sensorloom.sources.parquet import ParquetSource, write_parquet
+from sensorloom.sources.parquet import ParquetSource, event_codec
 from sensorloom.tables import TOPIC_RECORDS
 
 READINGS_TOPIC = "iot_logs"
@@ -47,8 +47,8 @@ class FolderTopics:
         target = root / f"send={label}"
         if not target.exists():
             staged = root.staging()
-            routed = fitting.withColumn("to", F.col("topic"))
-            write_parquet(routed.sortWithinPartitions("to", "seq"), staged, "to")
+            routed = fitting.withColumn("to", F.col("topic")).sortWithinPartitions("to", "seq")
+            routed.write.partitionBy("to").parquet(staged.path, compression=event_codec(records.sparkSession))
             staged.publish_as(target)
         return refused
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sensorloom.operators.keyed import union_all
 from sensorloom.sources.folders import Folder, escape_glob
 from sensorloom.sources.layout import OTHER, Parts, days_worth_a_folder, part_of, rows_per_part
-from sensorloom.sources.parquet import ParquetSource, write_parquet
+from sensorloom.sources.parquet import ParquetSource, event_codec
 from sensorloom.tables import Table
 
 _MARKER = "commit.json"
@@ -209,8 +209,10 @@ class Transaction:
         name, rows = f"write={uuid.uuid4().hex}", table.conform(rows)
         staged = f"{self._work}/{name}"
         target = self.warehouse.root / staged
+        codec = event_codec(self.spark) if "event_id" in table.columns else None
         if table.dated_by is None and table.bucketed_by is None:
-            write_parquet(rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows, target)
+            rows = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
+            rows.write.parquet(target.path, compression=codec)
             written = {f"{table.name}/part={OTHER}/{name}": staged}
         else:
             part = part_of(table)
@@ -219,7 +221,8 @@ class Transaction:
                 part = F.when(part.isin(sorted(days)), part).otherwise(OTHER)
             rows = rows.withColumn("part", part)
             rows = rows.hint("rebalance", "part") if regroup else rows
-            write_parquet(rows.sortWithinPartitions("part", *table.sorted_by), target, "part")
+            rows = rows.sortWithinPartitions("part", *table.sorted_by)
+            rows.write.partitionBy("part").parquet(target.path, compression=codec)
             written = {f"{table.name}/{home}/{name}": f"{staged}/{home}" for home in target.names("part=*")}
         self._staged.update(written)
         return self._scan(table, list(written))

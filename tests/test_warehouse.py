@@ -10,7 +10,7 @@ from sensorloom.operators.keyed import upsert, with_fresh_ids
 from sensorloom.sources.layout import MAX_SPARSE_DAYS, DayRange, rows_per_part
 from sensorloom.sources.topics import FolderTopics, KafkaTopics, from_kafka, open_topics, to_kafka
 from sensorloom.sources.warehouse import ConcurrentChange, Warehouse
-from sensorloom.tables import TOPIC_RECORDS, Table
+from sensorloom.tables import EVENT_LEDGER, LOG_SUMMARY, TOPIC_RECORDS, Table
 from tests.support import T0, Stopped, arrow_table, dicts, frame, land_file, stop_at_commit, store, tuples
 
 DATED = Table("dated", {"id": "int", "on_date": "date"}, dated_by="on_date", stray_dates=True)
@@ -212,3 +212,10 @@ def test_kafka_rows_keep_the_order_of_a_key_in_both_directions(spark):
 def test_topic_addresses():
     assert open_topics("kafka://broker:9092") == KafkaTopics("broker:9092")
     assert open_topics("topics:/data/bus") == open_topics("/data/bus") == FolderTopics("/data/bus")
+
+
+def test_only_tables_of_events_leave_the_default_codec(warehouse):
+    store(warehouse, EVENT_LEDGER, [{"event_id": "a"}])
+    store(warehouse, LOG_SUMMARY, [{"log_id": 1}])
+    for table, codec in ((EVENT_LEDGER, "zstd"), (LOG_SUMMARY, "snappy")):
+        assert {file.split(".")[-2] for file in warehouse.read(table).inputFiles()} == {codec}
