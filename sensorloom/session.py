@@ -31,6 +31,12 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_STREAM_SETTINGS = {
+    **SETTINGS,
+    # A micro-batch runs many queries, whose shuffle files would all stay until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 # Keeps one thread from taking another's passing settings for those of the session's owner.
 _COMPLETING = threading.RLock()
 
@@ -47,12 +53,13 @@ def build_session(
 
 @contextmanager
 def completed_settings(spark: SparkSession) -> Iterator[None]:
-    """For the length of a block, apply those of ``SETTINGS`` that a session can take and its owner has not set."""
+    """For the length of a block, apply the settings for streams that a session can take and its owner has not set."""
     with _COMPLETING:
-        missing = [name for name in SETTINGS if spark.conf.isModifiable(name) and spark.conf.get(name, None) is None]
+        modifiable = filter(spark.conf.isModifiable, _STREAM_SETTINGS)
+        missing = [name for name in modifiable if spark.conf.get(name, None) is None]
         try:
             for name in missing:
-                spark.conf.set(name, SETTINGS[name])
+                spark.conf.set(name, _STREAM_SETTINGS[name])
             yield
         finally:
             for name in missing:

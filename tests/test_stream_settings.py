@@ -1,6 +1,7 @@
 """Streams that keep state, in a session that ``build_session`` did not make. All rows are made up for the tests."""
 
 import json
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -127,6 +128,26 @@ def test_files_are_zstd_unless_the_owner_chose_a_codec(plain_session, export, to
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {codec}
 
 
+def test_a_step_frees_its_shuffle_files_before_the_batch_ends(plain_session, warehouse, export):
+    disk = plain_session.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    left = []
+
+    def shuffle_files():
+        return {name for name in disk.getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
+
+    def handle(batch):
+        before, counts = shuffle_files(), batch.rows.groupBy("event_type").count()
+        assert len(counts.collect()) == 4
+        deadline = time.monotonic() + 10
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.1)
+        left.append(shuffle_files() - before)
+
+    events = ParquetSource(table_path(export, tables.DOMAIN_EVENTS)).stream(plain_session, tables.DOMAIN_EVENTS)
+    start_job("counts", events, warehouse, handle, ONCE).awaitTermination()
+    assert left == [set()]
+
+
 @pytest.mark.parametrize("name", KEEPING_STATE)
 def test_query_equals_its_sql_in_a_plain_session(plain_session, export, name):
     query = all_queries()[name]
